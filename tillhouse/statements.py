@@ -9,7 +9,7 @@ from collections.abc import Iterable
 from pathlib import Path
 
 _LIBRARY = Path(__file__).parent
-_SOURCE = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
+_SOURCES = re.compile(r"\b(?:FROM|JOIN)\s+(\w+(?:, \w+)*)")
 
 
 def statement(name: str, overrides: Iterable[Path] = ()) -> str:
@@ -22,7 +22,7 @@ def statement(name: str, overrides: Iterable[Path] = ()) -> str:
 
     def include(step: str) -> None:
         text = files[step].read_text(encoding="utf-8")
-        for source in _SOURCE.findall(text):
+        for source in ", ".join(_SOURCES.findall(text)).split(", "):
             if source in files and source not in steps:
                 include(source)
         steps[step] = text
