@@ -17,7 +17,7 @@ FENCE_WIDTH = 1.5
 
 def distribution(
     rows: DataFrame,
-    value: Column | str,
+    value: str,
     by: Sequence[str] = (),
     copies: str | None = None,
     also: Sequence[Column] = (),
@@ -28,27 +28,23 @@ def distribution(
     ``running_values`` counts the group's non-null values up to this one and ``total_values`` all
     of them. Null keeps a row of its own. ``also`` adds further aggregates per value.
     """
-    value = F.col(value) if isinstance(value, str) else value
-    n_rows = F.sum(copies) if copies else F.count("*")
-    counted = rows.groupBy(*by, value.alias("value")).agg(n_rows.alias("n_rows"), *also)
+    n_rows = (F.sum(copies) if copies else F.count("*")).alias("n_rows")
+    counted = rows.groupBy(*by, F.col(value).alias("value")).agg(n_rows, *also)
     n_values = F.when(F.col("value").isNotNull(), F.col("n_rows")).otherwise(0)
     return running_totals(counted, ["value"], {"values": n_values}, by)
 
 
-def quantile(fraction: float, skip: Column | int = 0, count: Column | None = None) -> Column:
-    """Aggregate over a ``distribution``: the quantile, interpolated linearly; null without values.
-
-    With ``skip`` and ``count`` it covers only the ``count`` values after the lowest ``skip``.
-    """
-    position = skip + ((F.col("total_values") if count is None else count) - 1) * fraction
+def quantile(fraction: float) -> Column:
+    """Aggregate over a ``distribution``: the quantile, interpolated linearly, or null."""
+    position = (F.col("total_values") - 1) * fraction
     below, above = _value_at(F.floor(position)), _value_at(F.ceil(position))
-    weight = F.max(position - F.floor(position))
+    weight = F.max(position % 1)
     return F.when(below == above, below).otherwise(below * (1 - weight) + above * weight)
 
 
-def quartiles(skip: Column | int = 0, count: Column | None = None) -> list[Column]:
+def quartiles() -> list[Column]:
     """Aggregates over a ``distribution``: ``q1`` and ``q3``."""
-    return [quantile(0.25, skip, count).alias("q1"), quantile(0.75, skip, count).alias("q3")]
+    return [quantile(0.25).alias("q1"), quantile(0.75).alias("q3")]
 
 
 def fences(q1: Column, q3: Column) -> tuple[Column, Column]:
