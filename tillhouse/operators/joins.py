@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most that is ever broadcast on request, and what a row costs there besides its text.
+BROADCAST_LIMIT_BYTES = 512 * 2**20
+_ROW_OVERHEAD_BYTES = 64
+
 
 def join_on(
     left: DataFrame, right: DataFrame, key: str | Sequence[str], how: str = "inner"
@@ -38,3 +42,10 @@ def join_children(parents: DataFrame, children: DataFrame, key: str) -> DataFram
     """
     childless = join_on(parents, children.select(key).distinct(), key, "anti")
     return join_on(parents, children, key).unionByName(childless, allowMissingColumns=True)
+
+
+def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Measure ``rows`` and mark them for broadcast if they fit; otherwise their join shuffles."""
+    row_bytes = F.octet_length(F.concat_ws("", *rows.columns)) + _ROW_OVERHEAD_BYTES
+    (n_bytes,) = rows.agg(F.sum(row_bytes)).first()
+    return F.broadcast(rows) if (n_bytes or 0) <= limit_bytes else rows

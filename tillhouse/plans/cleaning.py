@@ -108,6 +108,11 @@ def typed_rows(raw: DataFrame, table: str, *carried: str) -> DataFrame:
     return raw.where(rules.is_complete()).select(*values, *carried, POSITION)
 
 
+def earliness() -> Column:
+    """Ranks the repeats of a key for a merge: the row that was exported first ranks highest."""
+    return F.bitwise_not(POSITION)
+
+
 def first_rows(raw: DataFrame, table: str) -> DataFrame:
     """The typed row that wins each key, with its ``source_row``. Works on streams too."""
     return keep_first(typed_rows(raw, table), RULES[table].key, POSITION)

@@ -7,7 +7,7 @@ from tillhouse.plans import cleaning_audit, fact
 from tillhouse.plans.layers import open_layers
 from tillhouse.schemas import CLEAN_TABLES
 from tillhouse.session import in_parallel
-from tillhouse.sources.scratch import scratch_folder, store
+from tillhouse.sources.scratch import scratch_folder, write_table
 
 
 def clean_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,7 +51,7 @@ def cleaning_rejects(spark: SparkSession, folder: str, target: str | None = None
     target = target or scratch_folder(spark, "quarantine")
 
     def quarantine(table: str) -> DataFrame:
-        stored = store(cleaning_audit.rejected_rows(raw[table], table), f"{target}/{table}")
+        stored = write_table(cleaning_audit.rejected_rows(raw[table], table), f"{target}/{table}")
         return stored.select(*cleaning_audit.REJECT_COLUMNS)
 
     return union_all(in_parallel(spark, quarantine, CLEAN_TABLES).values())

@@ -31,12 +31,10 @@ def unreadable_times(raw: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def require_readable_times(raw: Mapping[str, DataFrame]) -> None:
-    """Raise ``UnreadableTimeError`` if any cell is blocking, naming the first of them."""
-    blocking = unreadable_times(raw).where("blocking")
-    n_cells, first = blocking.agg(
-        F.count("*"), F.min(F.struct(POSITION, "column_name", "raw_value"))
-    ).first()
+def require_readable_times(findings: DataFrame) -> None:
+    """The strict mode: raise ``UnreadableTimeError`` if any of ``unreadable_times`` is blocking."""
+    earliest = F.min(F.struct(POSITION, "column_name", "raw_value"))
+    n_cells, first = findings.where("blocking").agg(F.count("*"), earliest).first()
     if n_cells:
         raise UnreadableTimeError(
             f"{n_cells} unreadable time(s) in orders with items; the first is "

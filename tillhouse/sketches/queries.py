@@ -7,7 +7,7 @@ from tillhouse.marts.prices import priced_items
 from tillhouse.plans.layers import open_layers
 from tillhouse.report.wide_fact import weighted_items
 from tillhouse.sketches import estimates
-from tillhouse.sources.scratch import scratch_folder, store
+from tillhouse.sources.scratch import scratch_folder, write_table
 
 
 def approx_price_quartiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,7 +24,8 @@ def approx_price_outliers(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_buyers(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Estimated orders and buyers per period, from monthly sketches stored at ``target``."""
     sketches = estimates.monthly_sketches(open_layers(spark, folder).sales(BUYER))
-    return estimates.distinct_counts(store(sketches, target or scratch_folder(spark, "sketches")))
+    stored = write_table(sketches, target or scratch_folder(spark, "sketches"))
+    return estimates.distinct_counts(stored)
 
 
 def approx_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.schemas import LANDING_FILES, ORDER_UPDATES, RAW_TABLES, ddl
 
 # A backlog is worked off in batches of about this much input.
-BYTES_PER_BATCH = 4 * 2**30
+BYTES_PER_BATCH = 2**30
 
 _EXPORTS = {**RAW_TABLES, "order_updates": ORDER_UPDATES}
 

@@ -1,17 +1,8 @@
 """File system metadata through Hadoop, so that every path Spark can read works here too."""
 
-from typing import NamedTuple
-
 from pyspark.sql import SparkSession
 
 
-class FileInfo(NamedTuple):
-    """A file's full path and its size in bytes."""
-
-    path: str
-    size: int
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, location = _resolve(spark, path)
@@ -24,18 +15,6 @@ def size_of(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def list_files(spark: SparkSession, path: str) -> list[FileInfo]:
-    """The file at ``path``, or the data files directly inside it, sorted by name."""
-    system, location = _resolve(spark, path)
-    if not system.exists(location):
-        return []
-    return sorted(
-        FileInfo(entry.getPath().toString(), entry.getLen())
-        for entry in system.listStatus(location)
-        if entry.isFile() and not entry.getPath().getName().startswith(("_", "."))
-    )
-
-
 def completed_writes(spark: SparkSession, folder: str) -> list[str]:
     """Names of the subfolders that Spark has marked as written to the end."""
     system, markers = _resolve(spark, f"{folder}/*/_SUCCESS")

@@ -17,7 +17,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it as read back."""
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
@@ -29,7 +29,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors, and tells the planner the true
     size of the result.
     """
-    return store(rows, f"{scratch_folder(rows.sparkSession, 'step')}/rows")
+    return write_table(rows, f"{scratch_folder(rows.sparkSession, 'step')}/rows")
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -1,11 +1,13 @@
 """The three layers as Parquet tables under one folder: ``ROOT/LAYER/TABLE``."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.schemas import DWH, FACT_COLUMNS, LAYERS, RAW, ddl
+from tillhouse.session import in_parallel
 from tillhouse.sources import files
 from tillhouse.sources.monthly_table import MONTH, MonthlyTable
 
@@ -20,8 +22,8 @@ class LayerStore(Protocol):
     def read(self, layer: str, table: str) -> DataFrame:
         """The stored rows of a table."""
 
-    def replace(self, layer: str, table: str, rows: DataFrame) -> None:
-        """Make ``rows`` a table's whole content."""
+    def replace(self, layer: str, tables: Mapping[str, DataFrame]) -> None:
+        """Replace the whole content of each of a layer's tables."""
 
     def append(self, layer: str, table: str, rows: DataFrame) -> None:
         """Add rows to a table."""
@@ -53,7 +55,11 @@ class Warehouse:
             return self.fact.read()
         return self.spark.read.parquet(self.path(layer, table))
 
-    def replace(self, layer: str, table: str, rows: DataFrame) -> None:
+    def replace(self, layer: str, tables: Mapping[str, DataFrame]) -> None:
+        """Replace the whole content of each of a layer's tables, all at the same time."""
+        in_parallel(self.spark, lambda name: self.replace_table(layer, name, tables[name]), tables)
+
+    def replace_table(self, layer: str, table: str, rows: DataFrame) -> None:
         """Make ``rows`` a table's whole content, whatever an interrupted write has left there."""
         if (layer, table) == _FACT:
             self.fact.replace(rows)
