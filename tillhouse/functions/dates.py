@@ -1,5 +1,7 @@
 """Calendar attributes and durations. Nothing here depends on the session's time zone."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,9 +11,14 @@ def month_start(day: Column) -> Column:
     return F.trunc(day, "month")
 
 
-def week_start(day: Column) -> Column:
-    """The Monday of the week."""
-    return F.trunc(day, "week")
+def midnight(day: date) -> Column:
+    """The start of a day as a zone-less time."""
+    return F.lit(day).cast("timestamp_ntz")
+
+
+def fractional_days(start: Column, end: Column) -> Column:
+    """The days between two zone-less times, unrounded."""
+    return (end - start).cast("bigint") / timedelta(days=1).total_seconds()
 
 
 def elapsed_days(start: Column, end: Column) -> Column:
