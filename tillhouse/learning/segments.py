@@ -30,7 +30,8 @@ def fit_segments(buyers: DataFrame, n_segments: int = N_SEGMENTS) -> PipelineMod
     stages = [
         SQLTransformer(statement=f"SELECT *, {scaled} FROM __THIS__"),
         VectorAssembler(inputCols=list(logs), outputCol="features"),
-        KMeans(k=n_segments, predictionCol="segment", maxIter=100, tol=5e-3, seed=1),
+        # The block solver fails when there are fewer distinct points than segments.
+        KMeans(k=n_segments, predictionCol="segment", solver="row", maxIter=100, tol=5e-3, seed=1),
     ]
     return Pipeline(stages=stages).fit(buyers)
 

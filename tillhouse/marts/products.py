@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import cents_sum, from_cents, ratio
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.cooccurrence import repeated_pairs
+from tillhouse.operators.cooccurrence import repeated_pairs, spanning_links
 from tillhouse.operators.joins import join_on
 from tillhouse.operators.ordered import running_totals
 from tillhouse.sources.scratch import materialize
@@ -58,7 +58,7 @@ def bought_together(fact: DataFrame) -> DataFrame:
 def product_families(fact: DataFrame) -> DataFrame:
     """Each product's family: all it is tied to by chains of being ``bought_together``."""
     baskets = _baskets(fact)
-    linked = materialize(connected_components(repeated_pairs(baskets)))
+    linked = materialize(connected_components(spanning_links(baskets)))
     families = linked.groupBy("component").agg(
         F.min("vertex").alias("family_id"), F.count("*").alias("family_size")
     )

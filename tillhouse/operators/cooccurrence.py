@@ -1,6 +1,6 @@
 """Pairs of members that share at least two groups, without listing every pair of every group."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import join_on
@@ -52,6 +52,39 @@ def repeated_pairs(memberships: DataFrame, block_size: int = BLOCK_SIZE) -> Data
     )
 
 
+def spanning_links(memberships: DataFrame) -> DataFrame:
+    """Enough of the ``repeated_pairs``, as ``a`` and ``b``, to connect all that they connect.
+
+    Two members and two groups that hold both form a square. Each square is found from its corner
+    with the most rows, so a row is never combined with more rows than its smaller side has. If
+    that corner is a group, all members that it shares with another group are tied to one of them
+    instead of to each other. Two huge groups with the same members thus cost linear work.
+    """
+    sizes = memberships.groupBy("group").agg(F.count("*").alias("group_rows"))
+    degrees = memberships.groupBy("member").agg(F.count("*").alias("member_rows"))
+    rows = join_on(memberships, sizes.where(F.col("group_rows") > 1), "group")
+    rows = materialize(join_on(rows, degrees.where(F.col("member_rows") > 1), "member"))
+    member_leads = F.col("member_rows") >= F.col("group_rows")
+
+    def paths(end: str, middle: str, end_leads: Column) -> DataFrame:
+        """Paths from a leading ``top`` through ``middle`` to a lesser ``end``."""
+        rank = F.struct(f"{end}_rows", end)
+        tops = rows.where(end_leads).select(middle, rank.alias("top"))
+        lesser = join_on(rows, tops, middle).where(rank < F.col("top"))
+        return lesser.select(F.col("top")[end].alias("top"), middle, end)
+
+    from_members = paths("member", "group", member_leads).groupBy("top", "member").count()
+    overlaps = paths("group", "member", ~member_leads)
+    hubs = overlaps.groupBy("top", "group").agg(F.min("member").alias("hub"), F.count("*").alias("n"))
+    from_groups = join_on(overlaps, hubs.where(F.col("n") > 1), ["top", "group"])
+    return (
+        from_members.where(F.col("count") > 1)
+        .select("top", "member")
+        .union(from_groups.where(F.col("hub") != F.col("member")).select("hub", "member"))
+        .toDF("a", "b")
+    )
+
+
 def _prefixes(memberships: DataFrame) -> DataFrame:
     """Each member's groups of two or more, except its ``largest``, which is named on every row."""
     sizes = memberships.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > 1)

@@ -25,6 +25,9 @@ def join_on(
     Spark still broadcasts a side that it measures to be small.
     """
     names = [key] if isinstance(key, str) else list(key)
+    for name in names:
+        if dict(left.dtypes)[name] != dict(right.dtypes)[name]:
+            raise TypeError(f"the join key {name} has a different type on each side")
     theirs = {name: f"_right_{name}" for name in names}
     tag = F.lit(",".join([how, *right.columns]))
     condition = [

@@ -77,7 +77,7 @@ def conflicting_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
     """The calendar of purchase days, in ascending order."""
-    return open_layers(spark, folder).dwh["dim_date"]
+    return open_layers(spark, folder).dwh["dim_date"].orderBy("date_id")
 
 
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:

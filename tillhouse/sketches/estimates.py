@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.cells import is_filled
@@ -11,10 +11,14 @@ from tillhouse.functions.dates import month_start
 from tillhouse.marts.buyers import BUYER
 from tillhouse.operators.quantiles import fences
 from tillhouse.operators.reshape import aggregate_to_rows, record
+from tillhouse.sources.scratch import materialize
 
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 10_000
 
+# Reading a sketch off at this many ranks adds an error of half a step.
+GRID_POINTS = 1_000
+
 # 2^15 registers: at most 32 KiB per sketch, and a standard error of about 0.6%.
 DISTINCT_LOG_REGISTERS = 15
 
@@ -35,20 +39,49 @@ def price_quartiles(priced_items: DataFrame) -> DataFrame:
     return summaries.select("scope", "category", *summaries.columns[2:])
 
 
-def price_outliers(prices: DataFrame) -> DataFrame:
+def price_outliers(weighted_items: DataFrame) -> DataFrame:
     """Fences from estimated quartiles of ``price``, and the exact number of prices beyond them."""
-    estimates = prices.agg(F.percentile_approx("price", [0.25, 0.75], QUANTILE_ACCURACY)).scalar()
-    q1, q3 = F.col("quartiles")[0], F.col("quartiles")[1]
+    prices = materialize(weighted_items.select("price", "copies").dropna())
+    # An estimate can vary between evaluations, so it is fixed before anything is counted by it.
+    estimates = weighted_quantiles(prices, "price", "copies", [0.25, 0.75]).first()
+    q1, q3 = (F.lit(estimate).cast("double") for estimate in estimates)
     low, high = fences(q1, q3)
-    # An estimate can vary between evaluations. Behind a generator the optimizer doesn't copy the
-    # subquery, so the count is taken against the very fences that are returned.
-    return prices.withColumn("quartiles", F.explode(F.array(estimates))).agg(
-        F.count("price").alias("n_prices"),
-        F.max(q1).alias("q1"),
-        F.max(q3).alias("q3"),
-        F.max(low).alias("lower_fence"),
-        F.max(high).alias("upper_fence"),
-        F.count_if(~F.col("price").between(low, high)).alias("n_outliers"),
+    beyond = F.when(~F.col("price").between(low, high), F.col("copies"))
+    return prices.agg(
+        F.coalesce(F.sum("copies"), F.lit(0)).alias("n_prices"),
+        q1.alias("q1"),
+        q3.alias("q3"),
+        low.alias("lower_fence"),
+        high.alias("upper_fence"),
+        F.coalesce(F.sum(beyond), F.lit(0)).alias("n_outliers"),
+    )
+
+
+def weighted_quantiles(
+    rows: DataFrame, value: str, copies: str, fractions: Sequence[float]
+) -> DataFrame:
+    """One row of estimated quantiles of non-null values that each count ``copies`` times.
+
+    Spark's sketch takes no weights. So a row enters one sketch per binary digit of its count, each
+    sketch is read off at evenly spaced ranks, and these points, at most 63 grids, are weighed.
+    """
+    digits = F.split(F.reverse(F.bin(copies)), "")
+    grid = F.expr(f"array{tuple((step + 0.5) / GRID_POINTS for step in range(GRID_POINTS))}")
+    points = (
+        rows.select(value, F.posexplode(digits).alias("place", "digit"))
+        .where(F.col("digit") == "1")
+        .groupBy("place")
+        .agg(
+            F.percentile_approx(value, grid, QUANTILE_ACCURACY).alias("points"),
+            (F.count(value) * F.pow(2, "place")).alias("weight"),
+        )
+        .select(F.explode("points").alias("point"), "weight")
+    )
+    ordered = Window.orderBy("point")
+    everything = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    share = F.sum("weight").over(ordered) / F.sum("weight").over(everything)
+    return points.withColumn("share", share).agg(
+        *(F.min(F.when(F.col("share") >= fraction, F.col("point"))) for fraction in fractions)
     )
 
 

@@ -1,14 +1,27 @@
 """File system metadata through Hadoop, so that every path Spark can read works here too."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
+def as_pattern(path: str) -> str:
+    """The glob pattern that matches just this path. Spark's readers take every path for one."""
+    return re.sub(r"[][{}*?]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, location = _resolve(spark, path)
     return system.exists(location)
 
 
+def is_same_place(spark: SparkSession, path: str, other: str) -> bool:
+    """Whether two paths are equal once their scheme and folder are spelled out."""
+    (_, location), (_, other_location) = _resolve(spark, path), _resolve(spark, other)
+    return location.equals(other_location)
+
+
 def size_of(spark: SparkSession, path: str) -> int:
     """The bytes in a file, or in all files under a folder."""
     system, location = _resolve(spark, path)
@@ -17,7 +30,7 @@ def size_of(spark: SparkSession, path: str) -> int:
 
 def completed_writes(spark: SparkSession, folder: str) -> list[str]:
     """Names of the subfolders that Spark has marked as written to the end."""
-    system, markers = _resolve(spark, f"{folder}/*/_SUCCESS")
+    system, markers = _resolve(spark, f"{as_pattern(folder)}/*/_SUCCESS")
     return [marker.getPath().getParent().getName() for marker in system.globStatus(markers) or ()]
 
 
@@ -32,4 +45,5 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return system, system.makeQualified(location)

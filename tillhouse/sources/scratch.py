@@ -12,7 +12,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder inside the shared folder. It lasts until the application ends."""
-    folder = f"{_shared_folder(spark)}/tillhouse-{purpose}-{uuid4().hex}"
+    folder = f"{shared_folder(spark)}/tillhouse-{purpose}-{uuid4().hex}"
     make_temporary_folder(spark, folder)
     return folder
 
@@ -32,7 +32,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, f"{scratch_folder(rows.sparkSession, 'step')}/rows")
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names. Only a local session may fall back to a temporary one."""
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:

@@ -1,5 +1,6 @@
 """The three layers as Parquet tables under one folder: ``ROOT/LAYER/TABLE``."""
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Protocol
@@ -74,27 +75,31 @@ class Warehouse:
             rows.write.parquet(self.path(layer, table), mode="append")
 
     def register(self, layer: str, database: str) -> None:
-        """Make a stored layer available to SQL as ``database.TABLE``.
+        """Make a stored layer available to SQL as the external tables ``database.TABLE``.
 
-        The tables are external. One that is already registered is refreshed, and must point at
-        this warehouse.
+        Call it after each load. A name that already stands for other data is an error.
         """
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION {_literal(self.root)}",
-            args={"name": database},
-        )
+        home = _literal(f"{self.root}/catalog/{database}")
+        self._sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION {home}", database)
         for table, columns in LAYERS[layer].items():
-            name, monthly = f"{database}.{table}", (layer, table) == _FACT
-            layout = f"PARTITIONED BY ({MONTH} date)" if monthly else ""
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({ddl(columns)}) USING parquet "
-                f"{layout} LOCATION {_literal(self.path(layer, table))}",
-                args={"name": name},
-            )
-            if monthly:
-                self.spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", args={"name": name})
+            name, path = f"{database}.{table}", self.path(layer, table)
+            layout = f"PARTITIONED BY ({MONTH} date)" if (layer, table) == _FACT else ""
+            if not self.spark.catalog.tableExists(name):
+                definition = f"({ddl(columns)}) USING parquet {layout} LOCATION {_literal(path)}"
+                self._sql(f"CREATE TABLE IDENTIFIER(:name) {definition}", name)
+            elif not files.is_same_place(self.spark, self._location_of(name), path):
+                raise ValueError(f"{name} is already registered for another location")
+            if layout:
+                self._sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", name)
             self.spark.catalog.refreshTable(name)
 
+    def _location_of(self, name: str) -> str:
+        (details,) = self._sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", name).first()
+        return json.loads(details).get("location", "/")
+
+    def _sql(self, command: str, name: str) -> DataFrame:
+        return self.spark.sql(command, args={"name": name})
+
 
 def _literal(text: str) -> str:
     escaped = text.replace("\\", "\\\\").replace("'", "\\'")

@@ -5,28 +5,39 @@ name, the way it would from a view. The tests compare the Spark jobs with these
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Mapping
+from functools import cache
 from pathlib import Path
 
-_LIBRARY = Path(__file__).parent
 _SOURCES = re.compile(r"\b(?:FROM|JOIN)\s+(\w+(?:, \w+)*)")
 
 
-def statement(name: str, overrides: Iterable[Path] = ()) -> str:
+def statement(name: str, extra: Mapping[str, str] | None = None) -> str:
     """One self-contained query: the named statement with all those it selects from.
 
-    ``overrides`` are further files, which take the place of the library's of the same name.
+    ``extra`` adds further statements by name, or stands in for tables.
     """
-    files = {path.stem: path for path in (*_LIBRARY.glob("*/sql/*.sql"), *overrides)}
+    texts = {**_library(), **(extra or {})}
     steps: dict[str, str] = {}
 
     def include(step: str) -> None:
-        text = files[step].read_text(encoding="utf-8")
+        text = texts[step]
         for source in ", ".join(_SOURCES.findall(text)).split(", "):
-            if source in files and source not in steps:
+            if source in texts and source not in steps:
                 include(source)
         steps[step] = text
 
     include(name)
     definitions = ",\n".join(f"{step} AS (\n{text})" for step, text in steps.items())
     return f"WITH {definitions}\nSELECT * FROM {name}"
+
+
+def statement_names() -> set[str]:
+    """The names of all statements."""
+    return set(_library())
+
+
+@cache
+def _library() -> dict[str, str]:
+    paths = Path(__file__).parent.glob("*/sql/*.sql")
+    return {path.stem: path.read_text(encoding="utf-8") for path in paths}

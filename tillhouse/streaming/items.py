@@ -7,34 +7,22 @@ from tillhouse.functions.cells import is_filled, is_number, to_amount
 from tillhouse.operators.joins import join_on
 from tillhouse.plans.cleaning import RULES, first_rows
 from tillhouse.schemas import CLEAN_TABLES, ITEM_KEY, POSITION
-from tillhouse.streaming.job import StreamJob
+from tillhouse.streaming.job import StatefulJob, StreamJob
 
 _COUNTS = ("n_rows", "n_missing", "n_unreadable", "n_negative", "n_unknown_product")
 
 
-class CleanItems(StreamJob):
-    """The clean items table, each row with its ``source_row``.
-
-    The batch job's own aggregate runs on the stream. Spark's state holds each key's winner so far,
-    so a batch costs only as much as the keys it touches.
-    """
-
-    output_mode = "update"
+class CleanItems(StatefulJob):
+    """The clean items, each with its ``source_row``: the batch job's aggregate, on a stream."""
 
     def __init__(self, spark: SparkSession, target: str):
         super().__init__(spark, target)
         columns = {**CLEAN_TABLES["order_items"], POSITION: "bigint"}
-        self.items = self.table("order_items", columns, ITEM_KEY)
+        self.result = self.table("order_items", columns, ITEM_KEY)
 
     def plan(self, raw_items: DataFrame) -> DataFrame:
         return first_rows(raw_items, "order_items")
 
-    def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.items.write(batch, batch_id)
-
-    def read(self) -> DataFrame:
-        return self.items.read()
-
 
 class SellerQuality(StreamJob):
     """Per seller, its raw item rows and how many of them show each kind of fault."""

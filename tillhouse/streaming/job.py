@@ -66,6 +66,26 @@ class StreamJob(ABC):
         return KeyedTable(self.spark, f"{self.target}/{name}", columns, key)
 
 
+class StatefulJob(StreamJob):
+    """A streaming aggregate, mirrored in a stored table.
+
+    Spark's state holds one row per key, so a batch costs only as much as the keys it touches.
+    """
+
+    output_mode = "update"
+    result: KeyedTable
+
+    def store_batch(self, batch: DataFrame, batch_id: int) -> None:
+        if self.result.has_version(batch_id):
+            # The rows are stored already, but the state only advances if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self.result.write(batch, batch_id)
+
+    def read(self) -> DataFrame:
+        return self.result.read()
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open. A query copies them as it starts."""

@@ -9,7 +9,7 @@ from tillhouse.functions import orders as order
 from tillhouse.incremental.orders import recency, valid_updates
 from tillhouse.plans.cleaning import earliness, typed_rows
 from tillhouse.schemas import POSITION
-from tillhouse.streaming.job import StreamJob
+from tillhouse.streaming.job import StatefulJob, StreamJob
 
 # An open order has stalled once the stream has moved on this far without a word about it.
 STALL_AFTER = timedelta(hours=168)
@@ -50,11 +50,9 @@ class DailyOrders(StreamJob):
         return self.days.read().where(F.col("n_orders") > 0)
 
 
-class OrderStates(StreamJob):
+class OrderStates(StatefulJob):
     """Each order's latest status, its span of updates, and whether it has stalled."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, target: str):
         super().__init__(spark, target)
         columns = {
@@ -64,7 +62,7 @@ class OrderStates(StreamJob):
             "last_update": "timestamp_ntz",
             "n_versions": "bigint",
         }
-        self.states = self.table("order_states", columns, ["order_id"])
+        self.result = self.table("order_states", columns, ["order_id"])
 
     def plan(self, raw_updates: DataFrame) -> DataFrame:
         updates = valid_updates(raw_updates).select(
@@ -84,12 +82,9 @@ class OrderStates(StreamJob):
             )
         )
 
-    def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.states.write(batch, batch_id)
-
     def read(self) -> DataFrame:
         """The stored states. Stalling is judged here, since it happens without any update."""
-        states = self.states.read()
+        states = self.result.read()
         deadline = states.agg(F.max("last_update")).scalar() - F.lit(STALL_AFTER)
         is_open = ~order.is_delivered() & ~order.is_canceled()
         return states.withColumn("is_stalled", is_open & (F.col("last_update") < deadline))
