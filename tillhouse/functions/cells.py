@@ -47,7 +47,7 @@ def is_filled(cell: Column) -> Column:
 
 def null_if_missing(cell: Column) -> Column:
     """Null for an empty cell or an exact null word, else the cell unchanged."""
-    return F.when(~cell.isin("", *NULL_WORDS), cell)
+    return F.when(~F.array_contains(F.expr(f"array{('', *NULL_WORDS)}"), cell), cell)
 
 
 def strip(cell: Column) -> Column:

@@ -18,6 +18,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Lets a persisted layer take its partition count from its size, so files come out well sized.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # The jobs share most of their stages. These two let them share the compiled code as well.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -54,7 +54,7 @@ class Warehouse:
         """The stored rows of a table."""
         if (layer, table) == _FACT:
             return self.fact.read()
-        return self.spark.read.parquet(self.path(layer, table))
+        return self.spark.read.schema(ddl(LAYERS[layer][table])).parquet(self.path(layer, table))
 
     def replace(self, layer: str, tables: Mapping[str, DataFrame]) -> None:
         """Replace the whole content of each of a layer's tables, all at the same time."""
