@@ -57,7 +57,8 @@ def messy_tables(seed: int, spoiled_share: float = 0.08) -> dict[str, list[dict]
         }
 
     def update() -> dict:
-        return {**order(), "updated_at": random.choice([None, *(moment(days=d) for d in (1, 1, 20))])}
+        updated_at = random.choice([None, moment(days=1), moment(days=1), moment(days=20)])
+        return {**order(), "updated_at": updated_at}
 
     def place(kind: str, pool: int) -> dict:
         return {

@@ -129,7 +129,8 @@ def payments(*values: str | None, **cells: object) -> list[dict]:
 
 def export_path(folder: Path | str, table: str) -> Path:
     """Where a folder of exports keeps a table."""
-    return Path(folder) / (f"{table}.parquet" if table == "landing_files" else f"raw_{table}.parquet")
+    name = table if table == "landing_files" else f"raw_{table}"
+    return Path(folder, f"{name}.parquet")
 
 
 def write_exports(folder: Path, tables: Mapping[str, Changes]) -> str:

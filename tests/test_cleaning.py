@@ -97,7 +97,10 @@ def test_only_missing_or_unreadable_instalments_default_to_one(spark):
 def test_reviews_are_unique_by_their_own_id_alone(spark):
     changes = [{"review_score": "10"}, {"order_id": "B"}, {"review_id": "S", "review_score": "4.5"}]
     rows = cleaned(spark, "order_reviews", changes)
-    assert values(rows, "review_id", "order_id", "review_score") == [("R", "A", 10), ("S", "A", None)]
+    assert values(rows, "review_id", "order_id", "review_score") == [
+        ("R", "A", 10),
+        ("S", "A", None),
+    ]
 
 
 def test_translation_is_joined_as_delivered(spark):
@@ -123,7 +126,7 @@ def test_a_missing_needed_column_is_an_error_but_an_unused_one_is_not(spark):
         cleaning.deduplicated(reviews.drop("review_score"), "order_reviews")
 
 
-def test_quarantine_holds_the_raw_cells_of_all_rows_that_are_not_kept(spark, messy_exports, tmp_path):
+def test_quarantine_holds_the_raw_cells_of_all_dropped_rows(spark, messy_exports, tmp_path):
     queries.cleaning_rejects(spark, messy_exports, str(tmp_path))
     raw = open_layers(spark, messy_exports).raw["order_items"]
     kept = cleaning.first_rows(raw, "order_items").select("source_row")
@@ -133,5 +136,6 @@ def test_quarantine_holds_the_raw_cells_of_all_rows_that_are_not_kept(spark, mes
 
 def test_null_and_empty_text_conflict_but_plain_repeats_do_not(spark):
     changes = [{"seller_city": None}, {"seller_city": ""}, {"seller_id": "b"}, {"seller_id": "b"}]
-    conflicts = cleaning_audit.conflicting_duplicates(raw_table(spark, "sellers", changes), "sellers")
+    raw = raw_table(spark, "sellers", changes)
+    conflicts = cleaning_audit.conflicting_duplicates(raw, "sellers")
     assert values(conflicts) == [("raw.sellers", 1, 2, 2, "seller_city")]

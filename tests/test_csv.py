@@ -137,7 +137,8 @@ def test_each_landed_file_is_read_by_its_own_header(spark, tmp_path, caplog):
     contents.append(as_csv([["review_comment_message"], ['"long",\n' * 12_000]]))
     for _ in range(60):
         header = random.sample([*EXPORT_COLUMNS["order_reviews"], "channel"], random.randint(2, 8))
-        widths = random.choices([1, len(header), len(header) + 1], [2, 20, 1], k=random.randint(0, 8))
+        n_records = random.randint(0, 8)
+        widths = random.choices([1, len(header), len(header) + 1], [2, 20, 1], k=n_records)
         text = as_csv(
             [header, *(random.choices(CELLS, k=width) for width in widths)],
             lineterminator=random.choice(["\n", "\r\n", "\r\n\n"]),
@@ -148,7 +149,8 @@ def test_each_landed_file_is_read_by_its_own_header(spark, tmp_path, caplog):
 
     load = ingest_feed(raw_table(spark, "landing_files", files), "order_reviews", str(tmp_path))
 
-    rejected = [f["file_id"] for f in files if parse_landed(f["feed"], f["content"])[0] == "rejected"]
+    statuses = [parse_landed("order_reviews", content)[0] for content in contents]
+    rejected = [file_id for file_id, status in enumerate(statuses) if status == "rejected"]
     assert_same_rows(load.records.collect(), numbered(files))
     assert values(load.rejected, "file_id") == rejected
     assert f"{len(rejected)} order_reviews file(s) were rejected" in caplog.text
@@ -157,7 +159,10 @@ def test_each_landed_file_is_read_by_its_own_header(spark, tmp_path, caplog):
 def test_only_exact_feed_names_are_loaded(spark):
     files = [{"feed": feed, "content": "a\n1,2"} for feed in (None, "Orders", "orders ", "orders")]
     opened = landed_files.open_files(raw_table(spark, "landing_files", files))
-    assert values(opened, "status", "overlong_record") == [*[("ignored", None)] * 3, ("rejected", 1)]
+    assert values(opened, "status", "overlong_record") == [
+        *[("ignored", None)] * 3,
+        ("rejected", 1),
+    ]
 
 
 def test_sample_files_and_their_ledger(spark, large_exports):

@@ -23,7 +23,10 @@ def apply(spark):
 
 def test_numbers_are_decimal_or_exponent_notation(apply):
     readable = {" 12.5 ": 12.5, "+3": 3, "-.5": -0.5, "7.": 7, "1.2e3": 1200, "4E-1": 0.4}
-    unreadable = [None, "", " ", "NaN", "inf", "1e999", "7d", "2f", "12,50", "$5", "0x1F", "5\n", "٣"]
+    unreadable = [
+        *[None, "", " ", "NaN", "inf", "1e999"],
+        *["7d", "2f", "12,50", "$5", "0x1F", "5\n", "٣"],
+    ]
     assert apply(cells.to_number, [*readable, *unreadable]) == readable | dict.fromkeys(unreadable)
 
 

@@ -65,7 +65,7 @@ def test_queries_read_a_warehouse_like_a_folder_of_exports(spark, refreshed):
 
 def test_a_refresh_recovers_from_whatever_a_stopped_one_left(delivery, refreshed, filled):
     # Made up for the test: the torn files and stale folders of a run that was killed.
-    for leftover in ("clean/orders", "dwh/fact_sales/month=1999-01-01", "dwh/dim_date/_temporary/0"):
+    for leftover in ("clean/orders", "dwh/fact_sales/month=1999-01-01", "dwh/dim_date/_temporary"):
         Path(filled.root, leftover).mkdir(parents=True, exist_ok=True)
         Path(filled.root, leftover, "part-9.parquet").write_bytes(b"PAR1 cut off")
 
@@ -112,7 +112,7 @@ def test_all_three_layers_can_live_in_a_database(spark, delivery, refreshed):
     assert values(control_totals(database)) == values(control_totals(refreshed))
 
 
-def test_publishing_needs_a_connection_and_uses_the_given_schema(spark, refreshed, monkeypatch, capsys):
+def test_publishing_needs_a_connection_and_takes_a_schema(spark, refreshed, monkeypatch, capsys):
     monkeypatch.delenv(cli.URL_VARIABLE, raising=False)
     assert cli.main(["publish", refreshed.root]) == 1
     assert "no database connection is configured" in capsys.readouterr().err
@@ -120,7 +120,8 @@ def test_publishing_needs_a_connection_and_uses_the_given_schema(spark, refreshe
     url = embedded_database(spark).url
     monkeypatch.setenv(cli.URL_VARIABLE, url)
     assert cli.main(["publish", refreshed.root, "--schema", "mart"]) == 0
-    assert values(spark.read.jdbc(url, "mart.fact_sales")) == values(refreshed.read(DWH, "fact_sales"))
+    published = spark.read.jdbc(url, "mart.fact_sales")
+    assert values(published) == values(refreshed.read(DWH, "fact_sales"))
 
 
 def test_a_blocked_publication_does_not_touch_the_database(spark):

@@ -102,8 +102,9 @@ def test_reviews_of_scored_orders_change_no_risk(messy, folder):
 @pytest.mark.parametrize("job", [delivery.late_delivery_risk, delivery.delivery_days_estimate])
 def test_with_nothing_to_learn_from_the_prediction_is_one_constant(spark, folder, job, n_training):
     past = {"order_purchase_timestamp": "2023-05-01", "order_delivered_customer_date": "2023-05-04"}
-    orders = [{}, {"order_id": "bare", "customer_id": "gone"}, *[{**past, "order_id": "P"}] * n_training]
-    first, second = predictions(job(layers_with(spark, orders=orders).clean, CUTOFF, folder)).values()
+    training = [{**past, "order_id": "P"}] * n_training
+    clean = layers_with(spark, orders=[{}, {"order_id": "B", "customer_id": "?"}, *training]).clean
+    first, second = predictions(job(clean, CUTOFF, folder)).values()
     assert 0 <= first == second < 4
 
 
@@ -118,7 +119,8 @@ def test_categories_are_guessed_far_better_than_by_the_commonest(spark, sample_e
 
     products = open_layers(spark, sample_exports).untranslated["products"]
     again = folder.load().transform(products.drop("product_category_name"))
-    assert {(row[0], row[-1]) for row in rows} < set(values(again, "product_id", "predicted_category"))
+    proposed = {(row.product_id, row.predicted_category) for row in rows}
+    assert proposed < set(values(again, "product_id", "predicted_category"))
 
 
 @pytest.mark.parametrize(("training", "predicted"), [([{}], "luzes"), ([], None)])
@@ -173,7 +175,12 @@ def test_forecast_beats_the_past_mean(spark, large_exports, folder):
 
 @pytest.mark.parametrize(
     ("history", "expected"),
-    [([1, 2, 3, 4], [5, 6, 7]), ([7, 5, 3], [1, 0, 0]), ([3], [3, 3, 3]), ([2, 0, 0, 2], [1, 1, 1])],
+    [
+        ([1, 2, 3, 4], [5, 6, 7]),
+        ([7, 5, 3], [1, 0, 0]),
+        ([3], [3, 3, 3]),
+        ([2, 0, 0, 2], [1, 1, 1]),
+    ],
 )
 def test_forecast_continues_the_past_line_whatever_comes_later(spark, history, expected):
     weekly = enumerate([*history, 50], start=-len(history))

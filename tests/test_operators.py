@@ -76,7 +76,9 @@ def test_running_totals_carry_across_ranges(spark, samples):
 def test_previous_values_carry_across_ranges(spark, samples):
     rows = with_previous(grouped(spark, samples), ["n"], ["x"], ["g"])
     expected = [
-        (g, n, before) for g, sample in samples.items() for n, before in enumerate([None, *sample[:-1]])
+        (g, n, before)
+        for g, sample in samples.items()
+        for n, before in enumerate([None, *sample[:-1]])
     ]
     assert_same_rows(values(rows, "g", "n", "previous.x"), expected)
 
@@ -110,7 +112,8 @@ def baskets() -> list[set[int]]:
     random = Random(2)
     small = [set(random.sample(range(400), random.randint(1, 4))) for _ in range(250)]
     with_hot_member = [basket | {0} for basket in small[:80]]
-    return [*small[80:], *with_hot_member, set(range(150)), set(range(130, 200)), set(range(130, 200))]
+    large = [set(range(150)), set(range(130, 200)), set(range(130, 200))]
+    return [*small[80:], *with_hot_member, *large]
 
 
 def memberships(spark, baskets):
@@ -162,7 +165,8 @@ def test_components_cover_long_chains_stars_and_loops(spark):
     edges += [(random.randrange(2_000, 2_300), random.randrange(2_000, 2_300)) for _ in range(150)]
     edges += [(5_000, 5_000), (1, 0)]
     found = defaultdict(set)
-    for vertex, label in connected_components(spark.createDataFrame(edges, "a int, b int")).collect():
+    labels = connected_components(spark.createDataFrame(edges, "a int, b int"))
+    for vertex, label in labels.collect():
         found[label].add(vertex)
     assert set(map(frozenset, found.values())) == components_of(edges)
 

@@ -44,14 +44,19 @@ def skewed(spark) -> DerivedLayers:
         "orders": {"order_id": unique, "customer_id": hot(1)},
         "order_items": {"order_id": hot(2), "order_item_id": "id", "product_id": hot(3)},
         "order_payments": {"order_id": unique},
-        "order_reviews": {"review_id": unique, "order_id": hot(4), "review_score": "xxhash64(id) >> 16"},
+        "order_reviews": {
+            "review_id": unique,
+            "order_id": hot(4),
+            "review_score": "xxhash64(id) >> 16",
+        },
         "customers": {"customer_id": unique},
         "products": {"product_id": unique, "product_category_name": hot(5)},
         "product_category_translation": {"product_category_name": unique},
     }
     raw = {}
     for table, columns in EXPORT_COLUMNS.items():
-        cells = {name: repr(SOUND[table].get(name, "")) for name in columns} | generated.get(table, {})
+        cells = {name: repr(SOUND[table].get(name, "")) for name in columns}
+        cells |= generated.get(table, {})
         raw[table] = spark.range(30_000 if table in generated else 1, numPartitions=8).selectExpr(
             "id source_row", *(f"string({cell}) {name}" for name, cell in cells.items())
         )

@@ -25,7 +25,8 @@ def test_wide_fact_keeps_what_the_sales_fact_drops(spark):
 
 def test_counting_copies_gives_the_figures_of_listing_them(spark, messy_exports):
     raw = open_layers(spark, messy_exports).raw
-    counted, listed = materialize(weighted_items(raw)), materialize(with_unit_weights(wide_fact(raw)))
+    counted = materialize(weighted_items(raw))
+    listed = materialize(with_unit_weights(wide_fact(raw)))
     assert counted.count() < listed.count()
     assert_same_rows(figures.all_figures(counted).collect(), figures.all_figures(listed).collect())
 

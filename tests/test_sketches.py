@@ -80,7 +80,7 @@ def test_heavy_hitters_of_the_item_feed(spark, folder):
 
 
 def test_heavy_hitters_among_far_more_keys_than_counters(spark):
-    key = "CASE WHEN id % 200 = 0 THEN 'on the line' WHEN id % 260 = 1 THEN 'below' ELSE hex(id) END"
+    key = "if(id % 200 = 0, 'on the line', if(id % 260 = 1, 'below', hex(id)))"
     (row,) = estimates.heavy_hitters(spark.range(10**6).selectExpr(f"{key} k"), ["k"]).collect()
     assert row.key_value == "on the line"
     assert row.est_rows == pytest.approx(5_000, abs=1_000)

@@ -126,7 +126,9 @@ def test_canceled_orders_unknown_sellers_and_repeated_products_give_one_row(spar
     assert flags == [(False, True, None)]
 
 
-@pytest.mark.parametrize(("delivered", "on_time"), [("2024-03-14", True), ("2024-03-14 00:00:01", False)])
+@pytest.mark.parametrize(
+    ("delivered", "on_time"), [("2024-03-14", True), ("2024-03-14 00:00:01", False)]
+)
 def test_on_time_compares_full_timestamps(spark, delivered, on_time):
     layers = layers_with(spark, orders=[{DELIVERED: delivered}])
     assert values(layers.sales(), "is_on_time") == [on_time]

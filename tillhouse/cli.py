@@ -140,13 +140,17 @@ def _parser() -> argparse.ArgumentParser:
 
     refreshing = command("refresh", _refresh, delivery, jdbc)
     refreshing.add_argument("target", help="a folder or a JDBC URL")
-    refreshing.add_argument("--register", metavar="DATABASE", help="catalog name of the star schema")
+    refreshing.add_argument(
+        "--register", metavar="DATABASE", help="make a folder's star schema queryable by this name"
+    )
 
     command("report", _report, delivery)
 
     publishing = command("publish", _publish, jdbc)
     publishing.add_argument("folder")
-    publishing.add_argument("--url", default=os.environ.get(URL_VARIABLE), help=f"or ${URL_VARIABLE}")
+    publishing.add_argument(
+        "--url", default=os.environ.get(URL_VARIABLE), help=f"JDBC URL (default: ${URL_VARIABLE})"
+    )
     publishing.add_argument("--schema", default=DWH)
 
     querying = command("query", _query)

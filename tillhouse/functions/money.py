@@ -37,9 +37,9 @@ def money_sum(amount: str) -> Column:
     return from_cents(cents_sum(amount))
 
 
-def weighted_sum(value: str, copies: str) -> Column:
+def weighted_sum(value: str, copies: Column) -> Column:
     """Aggregate: the decimal total of unrounded values, each counted ``copies`` times."""
-    weighted = F.col(value).try_cast("decimal(27,12)") * F.col(copies).cast("decimal(13,0)")
+    weighted = F.col(value).try_cast("decimal(27,12)") * copies.cast("decimal(13,0)")
     return F.coalesce(F.sum(weighted), F.lit(0))
 
 

@@ -79,7 +79,8 @@ def publish_warehouse_database(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _outcome(load: LayerLoad, table: str) -> list[Column]:
-    return [F.lit(f"{load.layer}.{table}").alias("table_name"), F.lit(load.written).alias("written")]
+    name = f"{load.layer}.{table}"
+    return [F.lit(name).alias("table_name"), F.lit(load.written).alias("written")]
 
 
 def _findings(load: LayerLoad, table: str) -> list[Column]:

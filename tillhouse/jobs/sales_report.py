@@ -9,7 +9,8 @@ from tillhouse.jobs.ingest import DEFAULT_MANIFEST, log_row_counts, read_deliver
 from tillhouse.report.figures import FIGURE_INPUTS, all_figures, as_metrics
 from tillhouse.report.strict_times import require_readable_times, unreadable_times
 from tillhouse.report.wide_fact import REPORT_INPUTS, weighted_items
-from tillhouse.schemas import RAW
+from tillhouse.schemas import POSITION, RAW
+from tillhouse.session import in_parallel
 from tillhouse.sources.scratch import materialize
 
 
@@ -24,7 +25,12 @@ def sales_report(
     Quality findings never stop the report, but an unreadable delivery time or estimate does. It
     raises ``UnreadableTimeError``; without ``strict``, ``unreadable_times`` is then the only row.
     """
-    raw = read_delivery(spark, csv_folder, manifest, REPORT_INPUTS)
+    delivery = read_delivery(spark, csv_folder, manifest, REPORT_INPUTS)
+
+    def parse_once(table: str) -> DataFrame:
+        return materialize(delivery[table].select(POSITION, *REPORT_INPUTS[table]))
+
+    raw = in_parallel(spark, parse_once, delivery)
     log_row_counts(RAW, raw)
     blocking = materialize(unreadable_times(raw).where("blocking"))
     if strict:

@@ -49,7 +49,8 @@ def checkout_features(clean: Mapping[str, DataFrame]) -> DataFrame:
         )
     )
     orders = clean["orders"].dropna(subset=[order.PURCHASED, order.ESTIMATED])
-    orders = join_on(orders.join(baskets, "order_id", "left"), clean["sellers"], "seller_id", "left")
+    orders = orders.join(baskets, "order_id", "left")
+    orders = join_on(orders, clean["sellers"], "seller_id", "left")
     purchased, delivered = F.col(order.PURCHASED), F.col(order.DELIVERED)
     distance = F.abs(_zip_place("customer_zip_code_prefix") - _zip_place("seller_zip_code_prefix"))
     return join_on(orders, clean["customers"], "customer_id", "left").select(
@@ -107,7 +108,8 @@ def _split(clean: Mapping[str, DataFrame], cutoff: date) -> tuple[DataFrame, Dat
     orders = materialize(checkout_features(clean))
     is_earlier = F.col(order.PURCHASED) < midnight(cutoff)
     is_settled = F.col(order.DELIVERED) < midnight(cutoff)
-    return orders.where(is_earlier & is_settled), orders.where(~is_earlier)
+    training = models.in_fixed_order(orders.where(is_earlier & is_settled), "order_id")
+    return training, orders.where(~is_earlier)
 
 
 def _zip_place(prefix: str) -> Column:

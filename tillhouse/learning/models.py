@@ -57,9 +57,15 @@ def log_size(value: Column) -> Column:
     return F.log1p(F.greatest(value, F.lit(0)))
 
 
+def in_fixed_order(training: DataFrame, key: str) -> DataFrame:
+    """Training rows arranged by a unique key, so that the same rows give the same model."""
+    return training.repartition(key).sortWithinPartitions(key)
+
+
 def constant_model(column: str, sql_value: str) -> PipelineModel:
     """A model that always gives one answer, for when there is nothing to learn from."""
-    return PipelineModel([SQLTransformer(statement=f"SELECT *, {sql_value} {column} FROM __THIS__")])
+    answer = SQLTransformer(statement=f"SELECT *, {sql_value} AS {column} FROM __THIS__")
+    return PipelineModel([answer])
 
 
 def fit_risk(training: DataFrame, features: Sequence[str], outcome: str) -> PipelineModel:

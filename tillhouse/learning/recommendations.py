@@ -99,7 +99,8 @@ def ranked_lists(purchases: DataFrame) -> DataFrame:
             record(reason=BEST_SELLER, because_of=None, score=in_shop),
         ]
     )
-    return together.unionByName(join_on(products, categories, CATEGORY).select("product_id", popular))
+    best_sellers = join_on(products, categories, CATEGORY).select("product_id", popular)
+    return together.unionByName(best_sellers)
 
 
 def backtest(sales: DataFrame, cutoff: date, per_buyer: int = 10) -> DataFrame:
@@ -110,8 +111,9 @@ def backtest(sales: DataFrame, cutoff: date, per_buyer: int = 10) -> DataFrame:
     sales = materialize(sales.select(BUYER, "order_id", "product_id", CATEGORY, "date_id"))
     past = sales.where(F.col("date_id") < cutoff)
     pair = [BUYER, "product_id"]
-    first_bought = sales.where(is_filled(F.col(BUYER))).groupBy(*pair).agg(F.min("date_id").alias("day"))
-    novel = join_on(first_bought.where(F.col("day") >= cutoff), past.select(BUYER).distinct(), BUYER, "semi")
+    bought = sales.where(is_filled(F.col(BUYER))).groupBy(*pair).agg(F.min("date_id").alias("day"))
+    known_buyers = past.select(BUYER).distinct()
+    novel = join_on(bought.where(F.col("day") >= cutoff), known_buyers, BUYER, "semi")
     suggested = recommend(past, per_buyer).select(*pair, F.lit(True).alias("is_suggested"))
     best_sellers = (
         past.groupBy("product_id")

@@ -50,7 +50,8 @@ def low_review_risk(
     rows = materialize(experience_features(orders, items).join(outcomes, "order_id", "left"))
     is_earlier = F.col(order.PURCHASED) < midnight(cutoff)
 
-    model = models.fit_risk(rows.where(is_earlier).dropna(subset="is_low"), FEATURES, "is_low")
+    training = models.in_fixed_order(rows.where(is_earlier).dropna(subset="is_low"), "order_id")
+    model = models.fit_risk(training, FEATURES, "is_low")
     folder.save(model)
     scored = models.with_risk(model, rows.where(~is_earlier)).select("order_id", "is_low", "risk")
     folder.report(models.risk_quality(scored, "is_low"))

@@ -5,7 +5,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame
 
-from tillhouse.learning.models import ModelFolder, constant_model
+from tillhouse.learning.models import ModelFolder, constant_model, in_fixed_order
 from tillhouse.marts.buyers import BUYER
 
 FIGURES = ("recency_days", "n_orders", "spend")
@@ -38,6 +38,6 @@ def fit_segments(buyers: DataFrame, n_segments: int = N_SEGMENTS) -> PipelineMod
 
 def segment_buyers(buyers: DataFrame, folder: ModelFolder) -> DataFrame:
     """Each buyer's figures and segment. The model is stored for assigning later buyers."""
-    model = fit_segments(buyers)
+    model = fit_segments(in_fixed_order(buyers, BUYER))
     folder.save(model)
     return model.transform(buyers).select(BUYER, *FIGURES, "segment")

@@ -12,7 +12,7 @@ _ROLLUP_LEVELS = ("year", "quarter", "customer_state", "category")
 
 
 def monthly_kpis(fact: DataFrame) -> DataFrame:
-    """The headline figures per month, each payment counted once, with growth on the month before."""
+    """The headline figures per month, each payment counted once, with month-on-month growth."""
     orders = fact.groupBy("order_id", _month(), "is_delivered", "is_canceled", "is_on_time").agg(
         cents_sum("item_price").alias("gmv"),
         cents_sum("payment_value_allocated").alias("revenue"),

@@ -1,4 +1,4 @@
--- The fact with its amounts as decimals, null counted as 0, and its product's and customer's columns.
+-- The fact with its product's and customer's columns, and its amounts as decimals with 0 for null.
 SELECT
     *,
     date_trunc('month', date_id)::DATE AS month,

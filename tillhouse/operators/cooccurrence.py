@@ -75,7 +75,9 @@ def spanning_links(memberships: DataFrame) -> DataFrame:
 
     from_members = paths("member", "group", member_leads).groupBy("top", "member").count()
     overlaps = paths("group", "member", ~member_leads)
-    hubs = overlaps.groupBy("top", "group").agg(F.min("member").alias("hub"), F.count("*").alias("n"))
+    hubs = overlaps.groupBy("top", "group").agg(
+        F.min("member").alias("hub"), F.count("*").alias("n")
+    )
     from_groups = join_on(overlaps, hubs.where(F.col("n") > 1), ["top", "group"])
     return (
         from_members.where(F.col("count") > 1)

@@ -99,6 +99,11 @@ RULES = {
     )
 }
 
+# The columns that cleaning reads from each raw table. An export may lack any other.
+NEEDED_COLUMNS = {table: tuple(rules.columns) for table, rules in RULES.items()} | {
+    TRANSLATION: EXPORT_COLUMNS[TRANSLATION]
+}
+
 
 def typed_rows(raw: DataFrame, table: str, *carried: str) -> DataFrame:
     """The complete rows of an export, typed, with ``source_row`` and any ``carried`` columns."""

@@ -46,7 +46,7 @@ def clean_order_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cleaning_rejects(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Quarantine the rows that cleaning drops in ``target/TABLE``, and list why each was dropped."""
+    """Quarantine the rows that cleaning drops in ``target/TABLE``, and list the reasons."""
     raw = open_layers(spark, folder).raw
     target = target or scratch_folder(spark, "quarantine")
 

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.plans.cleaning import TRANSLATION
 from tillhouse.plans.fact import item_outcomes
 from tillhouse.plans.layers import Layers, open_layers
-from tillhouse.quality import gate, profiles, suites
+from tillhouse.quality import consistency, gate, profiles, suites
 from tillhouse.schemas import CLEAN, DWH
 from tillhouse.session import in_parallel
 from tillhouse.sources.scratch import materialize
@@ -53,6 +54,17 @@ def orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
     return suites.orphan_keys(open_layers(spark, folder).untranslated)
 
 
+def order_timeline_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The orders whose times contradict each other or their status."""
+    return consistency.timeline_conflicts(open_layers(spark, folder).clean["orders"])
+
+
+def translation_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The categories whose English name is missing, repeated, ambiguous or unused."""
+    layers = open_layers(spark, folder)
+    return consistency.translation_gaps(layers.untranslated["products"], layers.raw[TRANSLATION])
+
+
 def _warehouse_issues(layers: Layers) -> DataFrame:
     # The checks read the fact twice, so its joins are run once beforehand.
     fact = materialize(layers.sales().select(*suites.FACT_KEYS, *suites.FACT_AMOUNTS))

@@ -30,13 +30,14 @@ def sales_kpis(items: DataFrame, payment_once_per_order: bool = False) -> DataFr
     ``payment_once_per_order`` gives the money actually received. ``on_time_delivery`` sets on-time
     orders of any status against delivered ones, so it can exceed 100.
     """
+    copies = F.col("copies")
     if payment_once_per_order:
         payment = F.max("payment_value").try_cast("decimal(27,12)")
     else:
-        payment = weighted_sum("payment_value", "copies")
+        payment = weighted_sum("payment_value", copies)
     orders = items.groupBy("order_id").agg(
-        weighted_sum("price", "copies").alias("price"),
-        weighted_sum("freight_value", "copies").alias("freight"),
+        weighted_sum("price", copies).alias("price"),
+        weighted_sum("freight_value", copies).alias("freight"),
         payment.alias("payment"),
         *(F.bool_or(flag).alias(flag) for flag in _FLAGS),
     )
@@ -152,4 +153,4 @@ def _n_prices() -> Column:
 
 
 def _mean_price() -> Column:
-    return ratio(weighted_sum("value", "n_rows"), _n_prices())
+    return ratio(weighted_sum("value", F.col("n_rows")), _n_prices())

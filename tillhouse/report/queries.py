@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.reshape import union_all
 from tillhouse.plans.layers import open_layers
-from tillhouse.report import figures, inspection, strict_times
+from tillhouse.report import bridge, figures, inspection, strict_times
 from tillhouse.report import wide_fact as wide
 
 
@@ -46,6 +46,12 @@ def zero_payment_orders(spark: SparkSession, folder: str) -> DataFrame:
     return figures.unpaid_orders(orders)
 
 
+def gmv_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Step by step, why the report's merchandise value differs from the warehouse's."""
+    layers = open_layers(spark, folder)
+    return bridge.gmv_bridge(layers.raw, layers.untranslated)
+
+
 def strict_time_check(spark: SparkSession, folder: str) -> DataFrame:
     """The delivery times and estimates that the sales report would refuse."""
     return strict_times.unreadable_times(open_layers(spark, folder).raw)

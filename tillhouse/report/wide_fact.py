@@ -16,14 +16,21 @@ from tillhouse.operators.joins import join_on
 from tillhouse.plans.cleaning import TRANSLATION, translate_categories
 from tillhouse.schemas import EXPORT_COLUMNS, PRODUCT_MEASURES
 
-REPORT_INPUTS = ("orders", "order_items", "order_payments", "products", TRANSLATION)
-
 # The columns whose nulls the report counts, by where they come from.
 ITEM_COLUMNS = ("order_id", "product_id", "price", "freight_value", "payment_value")
 ORDER_COLUMNS = ("order_status", order.PURCHASED, order.DELIVERED, order.ESTIMATED)
 ENGLISH_NAME = "product_category_name_english"
 COUNTED_COLUMNS = (*ITEM_COLUMNS, *ORDER_COLUMNS, ENGLISH_NAME)
 
+# The report's five exports, with the columns that ``weighted_items`` needs of each.
+REPORT_INPUTS = {
+    "orders": ("order_id", *ORDER_COLUMNS),
+    "order_items": ("order_id", "order_item_id", "product_id", "price", "freight_value"),
+    "order_payments": ("order_id", "payment_value"),
+    "products": ("product_id", "product_category_name"),
+    TRANSLATION: EXPORT_COLUMNS[TRANSLATION],
+}
+
 _READERS = {
     "order_item_id": cells.to_integer,
     "payment_value": cells.to_decimal,
@@ -100,12 +107,9 @@ def with_unit_weights(wide_rows: DataFrame) -> DataFrame:
 
 
 def _typed(raw: Mapping[str, DataFrame], table: str) -> DataFrame:
-    return raw[table].select(
-        [
-            _READERS.get(name, cells.null_if_missing)(F.col(name)).alias(name)
-            for name in EXPORT_COLUMNS[table]
-        ]
-    )
+    rows = raw[table]
+    names = [name for name in EXPORT_COLUMNS[table] if name in rows.columns]
+    return rows.select([_READERS.get(n, cells.null_if_missing)(F.col(n)).alias(n) for n in names])
 
 
 def _translated_products(raw: Mapping[str, DataFrame]) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,8 +17,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Lets a persisted layer take its partition count from its size, so files come out well sized.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Spares a join its two sorts where every partition of one side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     # The jobs share most of their stages. These two let them share the compiled code as well.
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.codegen.useIdInClassName": "false",
@@ -25,6 +26,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SETTINGS_LOCK = RLock()
+
 
 def build_session(
     app_name: str = "tillhouse",
@@ -50,11 +53,28 @@ def in_parallel(
     return {name: future.result() for name, future in running.items()}
 
 
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For a short block, apply those of the settings that the session leaves open."""
+    with _SETTINGS_LOCK:
+        added = [name for name in settings if spark.conf.get(name, None) is None]
+        for name in added:
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in added:
+                spark.conf.unset(name)
+
+
 @contextmanager
 def persisted(*frames: DataFrame) -> Iterator[None]:
     """Cache frames for a block of actions. Lineage is kept, so lost executors cost only time."""
-    for frame in frames:
-        frame.persist()
+    # With this setting a cached frame takes its partition count from its size, and so do its files.
+    sized_to_fit = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with unless_set(frames[0].sparkSession, sized_to_fit):
+        for frame in frames:
+            frame.persist()
     try:
         yield
     finally:

@@ -10,7 +10,6 @@ from tillhouse.functions.cells import is_filled
 from tillhouse.functions.dates import month_start
 from tillhouse.marts.buyers import BUYER
 from tillhouse.operators.quantiles import fences
-from tillhouse.operators.reshape import aggregate_to_rows, record
 from tillhouse.sources.scratch import materialize
 
 # A quantile's rank is off by at most one part in this many.
@@ -24,6 +23,7 @@ DISTINCT_LOG_REGISTERS = 15
 
 # With this many counters a key's count is off by at most about 0.02% of all rows.
 TRACKED_KEYS = 10_000
+MERGING_TASKS = 1_000
 
 
 def price_quartiles(priced_items: DataFrame) -> DataFrame:
@@ -115,18 +115,24 @@ def heavy_hitters(rows: DataFrame, columns: Sequence[str], share: float = 0.005)
     The cut is made a tenth below ``share``, so that an estimate's error never hides a value.
     """
     cut = share * 0.9
-    summaries = (
-        record(
-            column_name=name,
-            top=F.call_function(
-                "approx_top_k", F.col(name), F.lit(ceil(2 / cut)), F.lit(TRACKED_KEYS)
-            ),
-            total_rows=F.count("*"),
+    counters = F.lit(TRACKED_KEYS)
+    # The tasks' sketches are merged in two steps, so that no single task receives all of them.
+    merged = (
+        rows.unpivot([], list(columns), "column_name", "key_value")
+        .groupBy("column_name", F.spark_partition_id() % MERGING_TASKS)
+        .agg(
+            F.call_function("approx_top_k_accumulate", "key_value", counters).alias("sketch"),
+            F.count("*").alias("n_rows"),
+        )
+        .groupBy("column_name")
+        .agg(
+            F.call_function("approx_top_k_combine", "sketch", counters).alias("sketch"),
+            F.sum("n_rows").alias("total_rows"),
         )
-        for name in columns
     )
+    top = F.call_function("approx_top_k_estimate", "sketch", F.lit(ceil(2 / cut)))
     return (
-        aggregate_to_rows(rows, summaries)
-        .select("column_name", F.inline("top").alias("key_value", "est_rows"), "total_rows")
-        .where(is_filled(F.col("key_value")) & (F.col("est_rows") >= F.col("total_rows") * cut))
+        merged.select("column_name", F.inline(top).alias("key_value", "est_rows"), "total_rows")
+        .where(is_filled(F.col("key_value")))
+        .where(F.col("est_rows") >= F.col("total_rows") * cut)
     )

@@ -21,7 +21,9 @@ def approx_price_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return estimates.price_outliers(weighted_items(open_layers(spark, folder).raw))
 
 
-def approx_distinct_buyers(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def approx_distinct_buyers(
+    spark: SparkSession, folder: str, target: str | None = None
+) -> DataFrame:
     """Estimated orders and buyers per period, from monthly sketches stored at ``target``."""
     sketches = estimates.monthly_sketches(open_layers(spark, folder).sales(BUYER))
     stored = write_table(sketches, target or scratch_folder(spark, "sketches"))

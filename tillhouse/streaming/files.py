@@ -48,7 +48,8 @@ class FileIngest(StreamJob):
         status = F.col("status")
         with persisted(batch):
             feeds, n_rejected = batch.agg(
-                F.collect_set(F.when(status == LOADED, F.col("feed"))), F.count_if(status == REJECTED)
+                F.collect_set(F.when(status == LOADED, F.col("feed"))),
+                F.count_if(status == REJECTED),
             ).first()
             if n_rejected:
                 append(rejected_files(batch), "rejected")

@@ -1,12 +1,12 @@
 """What all streaming jobs share: a target folder, a checkpoint and an idempotent batch handler."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.session import unless_set
 from tillhouse.sources.keyed_table import KeyedTable
 
 # State is never evicted, so it is kept off the heap and checkpointed by its changes only.
@@ -46,7 +46,7 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process new input ``every`` interval, like "1 minute", or else until none is left."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _unless_set(self.spark, STATE_SETTINGS):
+        with unless_set(self.spark, STATE_SETTINGS):
             return (
                 self.plan(*streams)
                 .writeStream.outputMode(self.output_mode)
@@ -84,16 +84,3 @@ class StatefulJob(StreamJob):
 
     def read(self) -> DataFrame:
         return self.result.read()
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A query copies them as it starts."""
-    added = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in added:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in added:
-            spark.conf.unset(name)

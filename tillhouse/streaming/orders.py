@@ -70,9 +70,9 @@ class OrderStates(StatefulJob):
         )
         # Streams have no distinct count. A second copy of each version, the first time that it is
         # seen, is counted instead, so an order's state stays one row of fixed size.
-        unseen = updates.dropDuplicates(["order_id", "updated_at"]).withColumn("is_new", F.lit(True))
+        unseen = updates.dropDuplicates(["order_id", "updated_at"])
         return (
-            updates.unionByName(unseen, allowMissingColumns=True)
+            updates.unionByName(unseen.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
             .groupBy("order_id")
             .agg(
                 F.max_by("order_status", recency()).alias("order_status"),

@@ -34,7 +34,7 @@ class LiveSales(StreamJob):
         self.fact = self.table("fact_sales", FACT_COLUMNS, ITEM_KEY)
 
     def plan(self, orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
-        """One stream with a struct column per input, so that all three advance in one checkpoint."""
+        """One stream with a struct column per input, so that all advance in one checkpoint."""
         tagged = (
             typed_rows(raw, name).select(F.struct("*").alias(name))
             for name, raw in zip(STREAMED_TABLES, (orders, items, payments))
@@ -49,7 +49,7 @@ class LiveSales(StreamJob):
         with persisted(batch):
             touched = union_all(in_parallel(self.spark, merge, self.inputs).values()).distinct()
         with persisted(touched):
-            held = {name: table.lookup(touched).drop(POSITION) for name, table in self.inputs.items()}
+            held = {name: self.inputs[name].lookup(touched).drop(POSITION) for name in self.inputs}
             rebuilt = fact_sales({**held, **self.dimensions})
             changes = changes_between(self.fact.lookup(touched, batch_id), rebuilt, ITEM_KEY)
             self.fact.write(changes, batch_id, deleted=F.col(CHANGE) == DELETE)
