@@ -130,7 +130,7 @@ def test_quarantine_holds_the_raw_cells_of_all_dropped_rows(spark, messy_exports
     queries.cleaning_rejects(spark, messy_exports, str(tmp_path))
     raw = open_layers(spark, messy_exports).raw["order_items"]
     kept = cleaning.first_rows(raw, "order_items").select("source_row")
-    quarantined = spark.read.parquet(str(tmp_path / "order_items"))
+    quarantined = spark.read.parquet(str(tmp_path / "quarantine/order_items"))
     assert values(quarantined, *raw.columns) == values(raw.join(kept, "source_row", "anti"))
 
 

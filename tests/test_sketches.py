@@ -65,7 +65,8 @@ def test_distinct_counts_come_from_the_stored_months(spark, folder, tmp_path):
         assert row.n_items == len(periods[row.period])
         assert row.est_orders == pytest.approx(len(orders), rel=0.03, abs=2)
         assert row.est_buyers == pytest.approx(len(buyers - {None, ""}), rel=0.03, abs=2)
-    assert values(estimates.distinct_counts(spark.read.parquet(str(tmp_path)))) == values(found)
+    stored = spark.read.parquet(str(tmp_path / "monthly_sketches"))
+    assert values(estimates.distinct_counts(stored)) == values(found)
 
 
 def test_heavy_hitters_of_the_item_feed(spark, folder):

@@ -32,7 +32,7 @@ def order_status_history(spark: SparkSession, folder: str, target: str | None =
     history = orders.status_history(
         open_layers(spark, folder).clean["orders"], read_export(spark, folder, "order_updates")
     )
-    return write_table(history, target or scratch_folder(spark, "history"))
+    return write_table(history, target or scratch_folder(spark, "history"), "order_status_history")
 
 
 def fact_monthly_append(

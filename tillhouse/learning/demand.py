@@ -57,7 +57,7 @@ def forecast_demand(sales: DataFrame, cutoff: date, n_weeks: int = 8) -> DataFra
 
 def store_forecasts(forecasts: DataFrame, folder: ModelFolder) -> DataFrame:
     """Store the forecasts, report their error beside the baseline's, and return them."""
-    stored = write_table(forecasts, f"{folder.path}/forecasts")
+    stored = write_table(forecasts, folder.path, "forecasts")
     errors = (
         F.sum(F.abs(F.col("actual_units") - F.col(f"{kind}_units"))).alias(f"{kind}_error")
         for kind in ("forecast", "baseline")

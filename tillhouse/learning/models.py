@@ -17,6 +17,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.sources.scratch import write_table
+
 log = logging.getLogger(__name__)
 
 # The ridge penalty, as the weight of so many rows that show no effect.
@@ -44,8 +46,7 @@ class ModelFolder:
         """Log and store quality figures."""
         log.info("held-out quality of %s: %s", self.path, dict(quality))
         figures = [F.lit(value).cast("double").alias(name) for name, value in quality.items()]
-        one_row = self.spark.range(1, numPartitions=1).select(*figures)
-        one_row.write.parquet(f"{self.path}/quality", mode="overwrite")
+        write_table(self.spark.range(1, numPartitions=1).select(*figures), self.path, "quality")
 
     def quality(self) -> dict[str, float | None]:
         """The stored quality figures."""

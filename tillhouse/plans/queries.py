@@ -46,12 +46,13 @@ def clean_order_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cleaning_rejects(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Quarantine the rows that cleaning drops in ``target/TABLE``, and list the reasons."""
+    """Keep the rows that cleaning drops in ``target/quarantine``, and list the reasons."""
     raw = open_layers(spark, folder).raw
     target = target or scratch_folder(spark, "quarantine")
 
     def quarantine(table: str) -> DataFrame:
-        stored = write_table(cleaning_audit.rejected_rows(raw[table], table), f"{target}/{table}")
+        rejected = cleaning_audit.rejected_rows(raw[table], table)
+        stored = write_table(rejected, target, f"quarantine/{table}")
         return stored.select(*cleaning_audit.REJECT_COLUMNS)
 
     return union_all(in_parallel(spark, quarantine, CLEAN_TABLES).values())

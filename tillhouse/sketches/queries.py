@@ -24,9 +24,9 @@ def approx_price_outliers(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_buyers(
     spark: SparkSession, folder: str, target: str | None = None
 ) -> DataFrame:
-    """Estimated orders and buyers per period, from monthly sketches stored at ``target``."""
+    """Estimated orders and buyers per period, from monthly sketches stored under ``target``."""
     sketches = estimates.monthly_sketches(open_layers(spark, folder).sales(BUYER))
-    stored = write_table(sketches, target or scratch_folder(spark, "sketches"))
+    stored = write_table(sketches, target or scratch_folder(spark, "sketches"), "monthly_sketches")
     return estimates.distinct_counts(stored)
 
 

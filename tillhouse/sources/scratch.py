@@ -17,8 +17,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at ``path`` and return it as read back."""
+def write_table(rows: DataFrame, folder: str, table: str) -> DataFrame:
+    """Replace one Parquet table inside ``folder``, leaving all else there, and read it back."""
+    path = f"{folder}/{table}"
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -29,7 +30,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors, and tells the planner the true
     size of the result.
     """
-    return write_table(rows, f"{scratch_folder(rows.sparkSession, 'step')}/rows")
+    return write_table(rows, scratch_folder(rows.sparkSession, "step"), "rows")
 
 
 def shared_folder(spark: SparkSession) -> str:

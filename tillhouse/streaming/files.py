@@ -35,7 +35,7 @@ class FileIngest(StreamJob):
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         def append(rows: DataFrame, table: str) -> DataFrame:
-            return write_table(rows, f"{self.target}/{table}/batch={batch_id}")
+            return write_table(rows, self.target, f"{table}/batch={batch_id}")
 
         def load(feed: str) -> DataFrame:
             n_null = sum(F.col(name).isNull().cast("int") for name in EXPORT_COLUMNS[feed])
