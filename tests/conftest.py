@@ -7,6 +7,7 @@ import pytest
 from tests.messy_data import messy_tables
 from tests.support import write_exports
 from tillhouse.session import build_session
+from tillhouse.sources.database import Database, embedded_database
 
 
 @pytest.fixture(scope="session")
@@ -44,3 +45,10 @@ def messy_exports(tmp_path_factory) -> str:
 def empty_exports(tmp_path_factory) -> str:
     """All tables, without a single row."""
     return write_exports(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def database(spark):
+    """An empty relational database."""
+    with embedded_database(spark) as url:
+        yield Database(spark, url)

@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import assert_same_rows, data_files, items, layers_with, values, write_delivery
 from tillhouse import cli
-from tillhouse.jobs.publish import embedded_database, publish
+from tillhouse.jobs.publish import publish
 from tillhouse.jobs.refresh import blocked_report, control_totals, refresh
 from tillhouse.jobs.sales_report import sales_report
 from tillhouse.plans.layers import DerivedLayers, StoredLayers, open_layers
@@ -106,21 +106,21 @@ def test_a_bad_header_stops_the_refresh_before_anything_is_replaced(filled, tmp_
     assert data_files(Path(filled.root)) == before
 
 
-def test_all_three_layers_can_live_in_a_database(spark, delivery, refreshed):
-    database = embedded_database(spark)
+def test_all_three_layers_can_live_in_a_database(delivery, refreshed, database):
     assert cli.main(["refresh", delivery, database.url, "--option", "batchsize=50"]) == 0
     assert values(control_totals(database)) == values(control_totals(refreshed))
 
 
-def test_publishing_needs_a_connection_and_takes_a_schema(spark, refreshed, monkeypatch, capsys):
+def test_publishing_needs_a_connection_and_takes_a_schema(
+    spark, refreshed, database, monkeypatch, capsys
+):
     monkeypatch.delenv(cli.URL_VARIABLE, raising=False)
     assert cli.main(["publish", refreshed.root]) == 1
     assert "no database connection is configured" in capsys.readouterr().err
 
-    url = embedded_database(spark).url
-    monkeypatch.setenv(cli.URL_VARIABLE, url)
+    monkeypatch.setenv(cli.URL_VARIABLE, database.url)
     assert cli.main(["publish", refreshed.root, "--schema", "mart"]) == 0
-    published = spark.read.jdbc(url, "mart.fact_sales")
+    published = spark.read.jdbc(database.url, "mart.fact_sales")
     assert values(published) == values(refreshed.read(DWH, "fact_sales"))
 
 

@@ -9,11 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, data_files, layers_with, values
-from tillhouse.jobs.publish import embedded_database
 from tillhouse.plans.layers import open_layers
 from tillhouse.schemas import DWH, DWH_TABLES
 from tillhouse.sources import scratch
-from tillhouse.sources.database import Database, NoConnectionError
+from tillhouse.sources.database import Database, NoConnectionError, embedded_database
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.monthly_table import MonthlyTable
 from tillhouse.sources.warehouse import Warehouse
@@ -107,9 +106,16 @@ def test_database_needs_a_connection(spark):
         Database(spark, "")
 
 
-def test_values_survive_a_trip_through_the_database(spark, messy_exports):
+def test_an_embedded_database_is_gone_after_its_block(spark):
+    with embedded_database(spark) as url:
+        spark.range(3).write.jdbc(url, "numbers")
+        assert spark.read.jdbc(url, "numbers").count() == 3
+    with pytest.raises(Exception, match="not found"):
+        spark.read.jdbc(url.removesuffix(";create=true"), "numbers")
+
+
+def test_values_survive_a_trip_through_the_database(spark, messy_exports, database):
     tables = {k: scratch.materialize(v) for k, v in open_layers(spark, messy_exports).dwh.items()}
-    database = embedded_database(spark)
     database.replace(DWH, tables)
     for table, rows in tables.items():
         read_back = database.read(DWH, table)
@@ -117,15 +123,15 @@ def test_values_survive_a_trip_through_the_database(spark, messy_exports):
         assert_same_rows(read_back.collect(), rows.collect(), table)
 
 
-def test_database_tables_are_emptied_but_keep_their_definition(spark):
-    database, sellers = embedded_database(spark), layers_with(spark).dwh["dim_seller"]
+def test_database_tables_are_emptied_but_keep_their_definition(spark, database):
+    sellers = layers_with(spark).dwh["dim_seller"]
     with_extra_column = sellers.union(sellers).withColumn("audit", F.col("seller_city"))
     database.append(DWH, "dim_seller", with_extra_column)
     database.replace(DWH, {"dim_seller": sellers})
     assert values(database.read(DWH, "dim_seller"), "seller_id", "audit") == [("shop", None)]
 
 
-def test_rows_that_a_repeated_task_inserted_twice_are_repaired(spark):
+def test_rows_that_a_repeated_task_inserted_twice_are_repaired(spark, database):
     copies = iter([2, 1])
 
     class Stuttering(Database):
@@ -133,6 +139,6 @@ def test_rows_that_a_repeated_task_inserted_twice_are_repaired(spark):
             for _ in range(next(copies)):
                 super().append(layer, table, rows)
 
-    database = Stuttering(spark, embedded_database(spark).url)
-    database.replace(DWH, {"dim_seller": layers_with(spark).dwh["dim_seller"]})
+    sellers = layers_with(spark).dwh["dim_seller"]
+    Stuttering(spark, database.url).replace(DWH, {"dim_seller": sellers})
     assert database.read(DWH, "dim_seller").count() == 1

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import arrow_table, assert_matches_sql, export_path, items, payments, values
+from tillhouse.sources.exports import stream_export
 from tillhouse.statements import statement
 from tillhouse.streaming import queries
 from tillhouse.streaming.files import FileIngest
@@ -17,10 +18,11 @@ from tillhouse.streaming.sales import STREAMED_TABLES, LiveSales
 
 
 def land(inbox: Path, table: str, rows: pa.Table) -> None:
-    """Add one more file to an export."""
+    """Add one more file to an export. It gets its name only once it is complete."""
     folder = export_path(inbox, table)
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, folder / f"{len(list(folder.iterdir()))}.parquet")
+    pq.write_table(rows, folder / "_arriving")
+    (folder / "_arriving").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
 def crash_after_storing(monkeypatch, job, run) -> None:
@@ -92,6 +94,20 @@ def test_a_day_disappears_when_its_only_order_turns_out_to_be_of_another(spark,
     assert [(str(day), n) for day, n in values(days, "date_id", "n_orders")] == [("2024-01-01", 1)]
 
 
+def test_a_running_job_takes_up_files_as_they_land(spark, tmp_path):
+    land(tmp_path, "order_items", arrow_table("order_items", [{"source_row": 8, "price": "2"}]))
+    job = CleanItems(spark, str(tmp_path / "target"))
+    running = job.start(stream_export(spark, str(tmp_path), "order_items"), every="1 second")
+    try:
+        running.processAllAvailable()
+        assert values(job.read(), "price") == [2.0]
+        land(tmp_path, "order_items", arrow_table("order_items", [{"source_row": 3, "price": "1"}]))
+        running.processAllAvailable()
+        assert values(job.read(), "price") == [1.0]
+    finally:
+        running.stop()
+
+
 def test_each_file_is_loaded_once_across_a_crash(spark, tmp_path, monkeypatch):
     good = {"feed": "sellers", "content": "seller_city,seller_id\nNA,s1\nvila nova,s2\n"}
     bad = {"feed": "sellers", "content": "seller_id\ns3\ns4,extra\n"}

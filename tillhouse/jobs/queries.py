@@ -4,6 +4,7 @@ Without a ``target`` they write to a scratch folder, which makes them a dry run.
 """
 
 from collections.abc import Mapping
+from contextlib import nullcontext
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,13 +12,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.jobs.ingest import ingest_feed
 from tillhouse.jobs.loads import LayerLoad, load_clean, load_warehouse
-from tillhouse.jobs.publish import embedded_database, publish, published_totals
+from tillhouse.jobs.publish import publish, published_totals
 from tillhouse.operators.reshape import union_all
 from tillhouse.plans.layers import open_layers
 from tillhouse.quality.checks import ERROR, WARN
 from tillhouse.schemas import DWH
+from tillhouse.sources.database import Database, embedded_database
 from tillhouse.sources.exports import read_landing_files
-from tillhouse.sources.scratch import scratch_folder
+from tillhouse.sources.scratch import materialize, scratch_folder
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -29,7 +31,7 @@ def ingest_review_files(spark: SparkSession, folder: str, target: str | None = N
 
 def load_clean_layer(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Load the clean layer behind its gate; one row per table, also when it is blocked."""
-    raw = open_layers(spark, folder).raw
+    raw = open_layers(spark, folder).raw.together()
     load = load_clean(raw, Warehouse(spark, target or scratch_folder(spark, "warehouse")))
     return union_all(
         raw[table].agg(
@@ -50,7 +52,7 @@ def load_warehouse_layer(
     The stored tables are registered in the catalog under ``database``, or under a new name.
     """
     warehouse = Warehouse(spark, target or scratch_folder(spark, "warehouse"))
-    load = load_warehouse(open_layers(spark, folder).clean, warehouse)
+    load = load_warehouse(open_layers(spark, folder).clean.together(), warehouse)
     tables: Mapping[str, DataFrame] = load.tables
     if load.written:
         database = database or f"dwh_{uuid4().hex}"
@@ -67,15 +69,17 @@ def load_warehouse_layer(
     )
 
 
-def publish_warehouse_database(spark: SparkSession, folder: str) -> DataFrame:
-    """Rehearse a publication: publish twice to an embedded database, and read it back.
+def publish_warehouse_database(
+    spark: SparkSession, folder: str, url: str | None = None, schema: str = DWH
+) -> DataFrame:
+    """Rehearse a publication: publish twice, so that the second replaces the first, and read back.
 
-    Only this process sees that database, so the rehearsal needs a local session. On a cluster,
-    call ``publish`` with a database that the executors can reach.
+    Without a JDBC ``url`` it uses an embedded database, which needs a local session.
     """
-    database = embedded_database(spark)
-    load = publish(open_layers(spark, folder).clean, database, database)
-    return published_totals(database, load.written)
+    with embedded_database(spark) if url is None else nullcontext(url) as address:
+        database = Database(spark, address, schemas={DWH: schema})
+        load = publish(open_layers(spark, folder).clean.together(), database, database)
+        return materialize(published_totals(database, load.written))
 
 
 def _outcome(load: LayerLoad, table: str) -> list[Column]:

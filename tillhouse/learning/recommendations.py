@@ -44,19 +44,7 @@ def recommend(sales: DataFrame, per_buyer: int = 10) -> DataFrame:
     owned = purchases.where(is_filled(F.col(BUYER))).drop("order_id").distinct()
     best_first = [F.desc("score"), F.col("product_id")]
     entries = running_totals(ranked_lists(purchases), best_first, {"entries": F.lit(1)}, _LIST)
-    entries = entries.select(
-        *_LIST, "product_id", "score", _page(F.col("running_entries")).alias("page")
-    )
-
-    depths = owned.groupBy(BUYER).agg(_page(F.count("*") + per_buyer).alias("last_page"))
-    leads = {TOGETHER: F.col("product_id"), SAME_CATEGORY: F.col(CATEGORY), BEST_SELLER: None}
-    followed = owned.select(
-        BUYER, as_rows(record(reason=reason, because_of=lead) for reason, lead in leads.items())
-    ).distinct()
-    pages = join_on(followed, depths, BUYER).select(
-        BUYER, *_LIST, F.explode(F.sequence(F.lit(0), "last_page")).alias("page")
-    )
-    candidates = join_on(pages, entries, [*_LIST, "page"]).select(
+    candidates = _read_lists(owned, entries, per_buyer).select(
         BUYER, "product_id", F.struct("score", *_LIST).alias("offer")
     )
     # An owned product joins in without an offer, and so strikes itself out in the same aggregate.
@@ -133,6 +121,24 @@ def backtest(sales: DataFrame, cutoff: date, per_buyer: int = 10) -> DataFrame:
     )
 
 
+def _read_lists(owned: DataFrame, entries: DataFrame, per_buyer: int) -> DataFrame:
+    """For each buyer, the leading entries of the lists that their products lead to.
+
+    The join is by page, so a long list is matched only as far down as a buyer needs it.
+    """
+    leads = {TOGETHER: F.col("product_id"), SAME_CATEGORY: F.col(CATEGORY), BEST_SELLER: None}
+    followed = owned.select(
+        BUYER, as_rows(record(reason=reason, because_of=lead) for reason, lead in leads.items())
+    ).distinct()
+    depths = owned.groupBy(BUYER).agg((F.count("*") + per_buyer).alias("depth"))
+    depth, position = F.col("depth"), F.col("running_entries")
+    pages = join_on(followed, depths, BUYER).withColumn(
+        "page", F.explode(F.sequence(F.lit(0), _page(depth)))
+    )
+    paged = entries.withColumn("page", _page(position))
+    return join_on(pages, paged, [*_LIST, "page"]).where(position <= depth)
+
+
 def _probability(hits: Column, trials: Column) -> Column:
     return hits / (trials + SMOOTHING)
 

@@ -1,6 +1,7 @@
 """Equi-joins whose hot keys Spark can split."""
 
 from collections.abc import Sequence
+from zlib import crc32
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ def join_on(
         if dict(left.dtypes)[name] != dict(right.dtypes)[name]:
             raise TypeError(f"the join key {name} has a different type on each side")
     theirs = {name: f"_right_{name}" for name in names}
-    tag = F.lit(",".join([how, *right.columns]))
+    tag = F.lit(crc32(" ".join([how, *right.columns]).encode()))
     condition = [
         F.xxhash64(tag, *names) == F.xxhash64(tag, *theirs.values()),
         *(F.col(name).eqNullSafe(F.col(other)) for name, other in theirs.items()),

@@ -28,6 +28,7 @@ def running_totals(
     whole group. The order must tell the rows of a group apart.
     """
     ranged = _cut_into_ranges(rows, by, order_by)
+    # This window sees one row per range, so no more rows than there are shuffle partitions.
     group = Window.partitionBy(*by).orderBy(_RANGE)
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -46,12 +47,11 @@ def running_totals(
         .orderBy(*order_by)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return join_on(ranged, carried, [*by, _RANGE]).withColumns(
-        {
-            f"running_{name}": F.coalesce(f"running_{name}", F.lit(0)) + F.sum(amount).over(so_far)
-            for name, amount in amounts.items()
-        }
-    )
+    running = {
+        f"running_{name}": F.coalesce(f"running_{name}", F.lit(0)) + F.sum(amount).over(so_far)
+        for name, amount in amounts.items()
+    }
+    return join_on(ranged, carried, [*by, _RANGE]).withColumns(running).drop(_RANGE)
 
 
 def with_previous(
@@ -69,9 +69,8 @@ def with_previous(
         .withColumn("previous", F.lag("previous").over(Window.partitionBy(*by).orderBy(_RANGE)))
     )
     inside = Window.partitionBy(*by, _RANGE).orderBy(*order_by)
-    return join_on(ranged, carried, [*by, _RANGE]).withColumn(
-        "previous", F.coalesce(F.lag(values).over(inside), "previous")
-    )
+    previous = F.coalesce(F.lag(values).over(inside), "previous")
+    return join_on(ranged, carried, [*by, _RANGE]).withColumn("previous", previous).drop(_RANGE)
 
 
 def _cut_into_ranges(

@@ -10,6 +10,7 @@ from tillhouse.plans import dimensions
 from tillhouse.plans.cleaning import RULES, clean_table, deduplicated
 from tillhouse.plans.fact import FACT_INPUTS, fact_sales
 from tillhouse.schemas import CLEAN, CLEAN_TABLES, DWH, DWH_TABLES, RAW, RAW_TABLES
+from tillhouse.session import in_parallel
 from tillhouse.sources.exports import read_export
 from tillhouse.sources.warehouse import LayerStore, Warehouse
 
@@ -48,6 +49,10 @@ class LazyTables(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self._names)
 
+    def together(self, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
+        """Some or all tables, opened side by side, since each has files to list and look into."""
+        return in_parallel(SparkSession.active(), self.__getitem__, names or self._names)
+
 
 class DerivedLayers:
     """Clean and warehouse tables as plans over raw tables, with nothing stored in between."""
@@ -61,7 +66,7 @@ class DerivedLayers:
 
     def sales(self, *attributes: str) -> DataFrame:
         """The sales fact with further columns of its clean item, order, product or customer."""
-        return fact_sales(self.untranslated, attributes)
+        return fact_sales(self.untranslated.together(FACT_INPUTS), attributes)
 
     def _star_table(self, table: str) -> DataFrame:
         return self.sales() if table == "fact_sales" else _STAR[table](self.clean)

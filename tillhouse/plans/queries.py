@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.reshape import union_all
 from tillhouse.plans import cleaning_audit, fact
-from tillhouse.plans.layers import open_layers
+from tillhouse.plans.layers import Tables, open_layers
 from tillhouse.schemas import CLEAN_TABLES
 from tillhouse.session import in_parallel
 from tillhouse.sources.scratch import scratch_folder, write_table
@@ -60,20 +60,15 @@ def cleaning_rejects(spark: SparkSession, folder: str, target: str | None = None
 
 def unreadable_cells(spark: SparkSession, folder: str) -> DataFrame:
     """The cells that cleaning turns into nulls or defaults because of their text."""
-    raw = open_layers(spark, folder).raw
-    return union_all(
-        cleaning_audit.unreadable_cells(raw[table], table)
-        for table in CLEAN_TABLES
-        if cleaning_audit.typed_columns(table)
-    )
+    with_types = [table for table in CLEAN_TABLES if cleaning_audit.typed_columns(table)]
+    raw = open_layers(spark, folder).raw.together(with_types)
+    return union_all(cleaning_audit.unreadable_cells(rows, table) for table, rows in raw.items())
 
 
 def conflicting_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The keys whose repeated rows disagree, so that keeping the first loses information."""
-    raw = open_layers(spark, folder).raw
-    return union_all(
-        cleaning_audit.conflicting_duplicates(raw[table], table) for table in CLEAN_TABLES
-    )
+    raw = open_layers(spark, folder).raw.together(CLEAN_TABLES)
+    return union_all(cleaning_audit.conflicting_duplicates(raw[table], table) for table in raw)
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,9 +108,13 @@ def order_payment_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_dropped_items(spark: SparkSession, folder: str) -> DataFrame:
     """The clean items that didn't reach the sales fact, and why."""
-    return fact.dropped_items(open_layers(spark, folder).untranslated)
+    return fact.dropped_items(_fact_inputs(spark, folder))
 
 
 def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """What each order billed, what was paid and what the fact allocated."""
-    return fact.reconcile_payments(open_layers(spark, folder).untranslated)
+    return fact.reconcile_payments(_fact_inputs(spark, folder))
+
+
+def _fact_inputs(spark: SparkSession, folder: str) -> Tables:
+    return open_layers(spark, folder).untranslated.together(fact.FACT_INPUTS)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.cleaning import TRANSLATION
-from tillhouse.plans.fact import item_outcomes
+from tillhouse.plans.fact import FACT_INPUTS, item_outcomes
 from tillhouse.plans.layers import Layers, open_layers
 from tillhouse.quality import consistency, gate, profiles, suites
 from tillhouse.schemas import CLEAN, DWH
@@ -13,12 +13,12 @@ from tillhouse.sources.scratch import materialize
 
 def profile_clean_nulls(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts, null counts and null rates of the clean columns that matter most."""
-    return suites.profile_clean(open_layers(spark, folder).clean)
+    return suites.profile_clean(open_layers(spark, folder).clean.together())
 
 
 def validate_clean(spark: SparkSession, folder: str) -> DataFrame:
     """The clean layer's empty tables, values out of range and orphans."""
-    return suites.validate_clean(open_layers(spark, folder).clean)
+    return suites.validate_clean(open_layers(spark, folder).clean.together())
 
 
 def validate_warehouse(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,12 +46,13 @@ def fact_measure_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_retention(spark: SparkSession, folder: str) -> DataFrame:
     """The share of clean items that reach the fact, overall and per purchase month."""
-    return suites.retention_by_month(item_outcomes(open_layers(spark, folder).untranslated))
+    clean = open_layers(spark, folder).untranslated.together(FACT_INPUTS)
+    return suites.retention_by_month(item_outcomes(clean))
 
 
 def orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The clean layer's foreign key values that have no parent row."""
-    return suites.orphan_keys(open_layers(spark, folder).untranslated)
+    return suites.orphan_keys(open_layers(spark, folder).untranslated.together())
 
 
 def order_timeline_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +69,12 @@ def translation_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def _warehouse_issues(layers: Layers) -> DataFrame:
     # The checks read the fact twice, so its joins are run once beforehand.
     fact = materialize(layers.sales().select(*suites.FACT_KEYS, *suites.FACT_AMOUNTS))
-    dimensions = {table: layers.dwh[table] for table in suites.FACT_FOREIGN_KEYS.values()}
-    return suites.validate_warehouse(
-        {**dimensions, "fact_sales": fact}, layers.clean["order_items"]
-    )
+    clean = layers.untranslated
+    # Only keys are looked up, and the translation adds none to the products.
+    dwh = {
+        "fact_sales": fact,
+        "dim_date": layers.dwh["dim_date"],
+        "dim_customer": layers.dwh["dim_customer"],
+        "dim_product": clean["products"],
+    }
+    return suites.validate_warehouse(dwh, clean["order_items"])

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.reshape import union_all
-from tillhouse.plans.layers import open_layers
+from tillhouse.plans.layers import Tables, open_layers
 from tillhouse.report import bridge, figures, inspection, strict_times
 from tillhouse.report import wide_fact as wide
 
 
 def wide_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Uncleaned item rows with their order, product, translation, payment total and flags."""
-    return wide.wide_fact(open_layers(spark, folder).raw)
+    return wide.wide_fact(_inputs(spark, folder))
 
 
 def sales_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,10 +59,9 @@ def strict_time_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_type_inference(spark: SparkSession, folder: str) -> DataFrame:
     """The type of each column of the report's five exports, judged on all its cells."""
-    raw = open_layers(spark, folder).raw
     return union_all(
-        inspection.infer_types(raw[table]).select(F.lit(f"raw.{table}").alias("table_name"), "*")
-        for table in wide.REPORT_INPUTS
+        inspection.infer_types(rows).select(F.lit(f"raw.{table}").alias("table_name"), "*")
+        for table, rows in _inputs(spark, folder).items()
     )
 
 
@@ -71,5 +70,9 @@ def orders_preview(spark: SparkSession, folder: str) -> DataFrame:
     return inspection.preview(open_layers(spark, folder).raw["orders"])
 
 
+def _inputs(spark: SparkSession, folder: str) -> Tables:
+    return open_layers(spark, folder).raw.together(wide.REPORT_INPUTS)
+
+
 def _items(spark: SparkSession, folder: str) -> DataFrame:
-    return wide.weighted_items(open_layers(spark, folder).raw)
+    return wide.weighted_items(_inputs(spark, folder))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.marts.buyers import BUYER
 from tillhouse.marts.prices import priced_items
 from tillhouse.plans.layers import open_layers
-from tillhouse.report.wide_fact import weighted_items
+from tillhouse.report.wide_fact import REPORT_INPUTS, weighted_items
 from tillhouse.sketches import estimates
 from tillhouse.sources.scratch import scratch_folder, write_table
 
@@ -18,7 +18,8 @@ def approx_price_quartiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_price_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """The sales report's outlier count, from estimated quartiles."""
-    return estimates.price_outliers(weighted_items(open_layers(spark, folder).raw))
+    raw = open_layers(spark, folder).raw.together(REPORT_INPUTS)
+    return estimates.price_outliers(weighted_items(raw))
 
 
 def approx_distinct_buyers(

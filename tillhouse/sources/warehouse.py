@@ -7,7 +7,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.schemas import DWH, FACT_COLUMNS, LAYERS, RAW, ddl
+from tillhouse.schemas import DWH, FACT_COLUMNS, LAYERS, ddl
 from tillhouse.session import in_parallel
 from tillhouse.sources import files
 from tillhouse.sources.monthly_table import MONTH, MonthlyTable
@@ -44,7 +44,7 @@ class Warehouse:
 
     def exists(self) -> bool:
         """Whether a load has been run into this folder."""
-        return files.exists(self.spark, f"{self.root}/{RAW}")
+        return any(files.exists(self.spark, f"{self.root}/{layer}") for layer in LAYERS)
 
     def path(self, layer: str, table: str) -> str:
         """The folder of a table."""
