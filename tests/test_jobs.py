@@ -1,6 +1,7 @@
 """The refresh, publish and report jobs, from CSV files on, and the command line."""
 
 import json
+from os.path import relpath
 from pathlib import Path
 from shutil import copytree
 
@@ -34,7 +35,7 @@ def delivery(tmp_path_factory) -> str:
 @pytest.fixture(scope="module")
 def refreshed(spark, delivery, tmp_path_factory) -> Warehouse:
     root = str(tmp_path_factory.mktemp("warehouse"))
-    assert cli.main(["refresh", delivery, root, "--register", "refreshed"]) == 0
+    assert cli.main(["refresh", delivery, relpath(root), "--register", "refreshed"]) == 0
     return Warehouse(spark, root)
 
 

@@ -12,7 +12,7 @@ from tests.support import assert_same_rows, settings, values
 from tillhouse.operators import cooccurrence
 from tillhouse.operators.changes import changes_between
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import broadcast_if_small, join_on
+from tillhouse.operators.joins import broadcast_if_small, join_on, join_salted, salts
 from tillhouse.operators.ordered import running_totals, with_previous
 from tillhouse.operators.quantiles import distribution, quantile
 from tillhouse.operators.trimming import trim_outliers
@@ -57,6 +57,14 @@ def test_join_refuses_keys_of_different_types(spark):
         join_on(spark.range(3), spark.range(3).select(F.col("id").cast("int")), "id")
 
 
+def test_a_salted_join_gives_each_row_its_group_summary_once(spark, samples):
+    samples = {**samples, "blank": [None, None]}
+    rows = grouped(spark, samples)
+    joined = join_salted(rows, rows.groupBy("g").agg(F.count("*"), salts("x")), ["g"], "x")
+    expected = [(g, n, x, len(xs)) for g, xs in samples.items() for n, x in enumerate(xs)]
+    assert_same_rows(joined.collect(), expected)
+
+
 def test_broadcast_is_asked_for_only_within_the_limit(spark):
     rows = spark.range(1_000)
     assert broadcast_if_small(rows, limit_bytes=1_000) is rows

@@ -1,13 +1,17 @@
 """Properties of the physical plans that decide whether a job holds up on large, skewed data."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tests.support import SOUND, settings
 from tillhouse.cli import available_queries
+from tillhouse.operators.joins import join_salted, salts
 from tillhouse.plans import queries
+from tillhouse.plans.cleaning_audit import rejected_rows
 from tillhouse.plans.layers import DerivedLayers
 from tillhouse.report.wide_fact import weighted_items
 from tillhouse.schemas import EXPORT_COLUMNS
@@ -20,6 +24,8 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
 }
+# Leaves partitions as the join keys make them: neither split nor merged.
+SALT_ALONE = {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"}
 LAZY_PACKAGES = ("plans", "quality", "report", "marts", "sketches")
 
 
@@ -63,9 +69,30 @@ def skewed(spark) -> DerivedLayers:
     return DerivedLayers(raw)
 
 
-def test_the_fact_splits_its_hot_order_product_and_customer(spark, skewed):
+def largest_task_share(rows: DataFrame) -> float:
+    tasks = Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect())
+    return max(tasks.values()) / tasks.total()
+
+
+def test_the_fact_splits_its_hot_product_and_customer_and_salts_its_hot_order(spark, skewed):
     with settings(spark, AS_IF_LARGE):
-        assert executed_plan(skewed.sales()).count("(skew=true)") == 3
+        assert executed_plan(skewed.sales()).count("(skew=true)") == 2
+    with settings(spark, SALT_ALONE):
+        assert largest_task_share(skewed.sales()) < 0.1
+
+
+def test_a_salted_join_is_split_further_where_salt_is_not_enough(spark, skewed):
+    items, one_salt = skewed.raw["order_items"], F.length("order_id")
+    orders = items.groupBy("order_id").agg(salts(one_salt))
+    with settings(spark, AS_IF_LARGE):
+        assert "(skew=true)" in executed_plan(join_salted(items, orders, ["order_id"], one_salt))
+
+
+def test_copies_of_one_row_are_quarantined_by_many_tasks(spark, skewed):
+    one_id = F.length("customer_id").cast("string")
+    copies = skewed.raw["customers"].withColumn("customer_id", one_id)
+    with settings(spark, SALT_ALONE):
+        assert largest_task_share(rejected_rows(copies, "customers")) < 0.15
 
 
 def test_the_report_splits_its_hot_order_product_and_category(spark, skewed):

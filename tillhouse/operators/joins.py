@@ -1,15 +1,18 @@
-"""Equi-joins whose hot keys Spark can split."""
+"""Equi-joins that spread a hot key over many tasks."""
 
 from collections.abc import Sequence
 from zlib import crc32
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The most that is ever broadcast on request, and what a row costs there besides its text.
 BROADCAST_LIMIT_BYTES = 512 * 2**20
 _ROW_OVERHEAD_BYTES = 64
 
+_SALT, _SALTS = "_salt", "_salts"
+_EVERY_BIT = f"array({', '.join(f'1L << {bit}' for bit in range(64))})"
+
 
 def join_on(
     left: DataFrame, right: DataFrame, key: str | Sequence[str], how: str = "inner"
@@ -38,6 +41,27 @@ def join_on(
     return left.join(right.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 
+def salts(spread_by: Column | str) -> Column:
+    """Aggregate for ``join_salted``: the salts of a group's rows, as the bits of a number."""
+    return F.bit_or(_salt(spread_by)).alias(_SALTS)
+
+
+def join_salted(
+    rows: DataFrame, groups: DataFrame, key: Sequence[str], spread_by: Column | str
+) -> DataFrame:
+    """Join ``rows`` back to the summary of their group, spreading each group up to 64 ways.
+
+    ``groups`` was aggregated from ``rows`` with ``salts(spread_by)``. A summary is repeated only
+    for the salts that its rows really have, so small groups cost next to nothing. This spreads even
+    rows that compress too well to look skewed; adaptive execution splits further where needed.
+    """
+    bits, salt = F.col(_SALTS), F.col(_SALT)
+    possible = F.when(F.bit_count(bits) == 1, F.array(bits)).otherwise(F.expr(_EVERY_BIT))
+    repeated = groups.withColumn(_SALT, F.explode(possible)).where(bits.bitwiseAND(salt) != 0)
+    salted = rows.withColumn(_SALT, _salt(spread_by))
+    return join_on(salted, repeated.drop(_SALTS), [*key, _SALT]).drop(_SALT)
+
+
 def join_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
     """A one-to-many left join: a row per child, and one with nulls for a childless parent.
 
@@ -53,3 +77,7 @@ def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES
     row_bytes = F.octet_length(F.concat_ws("", *rows.columns)) + _ROW_OVERHEAD_BYTES
     (n_bytes,) = rows.agg(F.sum(row_bytes)).first()
     return F.broadcast(rows) if (n_bytes or 0) <= limit_bytes else rows
+
+
+def _salt(spread_by: Column | str) -> Column:
+    return F.get(F.expr(_EVERY_BIT), F.pmod(F.hash(spread_by), 64))

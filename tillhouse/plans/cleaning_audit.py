@@ -1,10 +1,10 @@
 """What cleaning loses: dropped rows, unreadable cells and repeats that disagree."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.cells import is_filled
-from tillhouse.operators.joins import join_on
+from tillhouse.operators.joins import join_salted, salts
 from tillhouse.operators.reshape import as_rows, record
 from tillhouse.plans.cleaning import READERS, RULES
 from tillhouse.schemas import POSITION
@@ -24,8 +24,16 @@ def rejected_rows(raw: DataFrame, table: str) -> DataFrame:
     missing = raw.where(~rules.is_complete()).withColumns(
         {"reason": F.lit("missing"), "column_name": F.coalesce(*lacking)}
     )
+
+    key = {f"_key_{name}": rules.value(name) for name in rules.key}
+    complete = raw.where(rules.is_complete()).withColumns(key)
+    repeated_keys = (
+        complete.groupBy(*key)
+        .agg(F.min(POSITION).alias("kept_source_row"), F.count("*").alias("n"), salts(POSITION))
+        .where(F.col("n") > 1)
+    )
     duplicates = (
-        _rows_of_repeated_keys(raw, table)
+        join_salted(complete, repeated_keys, list(key), POSITION)
         .where(F.col(POSITION) != F.col("kept_source_row"))
         .withColumn("reason", F.lit("duplicate"))
     )
@@ -55,32 +63,32 @@ def unreadable_cells(raw: DataFrame, table: str) -> DataFrame:
 
 
 def conflicting_duplicates(raw: DataFrame, table: str) -> DataFrame:
-    """One row per key whose complete rows differ in their raw text, with the columns that vary."""
-    compared = sorted(name for name in raw.columns if name not in (POSITION, *RULES[table].key))
-    varying = [
-        F.when((F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1), name)
-        for name in compared
-    ]
+    """One row per key whose complete rows differ in their raw text, with the columns that vary.
+
+    Plain repeats collapse into one version before the first shuffle.
+    """
+    rules = RULES[table]
+    compared = sorted(name for name in raw.columns if name not in (POSITION, *rules.key))
+    versions = (
+        raw.where(rules.is_complete())
+        .groupBy(*(rules.value(name).alias(name) for name in rules.key), *compared)
+        .agg(F.min(POSITION).alias(POSITION), F.count("*").alias("n_rows"))
+    )
+    varying = [F.when(_varies(name), name) for name in compared]
     return (
-        _rows_of_repeated_keys(raw, table)
-        .select("kept_source_row", "n_rows", *compared)
-        .distinct()
-        .groupBy(F.lit(f"raw.{table}").alias("table_name"), "kept_source_row", "n_rows")
+        versions.groupBy(*rules.key)
         .agg(
-            F.count("*").alias("n_versions"), F.concat_ws(",", *varying).alias("differing_columns")
+            F.lit(f"raw.{table}").alias("table_name"),
+            F.min(POSITION).alias("kept_source_row"),
+            F.sum("n_rows").alias("n_rows"),
+            F.count("*").alias("n_versions"),
+            F.concat_ws(",", *varying).alias("differing_columns"),
         )
         .where(F.col("n_versions") > 1)
+        .drop(*rules.key)
     )
 
 
-def _rows_of_repeated_keys(raw: DataFrame, table: str) -> DataFrame:
-    """The complete rows that share their key, with its ``kept_source_row`` and ``n_rows``."""
-    rules = RULES[table]
-    key = {f"_key_{name}": rules.value(name) for name in rules.key}
-    complete = raw.where(rules.is_complete()).withColumns(key)
-    repeated_keys = (
-        complete.groupBy(*key)
-        .agg(F.min(POSITION).alias("kept_source_row"), F.count("*").alias("n_rows"))
-        .where(F.col("n_rows") > 1)
-    )
-    return join_on(complete, repeated_keys, list(key))
+def _varies(column: str) -> Column:
+    """Aggregate: whether a column has two values, or a value and a null."""
+    return (F.min(column) != F.max(column)) | F.count(column).between(1, F.count("*") - 1)

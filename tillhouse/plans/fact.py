@@ -2,7 +2,8 @@
 
 Everything known about an order is gathered first, at one row per order. The items, by far the
 largest table, then take part in just two joins: to their order and to their product. Order totals
-are aggregates rather than windows, so an order with a huge number of items is never in one task.
+are aggregates rather than windows, and are joined back with a salt, so an order with a huge number
+of items is never in one task.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import orders as order
 from tillhouse.functions.money import allocate, cents_sum, from_cents, money_sum
-from tillhouse.operators.joins import join_on
+from tillhouse.operators.joins import join_on, join_salted, salts
 from tillhouse.schemas import FACT_COLUMNS, ITEM_KEY
 
 # The clean tables that the fact is built from.
@@ -109,8 +110,12 @@ def _described_items(clean: Mapping[str, DataFrame], attributes: Sequence[str] =
     Under the fact's filter Catalyst turns these outer joins into inner ones.
     """
     items = clean["order_items"]
+    # Runs of item numbers share a salt, so only an unusually long order is spread at all.
+    item_run = F.shiftright("order_item_id", 8)
     totals = items.groupBy("order_id").agg(
-        money_sum("price").alias("price_total"), F.count("order_item_id").alias("order_item_count")
+        money_sum("price").alias("price_total"),
+        F.count("order_item_id").alias("order_item_count"),
+        salts(item_run),
     )
     orders = clean["orders"].withColumn("has_order", F.lit(True))
     payments = payment_summary(clean["order_payments"]).withColumn("has_payment", F.lit(True))
@@ -119,7 +124,8 @@ def _described_items(clean: Mapping[str, DataFrame], attributes: Sequence[str] =
 
     per_order = totals.join(orders, "order_id", "left").join(payments, "order_id", "left")
     per_order = join_on(per_order, customers, "customer_id", "left")
-    per_item = join_on(join_on(items, products, "product_id", "left"), per_order, "order_id")
+    per_item = join_on(items, products, "product_id", "left")
+    per_item = join_salted(per_item, per_order, ["order_id"], item_run)
     share = allocate(F.col("total_payment"), F.col("price"), F.col("price_total"))
     return per_item.withColumns(
         {

@@ -16,10 +16,9 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def is_same_place(spark: SparkSession, path: str, other: str) -> bool:
-    """Whether two paths are equal once their scheme and folder are spelled out."""
-    (_, location), (_, other_location) = _resolve(spark, path), _resolve(spark, other)
-    return location.equals(other_location)
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and all its folders spelled out."""
+    return _resolve(spark, path)[1].toString()
 
 
 def size_of(spark: SparkSession, path: str) -> int:

@@ -79,15 +79,16 @@ class Warehouse:
 
         Call it after each load. A name that already stands for other data is an error.
         """
-        home = _literal(f"{self.root}/catalog/{database}")
+        # The catalog would take a relative path from its own folder, not from the working one.
+        home = _literal(files.qualified(self.spark, f"{self.root}/catalog/{database}"))
         self._sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION {home}", database)
         for table, columns in LAYERS[layer].items():
-            name, path = f"{database}.{table}", self.path(layer, table)
+            name, path = f"{database}.{table}", files.qualified(self.spark, self.path(layer, table))
             layout = f"PARTITIONED BY ({MONTH} date)" if (layer, table) == _FACT else ""
             if not self.spark.catalog.tableExists(name):
                 definition = f"({ddl(columns)}) USING parquet {layout} LOCATION {_literal(path)}"
                 self._sql(f"CREATE TABLE IDENTIFIER(:name) {definition}", name)
-            elif not files.is_same_place(self.spark, self._location_of(name), path):
+            elif self._location_of(name) != path:
                 raise ValueError(f"{name} is already registered for another location")
             if layout:
                 self._sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", name)
@@ -95,7 +96,7 @@ class Warehouse:
 
     def _location_of(self, name: str) -> str:
         (details,) = self._sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", name).first()
-        return json.loads(details).get("location", "/")
+        return files.qualified(self.spark, json.loads(details).get("location", "/"))
 
     def _sql(self, command: str, name: str) -> DataFrame:
         return self.spark.sql(command, args={"name": name})

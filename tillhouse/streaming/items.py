@@ -44,19 +44,16 @@ class SellerQuality(StreamJob):
         )
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Joining here instead of in the stream lets adaptive execution split a hot product.
-        faults = (
-            join_on(batch, self.products, "product_id", "left")
-            .groupBy("seller_id")
-            .agg(
-                F.count("*").alias("n_rows"),
-                F.count_if("is_missing").alias("n_missing"),
-                F.count_if("is_unreadable").alias("n_unreadable"),
-                F.count_if("is_negative").alias("n_negative"),
-                F.count_if(F.col("is_known").isNull()).alias("n_unknown_product"),
-            )
+        # Counting first leaves the join one row per seller and product, however hot either is.
+        offers = batch.groupBy("seller_id", "product_id").agg(
+            F.count("*").alias("n_rows"),
+            F.count_if("is_missing").alias("n_missing"),
+            F.count_if("is_unreadable").alias("n_unreadable"),
+            F.count_if("is_negative").alias("n_negative"),
         )
-        self.counts.add(faults, batch_id)
+        n_unknown = F.when(F.col("is_known"), 0).otherwise(F.col("n_rows"))
+        checked = join_on(offers, self.products, "product_id", "left")
+        self.counts.add(checked.withColumn("n_unknown_product", n_unknown), batch_id)
 
     def read(self) -> DataFrame:
         return self.counts.read()
