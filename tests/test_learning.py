@@ -68,6 +68,10 @@ def test_late_orders_get_higher_risks_and_the_stored_model_agrees(spark, sample_
 
 def test_delivery_days_beat_the_median(spark, sample_exports, folder):
     rows = queries.delivery_days_estimate(spark, sample_exports, folder.path).collect()
+    outcomes = f"""
+        SELECT DISTINCT order_id, delivery_days FROM ({statement("dim_order")})
+        WHERE {IS_SCORED} AND order_estimated_delivery_date IS NOT NULL"""
+    assert_same_rows([row[:2] for row in rows], run_sql(sample_exports, outcomes)[1])
     assert all(0 <= row.predicted_days < 100 for row in rows)
     error = np.mean([abs(days - predicted) for _, days, predicted in rows if days is not None])
     assert error == pytest.approx(folder.quality()["mean_absolute_error"])
@@ -76,6 +80,10 @@ def test_delivery_days_beat_the_median(spark, sample_exports, folder):
 
 def test_badly_reviewed_orders_get_higher_risks(spark, sample_exports):
     rows = queries.low_review_risk(spark, sample_exports).collect()
+    outcomes = f"""
+        SELECT order_id, min(review_score) FILTER (review_score BETWEEN 1 AND 5) <= 2
+        FROM ({statement("dim_order")}) WHERE {IS_SCORED} GROUP BY order_id"""
+    assert_same_rows([row[:2] for row in rows], run_sql(sample_exports, outcomes)[1])
     assert all(0 <= row.risk <= 1 for row in rows)
     assert share_of_pairs_in_order(rows) > 0.68
 
@@ -248,3 +256,16 @@ def test_matched_city_names_are_final(spark, large_exports):
     names = set(matched.values()) - {None}
     assert all(matched.get(name, name) == name for name in names)
     assert 850 < len(names) < 920 < len(matched)
+
+
+def test_sales_are_summed_over_all_spellings_of_a_city(spark, messy_exports):
+    matched = dict(values(queries.city_name_matching(spark, messy_exports), "city", "matched_city"))
+    sql = f"SELECT customer_city, order_id, exact_price FROM ({statement('exact_sales')})"
+    sales = defaultdict(list)
+    for sale in run_sql(messy_exports, sql)[1]:
+        sales[matched.get(sale[0])].append(sale)
+    expected = []
+    for city, rows in sales.items():
+        spellings, orders, prices = zip(*rows)
+        expected.append((city, len(set(spellings)), len(set(orders)), float(sum(prices))))
+    assert_same_rows(queries.sales_by_city(spark, messy_exports).collect(), expected)

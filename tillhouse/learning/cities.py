@@ -2,7 +2,7 @@
 
 Spellings that differ only in accents, spacing, punctuation or a suffix share a key. A rare key is
 then taken for a typo of a much more frequent one if the two are one slip apart and occur in the
-same zip area. The area keeps apart real neighbours in the alphabet that are not so on the map.
+same zip area. The area keeps two real cities with similar names apart.
 """
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import names
 from tillhouse.functions.cells import NULL_WORDS
+from tillhouse.functions.money import cents_sum, from_cents
 from tillhouse.operators.joins import join_on
 from tillhouse.sources.scratch import materialize
 
@@ -53,6 +54,25 @@ def match_city_names(customers: DataFrame, sellers: DataFrame) -> DataFrame:
     )
 
 
+def sales_by_city(sales: DataFrame, matches: DataFrame) -> DataFrame:
+    """Orders and merchandise value per matched city, with null for customers without one.
+
+    ``sales`` has ``customer_city``. ``n_spellings`` is the rows that the city would otherwise have.
+    """
+    spellings = sales.groupBy(F.col("customer_city").alias("city")).agg(
+        F.count_distinct("order_id").alias("n_orders"), cents_sum("item_price").alias("cents")
+    )
+    return (
+        spellings.join(matches, "city", "left")
+        .groupBy("matched_city")
+        .agg(
+            F.count("*").alias("n_spellings"),
+            F.sum("n_orders").alias("n_orders"),
+            from_cents(F.sum("cents")).alias("gmv"),
+        )
+    )
+
+
 def _usual_names(spellings: DataFrame) -> DataFrame:
     """Each key's most frequent name. Ties go to the one with accents, in composed form."""
     preference = F.struct("n_rows", -F.length("name"), F.octet_length("name"), "name")

@@ -87,6 +87,13 @@ def city_name_matching(spark: SparkSession, folder: str) -> DataFrame:
     return cities.match_city_names(clean["customers"], clean["sellers"])
 
 
+def sales_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and merchandise value per customer city, with all its spellings counted together."""
+    layers = open_layers(spark, folder)
+    matches = cities.match_city_names(layers.clean["customers"], layers.clean["sellers"])
+    return cities.sales_by_city(layers.sales("customer_city"), matches)
+
+
 def _purchases(spark: SparkSession, folder: str) -> DataFrame:
     return open_layers(spark, folder).sales(BUYER, "product_category_name")
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The most that is ever broadcast on request, and what a row costs there besides its text.
-BROADCAST_LIMIT_BYTES = 512 * 2**20
+BROADCAST_LIMIT_BYTES = 256 * 2**20
 _ROW_OVERHEAD_BYTES = 64
 
 _SALT, _SALTS = "_salt", "_salts"

@@ -1,9 +1,9 @@
 """Turning columns into rows, and several tables into one."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -25,3 +25,9 @@ def aggregate_to_rows(rows: DataFrame, records: Iterable[Column]) -> DataFrame:
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, with columns matched by name."""
     return reduce(lambda rows, more: rows.unionByName(more), frames)
+
+
+def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
+    """An empty table with these column names and types, which the optimizer knows to be empty."""
+    nulls = (F.lit(None).cast(data_type).alias(name) for name, data_type in columns.items())
+    return spark.range(1).select(*nulls).limit(0)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
+from tillhouse.operators.reshape import no_rows
 from tillhouse.schemas import ddl
 
 MONTH = "month"
@@ -44,7 +45,7 @@ class MonthlyTable:
         self._writer(rows).option("partitionOverwriteMode", "dynamic").save(mode="overwrite")
         # A dynamic overwrite passes over a month that gets no rows, which would keep its old ones.
         for month in emptied:
-            nothing = rows.select(*self.columns).limit(0)
+            nothing = no_rows(self.spark, self.columns)
             nothing.write.parquet(f"{self.path}/{MONTH}={month}", mode="overwrite")
 
     def months_of(self, rows: DataFrame) -> set[date]:

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.reshape import union_all
+from tillhouse.operators.reshape import no_rows, union_all
 from tillhouse.schemas import EXPORT_COLUMNS, LANDING_FILES, ddl
 from tillhouse.session import in_parallel, persisted
 from tillhouse.sources import files
@@ -53,7 +53,7 @@ class FileIngest(StreamJob):
             ).first()
             if n_rejected:
                 append(rejected_files(batch), "rejected")
-            none = self.spark.range(0).select("id", "id", "id").toDF("file_id", *_COUNTS)
+            none = no_rows(self.spark, {"file_id": "bigint", **_COUNTS})
             counts = union_all([none, *in_parallel(self.spark, load, feeds).values()])
             ledger = batch.select("file_id", "feed", "status").join(counts, "file_id", "left")
             append(ledger.fillna(0, list(_COUNTS)), "ledger")
@@ -73,5 +73,6 @@ class FileIngest(StreamJob):
 
     def _stored(self, table: str, columns: Mapping[str, str]) -> DataFrame:
         path = f"{self.target}/{table}"
-        paths = [path] if files.exists(self.spark, path) else []
-        return self.spark.read.schema(ddl(columns)).parquet(*paths).select(*columns)
+        if not files.exists(self.spark, path):
+            return no_rows(self.spark, columns)
+        return self.spark.read.schema(ddl(columns)).parquet(path).select(*columns)
