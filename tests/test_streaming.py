@@ -5,7 +5,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from tests.support import arrow_table, assert_matches_sql, export_path, items, payments, values
 from tillhouse.sources.exports import stream_export
@@ -108,6 +108,11 @@ def test_a_running_job_takes_up_files_as_they_land(spark, tmp_path):
         running.stop()
 
 
+def test_a_missing_export_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        queries.stream_daily_orders(spark, str(tmp_path))
+
+
 def test_each_file_is_loaded_once_across_a_crash(spark, tmp_path, monkeypatch):
     good = {"feed": "sellers", "content": "seller_city,seller_id\nNA,s1\nvila nova,s2\n"}
     bad = {"feed": "sellers", "content": "seller_id\ns3\ns4,extra\n"}

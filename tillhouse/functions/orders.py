@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import elapsed_days
 
 PURCHASED = "order_purchase_timestamp"
-APPROVED = "order_approved_at"
 HANDED_OVER = "order_delivered_carrier_date"
 DELIVERED = "order_delivered_customer_date"
 ESTIMATED = "order_estimated_delivery_date"

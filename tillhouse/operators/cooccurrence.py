@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import join_on
+from tillhouse.operators.joins import join_on, join_salted, salts
 from tillhouse.sources.scratch import materialize
 
 # A group's candidates are matched against blocks of about this many members, each its own join key.
@@ -19,13 +19,9 @@ def repeated_pairs(memberships: DataFrame, block_size: int = BLOCK_SIZE) -> Data
     that it shares with a larger one. One lookup per pair then adds the group that was sat out.
     """
     prefixes = _prefixes(memberships)
-    blocks = (
-        prefixes.groupBy("group")
-        .count()
-        .where(F.col("count") > 1)
-        .select("group", F.ceil(F.col("count") / block_size).alias("n_blocks"))
-    )
-    candidates = join_on(prefixes, blocks, "group")
+    sizes = prefixes.groupBy("group").agg(F.count("*").alias("size"), salts("member"))
+    blocks = sizes.withColumn("n_blocks", F.ceil(F.col("size") / block_size))
+    candidates = join_salted(prefixes, blocks.where(F.col("size") > 1), ["group"], "member")
     entrant = F.struct("largest", "member")
     in_every_block = candidates.select(
         "group", F.explode(F.sequence(F.lit(1), "n_blocks")).alias("block"), entrant.alias("x")
@@ -33,6 +29,7 @@ def repeated_pairs(memberships: DataFrame, block_size: int = BLOCK_SIZE) -> Data
     in_own_block = candidates.select(
         "group", (F.pmod(F.xxhash64("member"), "n_blocks") + 1).alias("block"), entrant.alias("y")
     )
+    # The hint keeps the blocks shuffled over all tasks, even where one side could be broadcast.
     # Only the smaller of a pair's two largest groups can hold both members, and x is in it.
     pairs = (
         in_every_block.join(in_own_block.hint("merge"), ["group", "block"])

@@ -9,6 +9,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.schemas import LANDING_FILES, ORDER_UPDATES, RAW_TABLES, ddl
+from tillhouse.sources import files
 
 # A backlog is worked off in batches of about this much input.
 BYTES_PER_BATCH = 2**30
@@ -49,8 +50,6 @@ def stream_landing_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def _stream(spark: SparkSession, folder: str, entry: str, columns: Mapping[str, str]) -> DataFrame:
     # The file source refuses a plain path to a single file, but takes a pattern that matches one.
-    return (
-        spark.readStream.schema(ddl(columns))
-        .option("maxBytesPerTrigger", BYTES_PER_BATCH)
-        .parquet(f"{folder}/{{{entry}}}")
-    )
+    name = f"{{{entry}}}" if files.is_file(spark, f"{folder}/{entry}") else entry
+    reader = spark.readStream.schema(ddl(columns)).option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    return reader.parquet(f"{folder}/{name}")
