@@ -74,9 +74,14 @@ def join_children(parents: DataFrame, children: DataFrame, key: str) -> DataFram
 
 def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Measure ``rows`` and mark them for broadcast if they fit; otherwise their join shuffles."""
-    row_bytes = F.octet_length(F.concat_ws("", *rows.columns)) + _ROW_OVERHEAD_BYTES
-    (n_bytes,) = rows.agg(F.sum(row_bytes)).first()
-    return F.broadcast(rows) if (n_bytes or 0) <= limit_bytes else rows
+    return F.broadcast(rows) if measured_bytes(rows) <= limit_bytes else rows
+
+
+def measured_bytes(rows: DataFrame) -> int:
+    """About how much memory the rows take when they are held in one place."""
+    cells = (F.col(name).cast("string") for name in rows.columns)
+    row_bytes = F.octet_length(F.concat_ws("", *cells)) + _ROW_OVERHEAD_BYTES
+    return rows.agg(F.sum(row_bytes)).first()[0] or 0
 
 
 def _salt(spread_by: Column | str) -> Column:
