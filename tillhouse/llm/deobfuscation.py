@@ -29,7 +29,10 @@ _BREAK = 3.0  # a true break between words, though it has letters on both sides
 
 # Stands for the spaces between s p a c e d letters, to keep them in one word.
 _GLUE = "\x01"
-_SEPARATORS = f"{_GLUE}.-_*/~­​‌‍"
+# Between runs of several letters, these are ordinary punctuation.
+_JOINERS = ".-_/"
+_INVISIBLE = "\u00ad\u200b\u200c\u200d"
+_SEPARATORS = f"{_GLUE}{_JOINERS}*~{_INVISIBLE}"
 _SIGNS = "".join(f"\\{sign}" if sign in "!$(+@|*" else sign for sign in LOOK_ALIKES)
 _GAPS = _SEPARATORS.replace("-", r"\-")
 _TRIPLES = "|".join(3 * letter for letter in map(chr, range(0x460)) if letter.islower())
@@ -49,10 +52,10 @@ class Restorer:
     """Turns texts into the lower-case words that their writers most likely meant."""
 
     def __init__(self, model: CharModel):
-        self._model = model
+        self.model = model
 
     def __reduce__(self):
-        return Restorer, (self._model,)
+        return Restorer, (self.model,)
 
     def restore(self, texts: pa.Array) -> pa.Array:
         """Each text as its restored words, without punctuation, separated by spaces."""
@@ -65,7 +68,7 @@ class Restorer:
         """The cheapest path through the lattice of one written word."""
         # A state is the last three symbols. A path is its cost and its readings, linked backwards.
         paths = {_START: (0.0, None)}
-        for readings in [*_lattice(written), [(" ", 0.0)]]:
+        for readings in [*lattice(written), [(" ", 0.0)]]:
             extended = {}
             for reading, price in readings:
                 for state, (cost, trail) in paths.items():
@@ -103,12 +106,12 @@ class Restorer:
             if not reading or (reading == " " and at_boundary):
                 return state, 0.0
             gram = state | int(symbols(reading)[0]) << SYMBOL_BITS * (ORDER - 1)
-            return gram >> SYMBOL_BITS, float(self._model.costs(np.array([gram], np.uint64))[0])
+            return gram >> SYMBOL_BITS, float(self.model.costs(np.array([gram], np.uint64))[0])
 
         return step
 
 
-def _lattice(written: str) -> list[list[tuple[str, float]]]:
+def lattice(written: str) -> list[list[tuple[str, float]]]:
     """For each character, what it may be read as and at which price."""
     is_letter = (symbols(written) != BOUNDARY).tolist()
     letters = [place for place, flag in enumerate(is_letter) if flag] or [0]
@@ -117,7 +120,9 @@ def _lattice(written: str) -> list[list[tuple[str, float]]]:
         if is_letter[place]:
             readings = [(character, 0.0)]
         else:
-            is_punctuation = not (letters[0] < place < letters[-1] or character.isdigit())
+            is_outside = not letters[0] < place < letters[-1] and not character.isdigit()
+            joins_words = character in _JOINERS and sum(is_letter[max(0, place - 2) : place + 3]) == 4
+            is_punctuation = is_outside or joins_words
             readings = [(" ", 0.0 if is_punctuation else _BREAK)]
             readings += [(letter, _SWAP) for letter in LOOK_ALIKES.get(character, "")]
         if place and character == written[place - 1]:

@@ -1,12 +1,14 @@
 """Toxicity scores of texts whose disguised words have been restored.
 
 The character model behind the restoring is counted over the whole corpus and needs no labels. The
-classifier is a noisy-or: a text is toxic if any one of its cues takes effect, so a long text cannot
-dilute an insult. Cues are the words and word beginnings that go with the toxic label far beyond
-chance. Their strengths are fitted together, which takes the blame off mere bystanders.
+classifier is a logistic regression on cues: the words and word beginnings that go with the toxic
+label beyond chance, each scaled by its log-count ratio (Wang and Manning, 2012). No cue may speak
+for a text, so friendly words cannot hide an insult. Only the text's size does, since a long text
+meets cues by chance.
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,28 +23,40 @@ from tillhouse.sources.scratch import materialize
 
 THRESHOLD = 0.5
 
-_STEM_LENGTHS = (3, 4, 5)
-# A G statistic that chance exceeds about once in twenty thousand times.
-_MIN_EVIDENCE = 15.0
-# Every cue counts as seen in this many clean texts more, which weakens those that are rare.
-_PRIOR_CLEAN_TEXTS = 0.25
-_FITTING_STEPS = 25
+_STEM_LENGTHS = range(3, 9)
+# A cue needs this G statistic, and this logarithm of how much likelier it is in toxic texts.
+_MIN_EVIDENCE, _MIN_LOG_RATIO = 8.0, 1.0
+_RIDGE, _LASSO = 2.0, 1.0
+# A toxic text that is missed counts as much as this many clean ones that are lost.
+_TOXIC_WEIGHT = 2.0
+# Texts with fewer distinct words than this are all about equally small.
+_SMALL_TEXT_WORDS = 30
+_FITTING_STEPS = 500
 _SLICE_BYTES = 4 * 2**20
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A text is clean with probability exp(-(``baseline`` + the ``strengths`` of its ``cues``))."""
+    """``weights`` has one entry for each of the ``cues``, one for the size, and the intercept."""
 
     restorer: Restorer
     cues: list[str]
-    strengths: np.ndarray
-    baseline: float
+    weights: np.ndarray
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        """For each text, the probability that it is toxic."""
-        holders, cues, _ = _cues_in(self.restorer.restore(texts), self.cues)
-        return -np.expm1(-self.baseline - np.bincount(holders, self.strengths[cues], len(texts)))
+        """For each text, a number from 0 to 1 that rises with the odds of its being toxic."""
+        rows, columns, values = _features(self.restorer.restore(texts), self.cues)
+        return _logistic(np.bincount(rows, values * self.weights[columns]))
+
+
+class _Occurrences(NamedTuple):
+    """Text ``rows[i]`` has ``counts[i]`` distinct words with the cue ``cues[columns[i]]``."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    counts: np.ndarray
+    cues: pa.Array
+    n_words: np.ndarray
 
 
 def fit_toxicity(
@@ -59,7 +73,7 @@ def fit_toxicity(
 
     The classifier sees at most ``max_examples`` labelled rows, chosen by a hash of their id, and
     copies of a text once. Null labels and null ids teach nothing. Without toxic examples every
-    score is 0. ``max_cues`` and ``max_ngrams`` bound the model, which is broadcast.
+    score is near 0. ``max_cues`` and ``max_ngrams`` bound the model, which is broadcast.
     """
     spark, texts = documents.sparkSession, texts_of(documents, id_column, text_column)
     counts = count_ngrams(texts.select(F.lit("corpus").alias("label"), "text"))
@@ -78,8 +92,8 @@ def fit_toxicity(
     sample = texts.join(F.broadcast(chosen), "doc_id")
     examples = materialize(sample.select("toxic", restore("text").alias("text")).distinct())
 
-    cues = _telling_cues(examples, max_cues)
-    return ToxicityModel(restorer, cues, *_fit_strengths(examples, cues, max_examples))
+    log_ratios = _telling_cues(examples, max_cues)
+    return ToxicityModel(restorer, [*log_ratios], _fit_weights(examples, log_ratios, max_examples))
 
 
 def score_toxicity(
@@ -87,7 +101,7 @@ def score_toxicity(
 ) -> DataFrame:
     """One row per input row: ``doc_id``, the whole text's ``score``, and ``predicted`` as 0 or 1.
 
-    A null or empty text has no cue, and gets the score of any other text without one.
+    A null or empty text scores like any short text without a cue.
     """
     texts = texts_of(documents, id_column, text_column)
     scored = texts.select("doc_id", _scorer(documents, model)("text").alias("score"))
@@ -105,11 +119,8 @@ def _scorer(documents: DataFrame, model: ToxicityModel) -> TextFunction:
     return text_function(spark, lambda texts: shared.value.scores(texts), "double", _SLICE_BYTES)
 
 
-def _cues_in(texts: pa.Array, known: list[str] | None) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """The distinct pairs of a text's and a cue's position, sorted, and the cues: ``known`` or all.
-
-    A whole word ends in a space, which sets it apart from a beginning of the same letters.
-    """
+def _occurrences(texts: pa.Array, known: list[str] | None = None) -> _Occurrences:
+    """Of the ``known`` cues, or of all. A whole word ends in a space, unlike a word's beginning."""
     words = pc.ascii_split_whitespace(texts.cast(pa.string()))
     distinct = words.flatten().dictionary_encode()
     spellings, lengths = distinct.dictionary, pc.utf8_length(distinct.dictionary)
@@ -117,81 +128,117 @@ def _cues_in(texts: pa.Array, known: list[str] | None) -> tuple[np.ndarray, np.n
     forms += [(n, pc.utf8_slice_codeunits(spellings, 0, n)) for n in _STEM_LENGTHS]
     forms = [pc.if_else(pc.greater_equal(lengths, least), form, None) for least, form in forms]
     if known is None:
-        cues = pa.concat_arrays(forms).unique().drop_null()
+        encoded = pa.concat_arrays(forms).dictionary_encode()
+        cues, numbers = encoded.dictionary, encoded.indices
     else:
         cues = pa.array(known, pa.string())
+        numbers = pc.index_in(pa.concat_arrays(forms), cues)
+    by_form = numbers.fill_null(-1).to_numpy().reshape(len(forms), len(spellings))
+
+    holders = pc.list_parent_indices(words).to_numpy()
+    holders, places, _ = _count_pairs(holders, distinct.indices.to_numpy())
+    has_cue = (by_form >= 0).any(axis=0).take(places)
+    found = by_form.take(places[has_cue], axis=1)
+    rows = np.broadcast_to(holders[has_cue], found.shape)
+    n_words = np.bincount(holders, minlength=len(texts))
+    return _Occurrences(*_count_pairs(rows[found >= 0], found[found >= 0]), cues, n_words)
+
+
+def _count_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, ...]:
+    pairs, counts = np.unique(first << 32 | second, return_counts=True)
+    return pairs >> 32, pairs & 0xFFFFFFFF, counts
+
+
+def _features(texts: pa.Array, cues: list[str]) -> tuple[np.ndarray, ...]:
+    """Rows, columns and values of a sparse matrix, in the column order of the model's weights."""
+    found, every = _occurrences(texts, cues), np.arange(len(texts))
+    size = np.log1p(found.n_words / _SMALL_TEXT_WORDS)
+    return (
+        np.r_[found.rows, every, every],
+        np.r_[found.columns, np.repeat([len(cues), len(cues) + 1], len(texts))],
+        np.r_[np.sqrt(found.counts), -size, np.ones(len(texts))],
+    )
 
-    holders, places = pc.list_parent_indices(words).to_numpy(), distinct.indices.to_numpy()
-    pairs = []
-    for form in forms:
-        found = pc.index_in(form, cues).fill_null(-1).to_numpy().take(places)
-        pairs.append(holders[found >= 0] << 32 | found[found >= 0])
-    pairs = np.sort(np.concatenate(pairs))
-    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
-    return pairs >> 32, pairs & 0xFFFFFFFF, cues
 
+def _telling_cues(examples: DataFrame, max_cues: int) -> dict[str, float]:
+    """The cues with the most evidence, and their log-count ratios."""
 
-def _telling_cues(examples: DataFrame, max_cues: int) -> list[str]:
     def tally(batch: pa.RecordBatch) -> dict:
-        holders, found, cues = _cues_in(batch["text"], None)
-        toxic = batch["toxic"].to_numpy(zero_copy_only=False)[holders]
+        found = _occurrences(batch["text"])
+        toxic = batch["toxic"].to_numpy(zero_copy_only=False)[found.rows]
         return {
-            "cue": cues,
-            "toxic": np.bincount(found[toxic], minlength=len(cues)),
-            "clean": np.bincount(found[~toxic], minlength=len(cues)),
+            "cue": found.cues,
+            "toxic": np.bincount(found.columns[toxic], minlength=len(found.cues)),
+            "clean": np.bincount(found.columns[~toxic], minlength=len(found.cues)),
         }
 
     n_toxic, n_clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    if not n_toxic or not n_clean:
+        return {}
     toxic, clean = F.col("toxic"), F.col("clean")
+    log_ratio = F.log((toxic + 0.1) / n_toxic) - F.log((clean + 1) / n_clean)
     evidence = 2 * (
         _log_likelihood(toxic, clean)
         + _log_likelihood(n_toxic - toxic, n_clean - clean)
         - _log_likelihood(F.lit(n_toxic), F.lit(n_clean))
     )
     strongest = (
-        map_texts(examples, tally, "cue string, toxic long, clean long", _SLICE_BYTES)
+        map_texts(examples, tally, "cue string, toxic long, clean long")
         .groupBy("cue")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where((toxic * n_clean > clean * n_toxic) & (evidence >= _MIN_EVIDENCE))
+        .where((toxic > 1) & (log_ratio >= _MIN_LOG_RATIO) & (evidence >= _MIN_EVIDENCE))
         .orderBy(evidence.desc(), "cue")
         .limit(max_cues)
     )
-    return [row.cue for row in strongest.collect()]
+    return dict(strongest.select("cue", log_ratio).collect())
 
 
 def _log_likelihood(toxic: Column, clean: Column) -> Column:
     return sum(F.when(n > 0, n * F.log(n / (toxic + clean))).otherwise(0.0) for n in (toxic, clean))
 
 
-def _fit_strengths(
-    examples: DataFrame, cues: list[str], max_examples: int
-) -> tuple[np.ndarray, float]:
-    """The cues' strengths and the baseline, by expectation maximisation."""
+def _fit_weights(examples: DataFrame, log_ratios: dict[str, float], limit: int) -> np.ndarray:
+    cues = list(log_ratios)
 
-    def positions(texts: pa.Array) -> pa.ListArray:
-        holders, found, _ = _cues_in(texts, cues)
-        return as_lists(found.astype(np.int32), np.bincount(holders, minlength=len(texts)))
+    def sparse_rows(texts: pa.Array) -> pa.ListArray:
+        rows, columns, values = _features(texts, cues)
+        cells = [columns.astype(np.int32), values.astype(np.float32)]
+        cells = pa.StructArray.from_arrays(cells, ["feature", "value"])
+        return as_lists(cells.take(np.argsort(rows, kind="stable")), np.bincount(rows))
 
-    listed = text_function(examples.sparkSession, positions, "array<int>", _SLICE_BYTES)
-    patterns = (
-        examples.groupBy("toxic", listed("text").alias("cues"))
-        .count()
-        .orderBy("toxic", "cues")
-        .limit(max_examples)
-        .toArrow()
-        .combine_chunks()
-    )
-    toxic, copies = patterns["toxic"].to_numpy(), patterns["count"].to_numpy()
+    row_type = "array<struct<feature:int,value:float>>"
+    as_row = text_function(examples.sparkSession, sparse_rows, row_type, _SLICE_BYTES)
+    sample = examples.select(F.xxhash64("text").alias("key"), "toxic", as_row("text").alias("row"))
+    sample = materialize(sample).orderBy("key", "toxic").limit(limit).toArrow().combine_chunks()
+    toxic = sample["toxic"].to_numpy()
     if not toxic.any():
-        return np.zeros(len(cues)), 0.0
-
-    # The baseline is fitted as one more cue, which every text has.
-    holders = np.r_[pc.list_parent_indices(patterns["cues"]).to_numpy(), np.arange(len(toxic))]
-    found = np.r_[pc.list_flatten(patterns["cues"]).to_numpy(), np.full(len(toxic), len(cues))]
-    seen = np.bincount(found, copies[holders]) + _PRIOR_CLEAN_TEXTS
-    strengths = -np.log1p(-np.bincount(found, (copies * toxic)[holders]) / seen)
-    for _ in range(_FITTING_STEPS):
-        probability = -np.expm1(-np.bincount(holders, strengths[found]))
-        blame = np.divide(copies, probability, out=np.zeros(len(toxic)), where=toxic)
-        strengths *= np.bincount(found, blame[holders]) / seen
-    return strengths[:-1], float(strengths[-1])
+        return np.r_[np.zeros(len(cues) + 1), -np.inf]
+
+    cells, scale = pc.list_flatten(sample["row"]), np.array([*log_ratios.values(), 1, 1])
+    columns, values = (pc.struct_field(cells, name).to_numpy() for name in ("feature", "value"))
+    rows = pc.list_parent_indices(sample["row"]).to_numpy()
+    return scale * _minimise_loss(rows, columns, values * scale[columns], toxic)
+
+
+def _minimise_loss(
+    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, toxic: np.ndarray
+) -> np.ndarray:
+    """Accelerated projected gradient descent. Only the last weight may be negative."""
+    n_cues, importance = columns.max() - 1, np.where(toxic, _TOXIC_WEIGHT, 1.0)
+    ridge, lasso = np.r_[np.full(n_cues, _RIDGE), 1, 0.01], np.r_[np.full(n_cues, _LASSO), 0, 0]
+    lowest = np.r_[np.zeros(n_cues + 1), -np.inf]
+    # A diagonal bound on the curvature gives every weight a safe step size of its own.
+    row_sizes = np.bincount(rows, abs(values)) * importance
+    curvature = np.bincount(columns, abs(values) * row_sizes[rows]) / 4 + ridge
+
+    weights = ahead = np.zeros(n_cues + 2)
+    for step in range(_FITTING_STEPS):
+        errors = (_logistic(np.bincount(rows, values * ahead[columns])) - toxic) * importance
+        gradient = np.bincount(columns, values * errors[rows]) + ridge * ahead + lasso
+        earlier, weights = weights, np.maximum(lowest, ahead - gradient / curvature)
+        ahead = weights + step / (step + 3) * (weights - earlier)
+    return weights
+
+
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
