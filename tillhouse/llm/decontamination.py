@@ -14,6 +14,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, cached_property, lru_cache
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -82,8 +83,11 @@ class ItemFinder:
         text, kept = fold(original)
         best, verified = {}, set()
         for last, holders in self._automaton.iter(text):
-            for item, n_pieces, piece, piece_end in holders:
+            for item, n_pieces, piece, piece_end, (start, end, front, back) in holders:
                 origin = last + 1 - piece_end
+                beside = text[max(0, origin + start - 1) : max(0, origin + end + 1)]
+                if front not in beside and back not in beside:
+                    continue
                 if (item, origin) in verified or (item in best and best[item][0] == 0):
                     continue
                 if found := _verify(text, origin, item, n_pieces, piece):
@@ -104,9 +108,10 @@ class ItemFinder:
         holders = defaultdict(list)
         for item in self._items:
             n_pieces = int(len(item) * self._error_rate) + 1
-            for piece in range(n_pieces):
-                start, end = (len(item) * cut // n_pieces for cut in (piece, piece + 1))
-                holders[item[start:end]].append((item, n_pieces, piece, end))
+            spans = list(pairwise(len(item) * cut // n_pieces for cut in range(n_pieces + 1)))
+            for piece, (start, end) in enumerate(spans):
+                partner = _halved(item, *spans[piece ^ 1] if piece ^ 1 < n_pieces else (0, 0))
+                holders[item[start:end]].append((item, n_pieces, piece, end, partner))
         automaton = ahocorasick.Automaton()
         for piece, own in holders.items():
             automaton.add_word(piece, own)
@@ -185,6 +190,12 @@ def _item_blocks(benchmark: DataFrame, matching: Matching) -> Iterator[dict[str,
             yield dict(ids)
 
 
+def _halved(item: str, start: int, end: int) -> tuple[int, int, str, str]:
+    """A piece's span and its halves. Beside an intact piece it has one edit, which spares a half."""
+    middle = (start + end) // 2
+    return start, end, item[start:middle], item[middle:end]
+
+
 def _verify(text: str, origin: int, item: str, n_pieces: int, piece: int) -> tuple | None:
     """Distance and end of the item, if it is near ``origin``, where an intact piece puts its start."""
     width = 2
