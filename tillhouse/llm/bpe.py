@@ -6,6 +6,7 @@ when they come up. A piece of n bytes so takes n log n steps, even if it is a wh
 """
 
 import json
+import unicodedata
 from functools import cached_property
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
@@ -15,6 +16,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tillhouse.llm.tasks import map_batches, text_function, texts_of
 from tillhouse.llm.vocabularies import BYTE_CHARACTERS
@@ -93,7 +95,7 @@ class ByteBpe:
             if part in self._special:
                 ids.append(self._special[part])
             else:
-                for piece in _PIECES.findall(part):
+                for piece in _split(part):
                     ids += self.merge(piece.encode())
         return ids
 
@@ -150,6 +152,14 @@ def decode_documents(
     return map_batches(rows, decode, f"doc_id {rows.dtypes[0][1]}, text string")
 
 
+def _split(text: str) -> list[str]:
+    if text.isascii() or "Cn" not in map(unicodedata.category, text):
+        return _PIECES.findall(text)
+    # Whether a very new character is a letter depends on the Unicode version of the regex engine.
+    spans = ByteLevel(add_prefix_space=False).pre_tokenize_str(text)
+    return [text[start:end] for _, (start, end) in spans]
+
+
 def _refuse_other_kinds(spec: dict) -> None:
     model, splitter = spec["model"], spec.get("pre_tokenizer") or {}
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
