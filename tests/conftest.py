@@ -10,6 +10,12 @@ from tillhouse.session import build_session
 from tillhouse.sources.database import Database, embedded_database
 
 
+def sample_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -26,13 +32,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_exports() -> str:
     """A few thousand orders with realistic faults."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_exports() -> str:
     """Ten times the sample, for models and sketches that need that much."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -2,7 +2,7 @@
 
 import csv
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -163,6 +163,26 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [row[0] for row in found] if len(columns) == 1 else found
 
 
+def executed_steps(collected: DataFrame) -> Iterator:
+    """The physical operators that ran when a frame was collected, those of subqueries included."""
+    pending = [collected._jdf.queryExecution().executedPlan()]
+    while pending:
+        yield (node := pending.pop())
+        name = node.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec":
+            pending.append(node.executedPlan())
+        elif name.endswith("QueryStageExec"):
+            pending.append(node.plan())
+        for inputs in node.children(), node.subqueries():
+            pending += map(inputs.apply, range(inputs.size()))
+
+
+def rows_scanned(collected: DataFrame) -> int:
+    """How many rows the file scans of a frame gave when it was collected."""
+    scans = (own for own in executed_steps(collected) if own.nodeName().startswith("Scan parquet"))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 def run_sql(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives for ``sql`` over a folder of exports."""
     connection = duckdb.connect()
@@ -192,14 +212,17 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple], label:
 @contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, str]):
     """Change session settings for a block."""
-    before = {name: spark.conf.get(name) for name in changed}
+    before = {name: spark.conf.get(name, None) for name in changed}
     for name, value in changed.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def _is_same(value: object, other: object) -> bool:

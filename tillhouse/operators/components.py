@@ -10,17 +10,19 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import join_on
 from tillhouse.operators.reshape import as_rows, record
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, scratch_folder, write_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """From undirected edges ``a`` and ``b``: each ``vertex`` with an opaque ``component`` label."""
-    edges = materialize(edges.select("a", "b"))
+    # The edges of one pass make way for those of the pass after the next.
+    folder = scratch_folder(edges.sparkSession, "edges")
+    edges = write_table(edges.select("a", "b"), folder, "0")
     passes = []
     while not passes or not edges.isEmpty():
         merges = materialize(_choose_merges(edges, seed=len(passes)))
         passes.append(merges)
-        edges = materialize(_contract(edges, merges))
+        edges = write_table(_contract(edges, merges), folder, str(len(passes) % 2))
 
     # A component is named by the vertex and the pass in which it ran out of edges.
     labels = None

@@ -86,7 +86,8 @@ def spanning_links(memberships: DataFrame) -> DataFrame:
 
 def _prefixes(memberships: DataFrame) -> DataFrame:
     """Each member's groups of two or more, except its ``largest``, which is named on every row."""
-    sizes = memberships.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
+    sizes = materialize(sizes.where(F.col("size") > 1))
     rank = F.struct("size", "group")
     ranked = join_on(memberships, sizes, "group")
     largest = ranked.groupBy("member").agg(F.max(rank).alias("largest"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import join_on
 from tillhouse.operators.quantiles import FENCE_WIDTH, distribution, fences, quartiles
 from tillhouse.operators.reshape import union_all
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, scratch_folder, scratch_scope, write_table
 
 # The most distinct values, at 16 bytes each, that one task is given to trim on its own.
 TASK_LIMIT = 1_000_000
@@ -64,18 +64,22 @@ def _trim_distributed(remaining: DataFrame, by: str) -> Iterator[DataFrame]:
     columns = remaining.columns
     low, high = fences(F.col("q1"), F.col("q3"))
     is_settled = (F.col("least") >= low) & (F.col("greatest") <= high)
+    folder = scratch_folder(remaining.sparkSession, "trimming")
     for n_passes in count():
         if remaining.isEmpty():
             return
-        bounds = (
-            distribution(remaining, "value", [by], copies="n_rows")
-            .groupBy(by)
-            .agg(*quartiles(), F.min("value").alias("least"), F.max("value").alias("greatest"))
-        )
-        kept = materialize(
-            join_on(remaining, bounds, by)
-            .where(F.col("value").between(low, high))
-            .select(*columns, is_settled.alias("is_settled"))
-        )
-        yield kept.where("is_settled").select(*columns, F.lit(n_passes).alias("n_passes"))
+        with scratch_scope(remaining.sparkSession):
+            bounds = (
+                distribution(remaining, "value", [by], copies="n_rows")
+                .groupBy(by)
+                .agg(*quartiles(), F.min("value").alias("least"), F.max("value").alias("greatest"))
+            )
+            kept = (
+                join_on(remaining, bounds, by)
+                .where(F.col("value").between(low, high))
+                .select(*columns, is_settled.alias("is_settled"))
+            )
+            kept = write_table(kept, folder, str(n_passes % 2))
+        settled = kept.where("is_settled").select(*columns, F.lit(n_passes).alias("n_passes"))
+        yield materialize(settled)
         remaining = kept.where(~F.col("is_settled")).select(*columns)

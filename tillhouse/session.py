@@ -1,8 +1,11 @@
 """Starting a Spark session, and running independent actions side by side in it."""
 
+import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
+from pathlib import Path
 from threading import RLock
 from typing import TypeVar
 
@@ -37,6 +40,15 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def let_local_workers_import(spark: SparkSession) -> None:
+    """Put this package on the path of a local session's Python workers. Clusters use --py-files."""
+    context, root = spark.sparkContext, str(Path(__file__).resolve().parents[1])
+    with _SETTINGS_LOCK:
+        paths = [own for own in context.environment.get("PYTHONPATH", "").split(os.pathsep) if own]
+        if context.master.startswith("local") and root not in paths:
+            context.environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
+
+
 def in_parallel(
     spark: SparkSession, action: Callable[[str], Result], names: Iterable[str]
 ) -> dict[str, Result]:
@@ -46,7 +58,8 @@ def in_parallel(
     """
     with ThreadPoolExecutor() as pool:
         running = {
-            name: pool.submit(inheritable_thread_target(spark)(action), name) for name in names
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), name)
+            for name in names
         }
     return {name: future.result() for name, future in running.items()}
 

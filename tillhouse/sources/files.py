@@ -1,6 +1,7 @@
 """File system metadata through Hadoop, so that every path Spark can read works here too."""
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -39,6 +40,27 @@ def completed_writes(spark: SparkSession, folder: str) -> list[str]:
     return [marker.getPath().getParent().getName() for marker in system.globStatus(markers) or ()]
 
 
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders inside one, which need not exist."""
+    system, pattern = _resolve(spark, f"{as_pattern(folder)}/*")
+    entries = system.globStatus(pattern) or ()
+    return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Make a small file hold just this."""
+    system, location = _resolve(spark, path)
+    with closing(system.create(location, True)) as file:
+        file.write(content)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself has made in this run. Never pass any other."""
+    system, location = _resolve(spark, path)
+    system.delete(location, True)
+    system.cancelDeleteOnExit(location)
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a new folder that is removed again when the application ends."""
     system, location = _resolve(spark, path)

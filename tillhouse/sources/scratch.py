@@ -1,22 +1,40 @@
 """Working space on storage that every executor can reach and that outlives any of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.files import make_temporary_folder
+from tillhouse.sources.files import make_temporary_folder, remove_own_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_MADE_IN_SCOPE: ContextVar[list[str]] = ContextVar("scratch folders")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder inside the shared folder. It lasts until the application ends."""
+    """A new folder inside the shared one. It lasts until its scope or the application ends."""
     folder = f"{shared_folder(spark)}/tillhouse-{purpose}-{uuid4().hex}"
     make_temporary_folder(spark, folder)
+    _MADE_IN_SCOPE.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that this block makes when it ends, so no frame may outlive it."""
+    token = _MADE_IN_SCOPE.set(made := [])
+    try:
+        yield
+    finally:
+        _MADE_IN_SCOPE.reset(token)
+        for folder in made:
+            remove_own_folder(spark, folder)
+
+
 def write_table(rows: DataFrame, folder: str, table: str) -> DataFrame:
     """Replace one Parquet table inside ``folder``, leaving all else there, and read it back."""
     path = f"{folder}/{table}"
