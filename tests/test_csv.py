@@ -15,13 +15,22 @@ from tillhouse.jobs.queries import ingest_review_files
 from tillhouse.schemas import EXPORT_COLUMNS
 from tillhouse.sources import landed_files
 from tillhouse.sources.csv_files import read_csv, write_csv
+from tillhouse.sources.csv_records import BrokenQuotingError
 from tillhouse.sources.exports import MissingColumnsError
 from tillhouse.streaming.queries import stream_file_ingest
 
 ONE_LINE_CELLS = ["00420", " pad ", "\ttab", 'say "hi"', '"', '""', "a,b", "\\", 'x\\"', "#1", "😀"]
 MISSING_CELLS = ["", "NA", "null"]
 CELLS = [*ONE_LINE_CELLS, *MISSING_CELLS, "a\nb", "a\r\nb", "a\rb", "\n", "\n\n,\n", '"\n"', "z\r"]
-SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"}
+
+
+def split_into(spark, n_splits: int):
+    changed = {
+        "spark.sql.files.minPartitionNum": str(n_splits),
+        "spark.sql.files.openCostInBytes": "0",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    }
+    return settings(spark, changed)
 
 
 def as_csv(records, **dialect) -> str:
@@ -42,19 +51,19 @@ def in_file_order(rows) -> list[tuple]:
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 @pytest.mark.parametrize(
-    ("cells", "whole_file_bytes"),
-    [(CELLS, 10**9), (CELLS, 100), (ONE_LINE_CELLS + MISSING_CELLS, 100)],
+    ("cells", "n_splits"),
+    [(CELLS, 1), (CELLS, 9), (ONE_LINE_CELLS + MISSING_CELLS, 9)],
     ids=["whole files", "joined lines", "split files"],
 )
-def test_cells_and_record_order_survive(spark, tmp_path, line_end, cells, whole_file_bytes):
+def test_cells_and_record_order_survive(spark, tmp_path, line_end, cells, n_splits):
     random, expected = Random(4), []
     for name, n_records in {"a part.csv": 30, "b.csv": 0, "c.csv": 300}.items():
         records = [random.choices(cells, k=3) for _ in range(n_records)]
-        text = "\ufeff" + as_csv([["y", "extra.one", "x"], *records], lineterminator=line_end)
+        text = "\ufeff" + as_csv([["y", "extra.one", "first"], *records], lineterminator=line_end)
         (tmp_path / name).write_bytes((text + line_end).encode())
         expected += [(stored(x), stored(y), None) for y, _, x in records]
-    with settings(spark, SMALL_SPLITS):
-        rows = read_csv(spark, str(tmp_path), ["x", "y", "z"], whole_file_bytes=whole_file_bytes)
+    with split_into(spark, n_splits):
+        rows = read_csv(spark, str(tmp_path), ["first", "y", "z"])
         assert in_file_order(rows) == expected
 
 
@@ -86,28 +95,48 @@ def test_a_header_without_a_required_column_is_refused(spark, tmp_path):
         read_csv(spark, str(tmp_path), ["x", "y"], required=["y"])
 
 
-@pytest.mark.parametrize("whole_file_bytes", [10**9, 1])
-@pytest.mark.parametrize("cell", ["1", '"1\n1"'])
-def test_files_with_different_headers_are_refused(spark, tmp_path, whole_file_bytes, cell):
-    (tmp_path / "a.csv").write_text(f"x,y\n{cell},2\n")
-    (tmp_path / "b.csv").write_text("y,x\n2,1\n")
-    with pytest.raises(Exception, match="header"):
-        read_csv(spark, str(tmp_path), ["x", "y"], whole_file_bytes=whole_file_bytes).collect()
+@pytest.mark.parametrize("n_splits", [1, 20])
+def test_awkward_files_give_the_same_rows_however_they_are_split(spark, tmp_path, n_splits):
+    contents = {
+        'x,y\n5" wide,1\nok,2\n7" wide,3\n': [('5" wide', "1"), ("ok", "2"), ('7" wide', "3")],
+        'x,y\n"a\nb",1\r\n': [("a\nb", "1")],
+        'x,y\r\n"a\r\nb",1\n': [("a\r\nb", "1")],
+        'x,y\r\nshort\n"a\nb",1\r\n': [("short", None), ("a\nb", "1")],
+        "\n" * 12 + "y,x\n   \ny,x": [(None, "   "), ("x", "y")],
+        '"a long\nother\nname",x\n"""\n,\n","\n""b"",c\n"\n': [('\n"b",c\n', None)],
+    }
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.csv").write_bytes(content.encode())
+    with split_into(spark, n_splits):
+        rows = in_file_order(read_csv(spark, str(tmp_path), ["x", "y"]))
+    assert rows == [row for expected in contents.values() for row in expected]
 
 
-@pytest.mark.parametrize("whole_file_bytes", [10**9, 1])
-@pytest.mark.parametrize("cell", ["1", '"1\n1"'])
-def test_a_record_longer_than_the_header_is_refused(spark, tmp_path, whole_file_bytes, cell):
-    (tmp_path / "t.csv").write_text(f"x,y\n{cell},2\n3,4,50\n")
-    with pytest.raises(Exception, match="MALFORMED_CSV_RECORD|TextParsingException"):
-        read_csv(spark, str(tmp_path), ["x", "y"], whole_file_bytes=whole_file_bytes).collect()
+def test_one_line_records_are_read_by_their_own_header_without_a_shuffle(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'x,y\n5" wide,1\r\n  \n')
+    (tmp_path / "b.csv").write_bytes(b'y,x\r\n2,"a,""b"""\n')
+    rows = read_csv(spark, str(tmp_path), ["x", "y"])
+    assert in_file_order(rows) == [('5" wide', "1"), ("  ", None), ('a,"b"', "2")]
+    assert "partitioning" not in rows._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("body", ['5" wide,1\nok,2\n7" wide,3\n', 'ok,1\n"never closed,2\nok,3\n'])
-def test_stray_quotes_in_a_huge_file_fail_instead_of_merging_records(spark, tmp_path, body):
-    (tmp_path / "t.csv").write_text("x,y\n" + body)
-    with pytest.raises(Exception, match="broken quoting"):
-        read_csv(spark, str(tmp_path), ["x", "y"], whole_file_bytes=1).collect()
+@pytest.mark.parametrize("cell", ["1", '"1\n1"'])
+def test_a_record_longer_than_the_header_is_refused(spark, tmp_path, cell):
+    (tmp_path / "t.csv").write_text(f"x,y\n{cell},2\n3,4,50\n")
+    with pytest.raises(Exception, match="longer than its header: 3,4,50"):
+        read_csv(spark, str(tmp_path), ["x", "y"]).collect()
+
+
+@pytest.mark.parametrize("n_splits", [1, 20])
+def test_an_open_quote_fails_instead_of_swallowing_the_file(spark, tmp_path, n_splits):
+    opened = 'x,y\nok,1\n"never closed,2\n' + "ok,3\n" * 9
+    (tmp_path / "open.csv").write_text(opened)
+    (tmp_path / "long.csv").write_text(f'{opened}"\n')
+    with split_into(spark, n_splits):
+        with pytest.raises(BrokenQuotingError, match="never closed"):
+            read_csv(spark, str(tmp_path / "open.csv"), ["x"])
+        with pytest.raises(Exception, match="too long"):
+            read_csv(spark, str(tmp_path / "long.csv"), ["x"], max_record_bytes=20).collect()
 
 
 def parse_landed(feed: str | None, content: str | None) -> tuple[str, list[tuple]]:
