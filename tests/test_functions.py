@@ -133,3 +133,18 @@ def test_names_lose_suffixes_accents_and_punctuation(apply):
 
     spellings = ["são brás", "sao  bras, centro", "sa\u0303o-bras / sb", "são brás - sb"]
     assert set(apply(key, spellings).values()) == {"saobras"}
+
+
+def test_further_time_formats_are_tried_in_order_on_whole_cells(spark):
+    formats = ["YYYY-MM-DD HH:MM", "DD/MM/YYYY", "MM/DD/YYYY"]
+    expected = {
+        "2023-02-01 10:56:07": datetime(2023, 2, 1, 10, 56, 7),
+        " 2023-02-01 10:56 ": datetime(2023, 2, 1, 10, 56),
+        "01/02/2023": datetime(2023, 2, 1),
+        "02/13/2023": datetime(2023, 2, 13),
+        **dict.fromkeys(["1/2/2023", "31/02/2023", "2023-02-01 24:00", "2023-02-01T10:56", "x"]),
+    }
+    given = spark.createDataFrame([(cell,) for cell in expected], "cell string")
+    assert dict(given.select("cell", cells.to_time(F.col("cell"), formats)).collect()) == expected
+    with pytest.raises(ValueError, match="needs YYYY"):
+        cells.to_time(F.col("cell"), ["DD/MM"])

@@ -7,13 +7,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import SOUND, settings
+from tests.support import SOUND, executed_steps, layers_with, settings
 from tillhouse.cli import available_queries
+from tillhouse.marts.prices import category_outliers
 from tillhouse.operators.joins import join_salted, salts
 from tillhouse.plans import queries
 from tillhouse.plans.cleaning_audit import rejected_rows
 from tillhouse.plans.layers import DerivedLayers
-from tillhouse.report.wide_fact import weighted_items
+from tillhouse.report.wide_fact import weighted_items, wide_fact
 from tillhouse.schemas import EXPORT_COLUMNS
 from tillhouse.session import in_parallel
 
@@ -100,9 +101,38 @@ def test_the_report_splits_its_hot_order_product_and_category(spark, skewed):
         assert executed_plan(weighted_items(skewed.raw)).count("(skew=true)") == 3
 
 
-def test_the_order_dimension_splits_an_order_with_many_reviews(spark, skewed):
-    with settings(spark, {**AS_IF_LARGE, "spark.sql.shuffle.partitions": "128"}):
-        assert executed_plan(skewed.dwh["dim_order"]).count("(skew=true)") == 1
+def test_the_order_dimension_spreads_an_order_with_many_reviews(spark, skewed):
+    with settings(spark, SALT_ALONE):
+        assert largest_task_share(skewed.dwh["dim_order"]) < 0.1
+
+
+@pytest.mark.parametrize("repeated", ["products", "product_category_translation"])
+def test_identical_repeats_of_a_key_are_widened_by_many_tasks(spark, repeated):
+    rows = wide_fact(layers_with(spark, **{repeated: [{}] * 5000}).raw)
+    with settings(spark, SALT_ALONE):
+        assert largest_task_share(rows) < 0.1
+
+
+def test_a_hot_category_is_compared_with_its_fences_by_many_tasks(spark):
+    sales = spark.range(10_000).selectExpr(
+        "string(id) order_id",
+        "1L order_item_id",
+        "left(string(id), 0) product_category_name",
+        "double(if(id % 9 = 0, 99, 1)) item_price",
+    )
+    with settings(spark, SALT_ALONE):
+        assert largest_task_share(category_outliers(sales)) < 0.15
+
+
+@pytest.mark.parametrize(
+    ("name", "n_scans", "n_shuffles"), [("fact_sales", 5, 13), ("dim_order", 2, 5)]
+)
+def test_each_input_is_cleaned_once(spark, sample_exports, name, n_scans, n_shuffles):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rows = available_queries()[name](spark, sample_exports)
+        rows.collect()
+    steps = Counter(node.getClass().getSimpleName() for node in executed_steps(rows))
+    assert (steps["FileSourceScanExec"], steps["ShuffleExchangeExec"]) == (n_scans, n_shuffles)
 
 
 def test_no_query_forces_a_broadcast_or_a_cross_join(spark, messy_exports):

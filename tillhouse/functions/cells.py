@@ -4,6 +4,9 @@ Spark's own casts are too forgiving for exports: they read ``7d`` and ``NaN`` as
 ``2023`` as a time. Each reader here checks the cell's form first and gives null for anything else.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -97,6 +100,30 @@ def to_integer(cell: Column) -> Column:
     return F.when(is_number(cell) & (value % 1 == 0), value.try_cast("bigint"))
 
 
-def to_time(cell: Column) -> Column:
-    """An ISO date, alone or with a time of day, as a zone-less timestamp."""
-    return F.when(cell.rlike(_TIME), cell.try_cast("timestamp_ntz"))
+def to_time(cell: Column, formats: Sequence[str] = ()) -> Column:
+    """An ISO date, alone or with a time of day, as a zone-less timestamp.
+
+    Any other cell is read by the first of the ``formats`` that fits it, like ``DD/MM/YYYY HH:MM``.
+    ``MM`` is the minutes if it follows ``HH``. Every digit must be written, and a format without
+    hours, minutes or seconds means 0.
+    """
+    iso = F.when(cell.rlike(_TIME), cell.try_cast("timestamp_ntz"))
+    return F.coalesce(iso, *(to_time(_as_iso(cell, own)) for own in formats)) if formats else iso
+
+
+def _as_iso(cell: Column, time_format: str) -> Column:
+    pattern, groups = "", {}
+    for token in re.findall("YYYY|MM|DD|HH|SS|.", time_format):
+        part = "minutes" if token == "MM" and [*groups][-1:] == ["HH"] else token
+        if len(token) == 1:
+            pattern += re.escape(token)
+        elif part in groups:
+            raise ValueError(f"the time format {time_format} has {token} twice")
+        else:
+            pattern, groups[part] = rf"{pattern}(\d{{{len(token)}}})", f"${len(groups) + 1}"
+    if not groups.keys() >= {"YYYY", "MM", "DD"}:
+        raise ValueError(f"the time format {time_format} needs YYYY, MM and DD")
+    pattern = rf"\A *+{pattern} *+\z"
+    midnight = dict.fromkeys(("HH", "minutes", "SS"), "00")
+    iso = "{YYYY}-{MM}-{DD} {HH}:{minutes}:{SS}".format_map(midnight | groups)
+    return F.when(cell.rlike(pattern), F.regexp_replace(cell, pattern, iso))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import from_cents, ratio, to_cents
-from tillhouse.operators.joins import join_on
+from tillhouse.operators.joins import join_salted, merged_salts, salts
 from tillhouse.operators.quantiles import distribution, fences, quartiles
 from tillhouse.operators.trimming import trim_outliers
 from tillhouse.schemas import ITEM_KEY
@@ -24,10 +24,13 @@ def priced_items(sales: DataFrame) -> DataFrame:
 def category_outliers(sales: DataFrame) -> DataFrame:
     """The items priced outside their own category's fences, with its quartiles."""
     items = _in_cents(materialize(priced_items(sales)))
-    bounds = distribution(items, "cents", ["category"]).groupBy("category").agg(*quartiles())
+    item = F.struct(*ITEM_KEY)
+    prices = distribution(items, "cents", ["category"], also=[salts(item)])
+    # Once they are written, the planner sees how small the bounds are, and the items stay put.
+    bounds = materialize(prices.groupBy("category").agg(*quartiles(), merged_salts()))
     low, high = fences(F.col("q1"), F.col("q3"))
     return (
-        join_on(items, bounds, "category")
+        join_salted(items, bounds, ["category"], item)
         .where(~F.col("cents").between(low, high))
         .select(
             *ITEM_KEY,

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 BROADCAST_LIMIT_BYTES = 256 * 2**20
 _ROW_OVERHEAD_BYTES = 64
 
+# A key with more children than this is spread so many ways; of such keys, this many are looked for.
+_CHILD_SALTS, _CROWDED_KEYS = 256, 256
+
 _SALT, _SALTS = "_salt", "_salts"
 _EVERY_BIT = f"array({', '.join(f'1L << {bit}' for bit in range(64))})"
 
@@ -46,6 +49,11 @@ def salts(spread_by: Column | str) -> Column:
     return F.bit_or(_salt(spread_by)).alias(_SALTS)
 
 
+def merged_salts() -> Column:
+    """Aggregate that rolls the ``salts`` of finer groups up to a coarser one."""
+    return F.bit_or(_SALTS).alias(_SALTS)
+
+
 def join_salted(
     rows: DataFrame, groups: DataFrame, key: Sequence[str], spread_by: Column | str
 ) -> DataFrame:
@@ -65,11 +73,28 @@ def join_salted(
 def join_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
     """A one-to-many left join: a row per child, and one with nulls for a childless parent.
 
-    Spark cannot split the right side of a left join, so the matches come from an inner join and
-    the childless parents are added to them.
+    Spark cannot split the right side of a left join. So the children of the most crowded keys are
+    salted, and their parents repeated for each salt. Any other key holds under 0.4% of the
+    children. The salt is a hash of all columns, so pass one that tells equal children apart.
     """
-    childless = join_on(parents, children.select(key).distinct(), key, "anti")
-    return join_on(parents, children, key).unionByName(childless, allowMissingColumns=True)
+    key_hash, row_hash = F.xxhash64(key), F.xxhash64(*children.columns)
+    # Reading the same columns here as in the join lets Spark compute the children only once.
+    crowded = (
+        children.groupBy(key_hash.alias("key"))
+        .agg(F.count("*").alias("n"), F.max(row_hash).alias("tie"))
+        .where(F.col("n") > _CHILD_SALTS)
+        .orderBy(F.desc("n"), "tie", "key")
+        .limit(_CROWDED_KEYS)
+        .agg(F.collect_list("key"))
+        .scalar()
+    )
+    n_salts = F.when(F.array_contains(crowded, key_hash), _CHILD_SALTS).otherwise(1).cast("long")
+    repeated = parents.withColumn(_SALTS, n_salts).withColumn(
+        _SALT, F.explode(F.sequence(F.lit(0), F.col(_SALTS) - 1))
+    )
+    salted = children.withColumns({_SALT: F.pmod(row_hash, n_salts), "_is_child": F.lit(True)})
+    joined = join_on(repeated, salted, [key, _SALT], "left")
+    return joined.where(F.col("_is_child") | (F.col(_SALTS) == 1)).drop(_SALT, _SALTS, "_is_child")
 
 
 def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:

@@ -8,9 +8,9 @@ Every table goes through the same three steps, in this order:
 3. The row that was exported first wins its key.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import cells
 from tillhouse.operators.dedup import keep_first
-from tillhouse.operators.joins import join_on
+from tillhouse.operators.joins import join_children
 from tillhouse.schemas import CLEAN_TABLES, EXPORT_COLUMNS, ITEM_KEY, POSITION
 from tillhouse.sources.exports import require_columns
 
@@ -54,10 +54,11 @@ class Rules:
         """Whether a raw row has all its required cells."""
         return reduce(and_, self.requirements().values())
 
-    def value(self, name: str) -> Column:
-        """The clean value of a raw column."""
+    def value(self, name: str, time_formats: Sequence[str] = ()) -> Column:
+        """The clean value of a raw column. See ``cells.to_time`` for the further formats."""
+        readers = {**READERS, "timestamp_ntz": partial(cells.to_time, formats=time_formats)}
         value = F.col(name)
-        for step in (READERS.get(self.columns[name]), self.finish.get(name)):
+        for step in (readers.get(self.columns[name]), self.finish.get(name)):
             value = step(value) if step else value
         return value
 
@@ -105,11 +106,13 @@ NEEDED_COLUMNS = {table: tuple(rules.columns) for table, rules in RULES.items()}
 }
 
 
-def typed_rows(raw: DataFrame, table: str, *carried: str) -> DataFrame:
+def typed_rows(
+    raw: DataFrame, table: str, *carried: str, time_formats: Sequence[str] = ()
+) -> DataFrame:
     """The complete rows of an export, typed, with ``source_row`` and any ``carried`` columns."""
     rules = RULES[table]
     require_columns(f"raw.{table}", raw.columns, [POSITION, *rules.columns, *carried])
-    values = [rules.value(name).alias(name) for name in rules.columns]
+    values = [rules.value(name, time_formats).alias(name) for name in rules.columns]
     return raw.where(rules.is_complete()).select(*values, *carried, POSITION)
 
 
@@ -118,35 +121,41 @@ def earliness() -> Column:
     return F.bitwise_not(POSITION)
 
 
-def first_rows(raw: DataFrame, table: str) -> DataFrame:
+def first_rows(raw: DataFrame, table: str, time_formats: Sequence[str] = ()) -> DataFrame:
     """The typed row that wins each key, with its ``source_row``. Works on streams too."""
-    return keep_first(typed_rows(raw, table), RULES[table].key, POSITION)
+    return keep_first(typed_rows(raw, table, time_formats=time_formats), RULES[table].key, POSITION)
 
 
-def deduplicated(raw: DataFrame, table: str) -> DataFrame:
+def deduplicated(raw: DataFrame, table: str, time_formats: Sequence[str] = ()) -> DataFrame:
     """One export cleaned on its own. For products, that is before translation."""
-    return first_rows(raw, table).drop(POSITION)
+    return first_rows(raw, table, time_formats).drop(POSITION)
 
 
 def translate_categories(products: DataFrame, translation: DataFrame) -> DataFrame:
-    """Add the English category name.
+    """Add the English category name, and its position as ``translation_row`` if it has one.
 
     The translation is taken as delivered: a category listed twice repeats its products, and a
     null category matches a null key.
     """
     require_columns(f"raw.{TRANSLATION}", translation.columns, EXPORT_COLUMNS[TRANSLATION])
-    names = translation.select(*EXPORT_COLUMNS[TRANSLATION])
-    return join_on(products, names, "product_category_name", "left")
+    position = [POSITION] if POSITION in translation.columns else []
+    names = translation.select(*EXPORT_COLUMNS[TRANSLATION], *position)
+    names = names.withColumnRenamed(POSITION, "translation_row")
+    return join_children(products, names, "product_category_name")
 
 
-def clean_table(raw: Mapping[str, DataFrame], table: str) -> DataFrame:
+def clean_table(
+    raw: Mapping[str, DataFrame], table: str, time_formats: Sequence[str] = ()
+) -> DataFrame:
     """One table of the clean layer, from the raw tables it needs."""
-    rows = deduplicated(raw[table], table)
+    rows = deduplicated(raw[table], table, time_formats)
     if table == "products":
         return translate_categories(rows, raw[TRANSLATION]).select(*CLEAN_TABLES[table])
     return rows
 
 
-def clean_layer(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+def clean_layer(
+    raw: Mapping[str, DataFrame], time_formats: Sequence[str] = ()
+) -> dict[str, DataFrame]:
     """The seven clean tables from the eight raw ones."""
-    return {table: clean_table(raw, table) for table in CLEAN_TABLES}
+    return {table: clean_table(raw, table, time_formats) for table in CLEAN_TABLES}

@@ -47,5 +47,5 @@ def dim_order(orders: DataFrame, reviews: DataFrame) -> DataFrame:
     timed = orders.withColumns(
         {"delivery_days": delivery_days(), "delivery_delay_days": delivery_delay_days()}
     )
-    scores = reviews.select("order_id", "review_score")
+    scores = reviews.select("order_id", "review_id", "review_score")
     return join_children(timed, scores, "order_id").select(*DWH_TABLES["dim_order"])

@@ -21,6 +21,8 @@ from tillhouse.schemas import FACT_COLUMNS, ITEM_KEY
 # The clean tables that the fact is built from.
 FACT_INPUTS = ("orders", "order_items", "order_payments", "products", "customers")
 
+_UNSPREAD_ITEMS = 256
+
 
 def payment_summary(payments: DataFrame) -> DataFrame:
     """Per order, the total paid and the method and instalments of its largest single payment.
@@ -109,13 +111,14 @@ def _described_items(clean: Mapping[str, DataFrame], attributes: Sequence[str] =
 
     Under the fact's filter Catalyst turns these outer joins into inner ones.
     """
-    items = clean["order_items"]
-    # Runs of item numbers share a salt, so only an unusually long order is spread at all.
-    item_run = F.shiftright("order_item_id", 8)
+    items = clean["order_items"].drop(*{"shipping_limit_date"} - set(attributes))
+    # Only an unusually long order is spread at all. As the salt reads every column, the totals and
+    # the join need the very same rows, and Spark cleans the items once for both.
+    spread = F.when(F.col("order_item_id") > _UNSPREAD_ITEMS, F.xxhash64(*items.columns))
     totals = items.groupBy("order_id").agg(
         money_sum("price").alias("price_total"),
         F.count("order_item_id").alias("order_item_count"),
-        salts(item_run),
+        salts(spread),
     )
     orders = clean["orders"].withColumn("has_order", F.lit(True))
     payments = payment_summary(clean["order_payments"]).withColumn("has_payment", F.lit(True))
@@ -125,7 +128,7 @@ def _described_items(clean: Mapping[str, DataFrame], attributes: Sequence[str] =
     per_order = totals.join(orders, "order_id", "left").join(payments, "order_id", "left")
     per_order = join_on(per_order, customers, "customer_id", "left")
     per_item = join_on(items, products, "product_id", "left")
-    per_item = join_salted(per_item, per_order, ["order_id"], item_run)
+    per_item = join_salted(per_item, per_order, ["order_id"], spread)
     share = allocate(F.col("total_payment"), F.col("price"), F.col("price_total"))
     return per_item.withColumns(
         {

@@ -30,28 +30,7 @@ def sales_kpis(items: DataFrame, payment_once_per_order: bool = False) -> DataFr
     ``payment_once_per_order`` gives the money actually received. ``on_time_delivery`` sets on-time
     orders of any status against delivered ones, so it can exceed 100.
     """
-    copies = F.col("copies")
-    if payment_once_per_order:
-        payment = F.max("payment_value").try_cast("decimal(27,12)")
-    else:
-        payment = weighted_sum("payment_value", copies)
-    orders = items.groupBy("order_id").agg(
-        weighted_sum("price", copies).alias("price"),
-        weighted_sum("freight_value", copies).alias("freight"),
-        payment.alias("payment"),
-        *(F.bool_or(flag).alias(flag) for flag in _FLAGS),
-    )
-    n_orders = F.count("order_id")
-    delivered, canceled, on_time = (F.count(F.when(F.col(f), F.col("order_id"))) for f in _FLAGS)
-    return orders.agg(
-        round2(_total("price").cast("double")).alias("gmv"),
-        round2(_total("payment").cast("double")).alias("revenue"),
-        n_orders.alias("total_orders"),
-        round2(_total("freight").cast("double")).alias("total_freight"),
-        round2(percent(canceled, n_orders)).alias("cancellation_rate"),
-        round2(percent(on_time, delivered)).alias("on_time_delivery"),
-        round2(ratio(_total("payment"), n_orders)).alias("aov"),
-    )
+    return _order_totals(items, payment_once_per_order).agg(*_kpis())
 
 
 def null_report(items: DataFrame) -> DataFrame:
@@ -120,28 +99,63 @@ def price_statistics(prices: DataFrame) -> DataFrame:
 
 
 def all_figures(items: DataFrame) -> DataFrame:
-    """The whole report as rows of ``metric`` and ``value``. It reads ``items`` five times."""
+    """The whole report as rows of ``metric`` and ``value``.
+
+    It groups ``items`` three ways: by item key, by price, and by order for all other figures.
+    """
+    n_null = {name: _total(f"null_{name}") for name in COUNTED_COLUMNS}
+    paid_nothing = F.col("order_id").isNotNull() & (F.col("payment_value") == 0)
+    over_orders = _order_totals(items).agg(
+        *_kpis(),
+        F.count_if(paid_nothing).alias("n_zero_payment_orders"),
+        *(n.alias(f"n_null.{name}") for name, n in n_null.items()),
+        *(round2(percent(n, _total("copies"))).alias(f"null_pct.{c}") for c, n in n_null.items()),
+    )
     prices = price_distribution(items)
     sections = [
         duplicate_count(items).withColumnRenamed("n_rows", "fact_rows"),
-        sales_kpis(items),
+        over_orders,
         price_outliers(prices).select("n_outliers", "outlier_pct"),
-        unpaid_orders(items).select("n_zero_payment_orders"),
         price_statistics(prices),
     ]
-    per_column = as_rows(
-        _metric(F.concat(F.lit(f"{name}."), "column_name"), name) for name in ("n_null", "null_pct")
-    )
-    return union_all([*map(as_metrics, sections), null_report(items).select(per_column)])
+    return union_all(map(as_metrics, sections))
 
 
 def as_metrics(figures: DataFrame) -> DataFrame:
     """A one-row frame as one ``metric`` and ``value`` per column."""
-    return figures.select(as_rows(_metric(name, name) for name in figures.columns))
+    metrics = (record(metric=n, value=F.col(f"`{n}`").cast("double")) for n in figures.columns)
+    return figures.select(as_rows(metrics))
+
 
+def _order_totals(items: DataFrame, payment_once_per_order: bool = False) -> DataFrame:
+    copies = F.col("copies")
+    if payment_once_per_order:
+        payment = F.max("payment_value").try_cast("decimal(27,12)")
+    else:
+        payment = weighted_sum("payment_value", copies)
+    return items.groupBy("order_id").agg(
+        weighted_sum("price", copies).alias("price"),
+        weighted_sum("freight_value", copies).alias("freight"),
+        payment.alias("payment"),
+        F.max("payment_value").alias("payment_value"),
+        F.sum(copies).alias("copies"),
+        *(F.bool_or(flag).alias(flag) for flag in _FLAGS),
+        *(F.sum(f"null_{name}").alias(f"null_{name}") for name in COUNTED_COLUMNS),
+    )
 
-def _metric(label: Column | str, column: str) -> Column:
-    return record(metric=label, value=F.col(column).cast("double"))
+
+def _kpis() -> list[Column]:
+    n_orders = F.count("order_id")
+    delivered, canceled, on_time = (F.count(F.when(F.col(f), F.col("order_id"))) for f in _FLAGS)
+    return [
+        round2(_total("price").cast("double")).alias("gmv"),
+        round2(_total("payment").cast("double")).alias("revenue"),
+        n_orders.alias("total_orders"),
+        round2(_total("freight").cast("double")).alias("total_freight"),
+        round2(percent(canceled, n_orders)).alias("cancellation_rate"),
+        round2(percent(on_time, delivered)).alias("on_time_delivery"),
+        round2(ratio(_total("payment"), n_orders)).alias("aov"),
+    ]
 
 
 def _total(value: Column | str) -> Column:

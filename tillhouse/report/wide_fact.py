@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import cells
 from tillhouse.functions import orders as order
-from tillhouse.operators.joins import join_on
+from tillhouse.operators.joins import join_children, join_on
 from tillhouse.plans.cleaning import TRANSLATION, translate_categories
-from tillhouse.schemas import EXPORT_COLUMNS, PRODUCT_MEASURES
+from tillhouse.schemas import EXPORT_COLUMNS, POSITION, PRODUCT_MEASURES
 
 # The columns whose nulls the report counts, by where they come from.
 ITEM_COLUMNS = ("order_id", "product_id", "price", "freight_value", "payment_value")
@@ -46,11 +46,13 @@ def wide_fact(raw: Mapping[str, DataFrame]) -> DataFrame:
     left out; items without a product or payment stay, with nulls.
     """
     orders = join_on(_typed(raw, "orders"), _payment_totals(raw), "order_id", "left")
-    products = _translated_products(raw)
-    items = join_on(_typed(raw, "order_items"), products, "product_id", "left")
-    columns = (*EXPORT_COLUMNS["order_items"], *EXPORT_COLUMNS["orders"], *products.columns)
+    translation = _typed(raw, TRANSLATION, POSITION)
+    products = translate_categories(_typed(raw, "products", POSITION), translation)
+    items = join_on(_typed(raw, "order_items"), orders, "order_id")
+    described = products.drop(POSITION, "translation_row").columns
+    columns = (*EXPORT_COLUMNS["order_items"], *EXPORT_COLUMNS["orders"], *described)
     return (
-        join_on(items, orders, "order_id")
+        join_children(items, products, "product_id")
         .select(*dict.fromkeys(columns), "payment_value")
         .withColumns(_flags())
     )
@@ -81,10 +83,16 @@ def weighted_items(raw: Mapping[str, DataFrame]) -> DataFrame:
     ``copies`` is the number of wide rows that the item stands for, and ``null_COLUMN`` how many of
     them lack that column, for each of ``COUNTED_COLUMNS``. A flag is set if any of them has it.
     """
+    names = (
+        _typed(raw, TRANSLATION)
+        .groupBy("product_category_name")
+        .agg(F.count("*").alias("n_rows"), F.count(ENGLISH_NAME).alias("n_named"))
+    )
     products = (
-        _translated_products(raw)
+        join_on(_typed(raw, "products"), names, "product_category_name", "left")
+        .fillna({"n_rows": 1})
         .groupBy("product_id")
-        .agg(F.count("*").alias("product_rows"), F.count(ENGLISH_NAME).alias("named_rows"))
+        .agg(F.sum("n_rows").alias("product_rows"), F.sum("n_named").alias("named_rows"))
     )
     items = join_on(_typed(raw, "order_items"), products, "product_id", "left")
     order_rows, product_rows = F.col("order_rows"), F.coalesce("product_rows", F.lit(1))
@@ -106,14 +114,11 @@ def with_unit_weights(wide_rows: DataFrame) -> DataFrame:
     return wide_rows.withColumns({"copies": F.lit(1), **nulls})
 
 
-def _typed(raw: Mapping[str, DataFrame], table: str) -> DataFrame:
+def _typed(raw: Mapping[str, DataFrame], table: str, *carried: str) -> DataFrame:
     rows = raw[table]
     names = [name for name in EXPORT_COLUMNS[table] if name in rows.columns]
-    return rows.select([_READERS.get(n, cells.null_if_missing)(F.col(n)).alias(n) for n in names])
-
-
-def _translated_products(raw: Mapping[str, DataFrame]) -> DataFrame:
-    return translate_categories(_typed(raw, "products"), _typed(raw, TRANSLATION))
+    typed = (_READERS.get(name, cells.null_if_missing)(F.col(name)).alias(name) for name in names)
+    return rows.select(*typed, *(name for name in carried if name in rows.columns))
 
 
 def _payment_totals(raw: Mapping[str, DataFrame]) -> DataFrame:
