@@ -94,6 +94,15 @@ def test_a_day_disappears_when_its_only_order_turns_out_to_be_of_another(spark,
     assert [(str(day), n) for day, n in values(days, "date_id", "n_orders")] == [("2024-01-01", 1)]
 
 
+@pytest.mark.parametrize(("bytes_per_batch", "n_batches"), [(None, 1), (1, 3)])
+def test_a_backlog_is_one_batch_unless_limited(spark, tmp_path, bytes_per_batch, n_batches):
+    for order_id in "ABC":
+        land(tmp_path, "orders", arrow_table("orders", [{"order_id": order_id}]))
+    days = queries.stream_daily_orders(spark, str(tmp_path), str(tmp_path / "job"), bytes_per_batch)
+    assert values(days, "n_orders") == [3]
+    assert len(list(tmp_path.glob("job/checkpoint/commits/[0-9]"))) == n_batches
+
+
 def test_a_running_job_takes_up_files_as_they_land(spark, tmp_path):
     land(tmp_path, "order_items", arrow_table("order_items", [{"source_row": 8, "price": "2"}]))
     job = CleanItems(spark, str(tmp_path / "target"))

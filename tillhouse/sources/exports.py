@@ -11,9 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.schemas import LANDING_FILES, ORDER_UPDATES, RAW_TABLES, ddl
 from tillhouse.sources import files
 
-# A backlog is worked off in batches of about this much input.
-BYTES_PER_BATCH = 2**30
-
 _EXPORTS = {**RAW_TABLES, "order_updates": ORDER_UPDATES}
 
 
@@ -38,18 +35,28 @@ def read_landing_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/landing_files.parquet")
 
 
-def stream_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """An export as a stream that picks up files as they are added."""
-    return _stream(spark, folder, f"raw_{name}.parquet", _EXPORTS[name])
+def stream_export(
+    spark: SparkSession, folder: str, name: str, bytes_per_batch: int | None = None
+) -> DataFrame:
+    """An export as a stream that picks up files as they are added.
+
+    By default a batch takes all that has arrived. A large batch touches most of what a job has
+    stored, so a backlog costs least in one piece; ``bytes_per_batch`` cuts it up all the same.
+    """
+    return _stream(spark, folder, f"raw_{name}.parquet", _EXPORTS[name], bytes_per_batch)
 
 
-def stream_landing_files(spark: SparkSession, folder: str) -> DataFrame:
+def stream_landing_files(
+    spark: SparkSession, folder: str, bytes_per_batch: int | None = None
+) -> DataFrame:
     """The landed CSV files as a stream."""
-    return _stream(spark, folder, "landing_files.parquet", LANDING_FILES)
+    return _stream(spark, folder, "landing_files.parquet", LANDING_FILES, bytes_per_batch)
 
 
-def _stream(spark: SparkSession, folder: str, entry: str, columns: Mapping[str, str]) -> DataFrame:
+def _stream(
+    spark: SparkSession, folder: str, entry: str, columns: Mapping[str, str], limit: int | None
+) -> DataFrame:
     # The file source refuses a plain path to a single file, but takes a pattern that matches one.
     name = f"{{{entry}}}" if files.is_file(spark, f"{folder}/{entry}") else entry
-    reader = spark.readStream.schema(ddl(columns)).option("maxBytesPerTrigger", BYTES_PER_BATCH)
-    return reader.parquet(f"{folder}/{name}")
+    options = {"maxBytesPerTrigger": limit} if limit else {}
+    return spark.readStream.schema(ddl(columns)).options(**options).parquet(f"{folder}/{name}")

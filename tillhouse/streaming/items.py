@@ -7,6 +7,7 @@ from tillhouse.functions.cells import is_filled, is_number, to_amount
 from tillhouse.operators.joins import join_on
 from tillhouse.plans.cleaning import RULES, first_rows
 from tillhouse.schemas import CLEAN_TABLES, ITEM_KEY, POSITION
+from tillhouse.session import persisted
 from tillhouse.streaming.job import StatefulJob, StreamJob
 
 _COUNTS = ("n_rows", "n_missing", "n_unreadable", "n_negative", "n_unknown_product")
@@ -29,7 +30,7 @@ class SellerQuality(StreamJob):
 
     def __init__(self, spark: SparkSession, target: str, products: DataFrame):
         super().__init__(spark, target)
-        self.products = products.select("product_id", F.lit(True).alias("is_known")).distinct()
+        self.products = self.known_keys(products, "product_id")
         columns = {"seller_id": "string", **dict.fromkeys(_COUNTS, "bigint")}
         self.counts = self.table("seller_quality", columns, ["seller_id"])
 
@@ -52,8 +53,11 @@ class SellerQuality(StreamJob):
             F.count_if("is_negative").alias("n_negative"),
         )
         n_unknown = F.when(F.col("is_known"), 0).otherwise(F.col("n_rows"))
-        checked = join_on(offers, self.products, "product_id", "left")
-        self.counts.add(checked.withColumn("n_unknown_product", n_unknown), batch_id)
+        with persisted(offers):
+            known = self.products.lookup(offers.select("product_id").distinct())
+            known = known.withColumn("is_known", F.lit(True))
+            checked = join_on(offers, known, "product_id", "left")
+            self.counts.add(checked.withColumn("n_unknown_product", n_unknown), batch_id)
 
     def read(self) -> DataFrame:
         return self.counts.read()

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.session import unless_set
-from tillhouse.sources.keyed_table import KeyedTable
+from tillhouse.sources.keyed_table import BUCKET_BYTES, KeyedTable
+from tillhouse.sources.scratch import scratch_folder, scratch_scope
 
 # State is never evicted, so it is kept off the heap and checkpointed by its changes only.
 STATE_SETTINGS = {
@@ -26,10 +27,12 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    bucket_bytes = BUCKET_BYTES
 
     def __init__(self, spark: SparkSession, target: str):
         self.spark = spark
         self.target = target
+        self._tables: list[KeyedTable] = []
 
     @abstractmethod
     def plan(self, *streams: DataFrame) -> DataFrame:
@@ -52,7 +55,7 @@ class StreamJob(ABC):
                 .writeStream.outputMode(self.output_mode)
                 .option("checkpointLocation", f"{self.target}/checkpoint")
                 .trigger(**trigger)
-                .foreachBatch(self.store_batch)
+                .foreachBatch(self._run_batch)
                 .start()
             )
 
@@ -63,7 +66,22 @@ class StreamJob(ABC):
 
     def table(self, name: str, columns: Mapping[str, str], key: Sequence[str]) -> KeyedTable:
         """One of this job's stored tables."""
-        return KeyedTable(self.spark, f"{self.target}/{name}", columns, key)
+        table = KeyedTable(self.spark, f"{self.target}/{name}", columns, key, self.bucket_bytes)
+        self._tables.append(table)
+        return table
+
+    def known_keys(self, rows: DataFrame, key: str) -> KeyedTable:
+        """The keys of a table that stays fixed while the job runs, stored once for all batches."""
+        folder = scratch_folder(self.spark, "keys")
+        table = KeyedTable(self.spark, folder, {key: "string"}, [key], self.bucket_bytes)
+        table.write(rows.select(key).distinct(), version=0)
+        return table
+
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.spark):
+            self.store_batch(batch, batch_id)
+        for table in self._tables:
+            table.release_superseded()
 
 
 class StatefulJob(StreamJob):

@@ -1,6 +1,7 @@
 """Each streaming job, run until it has caught up with a folder of exports.
 
 With the same ``target`` again, a call takes up only the files that were added since the last one.
+They make one batch, unless ``bytes_per_batch`` limits its size.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,42 +15,53 @@ from tillhouse.streaming.orders import DailyOrders, OrderStates
 from tillhouse.streaming.sales import STREAMED_TABLES, LiveSales
 
 
-def stream_file_ingest(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def stream_file_ingest(
+    spark: SparkSession, folder: str, target: str | None = None, bytes_per_batch: int | None = None
+) -> DataFrame:
     """Load landed CSV files into their raw tables, and return the ledger of all files."""
     job = FileIngest(spark, target or scratch_folder(spark, "stream"))
-    return job.catch_up(stream_landing_files(spark, folder))
+    return job.catch_up(stream_landing_files(spark, folder, bytes_per_batch))
 
 
 def stream_clean_order_items(
-    spark: SparkSession, folder: str, target: str | None = None
+    spark: SparkSession, folder: str, target: str | None = None, bytes_per_batch: int | None = None
 ) -> DataFrame:
     """Keep the clean items current, with repeats removed across batches."""
     job = CleanItems(spark, target or scratch_folder(spark, "stream"))
-    return job.catch_up(stream_export(spark, folder, "order_items"))
+    return job.catch_up(stream_export(spark, folder, "order_items", bytes_per_batch))
 
 
-def stream_seller_quality(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def stream_seller_quality(
+    spark: SparkSession, folder: str, target: str | None = None, bytes_per_batch: int | None = None
+) -> DataFrame:
     """Count each seller's incoming item rows and their faults."""
     products = open_layers(spark, folder).untranslated["products"]
     job = SellerQuality(spark, target or scratch_folder(spark, "stream"), products)
-    return job.catch_up(stream_export(spark, folder, "order_items"))
+    return job.catch_up(stream_export(spark, folder, "order_items", bytes_per_batch))
 
 
-def stream_daily_orders(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def stream_daily_orders(
+    spark: SparkSession, folder: str, target: str | None = None, bytes_per_batch: int | None = None
+) -> DataFrame:
     """Count placed, delivered, canceled and on-time orders per purchase day."""
     job = DailyOrders(spark, target or scratch_folder(spark, "stream"))
-    return job.catch_up(stream_export(spark, folder, "orders"))
+    return job.catch_up(stream_export(spark, folder, "orders", bytes_per_batch))
 
 
-def stream_order_state(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def stream_order_state(
+    spark: SparkSession, folder: str, target: str | None = None, bytes_per_batch: int | None = None
+) -> DataFrame:
     """Track each order's latest status, and flag the orders that have stalled."""
     job = OrderStates(spark, target or scratch_folder(spark, "stream"))
-    return job.catch_up(stream_export(spark, folder, "order_updates"))
+    return job.catch_up(stream_export(spark, folder, "order_updates", bytes_per_batch))
 
 
-def stream_fact_sales(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def stream_fact_sales(
+    spark: SparkSession, folder: str, target: str | None = None, bytes_per_batch: int | None = None
+) -> DataFrame:
     """Maintain the sales fact from orders, items and payments that arrive in any order."""
     clean = open_layers(spark, folder).untranslated
     target = target or scratch_folder(spark, "stream")
     job = LiveSales(spark, target, clean["products"], clean["customers"])
-    return job.catch_up(*(stream_export(spark, folder, table) for table in STREAMED_TABLES))
+    streams = (stream_export(spark, folder, table, bytes_per_batch) for table in STREAMED_TABLES)
+    return job.catch_up(*streams)

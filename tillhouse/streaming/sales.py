@@ -11,6 +11,7 @@ from tillhouse.plans.cleaning import RULES, earliness, typed_rows
 from tillhouse.plans.fact import fact_sales
 from tillhouse.schemas import CLEAN_TABLES, FACT_COLUMNS, ITEM_KEY, POSITION
 from tillhouse.session import in_parallel, persisted
+from tillhouse.sources.scratch import materialize
 from tillhouse.streaming.job import StreamJob
 
 STREAMED_TABLES = ("orders", "order_items", "order_payments")
@@ -26,7 +27,8 @@ class LiveSales(StreamJob):
 
     def __init__(self, spark: SparkSession, target: str, products: DataFrame, customers: DataFrame):
         super().__init__(spark, target)
-        self.dimensions = {"products": products, "customers": customers}
+        self.products = self.known_keys(products, "product_id")
+        self.customers = self.known_keys(customers, "customer_id")
         self.inputs = {
             name: self.table(name, {**CLEAN_TABLES[name], POSITION: "bigint"}, RULES[name].key)
             for name in STREAMED_TABLES
@@ -46,11 +48,16 @@ class LiveSales(StreamJob):
             rows = batch.where(F.col(name).isNotNull()).select(f"{name}.*")
             return self.inputs[name].merge(rows, earliness(), batch_id).select("order_id")
 
+        def gather(name: str) -> DataFrame:
+            return materialize(self.inputs[name].lookup(touched).drop(POSITION))
+
         with persisted(batch):
             touched = union_all(in_parallel(self.spark, merge, self.inputs).values()).distinct()
         with persisted(touched):
-            held = {name: self.inputs[name].lookup(touched).drop(POSITION) for name in self.inputs}
-            rebuilt = fact_sales({**held, **self.dimensions})
+            held = in_parallel(self.spark, gather, self.inputs)
+            products = self.products.lookup(held["order_items"].select("product_id").distinct())
+            customers = self.customers.lookup(held["orders"].select("customer_id").distinct())
+            rebuilt = fact_sales({**held, "products": products, "customers": customers})
             changes = changes_between(self.fact.lookup(touched, batch_id), rebuilt, ITEM_KEY)
             self.fact.write(changes, batch_id, deleted=F.col(CHANGE) == DELETE)
 
