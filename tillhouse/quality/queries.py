@@ -2,14 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.functions.orders import DELIVERED, ESTIMATED, PURCHASED
 from tillhouse.plans.cleaning import TRANSLATION
+from tillhouse.plans.dimensions import dim_date
 from tillhouse.plans.fact import FACT_INPUTS, item_outcomes
-from tillhouse.plans.layers import Layers, open_layers
+from tillhouse.plans.layers import Layers, StoredLayers, open_layers
 from tillhouse.quality import consistency, gate, profiles, suites
 from tillhouse.schemas import CLEAN, DWH
 from tillhouse.session import in_parallel
 from tillhouse.sources.scratch import materialize
 
+# What both the fact and the checks of its foreign keys need of the clean tables.
+_SHARED = {
+    "orders": ("order_id", "customer_id", "order_status", PURCHASED, DELIVERED, ESTIMATED),
+    "customers": ("customer_id",),
+    "products": ("product_id",),
+}
+
 
 def profile_clean_nulls(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts, null counts and null rates of the clean columns that matter most."""
@@ -67,14 +76,22 @@ def translation_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _warehouse_issues(layers: Layers) -> DataFrame:
-    # The checks read the fact twice, so its joins are run once beforehand.
-    fact = materialize(layers.sales().select(*suites.FACT_KEYS, *suites.FACT_AMOUNTS))
-    clean = layers.untranslated
+    if isinstance(layers, StoredLayers):
+        return suites.validate_warehouse(layers.dwh, layers.clean["order_items"])
+
+    def clean_once(table: str) -> DataFrame:
+        rows = layers.untranslated[table]
+        return materialize(rows.select(*_SHARED[table])) if table in _SHARED else rows
+
+    clean = in_parallel(SparkSession.active(), clean_once, FACT_INPUTS)
+    # One row per clean item gives both the fact and the number that it should retain.
+    checked = (*suites.FACT_KEYS, *suites.FACT_AMOUNTS)
+    items = materialize(item_outcomes(clean).select(*checked, "reason"))
     # Only keys are looked up, and the translation adds none to the products.
     dwh = {
-        "fact_sales": fact,
-        "dim_date": layers.dwh["dim_date"],
-        "dim_customer": layers.dwh["dim_customer"],
+        "fact_sales": items.where("reason IS NULL"),
+        "dim_date": dim_date(clean["orders"]),
+        "dim_customer": clean["customers"],
         "dim_product": clean["products"],
     }
-    return suites.validate_warehouse(dwh, clean["order_items"])
+    return suites.validate_warehouse(dwh, items)

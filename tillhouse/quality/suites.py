@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import orders as order
@@ -46,6 +46,18 @@ ALL_FOREIGN_KEYS = {
     "order_reviews": {"order_id": "orders"},
 }
 
+_RANGES = {
+    "order_items": [(checks.at_least, "price", 0), (checks.at_least, "freight_value", 0)],
+    "order_payments": [
+        (checks.at_least, "payment_value", 0),
+        (checks.at_least, "payment_installments", 1),
+    ],
+    "order_reviews": [
+        (checks.at_least, "review_score", order.LOWEST_SCORE),
+        (checks.at_most, "review_score", order.HIGHEST_SCORE),
+    ],
+}
+
 
 def profile_clean(clean: Mapping[str, DataFrame]) -> DataFrame:
     """Row counts and nulls of the watched clean columns."""
@@ -55,42 +67,47 @@ def profile_clean(clean: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def validate_clean(clean: Mapping[str, DataFrame]) -> DataFrame:
-    """The clean layer's issues: empty tables and orphans are errors, odd values are warnings."""
-    ranges = {
-        "order_items": [checks.at_least("price", 0), checks.at_least("freight_value", 0)],
-        "order_payments": [
-            checks.at_least("payment_value", 0),
-            checks.at_least("payment_installments", 1),
-        ],
-        "order_reviews": [
-            checks.at_least("review_score", order.LOWEST_SCORE),
-            checks.at_most("review_score", order.HIGHEST_SCORE),
-        ],
-    }
-    issues = [
-        checks.run_checks(rows, f"clean.{table}", [checks.not_empty(), *ranges.get(table, [])])
-        for table, rows in clean.items()
-    ]
-    issues += [
+def clean_checks(table: str) -> list[Column]:
+    """A clean table must not be empty, and odd values in it are warned about."""
+    ranges = (check(column, bound) for check, column, bound in _RANGES.get(table, ()))
+    return [checks.not_empty(), *ranges]
+
+
+def check_clean_references(clean: Mapping[str, DataFrame]) -> DataFrame:
+    """An error for each enforced foreign key that has orphans."""
+    return union_all(
         checks.check_foreign_keys(clean[table], f"clean.{table}", _parents(clean, keys))
         for table, keys in ENFORCED_FOREIGN_KEYS.items()
-    ]
-    return union_all(issues)
+    )
 
 
-def validate_warehouse(dwh: Mapping[str, DataFrame], clean_items: DataFrame) -> DataFrame:
-    """The sales fact's issues. An empty fact gives that one error and nothing else."""
-    fact = dwh["fact_sales"]
-    on_rows = [
+def validate_clean(clean: Mapping[str, DataFrame]) -> DataFrame:
+    """The clean layer's issues: empty tables and orphans are errors, odd values are warnings."""
+    on_rows = (
+        checks.run_checks(rows, f"clean.{name}", clean_checks(name)) for name, rows in clean.items()
+    )
+    return union_all([*on_rows, check_clean_references(clean)])
+
+
+def fact_checks(clean_items: DataFrame) -> list[Column]:
+    """The fact must have rows and keys, and should have no negative amount and most items."""
+    return [
         checks.not_empty(),
         *(checks.no_null_keys(name) for name in FACT_KEYS),
         *(checks.at_least(name, 0) for name in FACT_AMOUNTS),
         checks.retains(clean_items, MIN_RETENTION_PCT),
     ]
-    return checks.run_checks(fact, FACT_NAME, on_rows).unionByName(
-        checks.check_foreign_keys(fact, FACT_NAME, _parents(dwh, FACT_FOREIGN_KEYS))
-    )
+
+
+def check_fact_references(dwh: Mapping[str, DataFrame]) -> DataFrame:
+    """An error for each of the fact's keys that its dimension lacks."""
+    return checks.check_foreign_keys(dwh["fact_sales"], FACT_NAME, _parents(dwh, FACT_FOREIGN_KEYS))
+
+
+def validate_warehouse(dwh: Mapping[str, DataFrame], clean_items: DataFrame) -> DataFrame:
+    """The sales fact's issues. An empty fact gives that one error and nothing else."""
+    on_rows = checks.run_checks(dwh["fact_sales"], FACT_NAME, fact_checks(clean_items))
+    return on_rows.unionByName(check_fact_references(dwh))
 
 
 def orphan_keys(clean: Mapping[str, DataFrame]) -> DataFrame:
