@@ -1,23 +1,38 @@
 """The refresh, publish and report jobs, from CSV files on, and the command line."""
 
 import json
+import logging
+from datetime import date, datetime
 from os.path import relpath
 from pathlib import Path
 from shutil import copytree
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows, data_files, items, layers_with, values, write_delivery
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    data_files,
+    items,
+    layers_with,
+    raw_table,
+    values,
+    write_delivery,
+)
 from tillhouse import cli
 from tillhouse.jobs.publish import publish
-from tillhouse.jobs.refresh import blocked_report, control_totals, refresh
+from tillhouse.jobs.refresh import blocked_report, control_totals, refresh, rows_per_day
 from tillhouse.jobs.sales_report import sales_report
-from tillhouse.plans.layers import DerivedLayers, StoredLayers, open_layers
+from tillhouse.jobs.update import order_account, update_warehouse
+from tillhouse.marts.queries import delivery_by_route
+from tillhouse.plans.layers import DerivedLayers, StoredLayers, open_layers, star_schema
 from tillhouse.quality.gate import DataQualityError
 from tillhouse.report.wide_fact import REPORT_INPUTS
 from tillhouse.schemas import DWH, LAYERS
 from tillhouse.sources.database import Database
 from tillhouse.sources.exports import MissingColumnsError
+from tillhouse.sources.monthly_table import MonthlyTable
 from tillhouse.sources.warehouse import Warehouse
 
 # The third row repeats the first item, and must lose to it.
@@ -107,6 +122,69 @@ def test_a_bad_header_stops_the_refresh_before_anything_is_replaced(filled, tmp_
     assert data_files(Path(filled.root)) == before
 
 
+def test_further_time_formats_bring_orders_into_the_fact_and_signals_are_logged(
+    spark, tmp_path, caplog
+):
+    orders = [{"order_purchase_timestamp": "01/02/2024", "order_delivered_customer_date": "soon"}]
+    delivery, signals = write_delivery(tmp_path / "csv", orders=orders), []
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    with caplog.at_level(logging.INFO, "tillhouse"):
+        refresh(delivery, warehouse, time_formats=["DD/MM/YYYY"], on_signals=signals.extend)
+
+    assert values(warehouse.read("raw", "orders"), "order_purchase_timestamp") == ["01/02/2024"]
+    assert {
+        ("dwh.fact_sales", "date_id", date(2024, 2, 1), 1),
+        ("clean.orders", "order_delivered_customer_date", None, 1),
+    } < set(values(rows_per_day(warehouse)))
+
+    assert len(signals) == 13 + 16 + 6 + 1
+    assert ("dwh.fact_sales", "retention", "*", "info", 1, 100) in signals
+    assert ("dwh.fact_sales", "mean", "item_price", "info", 1, 40) in signals
+    logged = [record for record in caplog.records if record.name.endswith("signals")]
+    assert len(logged) == len(signals)
+    assert [record.getMessage() for record in logged if record.levelno == logging.WARNING] == [
+        "[clean.orders.order_delivered_customer_date] nulls: n 1, value 100.00"
+    ]
+
+
+def test_updates_reach_every_table_even_after_a_crash(spark, filled, tmp_path, monkeypatch):
+    def version(day: int, month: int, delivered_on: int) -> dict:
+        return {
+            "updated_at": datetime(2024, 7, day),
+            "order_purchase_timestamp": f"2024-0{month}-01",
+            "order_delivered_customer_date": f"2024-0{month}-{delivered_on}",
+        }
+
+    replace_months = MonthlyTable.replace_months
+
+    def lose_the_months(table, rows, months):
+        replace_months(table, rows.limit(0), months)
+        raise OSError("staged crash")
+
+    filled.register(DWH, "updated")
+    untouched = data_files(Path(filled.root, "dwh/dim_customer"))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="staged"):
+        patch.setattr(MonthlyTable, "replace_months", lose_the_months)
+        update_warehouse(filled, raw_table(spark, "order_updates", [version(9, 5, 20)]))
+    assert filled.fact.read().isEmpty()
+
+    older_and_new = [version(8, 6, 10), {"order_id": "B", "order_purchase_timestamp": None}]
+    pq.write_table(arrow_table("order_updates", older_and_new), tmp_path / "batch.parquet")
+    assert cli.main(["update", str(tmp_path / "batch.parquet"), filled.root]) == 0
+
+    stored = StoredLayers(filled)
+    for table, rebuilt in star_schema(stored.clean).items():
+        assert values(spark.table(f"updated.{table}"), *rebuilt.columns) == values(rebuilt)
+    account = order_account(stored.clean["orders"], stored.dwh)
+    assert values(account, "order_id", "n_items", "date_id", "day_listed", "n_days") == [
+        ("A", 2, date(2024, 5, 1), True, 1),
+        ("B", 0, None, False, 1),
+    ]
+    assert values(delivery_by_route(spark, filled.root), "mean_days", "late_orders") == [(19, 1)]
+    assert cli.available_queries()["validate_warehouse"](spark, filled.root).isEmpty()
+    assert data_files(Path(filled.root, "dwh/dim_customer")) == untouched
+
+
 def test_all_three_layers_can_live_in_a_database(delivery, refreshed, database):
     assert cli.main(["refresh", delivery, database.url, "--option", "batchsize=50"]) == 0
     assert values(control_totals(database)) == values(control_totals(refreshed))

@@ -1,5 +1,6 @@
 """Scratch space, the stored table layouts, the catalog and the database."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from random import Random
@@ -8,9 +9,19 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, data_files, layers_with, values
+from tests.support import (
+    assert_same_rows,
+    data_files,
+    layers_with,
+    rows_scanned,
+    values,
+    write_exports,
+)
+from tillhouse.jobs.publish import table_inventory
+from tillhouse.jobs.queries import load_warehouse_layer
 from tillhouse.plans.layers import open_layers
-from tillhouse.schemas import DWH, DWH_TABLES
+from tillhouse.schemas import DWH, DWH_TABLES, RAW_TABLES, ddl
+from tillhouse.session import in_parallel
 from tillhouse.sources import scratch
 from tillhouse.sources.database import Database, NoConnectionError, embedded_database
 from tillhouse.sources.keyed_table import KeyedTable
@@ -36,6 +47,17 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         scratch.shared_folder(session_on("yarn", {}))
 
 
+def test_a_scope_releases_only_the_scratch_that_was_made_in_it(spark):
+    def new_folder(_: str) -> Path:
+        return Path(scratch.scratch_folder(spark, "test").removeprefix("file://"))
+
+    earlier = new_folder("before")
+    with scratch.scratch_scope(spark):
+        made = [new_folder("here"), *in_parallel(spark, new_folder, ["elsewhere"]).values()]
+        assert all(folder.exists() for folder in made)
+    assert earlier.exists() and not any(folder.exists() for folder in made)
+
+
 @pytest.fixture
 def keyed(spark, tmp_path) -> KeyedTable:
     return KeyedTable(spark, str(tmp_path / "a [b]"), {"k": "bigint", "v": "bigint"}, ["k"])
@@ -57,6 +79,28 @@ def test_keyed_table_follows_a_dictionary_through_changes_and_snapshots(spark, k
     assert dict(earlier.collect()) == {k: v for k, v in history[3].items() if k in range(500)}
 
 
+def test_a_small_batch_reads_a_small_share_of_a_large_table(spark, keyed):
+    table = replace(keyed, bucket_bytes=30_000)
+    table.write(spark.range(90_000).selectExpr("id k", "xxhash64(id) v"), 0)
+    table.write(spark.range(15_000).selectExpr("id k", "-id v"), 1, deleted=F.col("k") == 8)
+
+    found = table.lookup(spark.range(7, 9).toDF("k"))
+    assert [tuple(row) for row in found.collect()] == [(7, -7)]
+    assert rows_scanned(found) < 0.15 * 105_000
+    assert table.read().count() == 89_999
+
+
+def test_a_table_releases_only_the_superseded_folders_that_it_wrote(spark, keyed):
+    keyed.write(spark.sql("SELECT 1L k, 0L v"), 0)
+    later_run = replace(keyed)
+    for version in (1, 2, 3):
+        later_run.write(spark.sql(f"SELECT 1L k, {version}L v"), version)
+    later_run.release_superseded()
+    assert [Path(folder).name for folder in keyed.superseded()] == ["000000000000-changes"]
+    assert values(keyed.lookup(spark.sql("SELECT 1L k"), before=3)) == [(1, 2)]
+    assert values(keyed.write(spark.sql("SELECT 1L k, 9L v"), 3)) == [(1, 3)]
+
+
 def test_keyed_table_ignores_a_write_that_broke_off_and_a_replayed_one(spark, keyed):
     keyed.write(spark.sql("SELECT 1L k, 1L v"), 0)
     torn = Path(keyed.folder, "000000000001-changes")
@@ -101,6 +145,13 @@ def test_registered_tables_follow_a_reload_and_are_not_taken_over(spark, tmp_pat
         Warehouse(spark, str(tmp_path / "other")).register(DWH, "shop")
 
 
+def test_a_dry_run_leaves_the_catalog_as_it_was(spark, tmp_path):
+    before = spark.catalog.listDatabases()
+    exports = write_exports(tmp_path, dict.fromkeys(RAW_TABLES, [{}]))
+    assert values(load_warehouse_layer(spark, exports), "written", "n_rows") == [(True, 1)] * 6
+    assert spark.catalog.listDatabases() == before
+
+
 def test_database_needs_a_connection(spark):
     with pytest.raises(NoConnectionError):
         Database(spark, "")
@@ -131,6 +182,44 @@ def test_database_tables_are_emptied_but_keep_their_definition(spark, database):
     assert values(database.read(DWH, "dim_seller"), "seller_id", "audit") == [("shop", None)]
 
 
+def test_ids_of_any_form_are_read_completely_in_even_slices(spark, database):
+    ids = [None, "", "é" * 300, *(f"z'{n // 2}{' ' * (n % 2)}" for n in range(497))]
+    sellers = [(seller_id, None, None, None) for seller_id in ids]
+    rows = spark.createDataFrame(sellers, ddl(DWH_TABLES["dim_seller"]))
+    database.replace(DWH, {"dim_seller": rows})
+    read_back = replace(database, options={"numPartitions": "5"}).read(DWH, "dim_seller")
+    assert_same_rows(read_back.collect(), rows.collect())
+    sizes = values(read_back.groupBy(F.spark_partition_id()).count(), "count")
+    assert len(sizes) == 5 and 97 <= min(sizes) <= max(sizes) <= 103
+
+
+def test_replacing_a_table_empties_just_those_that_depend_on_it(spark, database):
+    days = layers_with(spark).dwh["dim_date"]
+    database.replace(DWH, {"dim_date": days})
+    outside = {
+        "child": "REFERENCES dwh.dim_date",
+        "grandchild": "REFERENCES own.child",
+        "apart": "",
+    }
+    with database.connect() as connection:
+        connection.execute('ALTER TABLE dwh.dim_date ALTER "date_id" NOT NULL')
+        connection.execute('ALTER TABLE dwh.dim_date ADD PRIMARY KEY ("date_id")')
+        for table, reference in outside.items():
+            connection.execute(
+                f"CREATE TABLE own.{table} (date_id DATE PRIMARY KEY {reference})",
+                f'INSERT INTO own.{table} SELECT "date_id" FROM dwh.dim_date',
+            )
+
+    database.replace(DWH, {"dim_date": days})
+    tables = [(DWH, "dim_date"), *(("own", table) for table in outside)]
+    assert values(table_inventory(database, tables)) == [
+        ("dwh.dim_date", 1, 0, 0),
+        ("own.apart", 1, 0, 0),
+        ("own.child", 0, 0, 1),
+        ("own.grandchild", 0, 0, 1),
+    ]
+
+
 def test_rows_that_a_repeated_task_inserted_twice_are_repaired(spark, database):
     copies = iter([2, 1])
 

@@ -16,11 +16,13 @@ from tillhouse.jobs.ingest import DEFAULT_MANIFEST
 from tillhouse.jobs.publish import publish
 from tillhouse.jobs.refresh import refresh
 from tillhouse.jobs.sales_report import sales_report
+from tillhouse.jobs.update import update_warehouse
 from tillhouse.plans.layers import open_layers
 from tillhouse.quality.gate import DataQualityError
 from tillhouse.report.strict_times import UnreadableTimeError
 from tillhouse.schemas import DWH
 from tillhouse.session import build_session
+from tillhouse.sources.csv_records import BrokenQuotingError
 from tillhouse.sources.database import Database, NoConnectionError
 from tillhouse.sources.exports import MissingColumnsError
 from tillhouse.sources.warehouse import Warehouse
@@ -39,6 +41,13 @@ _QUERY_PACKAGES = (
     "learning",
     "jobs",
 )
+_STOPS = (
+    BrokenQuotingError,
+    DataQualityError,
+    MissingColumnsError,
+    NoConnectionError,
+    UnreadableTimeError,
+)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -48,7 +57,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
         arguments.run(arguments)
-    except (DataQualityError, MissingColumnsError, NoConnectionError, UnreadableTimeError) as stop:
+    except _STOPS as stop:
         print(stop, file=sys.stderr)
         return 1
     return 0
@@ -70,14 +79,20 @@ def _refresh(arguments: argparse.Namespace) -> None:
     spark = build_session()
     if arguments.target.startswith("jdbc:"):
         database = Database(spark, arguments.target, dict(arguments.option))
-        refresh(arguments.csv_folder, database, arguments.manifest)
+        refresh(arguments.csv_folder, database, arguments.manifest, arguments.time_format)
         return
     warehouse = Warehouse(spark, arguments.target)
-    refresh(arguments.csv_folder, warehouse, arguments.manifest)
+    refresh(arguments.csv_folder, warehouse, arguments.manifest, arguments.time_format)
     if arguments.register:
         warehouse.register(DWH, arguments.register)
 
 
+def _update(arguments: argparse.Namespace) -> None:
+    """Carry a Parquet batch of order updates through a stored warehouse."""
+    spark = build_session()
+    update_warehouse(Warehouse(spark, arguments.target), spark.read.parquet(arguments.updates))
+
+
 def _report(arguments: argparse.Namespace) -> None:
     """Print KPIs, quality findings and price statistics for a folder of CSV exports."""
     figures = sales_report(build_session(), arguments.csv_folder, arguments.manifest)
@@ -140,10 +155,21 @@ def _parser() -> argparse.ArgumentParser:
 
     refreshing = command("refresh", _refresh, delivery, jdbc)
     refreshing.add_argument("target", help="a folder or a JDBC URL")
+    refreshing.add_argument(
+        "--time-format",
+        action="append",
+        default=[],
+        metavar="FORMAT",
+        help="a further format of times, like 'DD/MM/YYYY HH:MM'; the first that fits counts",
+    )
     refreshing.add_argument(
         "--register", metavar="DATABASE", help="make a folder's star schema queryable by this name"
     )
 
+    updating = command("update", _update)
+    updating.add_argument("updates")
+    updating.add_argument("target", help="a refreshed folder")
+
     command("report", _report, delivery)
 
     publishing = command("publish", _publish, jdbc)

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.orders import purchase_day
 from tillhouse.incremental import fact, orders
 from tillhouse.operators.dedup import keep_last
 from tillhouse.plans.layers import open_layers
@@ -56,7 +57,10 @@ def fact_sales_merge(spark: SparkSession, folder: str, target: str | None = None
     table.replace(layers.sales())
     updates = orders.valid_updates(read_export(spark, folder, "order_updates"))
     changed_orders = materialize(keep_last(updates, ["order_id"], orders.recency()))
-    changes = fact.merge_changed_orders(table, changed_orders, layers.untranslated)
+    earlier = layers.clean["orders"].join(changed_orders, "order_id", "semi")
+    versions = earlier.unionByName(changed_orders, allowMissingColumns=True)
+    months = table.months_of(versions.select(purchase_day().alias("date_id")))
+    changes = fact.merge_changed_orders(table, changed_orders, layers.untranslated, months)
     return fact.merge_report(table, changes)
 
 

@@ -5,7 +5,6 @@ Without a ``target`` they write to a scratch folder, which makes them a dry run.
 
 from collections.abc import Mapping
 from contextlib import nullcontext
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,24 +48,18 @@ def load_warehouse_layer(
 ) -> DataFrame:
     """Load the star schema behind its gate; one row per table, also when it is blocked.
 
-    The stored tables are registered in the catalog under ``database``, or under a new name.
+    The stored tables are registered in the catalog under ``database`` and read back by that name.
+    Without one they get a name only for this, and the catalog is left as it was.
     """
     warehouse = Warehouse(spark, target or scratch_folder(spark, "warehouse"))
     load = load_warehouse(open_layers(spark, folder).clean.together(), warehouse)
-    tables: Mapping[str, DataFrame] = load.tables
-    if load.written:
-        database = database or f"dwh_{uuid4().hex}"
+    if not load.written:
+        return _warehouse_account(load, load.tables)
+    if database:
         warehouse.register(DWH, database)
-        tables = {table: spark.table(f"{database}.{table}") for table in tables}
-    return union_all(
-        rows.agg(
-            *_outcome(load, table),
-            _count(load.n_rows(table), "n_rows"),
-            F.count_distinct(rows.columns[0]).alias("n_keys"),
-            *_findings(load, table),
-        )
-        for table, rows in tables.items()
-    )
+    with nullcontext(database) if database else warehouse.registered(DWH) as name:
+        by_name = {table: spark.table(f"{name}.{table}") for table in load.tables}
+        return materialize(_warehouse_account(load, by_name))
 
 
 def publish_warehouse_database(
@@ -82,6 +75,18 @@ def publish_warehouse_database(
         return materialize(published_totals(database, load.written))
 
 
+def _warehouse_account(load: LayerLoad, tables: Mapping[str, DataFrame]) -> DataFrame:
+    return union_all(
+        rows.agg(
+            *_outcome(load, table),
+            _count(load.n_rows(table), "n_rows"),
+            F.count_distinct(rows.columns[0]).alias("n_keys"),
+            *_findings(load, table),
+        )
+        for table, rows in tables.items()
+    )
+
+
 def _outcome(load: LayerLoad, table: str) -> list[Column]:
     name = f"{load.layer}.{table}"
     return [F.lit(name).alias("table_name"), F.lit(load.written).alias("written")]

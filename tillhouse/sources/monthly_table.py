@@ -10,9 +10,16 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_start
 from tillhouse.operators.reshape import no_rows
 from tillhouse.schemas import ddl
+from tillhouse.sources.pending import PendingRows
 
 MONTH = "month"
 
+# A month is its first day, or None for the rows without a day.
+Months = Collection[date | None]
+
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_REPLACED = "_replaced_months"
+
 
 @dataclass(frozen=True)
 class MonthlyTable:
@@ -23,11 +30,11 @@ class MonthlyTable:
     columns: Mapping[str, str]
     day_column: str
 
-    def read(self, months: Collection[date] | None = None) -> DataFrame:
-        """The stored rows. Given ``months``, as first days, only their folders are scanned."""
+    def read(self, months: Months | None = None) -> DataFrame:
+        """The stored rows. Given ``months``, only their folders are scanned."""
         rows = self.spark.read.schema(ddl({**self.columns, MONTH: "date"})).parquet(self.path)
         if months is not None:
-            rows = rows.where(F.col(MONTH).isin(list(months)))
+            rows = rows.where(_is_among(F.col(MONTH), months))
         return rows.drop(MONTH)
 
     def replace(self, rows: DataFrame) -> None:
@@ -38,24 +45,54 @@ class MonthlyTable:
         """Add rows in new files, leaving the stored files as they are."""
         self._writer(rows).save(mode="append")
 
-    def replace_months(self, rows: DataFrame, months: Collection[date]) -> None:
-        """Make each of ``months`` hold exactly its part of ``rows``; safe to repeat."""
-        rows = rows.where(self._month().isin(list(months)))
+    def replace_months(self, rows: DataFrame, months: Months) -> None:
+        """Make each of ``months`` hold exactly its part of ``rows``, which come from elsewhere."""
+        rows = rows.where(_is_among(self._month(), months))
         emptied = set(months) - self.months_of(rows)
         self._writer(rows).option("partitionOverwriteMode", "dynamic").save(mode="overwrite")
         # A dynamic overwrite passes over a month that gets no rows, which would keep its old ones.
         for month in emptied:
-            nothing = no_rows(self.spark, self.columns)
-            nothing.write.parquet(f"{self.path}/{MONTH}={month}", mode="overwrite")
+            folder = f"{self.path}/{MONTH}={month or _NULL_PARTITION}"
+            no_rows(self.spark, self.columns).write.parquet(folder, mode="overwrite")
+
+    def rewrite_months(self, rows: DataFrame, months: Months) -> None:
+        """``replace_months`` for rows that are derived from those very months.
+
+        Replacing a month deletes it first. So its new rows are stored whole beforehand, and
+        ``resume`` finishes the work from them after a crash.
+        """
+        listed = self.spark.range(1, numPartitions=1).select(
+            F.array(*map(F.lit, months)).cast("array<date>").alias(_REPLACED)
+        )
+        self._pending().keep(rows.unionByName(listed, allowMissingColumns=True))
+        self.resume()
 
-    def months_of(self, rows: DataFrame) -> set[date]:
-        """The first days of the months that ``rows`` fall in."""
+    def resume(self) -> None:
+        """Finish a ``rewrite_months`` that was cut short, if any. Call it before deriving rows."""
+        if self._pending().exists():
+            staged = self._pending().read()
+            [(months,)] = staged.select(_REPLACED).dropna().collect()
+            self.replace_months(staged.where(F.isnull(_REPLACED)), months)
+            self._pending().clear()
+
+    def months_of(self, rows: DataFrame) -> set[date | None]:
+        """The months that ``rows`` fall in."""
         return {month for (month,) in rows.select(self._month()).distinct().collect()}
 
+    def _pending(self) -> PendingRows:
+        # Readers skip this folder, and replacing the whole table discards it.
+        columns = {**self.columns, _REPLACED: "array<date>"}
+        return PendingRows(self.spark, f"{self.path}/_pending", columns)
+
     def _month(self) -> Column:
-        return month_start(F.col(self.day_column))
+        return month_start(F.col(self.day_column).cast("date"))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing merges small months into one task and splits large ones over many.
         by_month = rows.select(*self.columns, self._month().alias(MONTH)).hint("rebalance", MONTH)
         return by_month.write.format("parquet").partitionBy(MONTH).option("path", self.path)
+
+
+def _is_among(month: Column, months: Months) -> Column:
+    is_listed = month.isin([own for own in months if own])
+    return is_listed | month.isNull() if None in months else is_listed

@@ -1,18 +1,26 @@
 """The three layers as Parquet tables under one folder: ``ROOT/LAYER/TABLE``."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Protocol
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.schemas import DWH, FACT_COLUMNS, LAYERS, ddl
+from tillhouse.functions.orders import PURCHASED
+from tillhouse.schemas import CLEAN, DWH, LAYERS, ddl
 from tillhouse.session import in_parallel
 from tillhouse.sources import files
 from tillhouse.sources.monthly_table import MONTH, MonthlyTable
 
-_FACT = (DWH, "fact_sales")
+# The tables that order updates change, with the column by whose month each is partitioned.
+MONTHLY_TABLES = {
+    (CLEAN, "orders"): PURCHASED,
+    (DWH, "dim_order"): PURCHASED,
+    (DWH, "fact_sales"): "date_id",
+}
 
 
 class LayerStore(Protocol):
@@ -32,7 +40,7 @@ class LayerStore(Protocol):
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Layers on a file system or object store. The sales fact is partitioned by month."""
+    """Layers on a file system or object store. Orders and sales are partitioned by month."""
 
     spark: SparkSession
     root: str
@@ -40,7 +48,12 @@ class Warehouse:
     @property
     def fact(self) -> MonthlyTable:
         """The stored sales fact, for jobs that change it month by month."""
-        return MonthlyTable(self.spark, self.path(*_FACT), FACT_COLUMNS, "date_id")
+        return self.monthly(DWH, "fact_sales")
+
+    def monthly(self, layer: str, table: str) -> MonthlyTable:
+        """One of the ``MONTHLY_TABLES``."""
+        path, columns = self.path(layer, table), LAYERS[layer][table]
+        return MonthlyTable(self.spark, path, columns, MONTHLY_TABLES[layer, table])
 
     def exists(self) -> bool:
         """Whether a load has been run into this folder."""
@@ -52,8 +65,8 @@ class Warehouse:
 
     def read(self, layer: str, table: str) -> DataFrame:
         """The stored rows of a table."""
-        if (layer, table) == _FACT:
-            return self.fact.read()
+        if (layer, table) in MONTHLY_TABLES:
+            return self.monthly(layer, table).read()
         return self.spark.read.schema(ddl(LAYERS[layer][table])).parquet(self.path(layer, table))
 
     def replace(self, layer: str, tables: Mapping[str, DataFrame]) -> None:
@@ -62,15 +75,15 @@ class Warehouse:
 
     def replace_table(self, layer: str, table: str, rows: DataFrame) -> None:
         """Make ``rows`` a table's whole content, whatever an interrupted write has left there."""
-        if (layer, table) == _FACT:
-            self.fact.replace(rows)
+        if (layer, table) in MONTHLY_TABLES:
+            self.monthly(layer, table).replace(rows)
         else:
             rows.write.parquet(self.path(layer, table), mode="overwrite")
 
     def append(self, layer: str, table: str, rows: DataFrame) -> None:
         """Add rows to a table."""
-        if (layer, table) == _FACT:
-            self.fact.append(rows)
+        if (layer, table) in MONTHLY_TABLES:
+            self.monthly(layer, table).append(rows)
         else:
             rows.write.parquet(self.path(layer, table), mode="append")
 
@@ -84,15 +97,37 @@ class Warehouse:
         self._sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION {home}", database)
         for table, columns in LAYERS[layer].items():
             name, path = f"{database}.{table}", files.qualified(self.spark, self.path(layer, table))
-            layout = f"PARTITIONED BY ({MONTH} date)" if (layer, table) == _FACT else ""
+            layout = f"PARTITIONED BY ({MONTH} date)" if (layer, table) in MONTHLY_TABLES else ""
             if not self.spark.catalog.tableExists(name):
                 definition = f"({ddl(columns)}) USING parquet {layout} LOCATION {_literal(path)}"
                 self._sql(f"CREATE TABLE IDENTIFIER(:name) {definition}", name)
             elif self._location_of(name) != path:
                 raise ValueError(f"{name} is already registered for another location")
-            if layout:
-                self._sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", name)
-            self.spark.catalog.refreshTable(name)
+            self._refresh_name(layer, table, name)
+
+    @contextmanager
+    def registered(self, layer: str) -> Iterator[str]:
+        """Register a layer under a new database name, which is given up when the block ends."""
+        database = f"{layer}_{uuid4().hex}"
+        try:
+            self.register(layer, database)
+            yield database
+        finally:
+            self._sql("DROP DATABASE IF EXISTS IDENTIFIER(:name) CASCADE", database)
+
+    def refresh_names(self) -> None:
+        """Let every name that was registered for one of the tables show its current rows."""
+        for database in files.subfolders(self.spark, f"{self.root}/catalog"):
+            for layer, tables in LAYERS.items():
+                for table in tables:
+                    if self.spark.catalog.tableExists(name := f"{database}.{table}"):
+                        self._refresh_name(layer, table, name)
+
+    def _refresh_name(self, layer: str, table: str, name: str) -> None:
+        path = files.qualified(self.spark, self.path(layer, table))
+        if (layer, table) in MONTHLY_TABLES and self._location_of(name) == path:
+            self._sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", name)
+        self.spark.catalog.refreshTable(name)
 
     def _location_of(self, name: str) -> str:
         (details,) = self._sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", name).first()
