@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from random import Random
 
 import numpy as np
 import pytest
@@ -126,7 +127,8 @@ def test_categories_are_guessed_far_better_than_by_the_commonest(spark, sample_e
     assert accuracy > 2.5 * folder.quality()["baseline_accuracy"]
 
     products = open_layers(spark, sample_exports).untranslated["products"]
-    again = folder.load().transform(products.drop("product_category_name"))
+    stored = categories.CategoryModel.load(folder)
+    again = stored.transform(products.drop("product_category_name"), block_size=30)
     proposed = {(row.product_id, row.predicted_category) for row in rows}
     assert proposed < set(values(again, "product_id", "predicted_category"))
 
@@ -221,12 +223,29 @@ def test_recommendations_equal_scoring_every_product_for_every_buyer(spark, mess
     assert_same_rows(values(found, "customer_unique_id", "position", "product_id"), expected)
 
 
+def test_the_baseline_skips_the_best_sellers_that_a_buyer_owns(spark):
+    past = {"ann": "a", "bo": "ab", "cy": "abc", "di": "a"}
+    rows = [(who, who, product, "all", date(2023, 1, 1)) for who in past for product in past[who]]
+    rows += [("ann", "later", "b", "all", CUTOFF), ("di", "latest", "c", "all", CUTOFF)]
+    columns = ["customer_unique_id", "order_id", "product_id", "product_category_name", "date_id"]
+    result = recommendations.backtest(spark.createDataFrame(rows, columns), CUTOFF, per_buyer=1)
+    assert values(result) == [(2, 0.5, 0.5)]
+
+
 def test_recommendations_are_bought_more_often_than_best_sellers(spark, large_exports):
     (result,) = queries.recommendation_backtest(spark, large_exports, date(2024, 1, 1)).collect()
     assert result.n_buyers > 1_000
     assert result.hit_rate > 1.2 * result.baseline_hit_rate
 
 
+def match_cities(spark, places: list[tuple]):
+    def side(who: str, rows: list[tuple]):
+        columns = ("city", "zip_code_prefix", "state")
+        return spark.createDataFrame(rows, ", ".join(f"{who}_{name} string" for name in columns))
+
+    return cities.match_city_names(side("customer", places[3:]), side("seller", places[:3]))
+
+
 def test_city_spellings_merge_but_distinct_cities_do_not(spark):
     # Made-up towns with deliberate misspellings: (city, zip prefix, rows, matched name, match).
     cases = [
@@ -239,16 +258,39 @@ def test_city_spellings_merge_but_distinct_cities_do_not(spark):
         ("são brái", "77000", 1, "são brái", "same"),
         ("vila rica", "20000", 5, "vila rica", "same"),
         ("vila rita", "20001", 4, "vila rita", "same"),
+        ("smart", "30000", 30, "smart", "same"),
+        ("marta", "30000", 6, "marta", "same"),
+        ("marto", "30000", 1, "marta", "typo"),
+        ("campinas", "40000", 9, "campinas", "same"),
+        ("campnas", "40000", 3, "campinas", "typo"),
+        ("campns", "40000", 1, "campinas", "typo"),
+        ("campinaz", "4x", 1, "campinas", "typo"),
         ("n/a", "10001", 1, None, "blank"),
         ("", "10001", 1, None, "blank"),
     ]
-    places = [(city, prefix) for city, prefix, n_rows, *_ in cases for _ in range(n_rows)]
-    customers = spark.createDataFrame(
-        [*places[3:], (None, None)], "customer_city string, customer_zip_code_prefix string"
-    )
-    sellers = spark.createDataFrame(places[:3], "seller_city string, seller_zip_code_prefix string")
+    places = [(city, prefix, "PA") for city, prefix, n_rows, *_ in cases for _ in range(n_rows)]
     expected = [(city, matched, match, n_rows) for city, _, n_rows, matched, match in cases]
-    assert_same_rows(cities.match_city_names(customers, sellers).collect(), expected)
+    assert_same_rows(match_cities(spark, [*places, (None, None, None)]).collect(), expected)
+
+
+def test_planted_typos_are_corrected_and_real_cities_kept(spark):
+    # Made-up towns, each with a deliberate slip of the keyboard in one row.
+    random, places, meant = Random(15), [], {}
+    syllables = "ba ca da fe go lu mi no pa ri sa to".split()
+    towns = sorted({"".join(random.choices(syllables, k=random.randint(3, 4))) for _ in range(400)})
+    for town in towns:
+        prefix, state = f"{random.randrange(200):03}00", random.choice("ABCDEFGH")
+        at = random.randrange(5)
+        slips = [town[at + 1], f"k{town[at + 1]}", f"w{town[at : at + 2]}", town[at + 1] + town[at]]
+        meant[typo := town[:at] + random.choice(slips) + town[at + 2 :]] = town
+        places += [(town, prefix, state)] * random.randint(2, 20)
+        places.append((typo, random.choice([prefix, prefix, prefix, None]), state))
+
+    found = values(match_cities(spark, places).where("match = 'typo'"), "city", "matched_city")
+    n_right = len(set(found) & set(meant.items()))
+    print(f"{n_right} right of {len(found)} corrections and {len(meant)} typos")
+    assert n_right > 0.98 * len(found)
+    assert n_right > 0.98 * len(meant)
 
 
 def test_matched_city_names_are_final(spark, large_exports):

@@ -1,17 +1,24 @@
-"""Proposing a category for products that lack one, from their size, weight and photos."""
+"""Proposing a category for products that lack one, from their size, weight and photos.
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, SQLTransformer, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame
+The model is Gaussian naive Bayes. Its parameters are a table with one row per category, so no list
+of categories comes to the driver, however many different texts the exports hold.
+"""
+
+from dataclasses import dataclass
+from math import ceil
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.cells import is_filled
-from tillhouse.learning.models import ModelFolder, constant_model
-from tillhouse.sources.scratch import materialize
+from tillhouse.learning.models import ModelFolder
+from tillhouse.sources.scratch import materialize, scratch_folder, write_table
 
 CATEGORY, PREDICTED = "product_category_name", "predicted_category"
 
+# About how many categories a task holds at a time. More take further passes over the products.
+BLOCK_SIZE = 2000
+
 # Sizes are roughly log-normal within a category. Weight enters as density, because naive Bayes
 # wants features that vary independently. A size that is missing or not positive gives null.
 _FEATURES = {
@@ -22,27 +29,53 @@ _FEATURES = {
     " - ln(product_width_cm)",
     "log_photos": "log1p(product_photos_qty)",
 }
+_MIN_VARIANCE = 1e-6
 
 
-def fit_categories(training: DataFrame) -> PipelineModel:
-    """A Gaussian naive Bayes model that adds ``predicted_category`` to clean product rows."""
-    n_rows, *means = training.selectExpr(
-        "count(*)", *(f"coalesce(avg({feature}), 0)" for feature in _FEATURES.values())
-    ).first()
-    if not n_rows:
-        return constant_model(PREDICTED, "string(null)")
-    filled = ", ".join(
-        f"coalesce({feature}, double({mean})) {name}"
-        for (name, feature), mean in zip(_FEATURES.items(), means)
-    )
-    indexer = StringIndexer(inputCol=CATEGORY, outputCol="label").fit(training)
-    stages = [
-        SQLTransformer(statement=f"SELECT *, {filled} FROM __THIS__"),
-        VectorAssembler(inputCols=list(_FEATURES), outputCol="features"),
-        NaiveBayes(modelType="gaussian"),
-        IndexToString(inputCol="prediction", outputCol=PREDICTED, labels=indexer.labels),
-    ]
-    return Pipeline(stages=stages).fit(indexer.transform(training))
+@dataclass(frozen=True)
+class CategoryModel:
+    """Per category: ``n_products``, and the mean and variance of each feature."""
+
+    parameters: DataFrame
+
+    @classmethod
+    def load(cls, folder: ModelFolder) -> "CategoryModel":
+        """The model that ``save`` has stored."""
+        return cls(folder.spark.read.parquet(f"{folder.path}/parameters"))
+
+    def save(self, folder: ModelFolder) -> "CategoryModel":
+        """Store the model, replacing an earlier one, and go on from the stored copy."""
+        return CategoryModel(write_table(self.parameters, folder.path, "parameters"))
+
+    def transform(self, products: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+        """Add ``predicted_category``, judged by the features that a product has."""
+        no_guess = F.lit(None).cast("struct<score:double,category:string>")
+        rows = products.withColumns({**_features(), "best": no_guess})
+        n_blocks = ceil(self.parameters.count() / block_size)
+        folder = scratch_folder(products.sparkSession, "guesses")
+        for number in range(n_blocks):
+            block = self.parameters.where(F.pmod(F.xxhash64(CATEGORY), n_blocks) == number)
+            rows = write_table(rows, folder, str(number % 2)) if number else rows
+            rows = (
+                rows.withColumn("block", block.agg(F.collect_list(F.struct("*"))).scalar())
+                .withColumn("best", F.greatest("best", F.array_max(F.transform("block", _guess))))
+                .drop("block")
+            )
+        return rows.select(*products.columns, F.col("best.category").alias(PREDICTED))
+
+
+def fit_categories(training: DataFrame) -> CategoryModel:
+    """Each category also counts one product like the average of all, which steadies rare ones."""
+    rows = training.select(CATEGORY, *(value.alias(name) for name, value in _features().items()))
+    overall = rows.agg(*(F.struct(F.avg(name), F.var_pop(name)) for name in _FEATURES)).first()
+    parameters = [F.count("*").alias("n_products")]
+    for name, (mean, variance) in zip(_FEATURES, overall):
+        n = F.count(name)
+        total = F.coalesce(F.sum(name), F.lit(0.0)) + (mean or 0.0)
+        spread = F.coalesce(F.var_pop(name) * n, F.lit(0.0)) + (variance or 0.0)
+        parameters.append((total / (n + 1)).alias(f"mean_{name}"))
+        parameters.append((spread / (n + 1) + _MIN_VARIANCE).alias(f"variance_{name}"))
+    return CategoryModel(rows.groupBy(CATEGORY).agg(*parameters))
 
 
 def fill_categories(products: DataFrame, folder: ModelFolder) -> DataFrame:
@@ -57,9 +90,9 @@ def fill_categories(products: DataFrame, folder: ModelFolder) -> DataFrame:
     )
     products = materialize(products.withColumn("role", role))
     training = products.where(F.col("role") == "training")
-    model = fit_categories(training)
-    folder.save(model)
+    model = fit_categories(training).save(folder)
     proposed = model.transform(products.where(F.col("role") != "training"))
+    proposed = materialize(proposed.select("product_id", "role", CATEGORY, PREDICTED))
 
     commonest = training.groupBy(CATEGORY).count().agg(F.max_by(CATEGORY, "count")).scalar()
     quality = proposed.where(F.col("role") == "holdout").agg(
@@ -68,4 +101,16 @@ def fill_categories(products: DataFrame, folder: ModelFolder) -> DataFrame:
         F.avg((F.col(CATEGORY) == commonest).cast("int")).alias("baseline_accuracy"),
     )
     folder.report(quality.first().asDict())
-    return proposed.select("product_id", "role", CATEGORY, PREDICTED)
+    return proposed
+
+
+def _features() -> dict[str, Column]:
+    return {name: F.expr(feature) for name, feature in _FEATURES.items()}
+
+
+def _guess(category: Column) -> Column:
+    score = F.log(category["n_products"])
+    for name in _FEATURES:
+        distance, variance = F.col(name) - category[f"mean_{name}"], category[f"variance_{name}"]
+        score -= F.coalesce(F.log(variance) + distance * distance / variance, F.lit(0.0)) / 2
+    return F.struct(score.alias("score"), category[CATEGORY].alias("category"))

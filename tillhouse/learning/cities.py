@@ -2,7 +2,8 @@
 
 Spellings that differ only in accents, spacing, punctuation or a suffix share a key. A rare key is
 then taken for a typo of a much more frequent one if the two are one slip apart and occur in the
-same zip area. The area keeps two real cities with similar names apart.
+same zip area. The area keeps two real cities with similar names apart. A name that never comes with
+a readable zip is compared within its state instead, and without one of those with all names.
 """
 
 from pyspark.sql import DataFrame
@@ -25,16 +26,17 @@ def match_city_names(customers: DataFrame, sellers: DataFrame) -> DataFrame:
     ``match`` is ``same``, ``variant``, ``typo``, or ``blank`` for text that names no city, whose
     matched name is null. A matched name never maps on to another.
     """
-    places = customers.select("customer_city", "customer_zip_code_prefix").union(
-        sellers.select("seller_city", "seller_zip_code_prefix")
+    places = customers.select("customer_city", "customer_zip_code_prefix", "customer_state").union(
+        sellers.select("seller_city", "seller_zip_code_prefix", "seller_state")
     )
+    state = F.when(~F.col("state").isin("", *map(str.upper, NULL_WORDS)), F.col("state"))
     city = F.col("city")
     area = F.regexp_substr("zip", F.lit(rf"\d{{{ZIP_AREA_DIGITS}}}"))
     name = F.when(~city.isin([word.lower() for word in NULL_WORDS]), names.without_suffix(city))
     spellings = materialize(
-        places.toDF("city", "zip")
+        places.toDF("city", "zip", "state")
         .where(city.isNotNull())
-        .groupBy(city, area.alias("area"))
+        .groupBy(city, area.alias("area"), state.alias("state"))
         .agg(F.count("*").alias("n_rows"))
         .withColumn("name", name)
         .withColumn("key", F.nullif(names.folded(F.col("name")), F.lit("")))
@@ -88,24 +90,37 @@ def _usual_names(spellings: DataFrame) -> DataFrame:
 def _typos(spellings: DataFrame) -> DataFrame:
     """Each ``key`` that is a typo, with the key it ``meant``.
 
-    Names are never paired. Each is compared with just the most frequent holder of each of its
-    signatures in each of its areas.
+    A name meets only those that share a signature with it. The alphabet and the name's length limit
+    how many these can be, whatever the size of the tables.
     """
     keyed = spellings.dropna(subset="key")
-    totals = keyed.groupBy("key").agg(F.sum("n_rows").alias("total"))
-    signed = join_on(keyed.select("key", "area").dropna().distinct(), totals, "key").withColumn(
-        "signature", F.explode(names.typo_signatures(F.col("key")))
+    regions = F.array("area", "state", F.lit("anywhere"))
+    width = F.when(F.isnotnull("area"), 0).when(F.isnotnull("state"), 1).otherwise(2)
+    totals = keyed.groupBy("key").agg(
+        F.sum("n_rows").alias("total"), F.min(width).alias("narrowest")
     )
-    leaders = (
-        signed.groupBy("area", "signature")
-        .agg(F.max(F.struct("total", "key")).alias("leader"), F.min("total").alias("rarest"))
-        .where(F.col("leader.total") >= F.col("rarest") * DOMINANCE)
+    located = keyed.select("key", F.posexplode(regions).alias("width", "region"))
+    located = located.dropna().distinct()
+    signed = join_on(located, totals, "key").withColumn(
+        "signature", F.explode(F.array_distinct(names.typo_signatures(F.col("key"))))
     )
-    typos = materialize(
-        join_on(signed, leaders, ["area", "signature"])
-        .where(F.col("leader.total") >= F.col("total") * DOMINANCE)
-        .where(names.is_one_typo_apart(F.col("key"), F.col("leader.key")))
+    meeting = ["width", "region", "signature"]
+    holders = signed.where(F.col("total") >= DOMINANCE)
+    holders = holders.select(*meeting, F.struct("total", "key").alias("holder"))
+    return _follow_chains(
+        join_on(signed.where("width = narrowest"), holders, meeting)
+        .where(F.col("holder.total") >= F.col("total") * DOMINANCE)
+        .where(names.is_one_typo_apart(F.col("key"), F.col("holder.key")))
         .groupBy("key")
-        .agg(F.max("leader")["key"].alias("meant"))
+        .agg(F.max("holder")["key"].alias("meant"))
     )
-    return join_on(typos, typos.select(F.col("key").alias("meant")), "meant", "anti")
+
+
+def _follow_chains(typos: DataFrame) -> DataFrame:
+    """Lead a typo of a typo on to the name at the end. Frequencies rise, so there are no cycles."""
+    while True:
+        typos = materialize(typos)
+        followed = join_on(typos, typos.toDF("meant", "further"), "meant", "left")
+        if followed.dropna(subset="further").isEmpty():
+            return typos
+        typos = followed.select("key", F.coalesce("further", "meant").alias("meant"))

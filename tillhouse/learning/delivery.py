@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions import orders as order
 from tillhouse.functions.dates import fractional_days, midnight
 from tillhouse.learning import models
-from tillhouse.learning.models import ModelFolder, log_size
+from tillhouse.learning.models import HASH_BITS, ModelFolder, log_size
 from tillhouse.operators.joins import join_on
 from tillhouse.sources.scratch import materialize
 
@@ -73,11 +73,11 @@ def checkout_features(clean: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def late_delivery_risk(
-    clean: Mapping[str, DataFrame], cutoff: date, folder: ModelFolder
+    clean: Mapping[str, DataFrame], cutoff: date, folder: ModelFolder, hash_bits: int = HASH_BITS
 ) -> DataFrame:
     """Each later order's probability of arriving after its estimate, beside what happened."""
     training, later = _split(clean, cutoff)
-    model = models.fit_risk(training, FEATURES, "is_late")
+    model = models.fit_risk(training, FEATURES, "is_late", hash_bits)
     folder.save(model)
     scored = models.with_risk(model, later).select("order_id", "is_late", "risk")
     folder.report(models.risk_quality(scored, "is_late"))
@@ -85,11 +85,11 @@ def late_delivery_risk(
 
 
 def delivery_days_estimate(
-    clean: Mapping[str, DataFrame], cutoff: date, folder: ModelFolder
+    clean: Mapping[str, DataFrame], cutoff: date, folder: ModelFolder, hash_bits: int = HASH_BITS
 ) -> DataFrame:
     """Each later order's predicted days to delivery, beside the real ones."""
     training, later = _split(clean, cutoff)
-    model = models.fit_duration(training, FEATURES, "delivery_days")
+    model = models.fit_duration(training, FEATURES, "delivery_days", hash_bits)
     folder.save(model)
     scored = models.with_duration(model, later, "predicted_days")
 

@@ -2,16 +2,18 @@
 
 Text features are hashed, so no list of sellers or states is ever collected, and a value that was
 never seen is simply without effect. A ridge penalty keeps rare values close to the average.
+Numbers have slots of their own. Texts share two to the power of ``hash_bits`` slots, the same at
+every size; a fit warns, and names a better width, once their values crowd them.
 """
 
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher, SQLTransformer
+from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,10 +23,12 @@ from tillhouse.sources.scratch import write_table
 
 log = logging.getLogger(__name__)
 
+HASH_BITS = 16
+
 # The ridge penalty, as the weight of so many rows that show no effect.
 _PRIOR_ROWS = 3.0
 _SOLVER = {"standardization": False, "maxIter": 50, "tol": 1e-4}
-_MIN_HASH_BITS, _MAX_HASH_BITS = 12, 22
+_SLOTS_PER_VALUE = 4
 
 
 @dataclass(frozen=True)
@@ -69,14 +73,16 @@ def constant_model(column: str, sql_value: str) -> PipelineModel:
     return PipelineModel([answer])
 
 
-def fit_risk(training: DataFrame, features: Sequence[str], outcome: str) -> PipelineModel:
+def fit_risk(
+    training: DataFrame, features: Sequence[str], outcome: str, hash_bits: int = HASH_BITS
+) -> PipelineModel:
     """A logistic regression for a boolean outcome; a constant unless both outcomes occur."""
     labelled = training.withColumn("label", F.col(outcome).cast("double"))
-    n_rows, mean, hasher = _measure(labelled, features)
+    n_rows, mean, encoders = _measure(labelled, features, hash_bits)
     if mean in (None, 0.0, 1.0):
         return constant_model("risk", f"double({((mean or 0) * n_rows + 1) / (n_rows + 2)})")
     regression = LogisticRegression(regParam=_PRIOR_ROWS / n_rows, **_SOLVER)
-    return Pipeline(stages=[hasher, regression]).fit(labelled)
+    return Pipeline(stages=[*encoders, regression]).fit(labelled)
 
 
 def with_risk(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -95,14 +101,16 @@ def risk_quality(scored: DataFrame, outcome: str) -> dict[str, float | None]:
     return {"n_rows": n_rows, "n_positive": n_positive, "auc": auc}
 
 
-def fit_duration(training: DataFrame, features: Sequence[str], duration: str) -> PipelineModel:
+def fit_duration(
+    training: DataFrame, features: Sequence[str], duration: str, hash_bits: int = HASH_BITS
+) -> PipelineModel:
     """A linear regression on a duration's logarithm, which aims at its median and not its tail."""
     labelled = training.withColumn("label", log_size(F.col(duration)))
-    n_rows, _, hasher = _measure(labelled, features)
+    n_rows, _, encoders = _measure(labelled, features, hash_bits)
     if not n_rows:
         return constant_model("prediction", "double(0)")
     regression = LinearRegression(solver="l-bfgs", regParam=_PRIOR_ROWS / n_rows, **_SOLVER)
-    return Pipeline(stages=[hasher, regression]).fit(labelled)
+    return Pipeline(stages=[*encoders, regression]).fit(labelled)
 
 
 def with_duration(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
@@ -111,12 +119,18 @@ def with_duration(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame
     return model.transform(rows).select(*rows.columns, predicted.alias(name))
 
 
-def _measure(labelled: DataFrame, features: Sequence[str]) -> tuple[int, float, FeatureHasher]:
-    """The rows, their mean label, and a hasher with room for the text values among them."""
-    texts = [name for name, kind in labelled.dtypes if name in features and kind == "string"]
+def _measure(
+    labelled: DataFrame, features: Sequence[str], hash_bits: int
+) -> tuple[int, float, list[Transformer]]:
+    """The rows, their mean label, and the stages that turn the features into a vector."""
+    kinds = dict(labelled.dtypes)
+    texts = [name for name in features if kinds[name] in ("string", "boolean")]
     n_rows, mean, *n_values = labelled.agg(
         F.count("*"), F.avg("label"), *map(F.approx_count_distinct, texts)
     ).first()
-    bits = min(max((4 * sum(n_values)).bit_length(), _MIN_HASH_BITS), _MAX_HASH_BITS)
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=2**bits)
-    return n_rows, mean, hasher
+    if (wanted := (_SLOTS_PER_VALUE * sum(n_values)).bit_length()) > hash_bits:
+        log.warning("%d text values collide often; set hash_bits to %d", sum(n_values), wanted)
+    numbers = [name for name in features if name not in texts]
+    hasher = FeatureHasher(inputCols=texts, outputCol="hashed", numFeatures=2**hash_bits)
+    assembler = VectorAssembler(inputCols=[*numbers, "hashed"], outputCol="features")
+    return n_rows, mean, [hasher, assembler]

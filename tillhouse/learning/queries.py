@@ -16,7 +16,7 @@ from tillhouse.learning import (
     reviews,
     segments,
 )
-from tillhouse.learning.models import ModelFolder
+from tillhouse.learning.models import HASH_BITS, ModelFolder
 from tillhouse.marts.buyers import BUYER, buyer_figures
 from tillhouse.plans.layers import open_layers
 from tillhouse.sources.scratch import scratch_folder
@@ -26,19 +26,27 @@ CUTOFF = date(2024, 1, 1)
 
 
 def late_delivery_risk(
-    spark: SparkSession, folder: str, target: str | None = None, cutoff: date = CUTOFF
+    spark: SparkSession,
+    folder: str,
+    target: str | None = None,
+    cutoff: date = CUTOFF,
+    hash_bits: int = HASH_BITS,
 ) -> DataFrame:
     """The probability that each new order misses its estimated date."""
     clean = open_layers(spark, folder).untranslated
-    return delivery.late_delivery_risk(clean, cutoff, _model_folder(spark, target))
+    return delivery.late_delivery_risk(clean, cutoff, _model_folder(spark, target), hash_bits)
 
 
 def delivery_days_estimate(
-    spark: SparkSession, folder: str, target: str | None = None, cutoff: date = CUTOFF
+    spark: SparkSession,
+    folder: str,
+    target: str | None = None,
+    cutoff: date = CUTOFF,
+    hash_bits: int = HASH_BITS,
 ) -> DataFrame:
     """The days that each new order's delivery is expected to take."""
     clean = open_layers(spark, folder).untranslated
-    return delivery.delivery_days_estimate(clean, cutoff, _model_folder(spark, target))
+    return delivery.delivery_days_estimate(clean, cutoff, _model_folder(spark, target), hash_bits)
 
 
 def low_review_risk(

@@ -20,7 +20,7 @@ from tillhouse.functions.cells import is_filled
 from tillhouse.functions.money import ratio
 from tillhouse.marts.buyers import BUYER
 from tillhouse.operators.cooccurrence import repeated_pairs
-from tillhouse.operators.joins import join_on
+from tillhouse.operators.joins import join_on, join_salted, salts
 from tillhouse.operators.ordered import running_totals
 from tillhouse.operators.reshape import as_rows, record
 from tillhouse.sources.scratch import materialize
@@ -103,28 +103,37 @@ def backtest(sales: DataFrame, cutoff: date, per_buyer: int = 10) -> DataFrame:
     known_buyers = past.select(BUYER).distinct()
     novel = join_on(bought.where(F.col("day") >= cutoff), known_buyers, BUYER, "semi")
     suggested = recommend(past, per_buyer).select(*pair, F.lit(True).alias("is_suggested"))
-    best_sellers = (
-        past.groupBy("product_id")
-        .agg(F.count_distinct("order_id").alias("n_baskets"))
-        .orderBy(F.desc("n_baskets"), "product_id")
-        .limit(per_buyer)
+    buyers = join_on(novel, suggested, pair, "left").groupBy(BUYER)
+    buyers = buyers.agg((F.count("is_suggested") > 0).alias("is_hit"))
+    baseline = _best_seller_hits(past, bought.where(F.col("day") < cutoff), novel, per_buyer)
+    return buyers.join(baseline, BUYER, "left").agg(
+        F.count("*").alias("n_buyers"),
+        ratio(F.count_if("is_hit"), F.count("*")).alias("hit_rate"),
+        ratio(F.count_if("is_baseline_hit"), F.count("*")).alias("baseline_hit_rate"),
     )
-    buyers = (
-        join_on(join_on(novel, suggested, pair, "left"), best_sellers, "product_id", "left")
+
+
+def _best_seller_hits(
+    past: DataFrame, owned: DataFrame, novel: DataFrame, per_buyer: int
+) -> DataFrame:
+    """Per buyer, whether a new purchase was among the best sellers that they didn't own yet."""
+    baskets = past.groupBy("product_id").agg(F.count_distinct("order_id").alias("n_baskets"))
+    ranked = running_totals(baskets, [F.desc("n_baskets"), "product_id"], {"rank": F.lit(1)})
+    ranks, rank = ranked.select("product_id", "running_rank"), F.col("running_rank")
+    best = join_on(novel, ranks, "product_id").groupBy(BUYER).agg(F.min(rank).alias("best"))
+    place_on_list = F.min("best") - F.count_if(rank < F.col("best"))
+    return (
+        join_on(join_on(owned, ranks, "product_id"), best, BUYER)
         .groupBy(BUYER)
-        .agg(F.count("is_suggested").alias("hits"), F.count("n_baskets").alias("baseline_hits"))
-    )
-    return buyers.agg(
-        F.count("*").alias("n_buyers"),
-        ratio(F.count_if(F.col("hits") > 0), F.count("*")).alias("hit_rate"),
-        ratio(F.count_if(F.col("baseline_hits") > 0), F.count("*")).alias("baseline_hit_rate"),
+        .agg((place_on_list <= per_buyer).alias("is_baseline_hit"))
     )
 
 
 def _read_lists(owned: DataFrame, entries: DataFrame, per_buyer: int) -> DataFrame:
     """For each buyer, the leading entries of the lists that their products lead to.
 
-    The join is by page, so a long list is matched only as far down as a buyer needs it.
+    The join is by page, so a long list is matched only as far down as a buyer needs it. It is
+    salted, since every buyer reads the first page of the best sellers.
     """
     leads = {TOGETHER: F.col("product_id"), SAME_CATEGORY: F.col(CATEGORY), BEST_SELLER: None}
     followed = owned.select(
@@ -136,7 +145,9 @@ def _read_lists(owned: DataFrame, entries: DataFrame, per_buyer: int) -> DataFra
         "page", F.explode(F.sequence(F.lit(0), _page(depth)))
     )
     paged = entries.withColumn("page", _page(position))
-    return join_on(pages, paged, [*_LIST, "page"]).where(position <= depth)
+    page = [*_LIST, "page"]
+    wanted = join_on(paged, pages.groupBy(*page).agg(salts(BUYER)), page)
+    return join_salted(pages, wanted, page, BUYER).where(position <= depth)
 
 
 def _probability(hits: Column, trials: Column) -> Column:

@@ -14,6 +14,9 @@ from tillhouse.sources.scratch import materialize
 
 FEATURES = ("order_status", "arrival", "days_late", "days_under_way", "n_items", "order_value")
 
+# The texts here are a handful of statuses, however many orders there are.
+_HASH_BITS = 12
+
 
 def experience_features(orders: DataFrame, items: DataFrame) -> DataFrame:
     """One row per order with a purchase time: its ``FEATURES``, none of which uses a review."""
@@ -51,7 +54,7 @@ def low_review_risk(
     is_earlier = F.col(order.PURCHASED) < midnight(cutoff)
 
     training = models.in_fixed_order(rows.where(is_earlier).dropna(subset="is_low"), "order_id")
-    model = models.fit_risk(training, FEATURES, "is_low")
+    model = models.fit_risk(training, FEATURES, "is_low", _HASH_BITS)
     folder.save(model)
     scored = models.with_risk(model, rows.where(~is_earlier)).select("order_id", "is_low", "risk")
     folder.report(models.risk_quality(scored, "is_low"))
