@@ -14,9 +14,9 @@ ODD_TEXTS = [
     " \t\r\n\v\f ",
     "x",
     "Two  words",
-    "It's 12,345.6 — don't  ask!\n\n  Naïve CAFÉ İstanbul ΟΔΟΣ straße 😀👍🏽 漢字 مرحبا  end ",
+    "It's 12,345.6 — don't  ask!\n\n  Naïve CAFÉ İstanbul ΟΔΟΣ straße 😀👍🏽 漢字 مرحبا\u00a0\u2003end ",
     "a<|endoftext|>b <|endoftext|> <|ENDOFTEXT|> <|startoftext|>x",
-    "é J̌ \x00\x1c\x85﻿ ×÷ ꟎1",
+    "e\u0301 J\u030c \x00\x1c\x85\ufeff ×÷ \ua7ce1",
 ]
 
 

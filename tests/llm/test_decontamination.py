@@ -46,7 +46,7 @@ def test_exactly_the_items_within_their_budget_are_found(error_rate):
             text = text[:at] + random.choice(["", *"abc"]) + text[at + random.randint(0, 1) :]
         text = "b" * random.randint(0, 3) + text + "c" * random.randint(0, 3)
         distances = {number: plain_distance(item, text) for number, item in enumerate(items)}
-        expected = {n: own for n, own in distances.items() if own <= int(len(items[n]) * error_rate)}
+        expected = {n: own for n, own in distances.items() if own <= len(items[n]) * error_rate}
         assert {number: distance for number, distance, *_ in finder.find(text)} == expected
 
 

@@ -30,7 +30,7 @@ def test_an_insertion_changes_only_the_chunks_around_it():
 def test_groups_are_those_of_equal_texts(spark, digest_bytes):
     random = Random(3)
     long = prose(random, 3000)
-    texts = [None, "", " \n", "a b", "ab ", "a\tb", "a b", "é😀", "é 😀", long, f"{long}."]
+    texts = [None, "", " \n", "a b", "ab ", "a\tb", "a\u00a0b", "é😀", "é 😀", long, f"{long}."]
     texts += [long.replace(" ", "\r\n"), *(f"text {n % 300}" for n in range(400))]
 
     def bare(text):
@@ -40,7 +40,8 @@ def test_groups_are_those_of_equal_texts(spark, digest_bytes):
     for doc_id, text in enumerate(texts):
         group = [(-len(own or ""), n) for n, own in enumerate(texts) if bare(own) == bare(text)]
         keep_id = min(group)[1]
-        expected.append((doc_id, keep_id, len(group), keep_id == doc_id, sha256(bare(text)).hexdigest()))
+        digest = sha256(bare(text)).hexdigest()
+        expected.append((doc_id, keep_id, len(group), keep_id == doc_id, digest))
     found = exact_duplicates(
         table(spark, enumerate(texts)), chunker=SMALL_CHUNKS, digest_bytes=digest_bytes
     )
@@ -55,7 +56,8 @@ def test_too_many_collisions_lead_to_a_longer_digest(spark):
 
 @pytest.mark.parametrize("broadcast_bytes", [10**6, 0])
 def test_one_row_stays_of_repeated_and_unnamed_ones(spark, broadcast_bytes):
-    rows = [(1, "twice"), (1, "twice"), (1, "other"), (None, "other"), (None, "own"), (None, "o wn")]
+    rows = [(1, "twice"), (1, "twice"), (1, "other")]
+    rows += [(None, "other"), (None, "own"), (None, "o wn")]
     documents = table(spark, rows, "id long, body string")
     verdicts = exact_duplicates(documents, "id", "body")
     kept = keep_documents(documents, verdicts, "id", "body", broadcast_bytes)

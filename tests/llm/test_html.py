@@ -11,13 +11,14 @@ from tillhouse.llm.html_page import Page
 PAGES = "page_id long, url string, html string"
 FURNISHED = """<!DOCTYPE html><html><head><title>Title</title><script>var t="</p>";</script></head>
 <body class="has-sidebar"><header><h1>Site</h1></header><nav><a href="/">Home</a></nav>
-<div class="cookie-notice">We use cookies, and have a lot more to say about it than the article.</div>
+<div class="cookie-notice">We use cookies, and have more to say about it than the article.</div>
 <div class="content-sidebar-wrap"><main><ARTICLE><header><h1>Head&shy;line</h1></header>
-<p title='a>b'><b>One &amp;  <i>t</i>wo<br><p>1 < 2&nbsp;&#x41;<!-- <p>no</p> --><span class="ad">Buy
+<p title='a>b'><b>One &amp;  <i>t</i>wo<br>
+<p>1 < 2&nbsp;&#x41;<!-- <p>no</p> --><span class="ad">Buy
 <span>this</span> now</span>!<style>p{}</style><form><input value="x"><button>Go</button></form>
 <ul><li>first<li>second</ul><p hidden>no<div style="display: none">no</div><h2 id="ads">Ads</h2>
 <ul><li><a href=a>A</a><li><a href=b>B</a><li><a href=c>C</a></ul>
-<section id="comments"><article><p>A reader's comment, which goes on and on and on.</article></section>
+<section id="comments"><article><p>A reader's comment, which goes on and on.</article></section>
 </ARTICLE></main><aside>More</aside></div><footer>&copy; Site"""
 
 

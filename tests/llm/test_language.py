@@ -62,7 +62,7 @@ def test_known_languages_are_named_and_unknown_ones_rejected(spark):
         table(spark, training, "lang string, text string"), false_rejection_rate=0.05
     )
     unseen = [*samples(200), ("bb", prose(random, 500_000, SYLLABLES["bb"]))]
-    odd = [None, "", "12 + 3", "́", prose(random, 60, "qux wy zz ka lo")]
+    odd = [None, "", "12 + 3", "\u0301", prose(random, 60, "qux wy zz ka lo")]
     documents = table(spark, enumerate([text for _, text in unseen] + odd))
     found = listed(identify_languages(documents, models), "doc_id", "best_lang", "lang", "score")
 

@@ -36,7 +36,10 @@ def read(folder: str, name: str) -> pd.DataFrame:
 
 @pytest.mark.parametrize(
     ("query", "statement"),
-    [(queries.exact_duplicates, sql.EXACT_DUPLICATES), (queries.archived_pages, sql.ARCHIVED_PAGES)],
+    [
+        (queries.exact_duplicates, sql.EXACT_DUPLICATES),
+        (queries.archived_pages, sql.ARCHIVED_PAGES),
+    ],
     ids=["exact_duplicates", "archived_pages"],
 )
 def test_query_matches_its_sql(spark, sample_exports, query, statement):
@@ -76,7 +79,8 @@ def test_empty_tables_give_empty_results(spark, sample_exports, tmp_path):
         schema = pq.read_schema(f"{sample_exports}/{name}.parquet")
         pq.write_table(schema.empty_table(), tmp_path / f"{name}.parquet")
     by_name = {query.__name__: query for query in QUERIES}
-    results = in_parallel(spark, lambda name: by_name[name](spark, str(tmp_path)).collect(), by_name)
+    folder = str(tmp_path)
+    results = in_parallel(spark, lambda name: by_name[name](spark, folder).collect(), by_name)
     assert results == dict.fromkeys(by_name, [])
 
 

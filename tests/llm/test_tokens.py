@@ -23,7 +23,7 @@ from tillhouse.llm.tokenizing import LibraryEncoder
 from tillhouse.llm.vocabularies import read_definition
 from tillhouse.llm.words import WordMemo
 
-FRAGMENTS = [*"aAzé ÿ×\n\t\r'.|<1́ \x1c", "'s", "'ll", "the", "  ", "<|endoftext|>"]
+FRAGMENTS = [*"aAzé ÿ×\n\t\r'.|<1\u0301\u00a0\x1c", "'s", "'ll", "the", "  ", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join))
 REPEATABLE = settings(max_examples=150, deadline=None, derandomize=True, database=None)
 
@@ -57,10 +57,19 @@ def test_any_text_gets_the_ids_of_the_library(kind, name, texts):
 @REPEATABLE
 @given(ids=st.lists(st.integers(0, 300) | st.integers(0, 50_300)))
 def test_any_ids_decode_as_in_the_library(ids):
-    decoded = encoder(ByteBpe, BYTE_TOKENIZER).decode(pa.array([[1], ids], pa.list_(pa.int32()))[1:])
+    given_ids = pa.array([[1], ids], pa.list_(pa.int32()))[1:]
+    decoded = encoder(ByteBpe, BYTE_TOKENIZER).decode(given_ids)
     assert decoded.to_pylist() == [library(BYTE_TOKENIZER).decode(ids, skip_special_tokens=False)]
 
 
+def test_a_memo_computes_each_word_once_until_it_is_full():
+    computed = []
+    memo = WordMemo(lambda word: computed.append(word) or len(word), pa.int8(), capacity=20)
+    for words in (["a", "bb", "a"], ["bb", "c"], ["a", "dddddd"], ["a", "bb"]):
+        assert memo(pa.array(words)).to_pylist() == list(map(len, words))
+    assert computed == ["a", "bb", "c", "dddddd", "bb"]
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
         ByteBpe(json.dumps({"model": {"type": "WordPiece"}}))
@@ -93,11 +102,11 @@ def test_numbers_survive_the_variable_length_coding(numbers):
 def test_token_files_hold_every_document_in_order_and_notice_damage(spark, tmp_path):
     random = Random(5)
     texts = [*ODD_TEXTS, prose(random, 20_000), *(prose(random, 30) for _ in range(60))]
-    rows = [*zip(random.sample(range(-99, 2**40), len(texts)), texts), (None, "b"), (0, "b"), (0, "a")]
+    rows = list(zip(random.sample(range(-99, 2**40), len(texts)), texts))
+    rows += [(None, "b"), (0, "b"), (0, "a")]
+    documents, definition = table(spark, rows), read_definition(WORD_TOKENIZER)
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        blocks = write_token_files(
-            table(spark, rows), str(tmp_path), read_definition(WORD_TOKENIZER), 2, block_text_bytes=500
-        )
+        blocks = write_token_files(documents, str(tmp_path), definition, 2, block_text_bytes=500)
     assert blocks.count() > blocks.select("path").distinct().count() > 1
     # Made up for the test: what an attempt on a lost executor leaves behind.
     (tmp_path / "data/part-00000-lost.unlisted").write_bytes(b"TOK1 cut off")

@@ -20,7 +20,7 @@ DISGUISES = {
     "s t u p i d": "stupid",
     "l.o.s.e.r.": "loser",
     "(l 0 s 3 r)": "loser",
-    "lo​ser": "loser",
+    "lo\u200bser": "loser",
     "w0rthlesssss": "worthless",
     "worthle$$": "worthless",
     "st*pid###": "stupid",

@@ -42,7 +42,8 @@ def test_pages_come_back_as_captures_with_copies_as_revisits(spark, tmp_path):
         full = capture.original if is_copy else capture.response
         assert capture.response.record_type == ("revisit" if is_copy else "response")
         assert capture.response.payload == (b"" if is_copy else payload)
-        assert (full.payload_bytes, full.payload_digest) == (len(payload), sha256(payload).hexdigest())
+        assert full.payload_bytes == len(payload)
+        assert full.payload_digest == sha256(payload).hexdigest()
     assert by_page["7"].original.capture_id == by_page["3"].capture_id
     assert by_page["7"].request.start_line == "GET /x?y=1 HTTP/1.1"
 

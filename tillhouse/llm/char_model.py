@@ -54,7 +54,7 @@ class HashTable:
 
 @dataclass(frozen=True)
 class CharModel:
-    """Each n-gram's discounted share of its context, and what each context leaves to shorter ones."""
+    """Each n-gram's discounted share of its context, and what a context leaves to shorter ones."""
 
     shares: HashTable
     leftovers: HashTable
@@ -93,7 +93,7 @@ def ngrams(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def count_ngrams(rows: DataFrame) -> DataFrame:
-    """Partial counts ``n`` of each ``gram`` in ``text``, by all other columns, none of them null."""
+    """Partial counts ``n`` of each ``gram`` in ``text``, by all other columns, none null."""
     by = [name for name in rows.columns if name != "text"]
 
     def counts(batches):

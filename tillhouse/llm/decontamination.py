@@ -44,7 +44,7 @@ class Matching:
 
 
 def fold(text: str) -> tuple[str, np.ndarray]:
-    """Case-folded letters and digits with one space for all else, and which characters were kept."""
+    """Case-folded letters and digits with one space for all else, and a mask of what was kept."""
     codes = _folding().take(np.frombuffer(text.casefold().encode("utf-32-le"), "<u4"), mode="clip")
     kept = codes != _SPACE
     kept[1:] |= kept[:-1].copy()
@@ -191,13 +191,13 @@ def _item_blocks(benchmark: DataFrame, matching: Matching) -> Iterator[dict[str,
 
 
 def _halved(item: str, start: int, end: int) -> tuple[int, int, str, str]:
-    """A piece's span and its halves. Beside an intact piece it has one edit, which spares a half."""
+    """A piece's span and halves. Beside an intact piece it has one edit, which spares a half."""
     middle = (start + end) // 2
     return start, end, item[start:middle], item[middle:end]
 
 
 def _verify(text: str, origin: int, item: str, n_pieces: int, piece: int) -> tuple | None:
-    """Distance and end of the item, if it is near ``origin``, where an intact piece puts its start."""
+    """Distance and end of the item, if it starts near ``origin`` as an intact piece suggests."""
     width = 2
     while True:
         first = piece - piece % width

@@ -121,7 +121,8 @@ def lattice(written: str) -> list[list[tuple[str, float]]]:
             readings = [(character, 0.0)]
         else:
             is_outside = not letters[0] < place < letters[-1] and not character.isdigit()
-            joins_words = character in _JOINERS and sum(is_letter[max(0, place - 2) : place + 3]) == 4
+            letters_around = sum(is_letter[max(0, place - 2) : place + 3])
+            joins_words = character in _JOINERS and letters_around == 4
             is_punctuation = is_outside or joins_words
             readings = [(" ", 0.0 if is_punctuation else _BREAK)]
             readings += [(letter, _SWAP) for letter in LOOK_ALIKES.get(character, "")]

@@ -139,7 +139,7 @@ def verified_identifiers(
 def chunk_recipes(
     texts: DataFrame, ignored: bytes, chunker: Chunker, identifiers: Identifiers
 ) -> DataFrame:
-    """Each text's ``recipe``, with its original ``n_chars`` and the normalised text's ``sha256``."""
+    """Each text's ``recipe``, its original ``n_chars`` and the normalised text's ``sha256``."""
     shared = texts.sparkSession.sparkContext.broadcast(identifiers)
 
     def describe(text: str) -> tuple:

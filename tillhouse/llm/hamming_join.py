@@ -37,7 +37,7 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, leaf_size: int = 2
     """
     spark = fingerprints.sparkSession
     levels, leaves = _grow_trie(fingerprints.select("fingerprint"), leaf_size)
-    pairs = spark.range(1).select(F.lit("").alias("a"), F.lit("").alias("b"))
+    pairs = levels[0].select(_parent().alias("a"), _parent().alias("b")).distinct()
     for nodes in levels:
         pairs = materialize(_descend(pairs, nodes, max_distance))
 
@@ -125,11 +125,14 @@ def _grow_trie(fingerprints: DataFrame, leaf_size: int) -> tuple[list[DataFrame]
         crowded = materialize(join_on(rows, too_large, "node", "semi"))
 
 
+def _parent() -> Column:
+    return F.left("node", F.length("node") - 1)
+
+
 def _descend(pairs: DataFrame, nodes: DataFrame, max_distance: int) -> DataFrame:
     """Replace each node by its children, if it has any, and keep the pairs within the budget."""
-    parent = F.left("node", F.length("node") - 1)
     for side in ("a", "b"):
-        children = nodes.select(parent.alias(side), "node")
+        children = nodes.select(_parent().alias(side), "node")
         pairs = join_on(pairs, children, side, "left")
         pairs = pairs.withColumn(side, F.coalesce("node", side)).drop("node")
     shared_length = F.least(F.length("a"), F.length("b"))

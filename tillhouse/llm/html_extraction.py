@@ -18,6 +18,7 @@ from tillhouse.operators.joins import measured_bytes
 from tillhouse.sources.scratch import materialize
 
 _NOMINEES_PER_PAGE = 3
+_HOST_IN_URL = r"^\s*(?:[a-z][a-z\d+.-]*:)?//(?:[^/?#]*@)?([^/?#:]+)"
 
 
 def consensus_paths(
@@ -102,5 +103,5 @@ def _extract(html: str, winners: list[str] | None) -> tuple[str, str | None, boo
 
 
 def _host() -> Column:
-    name = F.regexp_extract(F.lower("url"), r"^\s*(?:[a-z][a-z\d+.-]*:)?//(?:[^/?#]*@)?([^/?#:]+)", 1)
+    name = F.regexp_extract(F.lower("url"), _HOST_IN_URL, 1)
     return F.nullif(name, F.lit("")).alias("host")

@@ -1,4 +1,4 @@
-"""One page as blocks of text inside a tree of elements, with the containers that may be its article.
+"""One page as blocks of text in a tree of elements, with the containers that may be its article.
 
 The reading is forgiving, as a browser's is, and takes linear time whatever the markup.
 """
@@ -231,7 +231,7 @@ def _decode_references(raw: str) -> str:
         return unescape(raw)
     except ValueError:
         # Python refuses to read a number of thousands of digits, which names no character anyway.
-        return unescape(re.sub(r"&#\d{100,};?", "�", raw))
+        return unescape(re.sub(r"&#\d{100,};?", "\N{REPLACEMENT CHARACTER}", raw))
 
 
 @lru_cache(maxsize=2**10)

@@ -86,7 +86,7 @@ def assign_surrogates(entities: DataFrame, secret: Broadcast) -> DataFrame:
     pending, settled = entities.select(*_ENTITY), []
     taken = [entities.select(F.col("value").alias("surrogate"))]
     for number in count():
-        attempts = range(max(0, (number - 1) * _ATTEMPTS_PER_PASS + 1), number * _ATTEMPTS_PER_PASS + 1)
+        attempts = range(number * _ATTEMPTS_PER_PASS + 1)[-_ATTEMPTS_PER_PASS:]
         free = join_on(_proposals(pending, secret, attempts), union_all(taken), "surrogate", "anti")
         granted = materialize(
             free.groupBy(*_ENTITY)
@@ -111,7 +111,8 @@ def _proposals(entities: DataFrame, secret: Broadcast, attempts: range) -> DataF
                 for attempt in attempts
             ]
 
-    return map_batches(entities, propose, "kind string, value string, attempt int, surrogate string")
+    schema = "kind string, value string, attempt int, surrogate string"
+    return map_batches(entities, propose, schema)
 
 
 def _rewrite(text: str, exceptions: list[dict], secret: bytes) -> tuple[str, list[tuple]]:

@@ -40,7 +40,9 @@ _GENDERS = {name: kind for kind, names in GIVEN_NAMES.items() for name in names}
 
 _CASED = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
 _UPPER = "".join(filter(str.isupper, _CASED))
-_CAPITALISED = re.compile(rf"[{_UPPER}](?<!\w.)(?:['’][{_UPPER}])?[^\W\d_]+(?:-[{_UPPER}][^\W\d_]+)?")
+_CAPITALISED = re.compile(
+    rf"[{_UPPER}](?<!\w.)(?:['’][{_UPPER}])?[^\W\d_]+(?:-[{_UPPER}][^\W\d_]+)?"
+)
 _AFTER_GIVEN_NAME = re.compile(rf" (?:[{_UPPER}]\. )?")
 
 
@@ -72,7 +74,8 @@ def _digits(written: str) -> str:
 def _card(written: str) -> str | None:
     # Sixteen digits count even with a wrong check digit, since a mistyped number is still private.
     digits = _digits(written)
-    return digits if len(digits) == 16 or (digits[0] in "3456" and not luhn_remainder(digits)) else None
+    is_valid = digits[0] in "3456" and not luhn_remainder(digits)
+    return digits if is_valid or len(digits) == 16 else None
 
 
 def _phone(written: str) -> str | None:
@@ -114,14 +117,15 @@ _RULES = [
         str,
     ),
     _Rule("secret", r"\b(?:AKIA|gh[opsu]_|sk-|xox[abp]-)([A-Za-z0-9][A-Za-z0-9_-]{15,})", str),
-    _Rule("email", r"(?<![\w.+-])(\w[\w.%+-]{0,127}@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,})", str.lower),
+    _Rule("email", r"\b(\w[\w.%+-]{0,127}+@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,})", str.lower),
     _Rule("iban", r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?)\b", _iban),
     _Rule("ipv6", r"(?i)(?<![\w:])([0-9a-f]{4}(?::[0-9a-f]{0,4}){1,6}:[0-9a-f]{1,4})\b", _ipv6),
     _Rule("ipv4", rf"{_BEFORE}([0-9]{{1,3}}(?:\.[0-9]{{1,3}}){{3}})(?!\w|\.[0-9])", _ipv4),
     _Rule(
         "phone",
         r"(?<![\w+])\+(?:[0-9]{1,3}(?=[ .(-])|[17]|[0-9]{2})[ .-]?"
-        r"(\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4}|(?:\([0-9]{1,4}\) ?)?[0-9](?:[ .-]?[0-9]){5,11})"
+        r"(\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4}"
+        r"|(?:\([0-9]{1,4}\) ?)?[0-9](?:[ .-]?[0-9]){5,11})"
         r"(?![0-9])",
         _phone,
     ),
@@ -172,7 +176,8 @@ def _names(text: str) -> Iterator[Mention]:
         return
     words, kinds, titled = list(_CAPITALISED.finditer(text)), {}, None
     for first, second in zip(words, words[1:]):
-        gap, name, following = text[first.end() : second.start()], first[0].lower(), second[0].lower()
+        name, following = first[0].lower(), second[0].lower()
+        gap = text[first.end() : second.start()]
         gender = _GENDERS.get(name, titled)
         titled = _TITLES.get(first[0]) if gap in (" ", ". ") else None
         if gender and name != following and _AFTER_GIVEN_NAME.fullmatch(gap) and not titled:

@@ -35,6 +35,8 @@ _GIVEN_ENDINGS = {
 }
 # Endings of family names that show the bearer's gender, and are therefore kept.
 _FAMILY_ENDINGS = "ová ova ov ska ski ова ева ина ская ов ев ин ский ος ης ας ου η α".split()
+# Letters that are hex digits stay so, which keeps hexadecimal keys well-formed.
+_ASCII_CLASSES = (string.digits, "abcdef", "ABCDEF", string.ascii_lowercase, string.ascii_uppercase)
 _OCTETS = {1: range(1, 10), 2: range(10, 100), 3: range(100, 256)}
 _IPV6_FOR_DOCUMENTATION = ipaddress.IPv6Address("2001:db8::")
 
@@ -125,8 +127,7 @@ def _listed_names(kind: str, script: str) -> list[str]:
 @cache
 def _peers(character: str) -> str:
     """The characters that may take this one's place: the same class, script and case."""
-    # Letters that are hex digits stay so, which keeps hexadecimal keys well-formed.
-    for group in (string.digits, "abcdef", "ABCDEF", string.ascii_lowercase, string.ascii_uppercase):
+    for group in _ASCII_CLASSES:
         if character in group:
             return group
     if not character.isalnum():

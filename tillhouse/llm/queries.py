@@ -1,4 +1,4 @@
-"""The corpus operators applied to a folder with ``documents``, ``pages``, ``labels`` and ``benchmark``.
+"""The corpus operators on a folder with ``documents``, ``pages``, ``labels`` and ``benchmark``.
 
 Each table is Parquet, named ``TABLE.parquet``. Queries that write files take a new ``target``
 folder, and use scratch space without one.
@@ -140,7 +140,7 @@ def with_bpe_digests(documents: DataFrame, tokenizers: str | None = None) -> Dat
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, the benchmark items that it holds with edits of up to a tenth of their length."""
+    """Per document, the benchmark items in it, with edits of up to a tenth of their length."""
     documents, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
     return decontamination.find_contamination(documents, benchmark)
 

@@ -4,10 +4,8 @@ Spark sizes its Arrow batches for narrow rows. Text work needs several times the
 input, so batches are cut again by bytes. A text longer than a slice is a slice of its own.
 """
 
-import os
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
+from tillhouse.session import let_local_workers_import
+
 SLICE_BYTES = 2 * 2**20
 
 TextFunction = Callable[[Column | str], Column]
@@ -42,7 +42,7 @@ def text_function(
 
     The values may be an Arrow array, a numpy array or a list. The texts are never null.
     """
-    _let_local_workers_import(spark)
+    let_local_workers_import(spark)
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -59,7 +59,7 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable], schema: str
 ) -> DataFrame:
     """``mapInArrow`` where ``compute`` yields dicts of columns or lists of row tuples."""
-    _let_local_workers_import(rows.sparkSession)
+    let_local_workers_import(rows.sparkSession)
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
     def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,11 +103,3 @@ def slices(texts: pa.Array, slice_bytes: int) -> list[slice]:
 def as_lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     """Consecutive ``values`` as lists of the given lengths."""
     return pa.ListArray.from_arrays(np.r_[0, np.cumsum(lengths)].astype(np.int32), values)
-
-
-def _let_local_workers_import(spark: SparkSession) -> None:
-    # A cluster gets the package by --py-files. Local workers don't inherit the driver's sys.path.
-    context, root = spark.sparkContext, str(Path(__file__).resolve().parents[2])
-    paths = [path for path in context.environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    if context.master.startswith("local") and root not in paths:
-        context.environment["PYTHONPATH"] = os.pathsep.join([*paths, root])

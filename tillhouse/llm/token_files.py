@@ -93,7 +93,7 @@ def write_token_files(
 
 
 def read_token_files(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
-    """Per document: ``doc_id``, the ``start`` of its tokens in the corpus, ``n_tokens`` and ``ids``.
+    """Per document: ``doc_id``, its ``start`` among all tokens, ``n_tokens`` and ``ids``.
 
     The ids are an array, or if ``packed`` the bytes of little-endian 32-bit integers, which a
     training loop can use as they are. A damaged block fails the job.

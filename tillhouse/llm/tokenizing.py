@@ -1,4 +1,4 @@
-"""Encoding with the tokenizers library, which is asked once per distinct word where that is safe."""
+"""Encoding with the tokenizers library, asked once per distinct word where that is safe."""
 
 import json
 import re
@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 from tillhouse.llm.vocabularies import BYTE_CHARACTERS
 from tillhouse.llm.words import WordMemo, cut_into_words, flat_map
 
-# The preparation of lower-case word tokenizers, under which no token depends on a neighbouring word.
+# The preparation of lower-case word tokenizers, under which no token depends on the next word.
 _WORD_NORMALIZERS = [
     {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},

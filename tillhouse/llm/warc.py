@@ -40,7 +40,7 @@ def write_archives(
     file_bytes: int = 256 * 2**20,
     compression_level: int = 3,
 ) -> DataFrame:
-    """Archive ``page_id``, ``url`` and ``html`` as a request, a response and a metadata record each.
+    """Archive each ``page_id``, ``url`` and ``html`` as request, response and metadata records.
 
     Of equal payloads with at least ``min_revisit_bytes``, that with the smallest id is stored and
     the others are revisits of it; null ids come last. Null html is an empty payload, and a null or
