@@ -288,7 +288,6 @@ def test_planted_typos_are_corrected_and_real_cities_kept(spark):
 
     found = values(match_cities(spark, places).where("match = 'typo'"), "city", "matched_city")
     n_right = len(set(found) & set(meant.items()))
-    print(f"{n_right} right of {len(found)} corrections and {len(meant)} typos")
     assert n_right > 0.98 * len(found)
     assert n_right > 0.98 * len(meant)
 

@@ -10,14 +10,16 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.sources.scratch import write_table
 
@@ -78,11 +80,11 @@ def fit_risk(
 ) -> PipelineModel:
     """A logistic regression for a boolean outcome; a constant unless both outcomes occur."""
     labelled = training.withColumn("label", F.col(outcome).cast("double"))
-    n_rows, mean, encoders = _measure(labelled, features, hash_bits)
+    n_rows, mean, encoder = _measure(labelled, features, hash_bits)
     if mean in (None, 0.0, 1.0):
         return constant_model("risk", f"double({((mean or 0) * n_rows + 1) / (n_rows + 2)})")
     regression = LogisticRegression(regParam=_PRIOR_ROWS / n_rows, **_SOLVER)
-    return Pipeline(stages=[*encoders, regression]).fit(labelled)
+    return Pipeline(stages=[encoder, regression]).fit(labelled)
 
 
 def with_risk(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -106,11 +108,11 @@ def fit_duration(
 ) -> PipelineModel:
     """A linear regression on a duration's logarithm, which aims at its median and not its tail."""
     labelled = training.withColumn("label", log_size(F.col(duration)))
-    n_rows, _, encoders = _measure(labelled, features, hash_bits)
+    n_rows, _, encoder = _measure(labelled, features, hash_bits)
     if not n_rows:
         return constant_model("prediction", "double(0)")
     regression = LinearRegression(solver="l-bfgs", regParam=_PRIOR_ROWS / n_rows, **_SOLVER)
-    return Pipeline(stages=[*encoders, regression]).fit(labelled)
+    return Pipeline(stages=[encoder, regression]).fit(labelled)
 
 
 def with_duration(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
@@ -121,8 +123,8 @@ def with_duration(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame
 
 def _measure(
     labelled: DataFrame, features: Sequence[str], hash_bits: int
-) -> tuple[int, float, list[Transformer]]:
-    """The rows, their mean label, and the stages that turn the features into a vector."""
+) -> tuple[int, float, SQLTransformer]:
+    """The rows, their mean label, and the stage that turns the features into a vector."""
     kinds = dict(labelled.dtypes)
     texts = [name for name in features if kinds[name] in ("string", "boolean")]
     n_rows, mean, *n_values = labelled.agg(
@@ -131,6 +133,23 @@ def _measure(
     if (wanted := (_SLOTS_PER_VALUE * sum(n_values)).bit_length()) > hash_bits:
         log.warning("%d text values collide often; set hash_bits to %d", sum(n_values), wanted)
     numbers = [name for name in features if name not in texts]
-    hasher = FeatureHasher(inputCols=texts, outputCol="hashed", numFeatures=2**hash_bits)
-    assembler = VectorAssembler(inputCols=[*numbers, "hashed"], outputCol="features")
-    return n_rows, mean, [hasher, assembler]
+    return n_rows, mean, _encoder(numbers, texts, 2**hash_bits)
+
+
+def _encoder(numbers: list[str], texts: list[str], n_slots: int) -> SQLTransformer:
+    """Builds the sparse vector in SQL, as ``VectorAssembler`` would name every slot in the plan."""
+    hashed = ", ".join(
+        f"nvl2({name}, {len(numbers)} + pmod(xxhash64('{name}', {name}), {n_slots}), null)"
+        for name in texts
+    )
+    slots = f"array_sort(array_distinct(array_compact(array({hashed}))))"
+    vector = f"""struct(
+        0 AS type,
+        {len(numbers) + n_slots} AS size,
+        array({", ".join(map(str, range(len(numbers))))}) || {slots} AS indices,
+        array({", ".join(numbers)}) || array_repeat(1D, size({slots})) AS values
+    )"""
+    # SQL has no cast to a vector, but reads one from JSON.
+    schema = StructType().add("vector", VectorUDT()).json()
+    features = f"from_json(to_json(struct({vector} AS vector)), '{schema}').vector"
+    return SQLTransformer(statement=f"SELECT *, {features} AS features FROM __THIS__")
