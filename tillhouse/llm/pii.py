@@ -3,7 +3,8 @@
 An entity has the same surrogate wherever and however it is written, no two entities share one, and
 none is an entity that really occurs. The first pass lists the distinct entities and settles their
 collisions in Spark. Nearly all keep their first surrogate, which any task can work out for itself,
-so only the few exceptions are joined to the texts for the second pass.
+so the second pass needs only the exceptions. They are broadcast while they are measured to fit, and
+beyond that each text is joined to its own.
 """
 
 from itertools import count
@@ -13,16 +14,16 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.decisions import BROADCAST_BYTES
 from tillhouse.llm.pii_entities import find_mentions
 from tillhouse.llm.pii_surrogates import as_written, surrogate
 from tillhouse.llm.tasks import map_batches, map_texts, texts_of
-from tillhouse.operators.joins import broadcast_if_small, join_on, join_salted, salts
+from tillhouse.operators.joins import join_on, join_salted, measured_bytes, salts
 from tillhouse.operators.reshape import union_all
 from tillhouse.sources.scratch import materialize
 
 _ENTITY = ["kind", "value"]
 _ATTEMPTS_PER_PASS = 8
+_MENTIONS = "row long, kind string, value string"
 _RESULT = "text string, entities array<struct<kind:string,start:long,end:long>>"
 
 
@@ -31,7 +32,7 @@ def replace_personal_data(
     secret: bytes,
     id_column: str = "doc_id",
     text_column: str = "text",
-    broadcast_bytes: int = BROADCAST_BYTES,
+    broadcast_bytes: int = 16 * 2**20,
 ) -> DataFrame:
     """One row per input row: ``doc_id``, the new ``text``, ``n_entities`` and the ``entities``.
 
@@ -42,34 +43,37 @@ def replace_personal_data(
     """
     if not secret:
         raise ValueError("surrogates need a secret")
-    shared = documents.sparkSession.sparkContext.broadcast(secret)
+    context = documents.sparkSession.sparkContext
+    shared_secret = context.broadcast(secret)
     texts = texts_of(documents, id_column, text_column).withColumns(
         {"row": F.xxhash64("doc_id", "text"), "is_null": F.isnull("text")}
     )
-
-    def list_entities(batch: pa.RecordBatch) -> list[tuple]:
-        rows = zip(batch["row"].to_pylist(), batch["text"].to_pylist())
-        return list({(row, m.kind, m.value) for row, text in rows for m in find_mentions(text)})
+    mentions = materialize(map_texts(texts.select("row", "text"), _list_mentions, _MENTIONS))
+    entities = materialize(mentions.groupBy(*_ENTITY).agg(salts("row")))
+    retried = assign_surrogates(entities, shared_secret).where("attempt > 0")
+
+    if measured_bytes(retried) <= broadcast_bytes:
+        for_all = {(own.kind, own.value): own.surrogate for own in retried.collect()}
+        planned = texts.withColumn("exceptions", F.lit(None).cast("array<string>"))
+    else:
+        exceptions = (
+            join_salted(mentions, entities.join(retried, _ENTITY), _ENTITY, "row")
+            .groupBy("row")
+            .agg(F.collect_set(F.struct(*_ENTITY, "surrogate")).alias("exceptions"))
+        )
+        for_all, planned = {}, texts.join(exceptions, "row", "left")
+    shared_exceptions = context.broadcast(for_all)
 
     def rewrite(batch: pa.RecordBatch) -> dict:
-        rows = zip(batch["text"].to_pylist(), batch["exceptions"].to_pylist())
-        new_texts, entities = zip(*(_rewrite(text, own or (), shared.value) for text, own in rows))
+        rewritten = []
+        for text, joined in zip(batch["text"].to_pylist(), batch["exceptions"].to_pylist()):
+            own = {(entry["kind"], entry["value"]): entry["surrogate"] for entry in joined or ()}
+            rewritten.append(_rewrite(text, own or shared_exceptions.value, shared_secret.value))
         unchanged = {name: batch[name] for name in ("doc_id", "is_null")}
-        return {**unchanged, "text": new_texts, "entities": entities}
-
-    schema = "row long, kind string, value string"
-    mentions = materialize(map_texts(texts.select("row", "text"), list_entities, schema))
-    entities = materialize(mentions.groupBy(*_ENTITY).agg(salts("row")))
-    retried = entities.join(assign_surrogates(entities, shared).where("attempt > 0"), _ENTITY)
-    exceptions = materialize(
-        join_salted(mentions, retried, _ENTITY, "row")
-        .groupBy("row")
-        .agg(F.collect_set(F.struct(*_ENTITY, "surrogate")).alias("exceptions"))
-    )
+        return unchanged | dict(zip(("text", "entities"), zip(*rewritten)))
 
-    planned = texts.join(broadcast_if_small(exceptions, broadcast_bytes), "row", "left")
     schema = f"doc_id {dict(texts.dtypes)['doc_id']}, is_null boolean, {_RESULT}"
-    return map_texts(planned, rewrite, schema).select(
+    return map_texts(planned.drop("row"), rewrite, schema).select(
         "doc_id",
         F.when(~F.col("is_null"), F.col("text")).alias("text"),
         F.size("entities").cast("long").alias("n_entities"),
@@ -115,13 +119,16 @@ def _proposals(entities: DataFrame, secret: Broadcast, attempts: range) -> DataF
     return map_batches(entities, propose, schema)
 
 
-def _rewrite(text: str, exceptions: list[dict], secret: bytes) -> tuple[str, list[tuple]]:
-    stand_ins = {(own["kind"], own["value"]): own["surrogate"] for own in exceptions}
+def _list_mentions(batch: pa.RecordBatch) -> list[tuple]:
+    rows = zip(batch["row"].to_pylist(), batch["text"].to_pylist())
+    return list({(row, own.kind, own.value) for row, text in rows for own in find_mentions(text)})
+
+
+def _rewrite(text: str, exceptions: dict[tuple, str], secret: bytes) -> tuple[str, list[tuple]]:
     parts, spans, done, shift = [], [], 0, 0
     for start, end, kind, value in find_mentions(text):
-        if (kind, value) not in stand_ins:
-            stand_ins[kind, value] = surrogate(secret, kind, value, 0)
-        written = as_written(kind, text[start:end], stand_ins[kind, value])
+        stand_in = exceptions.get((kind, value)) or surrogate(secret, kind, value, 0)
+        written = as_written(kind, text[start:end], stand_in)
         parts += [text[done:start], written]
         spans.append((kind, start + shift, start + shift + len(written)))
         done, shift = end, shift + len(written) - (end - start)
