@@ -84,6 +84,17 @@ def test_links_are_followed_in_both_directions_and_across_files(spark, tmp_path:
     )
 
 
+def test_a_capture_with_very_many_records_is_spread_over_parts(spark, tmp_path):
+    notes = [record(f"m{number}", "metadata", "hot") for number in range(200)]
+    (tmp_path / "a.warc").write_bytes(b"".join([record("hot", "response"), *notes]))
+    records = read_archives(list_archives(spark, str(tmp_path)))
+    parts = assemble_captures(records, max_related=20).collect()
+    assert {part.capture_id for part in parts} == {"<hot>"}
+    assert [part.part for part in parts if part.response] == [0]
+    assert sum(len(part.related) for part in parts) == 200
+    assert max(len(part.related) for part in parts) < 40
+
+
 # Deliberately damaged for the test.
 @pytest.mark.parametrize(
     "data",

@@ -3,7 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import broadcast_if_small, join_on, join_salted, salts
+from tillhouse.operators.joins import (
+    broadcast_if_small,
+    join_on,
+    join_salted,
+    measured_bytes,
+    salts,
+)
 from tillhouse.sources.scratch import materialize
 
 # The most that is broadcast to spare the texts a shuffle. Beyond it, they are shuffled once.
@@ -51,8 +57,21 @@ def keep_documents(
 
 
 def look_up(
+    rows: DataFrame,
+    table: DataFrame,
+    key: list[str],
+    spread_by: Column | str,
+    broadcast_bytes: int = BROADCAST_BYTES,
+) -> DataFrame:
+    """Left join to a ``table`` of unique keys: broadcast if it is measured to fit, else salted."""
+    if measured_bytes(table) <= broadcast_bytes:
+        return join_on(rows, F.broadcast(table), key, "left")
+    return look_up_salted(rows, table, key, spread_by)
+
+
+def look_up_salted(
     rows: DataFrame, table: DataFrame, key: list[str], spread_by: Column | str
 ) -> DataFrame:
-    """Left join to a ``table`` of unique keys, salted so that any key of ``rows`` may be hot."""
+    """Left join to a ``table`` of unique keys, in which any key of ``rows`` may be hot."""
     wanted = rows.groupBy(*key).agg(salts(spread_by))
     return join_salted(rows, join_on(wanted, table, key, "left"), key, spread_by)

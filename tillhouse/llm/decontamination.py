@@ -18,11 +18,13 @@ from itertools import pairwise
 
 import ahocorasick
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.decisions import look_up
 from tillhouse.llm.tasks import text_function, texts_of
 from tillhouse.operators.ordered import running_totals
+from tillhouse.operators.reshape import union_all
 from tillhouse.sources.scratch import materialize
 
 _SPACE = ord(" ")
@@ -159,16 +161,23 @@ def _with_matches(
         raise ValueError("the error rate must be at least 0 and under 0.5")
     spark, id_type = documents.sparkSession, dict(benchmark.dtypes)["item_id"]
     matches = f"array<struct<item_id:{id_type},distance:int,start:long,end:long>>"
-    rows = documents.select(F.struct("*").alias("row"), F.array().cast(matches).alias("matches"))
-    for number, items in enumerate(_item_blocks(benchmark, matching)):
+
+    def found(items: dict[str, list]) -> Column:
         finder = spark.sparkContext.broadcast(ItemFinder(items, matching.error_rate))
-        find = text_function(
-            spark, lambda texts, own=finder: list(map(own.value.find, texts.to_pylist())), matches
-        )
-        # Without the cut, one task would hold the automata of all blocks.
-        rows = materialize(rows) if number else rows
-        rows = rows.withColumn("matches", F.concat("matches", find(F.col("row")[text_column])))
-    return rows
+        find = text_function(spark, lambda own: [*map(finder.value.find, own.to_pylist())], matches)
+        return find(F.col("row")[text_column])
+
+    rows, none = documents.select(F.struct("*").alias("row")), F.array().cast(matches)
+    blocks = _item_blocks(benchmark, matching)
+    first = next(blocks, None)
+    # Each further block takes a pass of its own, which keeps nothing but its hits.
+    digest = F.sha2(F.col("row")[text_column], 256).alias("digest")
+    hits = [materialize(rows.select(digest, F.explode(found(own)).alias("hit"))) for own in blocks]
+    if not hits:
+        return rows.withColumn("matches", found(first) if first else none)
+    further = materialize(union_all(hits).groupBy("digest").agg(F.collect_set("hit").alias("more")))
+    rows = look_up(rows.select("row", digest), further, ["digest"], "row")
+    return rows.withColumn("matches", F.concat(found(first), F.coalesce("more", none)))
 
 
 def _item_blocks(benchmark: DataFrame, matching: Matching) -> Iterator[dict[str, list]]:

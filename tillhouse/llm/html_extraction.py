@@ -14,7 +14,6 @@ from xxhash import xxh64_intdigest
 from tillhouse.llm.decisions import BROADCAST_BYTES, look_up
 from tillhouse.llm.html_page import Page
 from tillhouse.llm.tasks import map_texts
-from tillhouse.operators.joins import measured_bytes
 from tillhouse.sources.scratch import materialize
 
 _NOMINEES_PER_PAGE = 3
@@ -75,10 +74,7 @@ def extract_main_text(
     """
     paths = materialize(consensus_paths(pages)) if paths is None else paths
     rows = pages.select("page_id", "url", _host(), F.col("html").alias("text"))
-    if measured_bytes(paths) <= broadcast_bytes:
-        rows = rows.join(F.broadcast(paths), "host", "left")
-    else:
-        rows = look_up(rows, paths, ["host"], "page_id")
+    rows = look_up(rows, paths, ["host"], "page_id", broadcast_bytes)
 
     def extract(batch: pa.RecordBatch) -> dict:
         found = map(_extract, batch["text"].to_pylist(), batch["paths"].to_pylist())

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.decisions import BROADCAST_BYTES, look_up
+from tillhouse.llm.decisions import BROADCAST_BYTES, look_up_salted
 from tillhouse.llm.storage import commit_listing, new_file, open_file
 from tillhouse.llm.tasks import SLICE_BYTES, map_batches
 from tillhouse.llm.warc_records import RECORD_SCHEMA, gzip_record, read_records
@@ -106,7 +106,7 @@ def read_archives(files: DataFrame, payloads: bool = True) -> DataFrame:
     return map_batches(paths.repartition(max(paths.count(), 1)), read_files, RECORD_SCHEMA)
 
 
-def assemble_captures(records: DataFrame) -> DataFrame:
+def assemble_captures(records: DataFrame, max_related: int = 1000) -> DataFrame:
     """One nested row per capture, from the rows of ``read_archives``.
 
     It has the ``capture_id``, ``url``, ``date``, the ``request``, the ``response`` (or revisit or
@@ -115,28 +115,35 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
     Links count in either direction, and also through one other record, as from metadata over the
     request to the response. A record without a response is a capture of its own, and one that is
-    linked to several goes to the smallest id. Repeats of a record id count once.
+    linked to several goes to the smallest id. Repeats of a record id count once. So that no row
+    grows without bound, a capture with over ``max_related`` records is spread over several rows,
+    numbered by ``part``; its response is in part 0, the only one of any other capture.
     """
     records = records.where(~F.col("record_type").eqNullSafe("warcinfo"))
     records = materialize(records.dropDuplicates(["record_id"]))
-    owned = records.join(_owners(records), "record_id", "left")
+    owners = materialize(_owners(records))
+    crowded = materialize(owners.groupBy("owner").count().where(F.col("count") > max_related))
+    part = F.pmod(F.xxhash64("record_id"), F.ceil(F.col("count") / max_related))
+    owners = join_on(owners, crowded, "owner", "left").withColumn("part", part)
+    owned = records.join(owners, "record_id", "left").fillna({"part": 0})
 
     is_content = F.col("record_type").isin(*CONTENT_TYPES)
     columns = [name for name in records.columns if name != "concurrent_to"]
-    part = F.struct(*columns)
+    whole = F.struct(*columns)
     by_id = F.array_sort("others", lambda a, b: F.when(a.record_id < b.record_id, -1).otherwise(1))
     request = F.get(F.filter("others", lambda other: other.record_type == "request"), 0)
     first = F.coalesce("response", F.get("others", 0))
     captures = materialize(
-        owned.groupBy(F.coalesce("owner", "record_id").alias("capture_id"))
+        owned.groupBy(F.coalesce("owner", "record_id").alias("capture_id"), "part")
         .agg(
-            F.first(F.when(is_content, part), ignorenulls=True).alias("response"),
-            F.collect_list(F.when(is_content, None).otherwise(part)).alias("others"),
+            F.first(F.when(is_content, whole), ignorenulls=True).alias("response"),
+            F.collect_list(F.when(is_content, None).otherwise(whole)).alias("others"),
         )
         .withColumn("others", by_id)
         .withColumn("request", request)
         .select(
             "capture_id",
+            "part",
             first["url"].alias("url"),
             first["date"].try_cast("timestamp").alias("date"),
             "request",
@@ -246,6 +253,6 @@ def _with_originals(captures: DataFrame) -> DataFrame:
     )
     originals = captures.select(F.col("capture_id").alias("refers_to"), summary.alias("original"))
     keyed = captures.withColumn("refers_to", F.col("response.refers_to"))
-    revisits = look_up(keyed.dropna(subset="refers_to"), originals, ["refers_to"], "capture_id")
-    others = keyed.where(F.isnull("refers_to"))
+    revisits, others = keyed.where(F.isnotnull("refers_to")), keyed.where(F.isnull("refers_to"))
+    revisits = look_up_salted(revisits, originals, ["refers_to"], "capture_id")
     return others.unionByName(revisits, allowMissingColumns=True).drop("refers_to")
