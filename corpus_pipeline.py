@@ -6,11 +6,14 @@ as empty, so one of them survives deduplication. Rows without an id are judged l
 of rows that repeat both id and text one stays. No documents give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.llm import decontamination, exact_dedup, queries, simhash, toxicity
 from tillhouse.llm.decisions import keep_documents
-from tillhouse.sources.scratch import scratch_folder, write_table
+from tillhouse.session import build_session
+from tillhouse.sources.scratch import scratch_folder, scratch_scope, write_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,5 +55,14 @@ def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFram
     target = target or scratch_folder(spark, "corpus")
     docs = queries.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), target, name)
+        with scratch_scope(spark):
+            docs = write_table(stage(spark, docs, sf_dir), target, name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("folder", help="holds documents.parquet, labels.parquet, benchmark.parquet")
+    parser.add_argument("target", help="gets one table per stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.folder, arguments.target)

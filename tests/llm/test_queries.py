@@ -12,22 +12,10 @@ import pytest
 import corpus_pipeline
 from tests.llm.support import CLASHING, in_order, listed, table
 from tillhouse.llm import queries, sql
+from tillhouse.llm.__main__ import main
 from tillhouse.session import in_parallel
 
 TABLES = ("documents", "pages", "labels", "benchmark")
-QUERIES = [
-    queries.exact_duplicates,
-    queries.document_languages,
-    queries.archived_pages,
-    queries.stored_tokens,
-    queries.pseudonymised_documents,
-    queries.page_texts,
-    queries.toxicity_scores,
-    queries.near_duplicates,
-    queries.bpe_digests,
-    queries.contaminated_documents,
-    corpus_pipeline.run,
-]
 
 
 def read(folder: str, name: str) -> pd.DataFrame:
@@ -63,7 +51,7 @@ def test_held_out_toxic_documents_are_found(spark, large_exports):
     assert found.predicted[found.toxic == 0].mean() < 0.01
 
 
-def test_sample_pages_give_their_article(spark, sample_exports):
+def test_sample_pages_give_their_article_on_the_command_line(spark, sample_exports, tmp_path):
     def article(page: str) -> str:
         inside = re.search("<article>(.*)</article>", page, re.DOTALL)[1].replace("<b>", "")
         blocks = (" ".join(html.unescape(own).split()) for own in re.split(r"</?\w+>", inside))
@@ -71,14 +59,15 @@ def test_sample_pages_give_their_article(spark, sample_exports):
 
     pages = read(sample_exports, "pages")
     expected = in_order(zip(pages.page_id, map(article, pages.html)))
-    assert listed(queries.page_texts(spark, sample_exports), "page_id", "text") == expected
+    main(["page_texts", sample_exports, str(tmp_path / "texts")])
+    assert listed(spark.read.parquet(str(tmp_path / "texts")), "page_id", "text") == expected
 
 
 def test_empty_tables_give_empty_results(spark, sample_exports, tmp_path):
     for name in TABLES:
         schema = pq.read_schema(f"{sample_exports}/{name}.parquet")
         pq.write_table(schema.empty_table(), tmp_path / f"{name}.parquet")
-    by_name = {query.__name__: query for query in QUERIES}
+    by_name = {query.__name__: query for query in (*queries.QUERIES, corpus_pipeline.run)}
     folder = str(tmp_path)
     results = in_parallel(spark, lambda name: by_name[name](spark, folder).collect(), by_name)
     assert results == dict.fromkeys(by_name, [])
@@ -105,7 +94,8 @@ def test_each_stage_of_the_pipeline_drops_its_own_cases(spark, sample_exports, t
     for name, _ in corpus_pipeline.STAGES[:-1]:
         kept = spark.read.parquet(str(tmp_path / "stages" / name))
         del planted[name]
-        expected = in_order((*row, *CLASHING) for row in [*planted.values(), *staying])
+        repeats = staying if "exact_dedup" in planted else []
+        expected = in_order((*row, *CLASHING) for row in [*planted.values(), *staying, *repeats])
         assert listed(kept.where("doc_id < 0 OR doc_id IS NULL")) == expected
     assert listed(tokens, "doc_id") == listed(kept, "doc_id")
     assert 0.7 * len(documents) < tokens.count() < 0.9 * len(documents)

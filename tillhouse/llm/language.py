@@ -45,6 +45,7 @@ def fit_language_models(
     """Learn from all ``examples`` that have a language and a letter.
 
     About ``false_rejection_rate`` of the texts in known languages will be rejected as misfits.
+    With too few examples to measure so small a share, none is.
     ``max_ngrams`` bounds the size of all models together, and so what is broadcast.
     """
     # Folding by text keeps the copies of a text on one side.

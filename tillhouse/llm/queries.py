@@ -145,5 +145,19 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.find_contamination(documents, benchmark)
 
 
+QUERIES = (
+    exact_duplicates,
+    document_languages,
+    archived_pages,
+    stored_tokens,
+    pseudonymised_documents,
+    page_texts,
+    toxicity_scores,
+    near_duplicates,
+    bpe_digests,
+    contaminated_documents,
+)
+
+
 def _fold(n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % n_folds
