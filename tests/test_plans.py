@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import SOUND, executed_steps, layers_with, settings
 from tillhouse.cli import available_queries
+from tillhouse.learning.recommendations import read_lists
 from tillhouse.marts.prices import category_outliers
 from tillhouse.operators.joins import join_salted, salts
 from tillhouse.plans import queries
@@ -124,6 +125,19 @@ def test_a_hot_category_is_compared_with_its_fences_by_many_tasks(spark):
         assert largest_task_share(category_outliers(sales)) < 0.15
 
 
+def test_the_best_sellers_are_handed_to_the_buyers_by_many_tasks(spark):
+    columns = ("customer_unique_id", "product_id", "product_category_name")
+    owned = spark.range(3000).selectExpr(*(f"string(id) {name}" for name in columns))
+    entries = spark.range(10).selectExpr(
+        "if(id >= 0, 'best_seller', '') reason",
+        "if(id >= 0, null, '') because_of",
+        "string(id) product_id",
+        "id + 1 running_entries",
+    )
+    with settings(spark, SALT_ALONE):
+        assert largest_task_share(read_lists(owned, entries, per_buyer=3)) < 0.15
+
+
 @pytest.mark.parametrize(
     ("name", "n_scans", "n_shuffles"), [("fact_sales", 5, 13), ("dim_order", 2, 5)]
 )

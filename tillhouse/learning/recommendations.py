@@ -44,7 +44,7 @@ def recommend(sales: DataFrame, per_buyer: int = 10) -> DataFrame:
     owned = purchases.where(is_filled(F.col(BUYER))).drop("order_id").distinct()
     best_first = [F.desc("score"), F.col("product_id")]
     entries = running_totals(ranked_lists(purchases), best_first, {"entries": F.lit(1)}, _LIST)
-    candidates = _read_lists(owned, entries, per_buyer).select(
+    candidates = read_lists(owned, entries, per_buyer).select(
         BUYER, "product_id", F.struct("score", *_LIST).alias("offer")
     )
     # An owned product joins in without an offer, and so strikes itself out in the same aggregate.
@@ -129,7 +129,7 @@ def _best_seller_hits(
     )
 
 
-def _read_lists(owned: DataFrame, entries: DataFrame, per_buyer: int) -> DataFrame:
+def read_lists(owned: DataFrame, entries: DataFrame, per_buyer: int) -> DataFrame:
     """For each buyer, the leading entries of the lists that their products lead to.
 
     The join is by page, so a long list is matched only as far down as a buyer needs it. It is
