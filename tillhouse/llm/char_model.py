@@ -3,7 +3,7 @@
 A text is read as lower-case letters and marks, with one boundary symbol for each run of anything
 else. A symbol has 16 bits and is never zero, so an n-gram packs into one number, last symbol on
 top. Spark counts the n-grams of all texts and derives every statistic; only the finished model,
-whose size is a parameter, comes to the driver.
+whose size is a parameter, is collected.
 """
 
 import unicodedata
