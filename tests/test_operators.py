@@ -12,7 +12,7 @@ from tests.support import assert_same_rows, settings, values
 from tillhouse.operators import cooccurrence
 from tillhouse.operators.changes import changes_between
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import broadcast_if_small, join_on, join_salted, salts
+from tillhouse.operators.joins import broadcast_if_small, join_children, join_on, join_salted, salts
 from tillhouse.operators.ordered import running_totals, with_previous
 from tillhouse.operators.quantiles import distribution, quantile
 from tillhouse.operators.trimming import trim_outliers
@@ -187,3 +187,20 @@ def test_changes_treat_nulls_as_equal_in_keys_and_values(spark):
         (2, "b", "update"),
         (4, None, "insert"),
     ]
+
+
+def test_crowded_children_are_joined_as_by_a_plain_left_join(spark):
+    parents = [("hot", 1), ("hot", 2), (None, 3), ("few", 4), ("childless", 5)]
+    keys = ["hot"] * 300 + [None] * 300 + ["orphan"] * 300 + ["few"] * 2
+    children = [(key, number) for number, key in enumerate(keys)]
+    joined = join_children(
+        spark.createDataFrame(parents, "k string, p int"),
+        spark.createDataFrame(children, "k string, c int"),
+        "k",
+    )
+    expected = [
+        (key, parent, child)
+        for key, parent in parents
+        for child in [number for own, number in children if own == key] or [None]
+    ]
+    assert_same_rows(joined.collect(), expected)

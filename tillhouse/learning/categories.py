@@ -1,7 +1,7 @@
 """Proposing a category for products that lack one, from their size, weight and photos.
 
 The model is Gaussian naive Bayes. Its parameters are a table with one row per category, so no list
-of categories comes to the driver, however many different texts the exports hold.
+of categories is ever collected, however many different texts the exports hold.
 """
 
 from dataclasses import dataclass
