@@ -21,7 +21,7 @@ from tillhouse.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from tillhouse.llm.token_files import read_token_files, write_token_files
 from tillhouse.llm.tokenizing import LibraryEncoder
 from tillhouse.llm.vocabularies import read_definition
-from tillhouse.llm.words import WordMemo
+from tillhouse.llm.words import WordMemo, one_by_one
 
 FRAGMENTS = [*"aAzé ÿ×\n\t\r'.|<1\u0301\u00a0\x1c", "'s", "'ll", "the", "  ", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join))
@@ -64,7 +64,8 @@ def test_any_ids_decode_as_in_the_library(ids):
 
 def test_a_memo_computes_each_word_once_until_it_is_full():
     computed = []
-    memo = WordMemo(lambda word: computed.append(word) or len(word), pa.int8(), capacity=20)
+    noting_length = one_by_one(lambda word: computed.append(word) or len(word))
+    memo = WordMemo(noting_length, pa.int8(), capacity=20)
     for words in (["a", "bb", "a"], ["bb", "c"], ["a", "dddddd"], ["a", "bb"]):
         assert memo(pa.array(words)).to_pylist() == list(map(len, words))
     assert computed == ["a", "bb", "c", "dddddd", "bb"]

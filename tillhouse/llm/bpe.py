@@ -20,7 +20,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from tillhouse.llm.tasks import map_batches, text_function, texts_of
 from tillhouse.llm.vocabularies import BYTE_CHARACTERS
-from tillhouse.llm.words import WordMemo, cut_into_words, flat_map
+from tillhouse.llm.words import WordMemo, cut_into_words, flat_map, one_by_one
 
 # How byte-level tokenizers split a text before merging.
 _PIECES = regex.compile(
@@ -105,7 +105,7 @@ class ByteBpe:
 
     @cached_property
     def _memo(self) -> WordMemo:
-        return WordMemo(self._encode_word, pa.list_(pa.int32()))
+        return WordMemo(one_by_one(self._encode_word), pa.list_(pa.int32()))
 
     @cached_property
     def _string_array(self) -> pa.Array:

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tillhouse.llm.char_model import BOUNDARY, ORDER, SYMBOL_BITS, CharModel, symbols
-from tillhouse.llm.words import WordMemo
+from tillhouse.llm.words import WordMemo, one_by_one
 
 # The letters that a digit or sign can stand for.
 LOOK_ALIKES = {
@@ -96,7 +96,7 @@ class Restorer:
 
     @cached_property
     def _memo(self) -> WordMemo:
-        return WordMemo(self.decode, pa.string(), capacity=8 * 2**20)
+        return WordMemo(one_by_one(self.decode), pa.string(), capacity=8 * 2**20)
 
     @cached_property
     def _step(self):

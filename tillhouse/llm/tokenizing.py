@@ -1,12 +1,14 @@
 """Encoding with the tokenizers library, asked once per distinct word where that is safe."""
 
 import json
-import re
 from functools import cached_property
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from tillhouse.llm.tasks import as_lists
 from tillhouse.llm.vocabularies import BYTE_CHARACTERS
 from tillhouse.llm.words import WordMemo, cut_into_words, flat_map
 
@@ -25,7 +27,7 @@ _WORD_SPLITTERS = [
     },
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
-_LATIN_WORD = re.compile(r"[ \n]*([A-Za-zÀ-ÖØ-öø-ÿ]+)")
+_LATIN_WORD = r"\A[ \n]*[A-Za-zÀ-ÖØ-öø-ÿ]+\z"
 _IDS = pa.list_(pa.int32())
 
 
@@ -50,14 +52,23 @@ class LibraryEncoder:
             return flat_map(cut_into_words(texts, self._special_characters), self._memo)
         return pa.array([self._encode_text(text) for text in texts.to_pylist()], _IDS)
 
-    def _encode_word(self, word: str) -> list[int]:
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
         # Preparing a word takes the library longer than merging it, and these need only lower case.
-        if latin := _LATIN_WORD.fullmatch(word):
-            piece = latin[1].lower()
+        is_latin = pc.match_substring_regex(words, _LATIN_WORD).to_numpy(zero_copy_only=False)
+        pieces = pc.utf8_lower(pc.ascii_ltrim_whitespace(words.filter(is_latin)))
+        others = pa.array([*map(self._encode_text, words.filter(~is_latin).to_pylist())], _IDS)
+        places = np.where(is_latin, np.cumsum(is_latin), len(pieces) + np.cumsum(~is_latin)) - 1
+        return pa.concat_arrays([self._merge(pieces.to_pylist()), others]).take(places)
+
+    def _merge(self, pieces: list[str]) -> pa.ListArray:
+        tokenize, ids, lengths = self._tokenizer.model.tokenize, [], []
+        for piece in pieces:
             if not piece.isascii():
                 piece = piece.encode().decode("latin-1").translate(BYTE_CHARACTERS)
-            return [token.id for token in self._model.tokenize(piece)]
-        return self._encode_text(word)
+            lengths.append(len(tokens := tokenize(piece)))
+            for token in tokens:
+                ids.append(token.id)
+        return as_lists(pa.array(ids, pa.int32()), np.array(lengths, np.int32))
 
     def _encode_text(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -69,10 +80,6 @@ class LibraryEncoder:
         tokenizer.no_padding()
         return tokenizer
 
-    @cached_property
-    def _model(self):
-        return self._tokenizer.model
-
     @cached_property
     def _memo(self) -> WordMemo:
-        return WordMemo(self._encode_word, _IDS)
+        return WordMemo(self._encode_words, _IDS)

@@ -11,17 +11,21 @@ from tillhouse.llm.tasks import as_lists
 
 # The second bytes of À to ÿ in UTF-8, without the signs for times and division.
 _LATIN_LEAD, _LATIN_TAILS = 0xC3, bytes(set(range(0x80, 0xC0)) - {0x97, 0xB7})
+_AFTER_LETTER, _BEFORE_SPACE, _LATIN_TAIL = 1, 2, 4
 
 
 class WordMemo:
-    """Remembers ``compute(word)`` for up to ``capacity`` bytes of words and results.
+    """Remembers what ``compute`` gives for each of an array of words, up to ``capacity`` bytes.
 
-    Both are kept in Arrow arrays, at a fraction of a dict's memory. A full memo starts again from
-    the words of the current call.
+    Words and results are kept in Arrow arrays, at a fraction of a dict's memory. A full memo starts
+    again from the words of the current call.
     """
 
     def __init__(
-        self, compute: Callable[[str], object], result_type: pa.DataType, capacity: int = 48 * 2**20
+        self,
+        compute: Callable[[pa.Array], pa.Array | list],
+        result_type: pa.DataType,
+        capacity: int = 48 * 2**20,
     ):
         self._compute, self._capacity = compute, capacity
         self._words, self._results = pa.array([], pa.string()), pa.array([], result_type)
@@ -36,7 +40,7 @@ class WordMemo:
 
         new = distinct.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        computed = pa.array(map(self._compute, new.to_pylist()), self._results.type, size=len(new))
+        computed = pa.array(self._compute(new), self._results.type)
         self._words = pa.concat_arrays([self._words, new])
         self._results = pa.concat_arrays([self._results, computed])
 
@@ -46,6 +50,11 @@ class WordMemo:
         return results.take(encoded.indices)
 
 
+def one_by_one(compute: Callable[[str], object]) -> Callable[[pa.Array], list]:
+    """A function of a single word, in the form that ``WordMemo`` takes."""
+    return lambda words: list(map(compute, words.to_pylist()))
+
+
 def cut_into_words(texts: pa.Array, never_before: str = "") -> pa.ListArray:
     """Cut each text, losing nothing, at places where word-level tokenizers always split.
 
@@ -56,15 +65,13 @@ def cut_into_words(texts: pa.Array, never_before: str = "") -> pa.ListArray:
     buffer = (texts.buffers()[2] or pa.py_buffer(b""))[offsets[0] : offsets[-1]]
     data, offsets = buffer.to_pybytes(), offsets - offsets[0]
 
-    def among(members) -> np.ndarray:
-        return np.frombuffer(data.translate(bytes(code in members for code in range(256))), bool)
-
-    letters, allowed = string.ascii_letters.encode(), set(range(128)) - set(never_before.encode())
-    after_letter = among(letters)[:-1].copy()
-    after_letter[1:] |= among([_LATIN_LEAD])[:-2] & among(_LATIN_TAILS)[1:-1]
+    # A byte's low bits tell which cuts may follow it, and its high bits which may precede it.
+    kinds = np.frombuffer(data.translate(_byte_kinds(never_before)), np.uint8)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = after_letter & among(allowed - set(letters))[1:]
-    is_cut[1:-1] |= among(range(0x21, 0x7F))[:-1] & among(allowed & set(b" \t\n\r"))[1:]
+    is_cut[1:-1] = kinds[:-1] & kinds[1:] >> 4
+    leads = np.flatnonzero(np.frombuffer(data, np.uint8)[:-2] == _LATIN_LEAD)
+    ends = leads[kinds[leads + 1] == _LATIN_TAIL] + 2
+    is_cut[ends] = kinds[ends] >> 4 & _AFTER_LETTER
     is_cut[offsets] = True
 
     cuts = np.flatnonzero(is_cut).astype(np.int32)
@@ -76,3 +83,14 @@ def flat_map(words: pa.ListArray, expand: Callable[[pa.Array], pa.ListArray]) ->
     """Per text, the lists that ``expand`` gives for its words, end to end."""
     expanded = expand(words.flatten())
     return pa.ListArray.from_arrays(expanded.offsets.take(words.offsets), expanded.values)
+
+
+def _byte_kinds(never_before: str) -> bytes:
+    kinds, letters = np.zeros(256, np.uint8), string.ascii_letters.encode()
+    allowed = set(range(128)) - set(never_before.encode())
+    kinds[list(letters)] |= _AFTER_LETTER
+    kinds[list(allowed - set(letters))] |= _AFTER_LETTER << 4
+    kinds[0x21:0x7F] |= _BEFORE_SPACE
+    kinds[list(allowed & set(b" \t\n\r"))] |= _BEFORE_SPACE << 4
+    kinds[list(_LATIN_TAILS)] = _LATIN_TAIL
+    return kinds.tobytes()
