@@ -93,11 +93,14 @@ def sliced(batches: Iterable[pa.RecordBatch], slice_bytes: int) -> Iterator[pa.R
             yield batch[part]
 
 
-def slices(texts: pa.Array, slice_bytes: int) -> list[slice]:
+def slices(texts: pa.Array, slice_bytes: int) -> Iterator[slice]:
     """Consecutive ranges that cover the texts, none of them empty."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy() + 1, dtype=np.int64)
     cuts = np.flatnonzero(np.diff(ends // slice_bytes, prepend=-1)).tolist()
-    return [slice(start, stop) for start, stop in pairwise([*cuts, len(texts)])]
+    for start, stop in pairwise([*cuts, len(texts)]):
+        yield slice(start, stop)
+        # Arrow would keep what a slice has freed, out of reach of numpy and of the next operator.
+        pa.default_memory_pool().release_unused()
 
 
 def as_lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray:
