@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.support import CLASHING, ODD_TEXTS, listed, prose, table
-from tillhouse.llm.char_model import ngrams
+from tillhouse.llm.char_model import UNTRAINED, ngrams
 from tillhouse.llm.deobfuscation import lattice
 from tillhouse.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 
@@ -55,6 +55,12 @@ def test_decoding_finds_the_cheapest_of_all_paths(model, written):
     assert model.restorer.decode(written).split() == "".join(own for own, _ in best).split()
 
 
+def test_single_ngrams_cost_the_same_as_in_a_batch(model):
+    grams = ngrams([prose(Random(9), 30), *filter(None, ODD_TEXTS), "ｗｉｄｅ"])[0]
+    for own in (model.restorer.model, UNTRAINED):
+        assert [*map(own.cost, grams.tolist())] == pytest.approx(own.costs(grams))
+
+
 def test_disguised_insults_are_caught_though_training_saw_none(spark, model):
     random = Random(8)
     toxic = [f"{prose(random, 40)} {own}" for own, meant in DISGUISES.items() if meant in INSULTS]

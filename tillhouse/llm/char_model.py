@@ -6,7 +6,9 @@ top. Spark counts the n-grams of all texts and derives every statistic; only the
 whose size is a parameter, is collected.
 """
 
+import math
 import unicodedata
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache
@@ -29,6 +31,7 @@ MAX_MODELS = 1000
 _CODE_POINTS_WITH_LETTERS = 0x34000
 # Letters beyond 16 bits share the symbols of the surrogates, which no text contains.
 _SPARE_SYMBOLS = range(0xD800, 0xE000)
+_ODD_MULTIPLIER = 0x9E3779B97F4A7C15
 
 
 @dataclass(frozen=True)
@@ -51,6 +54,14 @@ class HashTable:
         places = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
         return np.where(self.hashes[places] == hashes, self.values[places], default)
 
+    def get_one(self, key: int, default: float) -> float:
+        """``get`` for a single key, without the price of an array operation."""
+        mixed = key * _ODD_MULTIPLIER % 2**64
+        wanted, hashes = mixed ^ mixed >> 32, self.hashes.data
+        place = bisect_left(hashes, wanted)
+        is_known = place < len(hashes) and hashes[place] == wanted
+        return self.values.item(place) if is_known else default
+
 
 @dataclass(frozen=True)
 class CharModel:
@@ -68,6 +79,15 @@ class CharModel:
             probability = self.shares.get(gram, 0.0) + leftover * probability
         return -np.log(probability)
 
+    def cost(self, gram: int) -> float:
+        """``costs`` for a single 4-gram, as a decoder asks for them."""
+        probability = 2.0**-SYMBOL_BITS
+        for order in range(1, ORDER + 1):
+            ending = gram >> SYMBOL_BITS * (ORDER - order)
+            leftover = self.leftovers.get_one(ending & _context_mask(order), 1.0)
+            probability = self.shares.get_one(ending, 0.0) + leftover * probability
+        return -math.log(probability)
+
 
 _NOTHING = HashTable(np.zeros(0, np.uint64), np.zeros(0, np.float32))
 UNTRAINED = CharModel(_NOTHING, _NOTHING)
@@ -179,7 +199,7 @@ def _context_mask(order: int) -> int:
 
 
 def _hash(keys: np.ndarray) -> np.ndarray:
-    mixed = keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = keys.view(np.uint64) * np.uint64(_ODD_MULTIPLIER)
     return mixed ^ (mixed >> np.uint64(32))
 
 

@@ -9,7 +9,6 @@ under a character language model add up least. A word without any sign of disgui
 import re
 from functools import cached_property, lru_cache
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -106,7 +105,7 @@ class Restorer:
             if not reading or (reading == " " and at_boundary):
                 return state, 0.0
             gram = state | int(symbols(reading)[0]) << SYMBOL_BITS * (ORDER - 1)
-            return gram >> SYMBOL_BITS, float(self.model.costs(np.array([gram], np.uint64))[0])
+            return gram >> SYMBOL_BITS, self.model.cost(gram)
 
         return step
 
