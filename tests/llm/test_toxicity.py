@@ -24,6 +24,17 @@ DISGUISES = {
     "w0rthlesssss": "worthless",
     "worthle$$": "worthless",
     "st*pid###": "stupid",
+    "i  d  i  o  t": "idiot",
+    "s. t. u. p. i. d.": "stupid",
+    "l - o - s - e - r": "loser",
+    "l\to\ts\te\tr": "loser",
+    "s t u p i d   l o s e r": "stupid loser",
+    "iiddiioott": "idiot",
+    "idi\N{CYRILLIC SMALL LETTER O}t": "idiot",
+    "ＩＤＩＯＴ": "idiot",
+    "ⓛⓞⓢⓔⓡ": "loser",
+    "𝐋𝐨𝐬𝐞𝐫": "loser",
+    "сорок": "сорок",
     "kalo-miter": "kalo miter",
     "kalo!! 2024 mi$$$": "kalo mi",
 }

@@ -1,12 +1,14 @@
 """Restoring disguised words with a noisy-channel model.
 
-A writer meant some word and disguised it: look-alike digits and signs, separators between the
-letters, or letters held down. Each written character so has a few readings, each with a price, and
-together they form a lattice. Viterbi decoding finds the path for which these prices and the cost
-under a character language model add up least. A word without any sign of disguise has one path.
+A writer meant some word and disguised it: look-alike digits, signs and foreign letters, separators
+between the letters, or letters held down. Each written character so has a few readings, each with a
+price, and together they form a lattice. Viterbi decoding finds the path for which these prices and
+the cost under a character language model add up least. A word without any sign of disguise has one
+path.
 """
 
 import re
+import unicodedata
 from functools import cached_property, lru_cache
 
 import pyarrow as pa
@@ -20,6 +22,12 @@ LOOK_ALIKES = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "bg", "7": "t", "8": "b",
     "9": "g", "!": "il", "$": "s", "(": "c", "+": "t", "@": "a", "|": "il", "€": "e", "*": "aeiou",
 }
+# The Latin letters that Cyrillic and Greek ones can stand for, in a word that also has Latin ones.
+FOREIGN_LOOK_ALIKES = {
+    "а": "a", "в": "b", "е": "e", "к": "k", "м": "m", "н": "h", "о": "o", "р": "p", "с": "c",
+    "т": "t", "у": "y", "х": "x", "ѕ": "s", "і": "i", "ј": "j",
+    "α": "a", "ε": "e", "ι": "i", "κ": "k", "ν": "nv", "ο": "o", "ρ": "p", "τ": "t", "υ": "uy",
+}
 # Prices in nats, for reading a character as ...
 _SWAP = 2.0  # a letter that it looks like
 _REPEAT = 1.0  # the same key held down
@@ -34,16 +42,26 @@ _INVISIBLE = "\u00ad\u200b\u200c\u200d"
 _SEPARATORS = f"{_GLUE}{_JOINERS}*~{_INVISIBLE}"
 _SIGNS = "".join(f"\\{sign}" if sign in "!$(+@|*" else sign for sign in LOOK_ALIKES)
 _GAPS = _SEPARATORS.replace("-", r"\-")
-_TRIPLES = "|".join(3 * letter for letter in map(chr, range(0x460)) if letter.islower())
+_LOWER_CASE = [letter for letter in map(chr, range(0x460)) if letter.islower()]
+_DOUBLES, _TRIPLES = ("|".join(n * letter for letter in _LOWER_CASE) for n in (2, 3))
+_FOREIGN = "".join(FOREIGN_LOOK_ALIKES)
+# Circled, full-width and mathematical letters, which are only other shapes of the plain ones.
+_STYLED = "Ⓐ-ⓩＡ-Ｚａ-ｚ\U0001d400-\U0001d6a3"
+_LETTER_GAP = r"(?:[ \t]{1,3}|\. | [._~-] )"
 
 # Arrow's patterns pick out the texts and words that need Python.
-_HAS_SPACING = rf"(^|[^\pL\pN])([\pL{_SIGNS}] ){{2}}[\pL{_SIGNS}]($|[^\pL\pN])"
+_HAS_SPACING = rf"(^|[^\pL\pN])([\pL{_SIGNS}]{_LETTER_GAP}){{2}}[\pL{_SIGNS}]($|[^\pL\pN])"
 _HAS_DISGUISE = (
     rf"[{_SIGNS}][{_GAPS}]?\pL|\pL[{_GAPS}]?[\pN$@€]|\pL[{_GAPS}]+\pL|{_TRIPLES}"
+    rf"|({_DOUBLES}){{4}}|[a-z][{_FOREIGN}]|[{_FOREIGN}][a-z]|[{_STYLED}]"
+)
+# The gaps within one word are all alike, so a wider one begins the next word.
+_SPACING = re.compile(
+    rf"(?<!\w)[\w{_SIGNS}]({_LETTER_GAP})(?:[\w{_SIGNS}]\1)+[\w{_SIGNS}](?!\w)"
 )
-_SPACING = re.compile(rf"(?<!\w)(?:[\w{_SIGNS}] ){{2,}}[\w{_SIGNS}](?!\w)")
+_HELD_DOWN = re.compile(r"(?:(.)\1++){4,}|(.)\2{2,}")
 # Three or more signs in a row at a word's end are decoration.
-_DECORATION = r"[^\pL\pM\pN]{3,}$"
+_DECORATION = rf"[^\pL\pM\pN{_STYLED}]{{3,}}$"
 _START = sum(BOUNDARY << SYMBOL_BITS * place for place in range(ORDER - 1))
 
 
@@ -112,12 +130,16 @@ class Restorer:
 
 def lattice(written: str) -> list[list[tuple[str, float]]]:
     """For each character, what it may be read as and at which price."""
+    written = re.sub(f"[{_STYLED}]+", _unstyled, written)
+    foreign = FOREIGN_LOOK_ALIKES if re.search("[a-z]", written) else {}
+    held_down = {place for run in _HELD_DOWN.finditer(written) for place in range(*run.span())}
     is_letter = (symbols(written) != BOUNDARY).tolist()
     letters = [place for place, flag in enumerate(is_letter) if flag] or [0]
     lattice = []
     for place, character in enumerate(written):
         if is_letter[place]:
             readings = [(character, 0.0)]
+            readings += [(letter, _SWAP) for letter in foreign.get(character, "")]
         else:
             is_outside = not letters[0] < place < letters[-1] and not character.isdigit()
             letters_around = sum(is_letter[max(0, place - 2) : place + 3])
@@ -126,18 +148,21 @@ def lattice(written: str) -> list[list[tuple[str, float]]]:
             readings = [(" ", 0.0 if is_punctuation else _BREAK)]
             readings += [(letter, _SWAP) for letter in LOOK_ALIKES.get(character, "")]
         if place and character == written[place - 1]:
-            held_down = 3 * character in written[max(0, place - 2) : place + 2]
-            readings.append(("", _REPEAT if held_down else _REPEAT + _BREAK))
+            readings.append(("", _REPEAT if place in held_down else _REPEAT + _BREAK))
         elif character in _SEPARATORS:
             readings.append(("", _FILLER))
         lattice.append(readings)
     return lattice
 
 
+def _unstyled(letters: re.Match) -> str:
+    return unicodedata.normalize("NFKC", letters[0]).lower()
+
+
 def _glue_spaced_letters(texts: pa.Array) -> pa.Array:
     spaced = pc.match_substring_regex(texts, _HAS_SPACING)
     glued = [
-        _SPACING.sub(lambda run: run[0].replace(" ", _GLUE), text)
+        _SPACING.sub(lambda run: _GLUE.join(run[0][:: len(run[1]) + 1]), text)
         for text in texts.filter(spaced).to_pylist()
     ]
     return pc.replace_with_mask(texts, spaced, pa.array(glued, pa.string()))
