@@ -45,6 +45,22 @@ def test_a_page_on_its_own(html, expected):
     assert own_text(html) == expected
 
 
+@pytest.mark.parametrize(
+    "frame",
+    [
+        "<form id=page><nav>Menu</nav><div>{}</div><div class=sidebar>More</div></form>",
+        "<div class='layout sidebar-left'><header><h1>Site</h1></header><div>{}</div></div>",
+        "<div class=masthead><h1>Site</h1>Motto</div><div>{}</div>",
+        "<div>{}</div><div class=promo><h1>Offer</h1><p>It has far more to say than the story.",
+        "<div class=hasSidebar>{}<p class=adSlot>Buy<ol class=commentlist><li>First!</ol></div>",
+        "<div>{}<div CLASS=sideBar>More</div><p STYLE='DISPLAY: NONE'>Hidden</div>",
+    ],
+    ids=range(6),
+)
+def test_wrappers_are_told_from_furniture(frame):
+    assert own_text(frame.format("<h1>Head</h1><p>The story itself.")) == "Head\nThe story itself."
+
+
 @pytest.mark.parametrize("broadcast_bytes", [10**6, 0])
 def test_the_host_outvotes_a_page_whose_box_is_longer_than_its_story(spark, broadcast_bytes):
     random = Random(6)

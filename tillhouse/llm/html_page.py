@@ -8,6 +8,7 @@ from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
+from itertools import accumulate
 
 
 def _names(names: str) -> frozenset[str]:
@@ -39,13 +40,16 @@ _ENDED_BY = {
 }
 # Words in a class, id or role that mark what surrounds an article.
 _FURNITURE_WORDS = _names(
-    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies disclaimer disqus footer masthead menu modal "
-    "nav navbar navigation newsletter notice pagination popup promo related replies share sidebar "
-    "social sponsor sponsored subscribe toolbar widget"
+    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb "
+    "breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies "
+    "disclaimer disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice "
+    "notices pagination popup promo related replies share sidebar signup social sponsor sponsored "
+    "subscribe toolbar widget"
 )
 # Classes that tell of an element's state or layout, and not of what it is.
-_STATE_CLASS = re.compile(r"(has|is|js|no|with|tag|category)[-_]|(active|even|first|last|odd)$")
+_STATE_CLASS = re.compile(
+    r"(?i:has|is|js|no|with|tag|category)(?:[-_]|[A-Z][a-z])|(?i:active|even|first|last|odd)$"
+)
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?"""
@@ -90,6 +94,7 @@ class Page:
     def __init__(self, html: str):
         reader = _Reader(html)
         self._blocks = reader.blocks
+        _free_wrappers(reader.elements, reader.blocks)
         _weigh(reader.elements)
         self._containers = [
             element
@@ -202,6 +207,19 @@ class _Reader:
         self._pieces, self._link_chars = [], 0
 
 
+def _free_wrappers(elements: list[Element], blocks: list[tuple[str, Element]]) -> None:
+    """A form or box is no furniture if it wraps the page: its headline, and most of its prose."""
+    headlines = [element for element in elements if element.tag == "h1"]
+    if not headlines or any(element.holds_article for element in elements):
+        return
+    prose = (0 if holder.tag == "h1" else len(text) for text, holder in blocks)
+    before, wrapper = [0, *accumulate(prose)], headlines[-1]
+    while wrapper := wrapper.parent:
+        has_most = 2 * (before[wrapper.stop] - before[wrapper.first]) > before[-1]
+        if wrapper.tag in ("div", "form") and has_most and wrapper.first <= headlines[0].first:
+            wrapper.is_furniture = False
+
+
 def _weigh(elements: list[Element]) -> None:
     """Add up the counts from the leaves, and then pass the mark of furniture down again."""
     for element in reversed(elements[1:]):
@@ -237,17 +255,19 @@ def _decode_references(raw: str) -> str:
 @lru_cache(maxsize=2**10)
 def _describe(tag: str, attributes: str) -> tuple[str, bool, bool]:
     """The element's step in a path, whether it is furniture, and whether it is a header."""
-    found = _ATTRIBUTE.findall(attributes.lower())
-    values = {name: "".join(value) for name, *value in found}
+    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     classes = [name for name in values.get("class", "").split() if not _STATE_CLASS.match(name)]
     # The id of a heading or paragraph is an anchor made from its text.
     anchor = values.get("id", "") if tag in _CONTAINERS or tag in _LISTS else ""
-    words = set(re.findall("[a-z]+", " ".join([*classes, anchor, values.get("role", "")])))
+    names = " ".join([*classes, anchor, values.get("role", "")])
+    # A name in camel case counts both whole and by its parts, for "sideBar" and for "adSlot".
+    parts = re.sub("(?<=[a-z])(?=[A-Z][a-z]{2})", " ", names)
+    words = set(re.findall("[a-z]+", f"{names} {parts}".lower()))
     is_furniture = (
         (tag in _FURNITURE and tag != "header")
         or not words.isdisjoint(_FURNITURE_WORDS)
         or "hidden" in values
-        or bool(_HIDING_STYLE.search(values.get("style", "")))
+        or bool(_HIDING_STYLE.search(values.get("style", "").lower()))
     )
-    general = sorted({re.sub(r"[\d>]+", "#", name) for name in classes})
+    general = sorted({re.sub(r"[\d>]+", "#", name.lower()) for name in classes})
     return ".".join([tag, *general]), is_furniture, tag == "header" or "header" in words
