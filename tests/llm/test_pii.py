@@ -25,6 +25,16 @@ FORMATTED = [
     ("secret", 'TOKEN = "{}"!!', "04DBEBAB91AB85687D33"),
     ("secret", "password={}%%%", "a9ce335683f9772ddc"),
     ("secret", "key AKIA{}", "MADEUPMADEUP1234"),
+    ("secret", "postgresql://loader:{}@db.example.com/shop", "made-up1"),
+    ("secret", "Authorization: Bearer {}", "made.up.0123456789"),
+    ("secret", "-----BEGIN EC PRIVATE KEY-----\n{}==\n-----END", "MadeUp00" * 8 + "\nMadeUp"),
+    ("mac", "card {}.", "00:00:5E:00:53:AF"),
+    ("mac", "card {}", "00-00-5e-00-53-af"),
+    ("street", "at {}, London", "219B Made Up Street"),
+    ("street", "Die {} ist es", "Erfundenstraße 12a"),
+    ("street", "au {}.", "12, rue Jean-Fictif"),
+    ("street", "en {}", "Calle Inventada 5"),
+    ("street", "на {}", "ул. Выдуманная, 17"),
 ]
 
 
@@ -49,6 +59,7 @@ def test_an_entity_is_replaced_by_another_of_its_kind_and_format(kind, frame, wr
         "Licensed under the Apache License, Version 2.0. The The",
         "On 2024-01-31 at 12:30:45 it cost 1,299.00, or 3.1415926535897932.",
         "version 1.2.3.4.5 and 999.1.1.1; a secret: nobody knows; std::vector",
+        "Drawn: 03-11-17-25-38-44. See http://example.com:8080/@a and 2 more on Wall Street.",
         "Anna Anna Anna. Paul went home.",
         "a" * 300_000 + "@ " + "1" * 300_000 + " a." * 100_000,
     ],
@@ -84,6 +95,16 @@ def test_surrogates_keep_gender_script_and_check_digits():
     assert luhn_remainder(surrogate(SECRET, "card", "378282246310005", 0)) == 0
 
 
+@pytest.mark.parametrize("written", ["Roe-Miller", "O'Roe", "ROE", "Петрова-Иванова"])
+def test_a_name_keeps_its_length_parts_and_capitals(written):
+    def shape(name: str) -> str:
+        return "".join("A" if own.isupper() else "a" if own.islower() else own for own in name)
+
+    stand_in = surrogate(SECRET, "family_name", written.lower(), 0)
+    replaced = as_written("family_name", written, stand_in)
+    assert replaced != written and shape(replaced) == shape(written)
+
+
 @pytest.mark.parametrize("broadcast_bytes", [10**6, 0])
 def test_crowded_entities_stay_distinct_and_each_keeps_one_surrogate(spark, broadcast_bytes):
     names = [name.capitalize() for name in GIVEN_NAMES["female_name"][:30]]

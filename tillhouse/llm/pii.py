@@ -37,9 +37,10 @@ def replace_personal_data(
     """One row per input row: ``doc_id``, the new ``text``, ``n_entities`` and the ``entities``.
 
     Those give the ``kind``, ``start`` and ``end`` of each surrogate in code points of the new text.
-    Covered are e-mail and IP addresses, phone, card, account and social security numbers, secrets,
-    and people introduced by a title or a common given name. All else is unchanged, and a null text
-    stays null. The same corpus and secret always give the same result.
+    Covered are street, e-mail, IP and MAC addresses, phone, card, account and social security
+    numbers, secrets and private keys, and people introduced by a title or a common given name. All
+    else is unchanged, and a null text stays null. The same corpus and secret always give the same
+    result.
     """
     if not secret:
         raise ValueError("surrogates need a secret")

@@ -36,6 +36,12 @@ _TITLES = {
     **dict.fromkeys("Herr Monsieur Mr Señor Sir Sr Господин Κύριος".split(), MALE_NAME),
     **dict.fromkeys("Dr Prof".split(), FAMILY_NAME),
 }
+# Words for the kind of a street, by where they stand: after its name, before it, or joined to it.
+_STREET_AFTER = "Ave Avenue Blvd Boulevard Lane Rd Road Street Terrace".split()
+_STREET_BEFORE = "avenida avenue boulevard calle rue проспект ул улица οδός".split()
+STREET_ENDINGS = "allee gasse platz str strasse straße".split()
+STREET_WORDS = frozenset(map(str.lower, _STREET_AFTER + _STREET_BEFORE))
+
 _GENDERS = {name: kind for kind, names in GIVEN_NAMES.items() for name in names}
 
 _CASED = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
@@ -87,6 +93,12 @@ def _iban(written: str) -> str | None:
     return value if value[2:4] == iban_check_digits(value[:2], value[4:]) else None
 
 
+def _mac(written: str) -> str | None:
+    # Six pairs of decimal digits with dashes are likelier a time or a lottery draw.
+    value = re.sub("[:-]", "", written).lower()
+    return None if value.isdigit() and "-" in written else value
+
+
 def _ipv4(written: str) -> str | None:
     octets = [int(octet) for octet in written.split(".")]
     return ".".join(map(str, octets)) if max(octets) < 256 else None
@@ -108,6 +120,8 @@ class _Rule(NamedTuple):
 
 
 _BEFORE, _AFTER = r"(?<![\w])(?<![0-9][.,])", r"(?![\w]|[.,][0-9])"
+_HOUSE = "[1-9][0-9]{0,4}[A-Za-z]?"
+_STREET_NAME = rf"[{_UPPER}][^\W\d_]{{1,30}}(?:[ -][{_UPPER}][^\W\d_]{{1,30}}){{0,2}}"
 # Where mentions overlap, the earlier rule wins.
 _RULES = [
     _Rule(
@@ -117,8 +131,15 @@ _RULES = [
         str,
     ),
     _Rule("secret", r"\b(?:AKIA|gh[opsu]_|sk-|xox[abp]-)([A-Za-z0-9][A-Za-z0-9_-]{15,})", str),
+    _Rule("secret", r"://[^\s/:@]{0,128}:([^\s/@]{1,256})@", str),
+    _Rule("secret", r"(?i)authorization[\"']?: ?[\"']?(?:basic|bearer) ([\w.+/~-]{8,})", str),
     _Rule("email", r"\b(\w[\w.%+-]{0,127}+@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,})", str.lower),
     _Rule("iban", r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?)\b", _iban),
+    _Rule(
+        "mac",
+        r"(?i)(?<![\w:-])([0-9a-f]{2}(?:[:-][0-9a-f]{2}){5})(?!\w|[:-][0-9a-f])",
+        _mac,
+    ),
     _Rule("ipv6", r"(?i)(?<![\w:])([0-9a-f]{4}(?::[0-9a-f]{0,4}){1,6}:[0-9a-f]{1,4})\b", _ipv6),
     _Rule("ipv4", rf"{_BEFORE}([0-9]{{1,3}}(?:\.[0-9]{{1,3}}){{3}})(?!\w|\.[0-9])", _ipv4),
     _Rule(
@@ -141,10 +162,21 @@ _RULES = [
         rf"{_BEFORE}((?:\([0-9]{{3}}\) ?|[0-9]{{3}}[.-])[0-9]{{3}}[.-][0-9]{{4}}){_AFTER}",
         _phone,
     ),
+    _Rule(
+        "street",
+        rf"{_BEFORE}({_HOUSE} {_STREET_NAME} (?:{'|'.join(_STREET_AFTER)})"
+        rf"|{_HOUSE},? (?i:{'|'.join(_STREET_BEFORE)}) {_STREET_NAME}"
+        rf"|(?i:{'|'.join(_STREET_BEFORE)})\.? {_STREET_NAME},? {_HOUSE}"
+        rf"|[{_UPPER}][^\W\d_]{{1,30}}(?:{'|'.join(STREET_ENDINGS)})\.? {_HOUSE}){_AFTER}",
+        str.lower,
+    ),
 ]
 _PATTERNS = [(rule, re.compile(rule.pattern)) for rule in _RULES]
 # No rule matches in a line without one of these, and none reaches over a line's end.
 _SIGNAL = re.compile("[0-9@=:_-]|AKIA")
+_PRIVATE_KEY = re.compile(
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*+((?:[A-Za-z0-9+/]{40,}+\s++)*[A-Za-z0-9+/]++)"
+)
 
 
 def find_mentions(text: str) -> list[Mention]:
@@ -159,6 +191,8 @@ def find_mentions(text: str) -> list[Mention]:
 
 
 def _formatted(text: str) -> Iterator[Mention]:
+    for key in _PRIVATE_KEY.finditer(text):
+        yield Mention(*key.span(1), "secret", key[1])
     end = 0
     while signal := _SIGNAL.search(text, end):
         start, end = text.rfind("\n", 0, signal.start()) + 1, text.find("\n", signal.end())

@@ -7,6 +7,7 @@ free surrogate is found however crowded a format is.
 
 import hmac
 import ipaddress
+import re
 import string
 import unicodedata
 from collections.abc import Sequence
@@ -18,6 +19,8 @@ from tillhouse.llm.pii_entities import (
     FEMALE_NAME,
     GIVEN_NAMES,
     MALE_NAME,
+    STREET_ENDINGS,
+    STREET_WORDS,
     iban_check_digits,
     luhn_remainder,
 )
@@ -39,6 +42,7 @@ _FAMILY_ENDINGS = "ová ova ov ska ski ова ева ина ская ов ев 
 _ASCII_CLASSES = (string.digits, "abcdef", "ABCDEF", string.ascii_lowercase, string.ascii_uppercase)
 _OCTETS = {1: range(1, 10), 2: range(10, 100), 3: range(100, 256)}
 _IPV6_FOR_DOCUMENTATION = ipaddress.IPv6Address("2001:db8::")
+_WORD = re.compile(r"[^\W\d_]+")
 
 _LISTED_NAME_ATTEMPTS = 2
 # After each so many attempts, a surrogate may be one character longer.
@@ -79,22 +83,30 @@ def surrogate(secret: bytes, kind: str, value: str, attempt: int) -> str:
             return ".".join(str(dice.pick(options)) for options in ranges)
         case "ipv4" | "ipv6":
             return str(_IPV6_FOR_DOCUMENTATION + dice.below(2**96))
-        case "phone" | "national_id" | "secret":
+        case "mac" | "phone" | "national_id" | "secret":
             return _scramble(value + extra, dice)
-    return _name(kind, value, attempt, dice)
+        case "street":
+            return re.sub(r"\w+", lambda word: _street_part(word[0], attempt, dice), value)
+    # A double name stays double, and a particle like the O of O'Brien stays in front.
+    particle = value[:2] if value[1:2] in ("'", "’") else ""
+    parts = value.removeprefix(particle).split("-")
+    return particle + "-".join(_name(kind, part, attempt, dice) for part in parts)
 
 
 def as_written(kind: str, written: str, stand_in: str) -> str:
     """The canonical stand-in with the punctuation and case of one mention."""
-    if kind in ("card", "iban", "national_id", "phone"):
-        characters = iter(stand_in)
-        laid_out = "".join(next(characters) if own.isalnum() else own for own in written)
-        return laid_out + "".join(characters)
     if kind == "secret":
         return stand_in
     if written.isupper():
-        return stand_in.upper()
-    return stand_in.capitalize() if kind in (FEMALE_NAME, MALE_NAME, FAMILY_NAME) else stand_in
+        stand_in = stand_in.upper()
+    if kind in ("card", "iban", "mac", "national_id", "phone"):
+        characters = iter(stand_in)
+        laid_out = "".join(next(characters) if own.isalnum() else own for own in written)
+        return laid_out + "".join(characters)
+    if kind in (FEMALE_NAME, MALE_NAME, FAMILY_NAME, "street"):
+        models = iter(_WORD.findall(written))
+        return _WORD.sub(lambda word: _in_case_of(next(models, ""), word[0]), stand_in)
+    return stand_in
 
 
 def script_of(letter: str) -> str:
@@ -102,17 +114,43 @@ def script_of(letter: str) -> str:
     return unicodedata.name(letter, "").partition(" ")[0]
 
 
+def _in_case_of(model: str, word: str) -> str:
+    if model.isupper():
+        return word.upper()
+    return word.capitalize() if model[:1].isupper() else word
+
+
+def _script_with_sounds(word: str) -> str:
+    return script if (script := script_of(word[0])) in _SOUNDS else "LATIN"
+
+
+def _street_part(word: str, attempt: int, dice: _Dice) -> str:
+    """Another house number or name. What only tells the kind of street stays."""
+    if word in STREET_WORDS:
+        return word
+    if word[0].isdigit():
+        return dice.pick(string.digits[1:]) + _scramble(word[1:], dice)
+    ending = next(filter(word.endswith, STREET_ENDINGS), "")
+    return _made_up_word(word, ending, attempt, dice)
+
+
 def _name(kind: str, value: str, attempt: int, dice: _Dice) -> str:
-    script = script_of(value[0]) if script_of(value[0]) in _SOUNDS else "LATIN"
+    script = _script_with_sounds(value)
     if kind == FAMILY_NAME:
         ending = next(filter(value.endswith, _FAMILY_ENDINGS), "")
     elif attempt < _LISTED_NAME_ATTEMPTS:
         return dice.pick(_listed_names(kind, script))
     else:
         ending = _GIVEN_ENDINGS[kind][script]
-    consonants, vowels = _SOUNDS[script]
-    stem = "".join(dice.pick(consonants) + dice.pick(vowels) for _ in range(2 + attempt // 4))
-    return stem + ("" if ending and ending[0] in consonants else dice.pick(consonants)) + ending
+    return _made_up_word(value, ending, attempt, dice)
+
+
+def _made_up_word(model: str, ending: str, attempt: int, dice: _Dice) -> str:
+    """Alternating sounds in the model's script. The first attempts are as long as the model."""
+    consonants, vowels = _SOUNDS[_script_with_sounds(model)]
+    sounds = (vowels, consonants) if ending and ending[0] in consonants else (consonants, vowels)
+    length = max(len(model) - len(ending), 2) + attempt // 2
+    return "".join(dice.pick(sounds[place % 2]) for place in reversed(range(length))) + ending
 
 
 def _scramble(value: str, dice: _Dice) -> str:
