@@ -50,6 +50,33 @@ def test_exactly_the_items_within_their_budget_are_found(error_rate):
         assert {number: distance for number, distance, *_ in finder.find(text)} == expected
 
 
+def test_the_best_of_several_close_occurrences_is_reported():
+    random = Random(15)
+    for _ in range(150):
+        item, text = "".join(random.choices("aab", k=random.randint(20, 60))), ""
+        for _ in range(4):
+            text += "".join(random.choices("ab", k=random.randint(0, 70)))
+            for letter in item:
+                text += random.choices([letter, "", "c", letter + "b"], [30, 1, 1, 1])[0]
+        distance = plain_distance(item, text)
+        found = [own[1] for own in ItemFinder({item: [1]}, 0.1).find(text)]
+        assert found == ([distance] if distance <= len(item) * 0.1 else [])
+
+
+def test_a_text_that_repeats_part_of_an_item_is_compared_only_a_few_times(monkeypatch):
+    compared = []
+
+    def counting(pattern: str, text: str) -> tuple[int, int]:
+        compared.append(len(text))
+        return best_occurrence(pattern, text)
+
+    monkeypatch.setattr("tillhouse.llm.decontamination.best_occurrence", counting)
+    item, zeros = f"give the rank of the matrix {'0 ' * 80}and say why that follows", "0 " * 5000
+    text = f"{zeros}{item} {zeros}"
+    assert ItemFinder({item: [1]}, 0.1).find(text) == [(1, 0, len(zeros), len(zeros + item))]
+    assert sum(compared) < 10 * len(text)
+
+
 @pytest.mark.parametrize("matching", [Matching(), Matching(block_chars=100)], ids=["one", "blocks"])
 def test_matches_are_located_in_the_original_text(spark, matching):
     shouted, edited = RIVER.upper().replace(" ", "!!\n"), SUM.replace("twelve", "twenty")

@@ -4,13 +4,14 @@ An item that may differ by k edits is cut into k + 1 pieces, so any such occurre
 intact. One automaton finds all pieces of all items in a single pass over a text, and Myers's
 bit-parallel edit distance verifies the surroundings of each hit. The texts are never shuffled.
 
-Verification widens in steps (Navarro and Baeza-Yates, 1999): if j pieces match with under j edits,
-so does one of their halves with fewer edits than it has pieces. A chance hit therefore fails on a
-span of two pieces, long before the whole item is compared, and no occurrence is lost.
+A hit is first tried on a few pieces (Navarro and Baeza-Yates, 1999): if j pieces match with under j
+edits, so does one of their halves with fewer edits than it has pieces. A chance hit therefore fails
+long before the whole item is compared, and no occurrence is lost. One comparison settles all hits
+within an item's length, so the work stays linear even in a text that repeats a piece without end.
 """
 
 import unicodedata
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, cached_property, lru_cache
@@ -29,6 +30,8 @@ from tillhouse.sources.scratch import materialize
 
 _SPACE = ord(" ")
 _CODE_POINTS_WITH_LETTERS = 0x34000
+# A hit is tried on a group of this many pieces, in whole pairs. The last group takes those left.
+_GROUP = 4
 
 
 @dataclass(frozen=True)
@@ -79,23 +82,13 @@ class ItemFinder:
 
     def __init__(self, items: dict[str, list], error_rate: float):
         self._items, self._error_rate = items, error_rate
+        # No piece is this long. Padding a text by it spares every hit a check for the text's start.
+        self._margin = max((len(item) // self._n_pieces(item) for item in items), default=0) + 2
 
     def find(self, original: str) -> list[tuple]:
         """For each item in the text: its id, its least distance, and where that occurrence lies."""
         text, kept = fold(original)
-        best, verified = {}, set()
-        for last, holders in self._automaton.iter(text):
-            for item, n_pieces, piece, piece_end, (start, end, front, back) in holders:
-                origin = last + 1 - piece_end
-                beside = text[max(0, origin + start - 1) : max(0, origin + end + 1)]
-                if front not in beside and back not in beside:
-                    continue
-                if (item, origin) in verified or (item in best and best[item][0] == 0):
-                    continue
-                if found := _verify(text, origin, item, n_pieces, piece):
-                    verified.add((item, origin))
-                    best[item] = min(found, best.get(item, found))
-
+        best = self._best_occurrences(text)
         positions = _original_positions(original, kept) if best else None
         matches = []
         for item, (distance, end) in best.items():
@@ -105,14 +98,38 @@ class ItemFinder:
             matches += [(item_id, distance, *span) for item_id in self._items[item]]
         return matches
 
+    def _n_pieces(self, item: str) -> int:
+        return int(len(item) * self._error_rate) + 1
+
+    def _best_occurrences(self, text: str) -> dict[str, tuple[int, int]]:
+        """The least distance and its first end, for each item that is within its budget."""
+        best, settled, n_trials = {}, {}, Counter()
+        padded = " " * self._margin + text
+        for last, holders in self._automaton.iter(text):
+            for item, n_pieces, piece, piece_end, (start, end, front, back) in holders:
+                beside = padded[last + start : last + end]
+                if (front not in beside and back not in beside) or last < settled.get(item, 0):
+                    continue
+                # After as many trials as it has pieces, comparing the whole item is cheaper.
+                n_trials[item] += 1
+                origin = last + 1 - piece_end
+                if n_trials[item] > n_pieces or _passes(text, origin, item, n_pieces, piece):
+                    reach = len(item) + n_pieces
+                    left, settled[item], n_trials[item] = max(0, last - reach), last + reach, 0
+                    distance, found = best_occurrence(item, text[left : last + 2 * reach])
+                    if distance < best.get(item, (n_pieces,))[0]:
+                        best[item] = distance, left + found
+        return best
+
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
         holders = defaultdict(list)
         for item in self._items:
-            n_pieces = int(len(item) * self._error_rate) + 1
+            n_pieces = self._n_pieces(item)
             spans = list(pairwise(len(item) * cut // n_pieces for cut in range(n_pieces + 1)))
             for piece, (start, end) in enumerate(spans):
-                partner = _halved(item, *spans[piece ^ 1] if piece ^ 1 < n_pieces else (0, 0))
+                paired = spans[piece ^ 1] if piece ^ 1 < n_pieces else (end, end)
+                partner = _halved(item, *paired, self._margin + 1 - end)
                 holders[item[start:end]].append((item, n_pieces, piece, end, partner))
         automaton = ahocorasick.Automaton()
         for piece, own in holders.items():
@@ -199,27 +216,24 @@ def _item_blocks(benchmark: DataFrame, matching: Matching) -> Iterator[dict[str,
             yield dict(ids)
 
 
-def _halved(item: str, start: int, end: int) -> tuple[int, int, str, str]:
-    """A piece's span and halves. Beside an intact piece it has one edit, which spares a half."""
+def _halved(item: str, start: int, end: int, shift: int) -> tuple[int, int, str, str]:
+    """Where a piece may lie, and its halves. Beside an intact piece, one edit spares a half."""
     middle = (start + end) // 2
-    return start, end, item[start:middle], item[middle:end]
+    return start + shift - 1, end + shift + 1, item[start:middle], item[middle:end]
 
 
-def _verify(text: str, origin: int, item: str, n_pieces: int, piece: int) -> tuple | None:
-    """Distance and end of the item, if it starts near ``origin`` as an intact piece suggests."""
-    width = 2
-    while True:
-        first = piece - piece % width
-        stop = min(first + width, n_pieces)
+def _passes(text: str, origin: int, item: str, n_pieces: int, piece: int) -> bool:
+    """Whether the pieces around an intact one fit too, if the item starts near ``origin``."""
+    pair, last_group = piece - piece % 2, max(0, n_pieces - n_pieces % _GROUP - _GROUP)
+    group = min(piece - piece % _GROUP, last_group)
+    group_stop = n_pieces if group == last_group else group + _GROUP
+    for first, stop in (pair, min(pair + 2, n_pieces)), (group, group_stop):
         start, end = len(item) * first // n_pieces, len(item) * stop // n_pieces
         budget = stop - first - 1
-        left = max(0, origin + start - budget)
-        distance, found = best_occurrence(item[start:end], text[left : origin + end + budget])
-        if distance > budget:
-            return None
-        if width >= n_pieces:
-            return distance, left + found
-        width *= 2
+        around = text[max(0, origin + start - budget) : max(0, origin + end + budget)]
+        if best_occurrence(item[start:end], around)[0] > budget:
+            return False
+    return True
 
 
 def _original_positions(original: str, kept: np.ndarray) -> np.ndarray:
