@@ -120,6 +120,15 @@ def test_one_line_records_are_read_by_their_own_header_without_a_shuffle(spark,
     assert "partitioning" not in rows._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("texts", [["x\na\nb\n"], ["source_row,x\n2,b\n", "source_row,x\n1,a\n"]])
+def test_files_of_one_layout_are_read_without_a_join(spark, tmp_path, texts):
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.csv").write_text(text)
+    rows = read_csv(spark, str(tmp_path), ["x", "absent"])
+    assert in_file_order(rows) == [("a", None), ("b", None)]
+    assert "Join" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("cell", ["1", '"1\n1"'])
 def test_a_record_longer_than_the_header_is_refused(spark, tmp_path, cell):
     (tmp_path / "t.csv").write_text(f"x,y\n{cell},2\n3,4,50\n")
