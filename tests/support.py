@@ -183,6 +183,12 @@ def rows_scanned(collected: DataFrame) -> int:
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
+def rows_shuffled(collected: DataFrame) -> list[int]:
+    """How many rows each shuffle of a frame moved when it was collected."""
+    shuffles = (own for own in executed_steps(collected) if own.nodeName() == "Exchange")
+    return [shuffle.metrics().apply("shuffleRecordsWritten").value() for shuffle in shuffles]
+
+
 def run_sql(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives for ``sql`` over a folder of exports."""
     connection = duckdb.connect()

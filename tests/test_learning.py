@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, layers_with, run_sql, values
+from tests.support import assert_same_rows, layers_with, rows_shuffled, run_sql, values
 from tillhouse.learning import (
     categories,
     cities,
@@ -223,6 +223,25 @@ def test_recommendations_equal_scoring_every_product_for_every_buyer(spark, mess
     assert_same_rows(values(found, "customer_unique_id", "position", "product_id"), expected)
 
 
+def random_sales(spark):
+    """A hundred buyers with six purchases each, the last of them at the cutoff."""
+    return spark.range(600, numPartitions=2).selectExpr(
+        "string(id % 100) customer_unique_id",
+        "string(id % 200) order_id",
+        "string(pmod(hash(id), 80)) product_id",
+        "nullif(string(pmod(hash(id), 4)), '0') product_category_name",
+        f"date_sub(date'{CUTOFF}', int(id < 500)) date_id",
+    )
+
+
+def test_offers_are_cut_to_the_best_without_being_shuffled(spark):
+    found = recommendations.recommend(random_sales(spark))
+    suggestions = found.collect()
+    assert max(rows_shuffled(found)) < len(suggestions) == 1_000
+    mostly_paged = recommendations.recommend(random_sales(spark), few_purchases=5)
+    assert_same_rows(mostly_paged.collect(), suggestions)
+
+
 def test_the_baseline_skips_the_best_sellers_that_a_buyer_owns(spark):
     past = {"ann": "a", "bo": "ab", "cy": "abc", "di": "a"}
     rows = [(who, who, product, "all", date(2023, 1, 1)) for who in past for product in past[who]]

@@ -20,7 +20,14 @@ from tillhouse.functions.cells import is_filled
 from tillhouse.functions.money import ratio
 from tillhouse.marts.buyers import BUYER
 from tillhouse.operators.cooccurrence import repeated_pairs
-from tillhouse.operators.joins import join_on, join_salted, salts
+from tillhouse.operators.joins import (
+    BROADCAST_LIMIT_BYTES,
+    broadcast_if_small,
+    join_on,
+    join_salted,
+    measured_bytes,
+    salts,
+)
 from tillhouse.operators.ordered import running_totals
 from tillhouse.operators.reshape import as_rows, record
 from tillhouse.sources.scratch import materialize
@@ -34,30 +41,40 @@ SMOOTHING = 10
 _LIST = ("reason", "because_of")
 _FIRST_PAGE = 16
 
+# A buyer with more purchases than this is scored by many tasks instead of one.
+FEW_PURCHASES = 128
 
-def recommend(sales: DataFrame, per_buyer: int = 10) -> DataFrame:
+# A purchase leads to some twenty offers inside its task, which the shuffle's size doesn't show.
+_PURCHASES_PER_TASK = 25_000
+
+
+def recommend(
+    sales: DataFrame, per_buyer: int = 10, few_purchases: int = FEW_PURCHASES
+) -> DataFrame:
     """Each buyer's suggestions in order, with their score and the list that they came from.
 
     ``sales`` has ``customer_unique_id`` and ``product_category_name``.
+
+    Most offers come from the heads of the few lists that all buyers share. These are broadcast, so
+    that a buyer's offers are made, compared and cut to the best in one task, and never shuffled.
+    Buyers with more than ``few_purchases`` are joined to their lists page by page instead, and so
+    is everybody if the shared heads are too large. Both ways give the same rows.
     """
     purchases = materialize(sales.select(BUYER, "order_id", "product_id", CATEGORY).distinct())
-    owned = purchases.where(is_filled(F.col(BUYER))).drop("order_id").distinct()
-    best_first = [F.desc("score"), F.col("product_id")]
-    entries = running_totals(ranked_lists(purchases), best_first, {"entries": F.lit(1)}, _LIST)
-    candidates = read_lists(owned, entries, per_buyer).select(
-        BUYER, "product_id", F.struct("score", *_LIST).alias("offer")
-    )
-    # An owned product joins in without an offer, and so strikes itself out in the same aggregate.
-    return (
-        candidates.unionByName(owned.drop(CATEGORY), allowMissingColumns=True)
-        .groupBy(BUYER, "product_id")
-        .agg(F.max("offer").alias("offer"), F.bool_or(F.col("offer").isNull()).alias("is_owned"))
-        .where(~F.col("is_owned"))
-        .select(BUYER, "product_id", "offer.*")
-        .withColumn("position", F.row_number().over(Window.partitionBy(BUYER).orderBy(*best_first)))
-        .where(F.col("position") <= per_buyer)
-        .select(BUYER, "position", "product_id", "score", *_LIST)
-    )
+    bought = purchases.where(is_filled(F.col(BUYER))).drop("order_id")
+    lists = ranked_lists(purchases)
+    entries = materialize(running_totals(lists, _best_first(), {"entries": F.lit(1)}, _LIST))
+    leading = entries.where(F.col("running_entries") <= few_purchases + per_buyer)
+    if measured_bytes(leading.where(F.col("reason") != TOGETHER)) > BROADCAST_LIMIT_BYTES:
+        return _best_offers(_paged_offers(bought, entries, per_buyer), per_buyer)
+
+    frequent = bought.groupBy(BUYER).count().where(F.col("count") > few_purchases)
+    frequent = broadcast_if_small(materialize(frequent.select(BUYER)))
+    few, many = (join_on(bought, frequent, BUYER, how) for how in ("anti", "semi"))
+    n_cores = sales.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(n_cores, purchases.count() // _PURCHASES_PER_TASK)
+    in_place = _best_offers(_offers_in_place(few, leading, per_buyer, n_tasks), per_buyer)
+    return in_place.unionByName(_best_offers(_paged_offers(many, entries, per_buyer), per_buyer))
 
 
 def ranked_lists(purchases: DataFrame) -> DataFrame:
@@ -150,6 +167,62 @@ def read_lists(owned: DataFrame, entries: DataFrame, per_buyer: int) -> DataFram
     return join_salted(pages, wanted, page, BUYER).where(position <= depth)
 
 
+def _paged_offers(bought: DataFrame, entries: DataFrame, per_buyer: int) -> DataFrame:
+    """The buyers' offers and own products, spread over all tasks."""
+    owned = bought.distinct()
+    offers = read_lists(owned, entries, per_buyer).select(BUYER, "product_id", "score", *_LIST)
+    return offers.unionByName(owned.drop(CATEGORY), allowMissingColumns=True)
+
+
+def _offers_in_place(
+    bought: DataFrame, leading: DataFrame, per_buyer: int, n_tasks: int
+) -> DataFrame:
+    """The rows of ``_paged_offers``, made in the task that holds their buyer."""
+    in_order = F.sort_array(F.collect_list(F.struct("running_entries", "product_id", "score")))
+    head = F.transform(in_order, lambda entry: entry.dropFields("running_entries"))
+    heads, is_shared = leading.groupBy(*_LIST).agg(head.alias("head")), F.col("reason") != TOGETHER
+    partners = heads.where(~is_shared).select(F.col("because_of").alias("product_id"), "head")
+    shared = F.broadcast(heads.where(is_shared).withColumnRenamed("head", "shared_head"))
+
+    depth = (F.count("*").over(Window.partitionBy(BUYER)) + max(per_buyer, 0)).cast("int")
+    owned = bought.repartition(BUYER).distinct().withColumn("depth", depth)
+    itself = F.array(record(product_id=F.col("product_id"), score=None))
+    leads = [
+        record(reason=TOGETHER, because_of=F.col("product_id"), head=F.col("head")),
+        record(reason=SAME_CATEGORY, because_of=F.col(CATEGORY), head=None),
+        record(reason=BEST_SELLER, because_of=None, head=None),
+        record(reason=None, because_of=None, head=itself),
+    ]
+    followed = (
+        join_on(owned, partners, "product_id", "left")
+        .withColumn("head", F.slice("head", 1, F.col("depth")))
+        .repartition(n_tasks, BUYER)
+        .select(BUYER, "depth", as_rows(leads))
+        .distinct()
+    )
+    offers = F.inline(F.coalesce("head", F.slice("shared_head", 1, F.col("depth"))))
+    return join_on(followed, shared, _LIST, "left").select(BUYER, offers, *_LIST)
+
+
+def _best_offers(offers: DataFrame, per_buyer: int) -> DataFrame:
+    # An owned product comes without a reason, and so strikes itself out in the same aggregate.
+    best, is_owned = F.max(F.struct("score", *_LIST)), F.bool_or(F.isnull("reason"))
+    position = F.row_number().over(Window.partitionBy(BUYER).orderBy(*_best_first()))
+    return (
+        offers.groupBy(BUYER, "product_id")
+        .agg(best.alias("offer"), is_owned.alias("is_owned"))
+        .where(~F.col("is_owned"))
+        .select(BUYER, "product_id", "offer.*")
+        .withColumn("position", position)
+        .where(F.col("position") <= per_buyer)
+        .select(BUYER, "position", "product_id", "score", *_LIST)
+    )
+
+
+def _best_first() -> list[Column]:
+    return [F.desc("score"), F.col("product_id")]
+
+
 def _probability(hits: Column, trials: Column) -> Column:
     return hits / (trials + SMOOTHING)
 
