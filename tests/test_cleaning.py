@@ -4,7 +4,7 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import items, layers_with, payments, raw_table, values
+from tests.support import items, layers_with, payments, raw_table, rows_shuffled, values
 from tillhouse.plans import cleaning, cleaning_audit, queries
 from tillhouse.plans.layers import open_layers
 from tillhouse.schemas import CLEAN_TABLES
@@ -139,3 +139,10 @@ def test_null_and_empty_text_conflict_but_plain_repeats_do_not(spark):
     raw = raw_table(spark, "sellers", changes)
     conflicts = cleaning_audit.conflicting_duplicates(raw, "sellers")
     assert values(conflicts) == [("raw.sellers", 1, 2, 2, "seller_city")]
+
+
+def test_the_clean_layer_shuffles_only_the_rows_of_repeated_keys(spark):
+    raw = layers_with(spark, order_items=[*items(*["5"] * 200), {"price": "9"}]).raw
+    rows = cleaning.clean_layer(raw)["order_items"]
+    assert [row.price for row in rows.collect()] == [5] * 200
+    assert sum(rows_shuffled(rows)) <= 2

@@ -12,6 +12,7 @@ from tests.support import assert_same_rows, settings, values
 from tillhouse.operators import cooccurrence
 from tillhouse.operators.changes import changes_between
 from tillhouse.operators.components import connected_components
+from tillhouse.operators.dedup import keep_first_stored
 from tillhouse.operators.joins import broadcast_if_small, join_children, join_on, join_salted, salts
 from tillhouse.operators.ordered import running_totals, with_previous
 from tillhouse.operators.quantiles import distribution, quantile
@@ -204,3 +205,11 @@ def test_crowded_children_are_joined_as_by_a_plain_left_join(spark):
         for child in [number for own, number in children if own == key] or [None]
     ]
     assert_same_rows(joined.collect(), expected)
+
+
+@pytest.mark.parametrize("limit_bytes", [0, 10_000])
+def test_stored_rows_keep_their_first_although_key_hashes_collide(spark, limit_bytes):
+    # Spark's hash passes over nulls, so the first two keys have the same one.
+    firsts = [(None, 1, 1), (1, None, 2), (None, None, 3), (2, 2, 4)]
+    rows = spark.createDataFrame([(None, None, 9), (1, None, 8), *firsts], "a int, b int, rank int")
+    assert_same_rows(keep_first_stored(rows, ["a", "b"], "rank", limit_bytes).collect(), firsts)

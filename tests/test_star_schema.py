@@ -4,10 +4,11 @@ from datetime import date
 
 import pytest
 
-from tests.support import items, layers_with, payments, values
+from tests.support import items, layers_with, payments, rows_shuffled, settings, values
 from tillhouse.plans import dimensions, fact
 from tillhouse.plans.layers import star_schema
 from tillhouse.schemas import DWH_TABLES
+from tillhouse.sources.scratch import materialize
 
 PURCHASED = "order_purchase_timestamp"
 DELIVERED = "order_delivered_customer_date"
@@ -139,3 +140,24 @@ def test_fact_needs_only_the_keys_of_its_dimensions(spark):
     clean["products"] = clean["products"].select("product_id")
     clean["customers"] = clean["customers"].select("customer_id")
     assert values(fact.fact_sales(clean), "item_price", ALLOCATED) == [(40.0, 46.0)]
+
+
+def test_stored_items_are_shuffled_once_and_give_the_same_fact(spark):
+    odd = [{"order_item_id": "", "product_id": None}, {"order_item_id": "-1", "product_id": "x"}]
+    clean = layers_with(
+        spark,
+        orders=[{}, {"order_id": "B"}, {"order_id": "C", "customer_id": "x"}, {"order_id": "D"}],
+        order_items=[
+            *items(*["2"] * 300),
+            *odd,
+            *items(*["3"] * 200, "?", order_id="B"),
+            *({"order_id": order_id} for order_id in "CDE"),
+        ],
+        order_payments=[{"order_id": order_id} for order_id in "ABCE"],
+    ).clean
+    stored = {name: materialize(rows) for name, rows in clean.items()}
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rows = star_schema(stored, stored=True)["fact_sales"]
+        assert len(rows.collect()) == 501
+    assert sum(rows_shuffled(rows)) < 700
+    assert values(rows) == values(fact.fact_sales(stored))
