@@ -185,6 +185,26 @@ def test_updates_reach_every_table_even_after_a_crash(spark, filled, tmp_path, m
     assert data_files(Path(filled.root, "dwh/dim_customer")) == untouched
 
 
+def test_a_batch_that_is_run_again_after_a_crash_rewrites_tables_once(spark, filled, monkeypatch):
+    replace_months, attempts = MonthlyTable.replace_months, []
+
+    def fail_at_first(table, rows, months):
+        attempts.append(Path(table.path).name)
+        if len(attempts) == 1:
+            raise OSError("staged crash")
+        replace_months(table, rows, months)
+
+    monkeypatch.setattr(MonthlyTable, "replace_months", fail_at_first)
+    batch = raw_table(spark, "order_updates", [{"order_status": "canceled"}])
+    with pytest.raises(OSError, match="staged"):
+        update_warehouse(filled, batch)
+    update_warehouse(filled, batch)
+
+    assert attempts[1:] == ["fact_sales", "dim_order", "orders"]
+    assert values(filled.read("clean", "orders"), "order_status") == ["canceled"]
+    assert values(filled.fact.read(), "is_canceled") == [True, True]
+
+
 def test_all_three_layers_can_live_in_a_database(delivery, refreshed, database):
     assert cli.main(["refresh", delivery, database.url, "--option", "batchsize=50"]) == 0
     assert values(control_totals(database)) == values(control_totals(refreshed))
