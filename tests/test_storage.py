@@ -90,6 +90,14 @@ def test_a_small_batch_reads_a_small_share_of_a_large_table(spark, keyed):
     assert table.read().count() == 89_999
 
 
+def test_a_large_batch_is_written_once_straight_into_buckets(spark, keyed):
+    table, rows = replace(keyed, bucket_bytes=30_000), spark.range(5_000)
+    for _ in range(2):
+        assert table.write(rows.selectExpr("id k", "xxhash64(id) v"), 0).count() == 5_000
+    (part,) = Path(table.folder).iterdir()
+    assert len(list(part.glob("_bucket=*"))) > 1
+
+
 def test_a_table_releases_only_the_superseded_folders_that_it_wrote(spark, keyed):
     keyed.write(spark.sql("SELECT 1L k, 0L v"), 0)
     later_run = replace(keyed)

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tillhouse.operators.changes import CHANGE, DELETE, changes_between
 from tillhouse.operators.reshape import union_all
 from tillhouse.plans.cleaning import RULES, earliness, typed_rows
-from tillhouse.plans.fact import fact_sales
+from tillhouse.plans.fact import fact_sales_of_stored
 from tillhouse.schemas import CLEAN_TABLES, FACT_COLUMNS, ITEM_KEY, POSITION
 from tillhouse.session import in_parallel, persisted
+from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.scratch import materialize
 from tillhouse.streaming.job import StreamJob
 
@@ -44,20 +45,29 @@ class LiveSales(StreamJob):
         return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tagged)
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # The first batch, usually the whole backlog, is all that is stored and needs no lookups.
+        is_first = all(table.starts_at(batch_id) for table in self.inputs.values())
+
         def merge(name: str) -> DataFrame:
             rows = batch.where(F.col(name).isNotNull()).select(f"{name}.*")
-            return self.inputs[name].merge(rows, earliness(), batch_id).select("order_id")
+            return self.inputs[name].merge(rows, earliness(), batch_id)
 
         def gather(name: str) -> DataFrame:
+            if is_first:
+                return merged[name].drop(POSITION)
             return materialize(self.inputs[name].lookup(touched).drop(POSITION))
 
+        def known(keys: KeyedTable, rows: DataFrame) -> DataFrame:
+            return keys.read() if is_first else keys.lookup(rows.select(*keys.key).distinct())
+
         with persisted(batch):
-            touched = union_all(in_parallel(self.spark, merge, self.inputs).values()).distinct()
+            merged = in_parallel(self.spark, merge, self.inputs)
+        touched = union_all(rows.select("order_id") for rows in merged.values()).distinct()
         with persisted(touched):
             held = in_parallel(self.spark, gather, self.inputs)
-            products = self.products.lookup(held["order_items"].select("product_id").distinct())
-            customers = self.customers.lookup(held["orders"].select("customer_id").distinct())
-            rebuilt = fact_sales({**held, "products": products, "customers": customers})
+            products = known(self.products, held["order_items"])
+            customers = known(self.customers, held["orders"])
+            rebuilt = fact_sales_of_stored({**held, "products": products, "customers": customers})
             changes = changes_between(self.fact.lookup(touched, batch_id), rebuilt, ITEM_KEY)
             self.fact.write(changes, batch_id, deleted=F.col(CHANGE) == DELETE)
 
