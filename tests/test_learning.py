@@ -242,6 +242,12 @@ def test_offers_are_cut_to_the_best_without_being_shuffled(spark):
     assert_same_rows(mostly_paged.collect(), suggestions)
 
 
+def test_the_backtest_shuffles_no_more_than_the_final_suggestions(spark):
+    result = recommendations.backtest(random_sales(spark), CUTOFF)
+    assert result.collect()[0].n_buyers > 80
+    assert max(rows_shuffled(result)) <= 1_000
+
+
 def test_the_baseline_skips_the_best_sellers_that_a_buyer_owns(spark):
     past = {"ann": "a", "bo": "ab", "cy": "abc", "di": "a"}
     rows = [(who, who, product, "all", date(2023, 1, 1)) for who in past for product in past[who]]
