@@ -113,6 +113,13 @@ def test_a_gate_protects_its_own_layer_and_later_ones(filled, tmp_path, fault, k
     assert all(row.replaced != row.table_name.startswith(tuple(kept)) for row in report)
 
 
+def test_reloaded_and_surviving_layers_are_stored_compactly(filled, tmp_path):
+    with pytest.raises(DataQualityError):
+        refresh(write_delivery(tmp_path / "csv", orders=None), filled)
+    stored = [pq.read_metadata(path) for path, _ in data_files(Path(filled.root))]
+    assert {file.row_group(0).column(0).compression for file in stored if file.num_rows} == {"ZSTD"}
+
+
 def test_a_bad_header_stops_the_refresh_before_anything_is_replaced(filled, tmp_path):
     faulty = write_delivery(tmp_path / "csv")
     Path(faulty, "sellers.csv").write_text("seller_id,town\nshop,vila nova\n")
