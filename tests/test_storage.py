@@ -138,6 +138,13 @@ def test_monthly_table_touches_only_the_months_it_is_given(spark, tmp_path):
     assert data_files(tmp_path / "month=2024-01-01") < first_load
 
 
+def test_a_monthly_table_is_replaced_by_the_tasks_that_hold_its_rows(spark, tmp_path):
+    rows = spark.range(4, numPartitions=2).select(F.lit(MARCH).alias("day"), "id")
+    MonthlyTable(spark, str(tmp_path), {"day": "date", "id": "bigint"}, "day").replace(rows)
+    by_file = [values(spark.read.parquet(str(path)), "id") for path, _ in data_files(tmp_path)]
+    assert sorted(by_file) == [[0, 1], [2, 3]]
+
+
 def test_registered_tables_follow_a_reload_and_are_not_taken_over(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "it's here"))
     for purchased in ("2024-01-09", "2024-02-09"):
