@@ -146,3 +146,12 @@ def test_the_clean_layer_shuffles_only_the_rows_of_repeated_keys(spark):
     rows = cleaning.clean_layer(raw)["order_items"]
     assert [row.price for row in rows.collect()] == [5] * 200
     assert sum(rows_shuffled(rows)) <= 2
+
+
+def test_time_formats_reach_shuffled_and_unshuffled_rows_alike(spark):
+    times = [("A", "01/02/2023"), ("B", "02/02/2023"), ("B", "03/02/2023")]
+    orders = [{"order_id": order_id, "order_purchase_timestamp": time} for order_id, time in times]
+    rows = cleaning.clean_layer(layers_with(spark, orders=orders).raw, ["DD/MM/YYYY"])["orders"]
+    purchased = {row.order_id: row.order_purchase_timestamp for row in rows.collect()}
+    assert purchased == {"A": datetime(2023, 2, 1), "B": datetime(2023, 2, 2)}
+    assert sum(rows_shuffled(rows)) <= 2
