@@ -189,6 +189,12 @@ def rows_shuffled(collected: DataFrame) -> list[int]:
     return [shuffle.metrics().apply("shuffleRecordsWritten").value() for shuffle in shuffles]
 
 
+def columns_shuffled(collected: DataFrame) -> list[set[str]]:
+    """The columns that each shuffle of a frame moved when it was collected."""
+    shuffles = (own for own in executed_steps(collected) if own.nodeName() == "Exchange")
+    return [set(shuffle.schema().fieldNames()) for shuffle in shuffles]
+
+
 def run_sql(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives for ``sql`` over a folder of exports."""
     connection = duckdb.connect()

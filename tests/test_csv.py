@@ -8,7 +8,7 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows, export_path, raw_table, settings, values
+from tests.support import assert_same_rows, export_path, raw_table, rows_shuffled, settings, values
 from tillhouse.functions.cells import NULL_WORDS
 from tillhouse.jobs.ingest import ingest_feed
 from tillhouse.jobs.queries import ingest_review_files
@@ -80,6 +80,39 @@ def test_compressed_files_and_short_records_are_read(spark, tmp_path):
     assert in_file_order(rows) == [("1", "2"), ("3", None)]
 
 
+@pytest.mark.parametrize("n_splits", [1, 9])
+def test_gzipped_lines_are_joined_without_a_copy_or_a_shuffle(spark, tmp_path, n_splits):
+    random, expected = Random(5), []
+    for number, (n_records, line_end) in enumerate([(30, "\n"), (0, "\n"), (300, "\r\n")]):
+        records = [random.choices([*CELLS, "long\n" * 20], k=3) for _ in range(n_records)]
+        text = as_csv([["y", "other\nname", "x"], *records], lineterminator=line_end)
+        padded = f"{line_end * 9}{text}{line_end}"
+        (tmp_path / f"{number}.csv.gz").write_bytes(gzip.compress(padded.encode()))
+        expected += [(stored(x), stored(y)) for y, _, x in records]
+    with split_into(spark, n_splits):
+        rows = read_csv(spark, str(tmp_path), ["x", "y"])
+        assert in_file_order(rows) == expected
+    assert rows_shuffled(rows) == []
+    assert {file.rpartition(".")[2] for file in rows.inputFiles()} == {"gz"}
+
+
+def test_a_quote_left_open_in_a_gzipped_file_is_not_closed_by_the_next_file(spark, tmp_path):
+    for name in "ab":
+        (tmp_path / f"{name}.csv.gz").write_bytes(gzip.compress(b'x\n"1\n2"\n"3\n4\n'))
+    with split_into(spark, 1), pytest.raises(BrokenQuotingError, match="a.csv.gz.*never closed"):
+        read_csv(spark, str(tmp_path), ["x"])
+
+
+def test_a_gzipped_record_of_several_lines_may_just_reach_the_limit(spark, tmp_path):
+    cell = "é\n" * 20
+    (tmp_path / "t.csv.gz").write_bytes(gzip.compress(f'x\n"{cell}"\n{"a" * 99}'.encode()))
+    with split_into(spark, 1):
+        rows = read_csv(spark, str(tmp_path), ["x"], max_record_bytes=62)
+        assert in_file_order(rows) == [(cell,), ("a" * 99,)]
+        with pytest.raises(Exception, match="a record is too long"):
+            read_csv(spark, str(tmp_path), ["x"], max_record_bytes=61).collect()
+
+
 @pytest.mark.parametrize("content", [None, "", "x,y\n"])
 def test_missing_and_empty_files_give_an_empty_table(spark, tmp_path, caplog, content):
     if content is not None:

@@ -4,7 +4,15 @@ from datetime import date
 
 import pytest
 
-from tests.support import items, layers_with, payments, rows_shuffled, settings, values
+from tests.support import (
+    columns_shuffled,
+    items,
+    layers_with,
+    payments,
+    rows_shuffled,
+    settings,
+    values,
+)
 from tillhouse.plans import dimensions, fact
 from tillhouse.plans.layers import star_schema
 from tillhouse.schemas import DWH_TABLES
@@ -161,3 +169,13 @@ def test_stored_items_are_shuffled_once_and_give_the_same_fact(spark):
         assert len(rows.collect()) == 501
     assert sum(rows_shuffled(rows)) < 700
     assert values(rows) == values(fact.fact_sales(stored))
+
+
+def test_stored_orders_are_shuffled_without_their_status_and_times(spark):
+    stored = {name: materialize(rows) for name, rows in layers_with(spark).clean.items()}
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rows = fact.fact_sales_of_stored(stored)
+        assert len(rows.collect()) == 1
+    moved = set().union(*columns_shuffled(rows))
+    assert "date_id" in moved
+    assert not moved & {"order_status", PURCHASED, DELIVERED}
