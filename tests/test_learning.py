@@ -8,7 +8,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, layers_with, rows_shuffled, run_sql, values
+from tests.support import (
+    assert_same_rows,
+    columns_shuffled,
+    layers_with,
+    rows_shuffled,
+    run_sql,
+    settings,
+    values,
+)
 from tillhouse.learning import (
     categories,
     cities,
@@ -248,6 +256,23 @@ def test_the_backtest_shuffles_no_more_than_the_final_suggestions(spark):
     assert max(rows_shuffled(result)) <= 1_000
 
 
+def test_the_backtest_shuffles_only_the_suggestions_of_buyers_who_return(spark):
+    sales = random_sales(spark).where(f"date_id < '{CUTOFF}' OR int(customer_unique_id) < 10")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = recommendations.backtest(sales, CUTOFF)
+        assert 5 < result.collect()[0].n_buyers <= 10
+    assert max(rows_shuffled(result)) <= sales.count()
+
+
+def test_purchases_are_gathered_without_shuffling_sellers_and_freight(spark, messy_exports):
+    columns = ("customer_unique_id", "product_category_name", "order_id", "product_id", "date_id")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rows = open_layers(spark, messy_exports, rescan=True).sales(*columns[:2]).select(*columns)
+        found = rows.collect()
+    assert not set().union(*columns_shuffled(rows)) & {"seller_id", "freight_value"}
+    assert_same_rows(found, values(open_layers(spark, messy_exports).sales(*columns[:2]), *columns))
+
+
 def test_the_baseline_skips_the_best_sellers_that_a_buyer_owns(spark):
     past = {"ann": "a", "bo": "ab", "cy": "abc", "di": "a"}
     rows = [(who, who, product, "all", date(2023, 1, 1)) for who in past for product in past[who]]

@@ -103,7 +103,7 @@ def sales_by_city(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _purchases(spark: SparkSession, folder: str) -> DataFrame:
-    return open_layers(spark, folder).sales(BUYER, "product_category_name")
+    return open_layers(spark, folder, rescan=True).sales(BUYER, "product_category_name")
 
 
 def _model_folder(spark: SparkSession, target: str | None) -> ModelFolder:

@@ -29,7 +29,7 @@ from tillhouse.operators.joins import (
     salts,
 )
 from tillhouse.operators.ordered import running_totals
-from tillhouse.operators.reshape import as_rows, record
+from tillhouse.operators.reshape import as_rows, record, union_all
 from tillhouse.sources.scratch import materialize
 
 CATEGORY = "product_category_name"
@@ -62,23 +62,28 @@ def recommend(
     """
     purchases = materialize(sales.select(BUYER, "order_id", "product_id", CATEGORY).distinct())
     bought = purchases.where(is_filled(F.col(BUYER))).drop("order_id")
-    lists = ranked_lists(purchases)
+    frequent = bought.groupBy(BUYER).count().where(F.col("count") > few_purchases)
+    frequent = broadcast_if_small(materialize(frequent.select(BUYER)))
+    few, many = (join_on(bought, frequent, BUYER, how) for how in ("anti", "semi"))
+    lists = ranked_lists(purchases, _loyalty(few.repartition(BUYER), many))
     entries = materialize(running_totals(lists, _best_first(), {"entries": F.lit(1)}, _LIST))
     leading = entries.where(F.col("running_entries") <= few_purchases + per_buyer)
     if measured_bytes(leading.where(F.col("reason") != TOGETHER)) > BROADCAST_LIMIT_BYTES:
         return _best_offers(_paged_offers(bought, entries, per_buyer), per_buyer)
 
-    frequent = bought.groupBy(BUYER).count().where(F.col("count") > few_purchases)
-    frequent = broadcast_if_small(materialize(frequent.select(BUYER)))
-    few, many = (join_on(bought, frequent, BUYER, how) for how in ("anti", "semi"))
     n_cores = sales.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(n_cores, purchases.count() // _PURCHASES_PER_TASK)
     in_place = _best_offers(_offers_in_place(few, leading, per_buyer, n_tasks), per_buyer)
     return in_place.unionByName(_best_offers(_paged_offers(many, entries, per_buyer), per_buyer))
 
 
-def ranked_lists(purchases: DataFrame) -> DataFrame:
-    """All lists, as rows of ``reason``, ``because_of``, ``product_id`` and ``score``."""
+def ranked_lists(purchases: DataFrame, loyalty: float | None = None) -> DataFrame:
+    """All lists, as rows of ``reason``, ``because_of``, ``product_id`` and ``score``.
+
+    ``loyalty`` is how often buyers stay in a category. It is measured here unless it is given.
+    """
+    if loyalty is None:
+        loyalty = _loyalty(purchases.where(is_filled(F.col(BUYER))))
     products = purchases.groupBy("product_id", CATEGORY).agg(F.count("*").alias("n_baskets"))
     both_ways = (
         record(because_of=F.col(one), product_id=F.col(other)) for one, other in ("ab", "ba")
@@ -96,7 +101,7 @@ def ranked_lists(purchases: DataFrame) -> DataFrame:
     )
 
     categories = purchases.groupBy(CATEGORY).agg(F.count("*").alias("in_category"))
-    in_category = _probability(F.col("n_baskets"), F.col("in_category")) * _loyalty(purchases)
+    in_category = _probability(F.col("n_baskets"), F.col("in_category")) * loyalty
     in_shop = _probability(F.col("n_baskets"), F.lit(purchases.count()))
     popular = as_rows(
         [
@@ -116,10 +121,15 @@ def backtest(sales: DataFrame, cutoff: date, per_buyer: int = 10) -> DataFrame:
     sales = materialize(sales.select(BUYER, "order_id", "product_id", CATEGORY, "date_id"))
     past = sales.where(F.col("date_id") < cutoff)
     pair = [BUYER, "product_id"]
-    bought = sales.where(is_filled(F.col(BUYER))).groupBy(*pair).agg(F.min("date_id").alias("day"))
-    known_buyers = past.select(BUYER).distinct()
-    novel = join_on(bought.where(F.col("day") >= cutoff), known_buyers, BUYER, "semi")
-    suggested = recommend(past, per_buyer).select(*pair, F.lit(True).alias("is_suggested"))
+    named = sales.where(is_filled(F.col(BUYER)))
+    bought = named.groupBy(*pair).agg(F.min("date_id").alias("day"))
+    returned = ((F.min("date_id") < cutoff) & (F.max("date_id") >= cutoff)).alias("returned")
+    returning = materialize(named.groupBy(BUYER).agg(returned).where("returned").select(BUYER))
+    novel = join_on(bought.where(F.col("day") >= cutoff), returning, BUYER, "semi")
+    # A plain join by buyer runs in the task that made the suggestions, so only those that have a
+    # later purchase to be compared with are shuffled.
+    suggested = recommend(past, per_buyer).join(returning.hint("shuffle_hash"), BUYER, "semi")
+    suggested = suggested.select(*pair, F.lit(True).alias("is_suggested"))
     buyers = join_on(novel, suggested, pair, "left").groupBy(BUYER)
     buyers = buyers.agg((F.count("is_suggested") > 0).alias("is_hit"))
     baseline = _best_seller_hits(past, bought.where(F.col("day") < cutoff), novel, per_buyer)
@@ -227,13 +237,21 @@ def _probability(hits: Column, trials: Column) -> Column:
     return hits / (trials + SMOOTHING)
 
 
-def _loyalty(purchases: DataFrame) -> float:
-    """The share of a buyer's further products that fall in a category they already bought from."""
-    per_category = purchases.where(is_filled(F.col(BUYER))).groupBy(BUYER, CATEGORY)
-    counts = per_category.agg(F.count_distinct("product_id").alias("n_products"))
-    n_products = F.coalesce(F.sum("n_products"), F.lit(0))
-    share = _probability(n_products - F.count("*"), n_products - F.count_distinct(BUYER))
-    return counts.agg(share).first()[0]
+def _loyalty(*parts: DataFrame) -> float:
+    """The share of a buyer's further products that fall in a category they already bought from.
+
+    All purchases of a buyer are in one part. A part that is partitioned by buyer isn't shuffled.
+    """
+    per_buyer = union_all(
+        bought.groupBy(BUYER, CATEGORY)
+        .agg(F.count_distinct("product_id").alias("n_products"))
+        .groupBy(BUYER)
+        .agg(F.sum("n_products").alias("n_products"), F.count("*").alias("n_categories"))
+        for bought in parts
+    )
+    n_products = F.sum("n_products")
+    share = _probability(n_products - F.sum("n_categories"), n_products - F.count("*"))
+    return per_buyer.agg(share).first()[0] or 0.0
 
 
 def _page(position: Column) -> Column:

@@ -131,8 +131,9 @@ def _described_items(clean: Mapping[str, DataFrame], attributes: Sequence[str] =
 
     per_order = _with_order(_order_totals(items, spread), clean["orders"], clean["order_payments"])
     per_order = join_on(per_order, customers, "customer_id", "left")
-    per_item = join_on(items, products, "product_id", "left")
-    per_item = join_salted(per_item, per_order, ["order_id"], spread)
+    # Taken before the join, the salt doesn't carry columns through it that the caller never reads.
+    per_item = join_on(items.withColumn("spread", spread), products, "product_id", "left")
+    per_item = join_salted(per_item, per_order, ["order_id"], "spread")
     return _with_amounts(_with_day_and_flags(per_item))
 
 

@@ -59,13 +59,19 @@ class LazyTables(Mapping[str, DataFrame]):
 
 
 class DerivedLayers:
-    """Clean and warehouse tables as plans over raw tables, with nothing stored in between."""
+    """Clean and warehouse tables as plans over raw tables, with nothing stored in between.
 
-    def __init__(self, raw: Tables):
+    With ``rescan``, a table is searched for repeated keys when it is opened, and cleaning shuffles
+    only their rows. That costs more scans, and needs the session's shared scratch folder.
+    """
+
+    def __init__(self, raw: Tables, rescan: bool = False):
         self.raw = raw
-        self.clean = LazyTables(CLEAN_TABLES, partial(clean_table, raw))
+        self.clean = LazyTables(CLEAN_TABLES, partial(clean_table, raw, stored=rescan))
         # Whatever needs no English category name can do without the translation join.
-        self.untranslated = LazyTables(CLEAN_TABLES, lambda table: deduplicated(raw[table], table))
+        self.untranslated = LazyTables(
+            CLEAN_TABLES, lambda table: deduplicated(raw[table], table, stored=rescan)
+        )
         self.dwh = LazyTables(DWH_TABLES, self._star_table)
 
     def sales(self, *attributes: str) -> DataFrame:
@@ -103,9 +109,12 @@ class StoredLayers:
 Layers = DerivedLayers | StoredLayers
 
 
-def open_layers(spark: SparkSession, folder: str) -> Layers:
-    """The layers of a refreshed warehouse, or those derived from a folder of Parquet exports."""
+def open_layers(spark: SparkSession, folder: str, rescan: bool = False) -> Layers:
+    """The layers of a refreshed warehouse, or those derived from a folder of Parquet exports.
+
+    See ``DerivedLayers`` for ``rescan``.
+    """
     warehouse = Warehouse(spark, folder)
     if warehouse.exists():
         return StoredLayers(warehouse)
-    return DerivedLayers(LazyTables(RAW_TABLES, partial(read_export, spark, folder)))
+    return DerivedLayers(LazyTables(RAW_TABLES, partial(read_export, spark, folder)), rescan)
