@@ -5,7 +5,7 @@ import logging
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import items, layers_with, values
+from tests.support import items, layers_with, rows_shuffled, values
 from tillhouse.quality import checks, gate, profiles, suites
 from tillhouse.sources.scratch import materialize
 
@@ -104,3 +104,18 @@ def test_retention_warns_only_strictly_below_eighty_percent(spark, sound, n_item
     fact = sound["fact_sales"].withColumn("order_item_id", F.explode(F.lit(list(range(80)))))
     issues = suites.validate_warehouse({**sound, "fact_sales": fact}, spark.range(n_items))
     assert values(issues, "n_rows") == lost
+
+
+def test_items_and_payments_are_checked_against_one_shuffle_of_the_orders(spark):
+    keys = {
+        "orders": [str(number) for number in range(100)],
+        "order_items": ["1", "x", "x", None],
+        "order_payments": ["1", "2", "x", "y"],
+    }
+    clean = {
+        table: column(spark, *own, kind="string").toDF("order_id") for table, own in keys.items()
+    }
+    issues = suites.check_clean_references(clean)
+    found = sorted((issue.table_name, issue.n_rows) for issue in issues.collect())
+    assert found == [("clean.order_items", 3), ("clean.order_payments", 2)]
+    assert sum(rows_shuffled(issues)) < 150

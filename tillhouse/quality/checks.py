@@ -64,39 +64,54 @@ def orphans(child: DataFrame, table_name: str, parents: Mapping[str, DataFrame])
     is a value like any other. Children and parents are counted in one aggregate instead of being
     joined, so all keys take a single shuffle and hot values collapse before it.
     """
-
-    def keys(rows: DataFrame, columns: Iterable[str], is_parent: bool) -> DataFrame:
-        return rows.select(
-            as_rows(
-                record(column_name=name, key_value=F.col(name).cast("string"), is_parent=is_parent)
-                for name in columns
-            )
-        )
-
-    known = [keys(parent, [column], True) for column, parent in parents.items()]
-    return (
-        union_all([keys(child, parents, False), *known])
-        .groupBy("column_name", "key_value")
-        .agg(F.count("*").alias("n_rows"), F.bool_or("is_parent").alias("has_parent"))
-        .where(~F.col("has_parent"))
-        .select(F.lit(table_name).alias("table_name"), "column_name", "key_value", "n_rows")
-    )
+    return _orphans({table_name: child}, parents)
 
 
 def check_foreign_keys(
     child: DataFrame, table_name: str, parents: Mapping[str, DataFrame]
 ) -> DataFrame:
     """One error per column of ``child`` that has ``orphans``, counting rows and not values."""
+    return check_shared_foreign_keys({table_name: child}, parents)
+
+
+def check_shared_foreign_keys(
+    children: Mapping[str, DataFrame], parents: Mapping[str, DataFrame]
+) -> DataFrame:
+    """``check_foreign_keys`` for named tables with the same parents, which are shuffled once."""
     column, n_rows = F.col("column_name"), F.sum("n_rows")
     detail = F.format_string("%s has no match in %d rows", column, n_rows)
     return (
-        orphans(child, table_name, parents)
+        _orphans(children, parents)
         .groupBy("table_name", column)
         .agg(_issue("referential_integrity", ERROR, n_rows, detail, column).alias("issue"))
         .select("table_name", "issue.*")
     )
 
 
+def _orphans(children: Mapping[str, DataFrame], parents: Mapping[str, DataFrame]) -> DataFrame:
+    def keys(rows: DataFrame, columns: Iterable[str], child_name: str | None) -> DataFrame:
+        return rows.select(
+            as_rows(
+                record(column_name=name, key_value=F.col(name).cast("string"), child=child_name)
+                for name in columns
+            )
+        )
+
+    used = [keys(rows, parents, name) for name, rows in children.items()]
+    known = [keys(parent, [column], None) for column, parent in parents.items()]
+    child = F.col("child")
+    counts = (record(table_name=name, n_rows=F.count_if(child == name)) for name in children)
+    return (
+        union_all([*used, *known])
+        .groupBy("column_name", "key_value")
+        .agg(F.array(*counts).alias("counts"), F.bool_or(child.isNull()).alias("has_parent"))
+        .where(~F.col("has_parent"))
+        .select("column_name", "key_value", F.inline("counts"))
+        .where(F.col("n_rows") > 0)
+        .select("table_name", "column_name", "key_value", "n_rows")
+    )
+
+
 def _in_range(column: str, outside: Column, bound: str, wording: str) -> Column:
     n_outside = F.count_if(outside)
     detail = F.format_string("%s in %d rows", F.lit(f"{column} is {wording}"), n_outside)

@@ -1,6 +1,7 @@
 """What is profiled and checked in the clean layer and in the star schema."""
 
 from collections.abc import Mapping
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,8 +77,10 @@ def clean_checks(table: str) -> list[Column]:
 def check_clean_references(clean: Mapping[str, DataFrame]) -> DataFrame:
     """An error for each enforced foreign key that has orphans."""
     return union_all(
-        checks.check_foreign_keys(clean[table], f"clean.{table}", _parents(clean, keys))
-        for table, keys in ENFORCED_FOREIGN_KEYS.items()
+        checks.check_shared_foreign_keys(
+            {f"clean.{table}": clean[table] for table in tables}, _parents(clean, keys)
+        )
+        for keys, tables in groupby(ENFORCED_FOREIGN_KEYS, ENFORCED_FOREIGN_KEYS.get)
     )
 
 
